@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import strip
+from tillcast.functions.text import whole_match
 
 MONTHS_PER_YEAR = 12
 
-_ISO_TEXT = r"(?U)\A\s*+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\s*+\z"
-_EPOCH_TEXT = r"(?U)\A\s*+[0-9]{13}\s*+\z"
+_ISO = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+"
+_EPOCH = r"[0-9]{13}"
 
 
 def from_epoch_millis(millis: Column) -> Column:
@@ -22,9 +22,8 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` with an optional ``HH:mm:ss``, or 13 digits of epoch milliseconds; else null."""
-    trimmed = strip(text)
-    return F.when(text.rlike(_ISO_TEXT), trimmed.try_cast("timestamp_ntz")).when(
-        text.rlike(_EPOCH_TEXT), from_epoch_millis(trimmed.try_cast("bigint"))
+    return F.coalesce(
+        whole_match(text, _ISO).try_cast("timestamp_ntz"), from_epoch_millis(whole_match(text, _EPOCH).cast("bigint"))
     )
 
 

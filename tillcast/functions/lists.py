@@ -6,10 +6,12 @@ literal counts as plain text. Everything here compiles into whole-stage code: th
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import empty_as_null, strip
+from tillcast.functions.text import WHITE_SPACE, empty_as_null, strip
 
 SEPARATOR = ", "
 
@@ -17,6 +19,10 @@ SEPARATOR = ", "
 _VALUE = r"""(?:'[^']*+'|"[^"]*+"|[+-]?[0-9]++)"""
 _LITERAL = rf"(?U)\A\s*+\[\s*+(?:{_VALUE}\s*+(?:,\s*+{_VALUE}\s*+)*+)?\]\s*+\z"
 
+# The usual literal holds a single word, and needs only its brackets and quotes taken off.
+_WORD = r"""[^\s'"\[\]]++"""
+_ONE_WORD_LITERAL = rf"""(?U)\A\[(?:'{_WORD}'|"{_WORD}"|[0-9]++)\]\z"""
+
 # In a well-formed literal, group 2 is a value without its quotes: as written, or trimmed.
 _ELEMENT = r"""(?U)[\[,]\s*+(['"]?+)((?<=')[^']*+|(?<=")[^"]*+|[+-]?[0-9]++)\1"""
 _TRIMMED_ELEMENT = r"""(?Us)[\[,]\s*+(['"]?+)\s*+(.*?)\s*+\1(?=\s*+[,\]])"""
@@ -43,22 +49,26 @@ def list_elements(cell: Column) -> Column:
 
 def flatten_list(cell: Column) -> Column:
     """One label for a list cell: a literal's trimmed elements joined, or plain text trimmed. Null if blank."""
-    joined = F.array_join(_trimmed_literal_elements(cell), SEPARATOR)
-    return empty_as_null(F.when(is_list_literal(cell), joined).otherwise(strip(cell)))
+    elements = F.array_remove(F.regexp_extract_all(cell, F.lit(_TRIMMED_ELEMENT), 2), "")
+    return empty_as_null(
+        F.when(~cell.contains("["), strip(cell))
+        .when(cell.rlike(_ONE_WORD_LITERAL), F.btrim(cell, F.lit("[]'\"")))
+        .when(cell.rlike(_LITERAL), F.array_join(elements, SEPARATOR))
+        .otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
+    )
 
 
 def list_contains(cell: Column, word: str) -> Column:
     """Whether any trimmed element of a list cell is the ASCII ``word`` in any case. Null is false."""
-    any_case = rf"(?i)\Q{word}\E"
-    folded = F.regexp_replace(cell, any_case, word)
-    elements = F.when(is_list_literal(cell), _trimmed_literal_elements(folded)).otherwise(comma_pieces(folded))
-    return F.when(cell.rlike(any_case), F.array_contains(elements, word)).otherwise(False)
+    any_case = rf"(?i-uU:{re.escape(word)})"
+    piece = rf"\s*+{any_case}\s*+"
+    value = rf"""(?:'{piece}'|"{piece}"|{piece})\s*+[,\]]"""
+    in_literal = rf"(?={_LITERAL})\s*+\[\s*+(?:(?!{value}){_VALUE}\s*+,\s*+)*+{value}"
+    in_plain_text = rf"(?!{_LITERAL})(?:.*,)?{piece}(?:,|\z)"
+    return F.when(cell.rlike(any_case), cell.rlike(rf"(?Us)\A(?:{in_literal}|{in_plain_text})")).otherwise(False)
 
 
 def distinct_pieces(text: Column) -> Column:
     """Comma text without blanks and repeats, in first-seen order. Null if nothing is left."""
-    return empty_as_null(F.array_join(F.array_distinct(comma_pieces(text)), SEPARATOR))
-
-
-def _trimmed_literal_elements(literal: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(literal, F.lit(_TRIMMED_ELEMENT), 2), "")
+    joined = F.array_join(F.array_distinct(comma_pieces(text)), SEPARATOR)
+    return empty_as_null(F.when(text.contains(","), joined).otherwise(strip(text)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import strip
+from tillcast.functions.text import whole_match
 
 # Money has four decimals; a tick is its smallest step.
 TICKS_PER_UNIT = 10_000.0
@@ -26,14 +26,12 @@ def or_zero(number: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A whole 64-bit number written like ``3``, ``3.0`` or ``-1``. Anything else is null."""
-    whole = text.rlike(r"(?U)\A\s*+[+-]?[0-9]++(?:\.0*+)?\s*+\z")
-    return F.when(whole, F.substring_index(strip(text), ".", 1).try_cast("bigint"))
+    return F.substring_index(whole_match(text, r"[+-]?[0-9]++(?:\.0*+)?+"), ".", 1).try_cast("bigint")
 
 
 def parse_amount(text: Column) -> Column:
     """A decimal numeral like ``-1249.9``, without grouping commas or an exponent. Anything else is null."""
-    numeral = text.rlike(r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\s*+\z")
-    return F.when(numeral, finite(strip(text).try_cast("double")))
+    return finite(whole_match(text, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)").cast("double"))
 
 
 def round_half_even(number: Column, decimals: int) -> Column:

@@ -26,8 +26,13 @@ SIZE_PATTERNS = ["[0-9]+", "[0-9]+[x×][0-9]+", r"[0-9]+(\.[0-9]+)?(ml|l|cm|mm|k
 
 
 def strip(text: Column) -> Column:
-    """Trim all Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Trim all Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces.
+
+    Trimming by a set of characters is slow, so it is done only where an end needs it.
+    """
+    spaces = F.lit(WHITE_SPACE)
+    padded = spaces.contains(text.substr(1, 1)) | spaces.contains(text.substr(-1, 1))
+    return F.when(padded, F.btrim(text, spaces)).otherwise(text)
 
 
 def empty_as_null(text: Column) -> Column:
@@ -35,6 +40,12 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def whole_match(text: Column, pattern: str) -> Column:
+    """The trimmed text if all of it matches ``pattern``, else null. Unpadded text needs only one test."""
+    padded = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text).when(padded != "", padded)
+
+
 def is_one_of(text: Column, words: Iterable[str]) -> Column:
     """Whether the whole text is one of the ASCII ``words`` in any case. Null is false."""
     choices = "|".join(re.escape(word) for word in words)

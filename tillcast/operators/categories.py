@@ -126,7 +126,9 @@ def latest_lookup(frame: DataFrame, key: str, label: str) -> DataFrame:
 
 def article_categories(items: DataFrame) -> DataFrame:
     """The ``item_id`` to ``category`` dictionary, in which each article's last labelled line wins."""
-    return latest_lookup(conform_columns(items, ARTICLE_COLUMNS), "item_id", "category").drop("labelled_rows")
+    # Picking a label needs a sort. A hash aggregate first leaves only one row per article and label to sort.
+    labels = conform_columns(items, ARTICLE_COLUMNS).groupBy("item_id", "category").agg(F.max(POSITION).alias(POSITION))
+    return latest_lookup(labels, "item_id", "category").drop("labelled_rows")
 
 
 def article_lookup(items: DataFrame) -> Lookup:

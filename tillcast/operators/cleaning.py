@@ -45,19 +45,24 @@ ACTIVITY_WORDS = ("count", "num", "orders", "spend", "purchase")
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """The first row of every order, normalised and with its derived columns.
+    """The first row of every order, typed, labelled and with its derived columns.
 
-    Text is parsed before the shuffle, so that narrow typed values travel and later filters do not
-    repeat the parsing.
+    Dates and labels are worked out before the shuffle, where a later filter cannot make Spark repeat that
+    work. Numbers follow after it: all in one stage would make a method too long for the JVM to compile.
     """
-    return with_order_features(keep_first(normalise_orders(raw), ORDER_KEY))
+    firsts = keep_first(label_orders(coerce_timestamp(raw)), ORDER_KEY)
+    return with_order_features(type_orders(firsts))
 
 
-def normalise_orders(raw: DataFrame) -> DataFrame:
-    """Type and label every raw order row. This needs no shuffle, so it also applies to a stream."""
-    if present(raw, QUANTITY_COLUMNS):
-        raw = conform_columns(raw, {"total_items_net": QUANTITY_COLUMNS})
-    orders = coerce_counts(coerce_timestamp(nan_as_null(raw)))
+def type_orders(orders: DataFrame) -> DataFrame:
+    """Read the date and the counts of every order row, and make NaN null."""
+    if present(orders, QUANTITY_COLUMNS):
+        orders = conform_columns(orders, {"total_items_net": QUANTITY_COLUMNS})
+    return coerce_counts(coerce_timestamp(nan_as_null(orders)))
+
+
+def label_orders(orders: DataFrame) -> DataFrame:
+    """Give every order row one plain channel, store and region, and ``is_online``."""
     orders = mark_online_orders(fill_unknown(orders, ["top_location", "channel", "gender"]))
     return translate_regions(rewrite(orders, ["channel", *PLACE_COLUMNS], flatten_list))
 

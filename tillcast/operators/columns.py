@@ -28,7 +28,8 @@ def numeric_columns(frame: DataFrame) -> list[str]:
 
 def rewrite(frame: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:
     """Replace each of ``columns`` by ``change`` of it."""
-    return frame.withColumns({name: change(F.col(name)) for name in present(frame, columns)})
+    changed = {name: change(F.col(name)) for name in present(frame, columns)}
+    return frame.withColumns(changed) if changed else frame
 
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
 
 def coerce_timestamp(frame: DataFrame, column: str = "order_date") -> DataFrame:
     """Make date text, epoch milliseconds or dates a zone-less timestamp; what cannot be read becomes null."""
-    if column not in frame.columns:
+    if dict(frame.dtypes).get(column) in (None, "timestamp_ntz"):
         return frame
     kind, value = frame.schema[column].dataType, F.col(column)
     if isinstance(kind, StringType):
@@ -63,16 +64,17 @@ def fill_unknown(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def conform_columns(frame: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Give the frame each named column: a copy of the first candidate that it has, or else null text."""
-    conformed = {}
     for name, choices in candidates.items():
         found = present(frame, choices)
-        conformed[name] = F.col(found[0]) if found else F.lit(None).cast("string")
-    return frame.withColumns(conformed)
+        if found and found[0] != name:
+            frame = frame.withColumn(name, F.col(found[0]))
+    return ensure_columns(frame, candidates)
 
 
 def ensure_columns(frame: DataFrame, columns: Iterable[str], kind: str = "string") -> DataFrame:
     """Add those of ``columns`` that the frame lacks, as nulls of type ``kind``."""
-    return frame.withColumns({name: F.lit(None).cast(kind) for name in columns if name not in frame.columns})
+    absent = {name: F.lit(None).cast(kind) for name in columns if name not in frame.columns}
+    return frame.withColumns(absent) if absent else frame
 
 
 def drop_incomplete(frame: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -40,4 +40,4 @@ def with_surrogate_key(frame: DataFrame, columns: Sequence[str], name: str, posi
     """
     first_seen = frame.groupBy(*columns).agg(F.min(position).alias("first_seen"))
     keys = number_rows(first_seen, ["first_seen"], f"{name}_sk", as_type="bigint").drop("first_seen")
-    return Lookup(keys, columns).attach(frame, spread_by=[position])
+    return Lookup(keys, columns, match_nulls=True).attach(frame, spread_by=[position])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.csv_fields import has_open_quote, null_words_as_null, split_fields, unquote
+from tillcast.functions.csv_fields import count_fields, has_open_quote, null_words_as_null, split_fields, unquote
 from tillcast.functions.dates import parse_timestamp
 from tillcast.functions.numbers import parse_amount, parse_count
 from tillcast.operators.cleaning import QUANTITY_COLUMNS
@@ -41,13 +41,12 @@ def parse_delivery(lines: DataFrame) -> DataFrame:
         Lookup(_file_layouts(lines), ["file_name"])
         .attach(lines)
         .where(F.col(POSITION) > F.col("header_row"))
-        .withColumn("fields", split_fields(text))
-        .withColumn("rejected", has_open_quote(text) | (F.size("fields") > F.col("header_width")))
+        .withColumn("fields", F.transform(F.transform(split_fields(text), unquote), null_words_as_null))
+        .withColumn("rejected", has_open_quote(text) | (count_fields(text) > F.col("header_width")))
     )
-    picked = records.withColumns(
+    values = records.withColumns(
         {field: F.when(~F.col("rejected"), F.try_element_at("fields", f"{field}_at")) for field in ORDER_FIELDS}
     )
-    values = rewrite(rewrite(picked, ORDER_FIELDS, unquote), ORDER_FIELDS, null_words_as_null)
     typed = values.withColumns({field: parse(F.col(field)) for field, parse in PARSERS.items()})
     return typed.select(POSITION, "file_name", "rejected", *ORDER_FIELDS, "line_text")
 

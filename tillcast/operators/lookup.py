@@ -23,12 +23,12 @@ class Lookup:
 
     The table is measured. Up to ``spark.tillcast.broadcastBytes`` it is broadcast. Beyond that it is
     shuffled, and the fact rows of each hot key are salted over as many tasks as their share calls for.
-    Keys compare null-safely; leave null keys out of the table if they should match nothing.
+    A null key matches nothing, unless ``match_nulls`` makes it a value of its own.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False):
         self.table = checkpoint(table)
-        self.keys = list(keys)
+        self.keys, self.match_nulls = list(keys), match_nulls
         self.values = [name for name in table.columns if name not in self.keys]
         self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -43,22 +43,23 @@ class Lookup:
         task that is run again sends every row to the same place. ``key_source`` may name a cheaper frame
         with the same keys, in which to look for hot ones.
         """
-        renamed = {key: f"_key_{key}" for key in self.keys}
-        match = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
+        table, keys = self.table, self.keys
+        columns = [*facts.columns, *self.values]
         if self.is_small:
-            joined = facts.join(F.broadcast(self.table.withColumnsRenamed(renamed)), match, "left")
+            table = F.broadcast(table)
         else:
-            hot = F.broadcast(_salts_per_hot_key(facts if key_source is None else key_source, self.keys))
-            is_hot = F.xxhash64(*self.keys) == F.col("_hot_hash")
-            salts = F.coalesce("_salts", F.lit(1))
-            salted = facts.join(hot, is_hot, "left").select(
-                *facts.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
-            )
-            copies = self.table.join(hot, is_hot, "left").select(
-                *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
+            hot = F.broadcast(_salts_per_hot_key(facts if key_source is None else key_source, keys))
+            facts, table = (
+                side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left") for side in (facts, table)
             )
-            joined = salted.join(copies.withColumnsRenamed(renamed), [*match, F.col("_salt") == F.col("_copy")], "left")
-        return joined.select(*facts.columns, *self.values)
+            salts = F.coalesce("_salts", F.lit(1))
+            facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys = ["_hash", "_salt", *keys]
+        table = table.select(*[F.col(key).alias(f"_key{key}") for key in keys], *self.values)
+        pairs = [(F.col(key), F.col(f"_key{key}")) for key in keys]
+        match = [left.eqNullSafe(right) if self.match_nulls else left == right for left, right in pairs]
+        return facts.join(table, match, "left").select(columns)
 
 
 def attach_all(facts: DataFrame, lookups: Sequence[Lookup], *, needed: Column | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def _salts_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(
         pa.table(
             {
-                "_hot_hash": pa.array([row.key_hash for row in hot], pa.int64()),
+                "_hash": pa.array([row.key_hash for row in hot], pa.int64()),
                 "_salts": pa.array([math.ceil(row.rows * slices / sampled) for row in hot], pa.int64()),
             }
         )

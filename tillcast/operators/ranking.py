@@ -17,14 +17,28 @@ from tillcast.session import checkpoint
 
 SortKeys = Sequence[str | Column]
 
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+MAX_ROWS_PER_TASK = 1 << 33
+
 
 def number_rows(
     frame: DataFrame, order_by: SortKeys, name: str, *, by: Sequence[str] = (), start: int = 1, as_type: str = "int"
 ) -> DataFrame:
     """Number the rows of each ``by`` group without gaps. ``order_by`` should leave no ties."""
-    ranges, within_range = _sorted_ranges(frame, order_by, by, F.lit(1))
-    number = F.col("_carried") + F.row_number().over(within_range) + (start - 1)
-    return ranges.select(*frame.columns, number.cast(as_type).alias(name))
+    if by:
+        ranges, within_range = _range_windows(frame, order_by, by, F.lit(1))
+        place = F.row_number().over(within_range) - 1
+    else:
+        # With a single group, a row's place in its sorted range is all that is needed; that saves a shuffle.
+        in_order = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        ranges = _with_carried(_store_ranges(in_order.withColumn("_place", place_in_task()), by), by, F.lit(1))
+        place = F.col("_place")
+    return ranges.select(*frame.columns, (F.col("_carried") + place + start).cast(as_type).alias(name))
+
+
+def place_in_task() -> Column:
+    """A row's number from 0 among the rows of its task. Store it before relying on it."""
+    return F.monotonically_increasing_id() % MAX_ROWS_PER_TASK
 
 
 def with_mid_ranks(cells: DataFrame, value: str, weight: str, *, by: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +47,7 @@ def with_mid_ranks(cells: DataFrame, value: str, weight: str, *, by: Sequence[st
     Adds ``ties``, the number of observations in the group with this value, and ``mid_rank``, the mean of
     their ranks counted from 1. A value that a third of all orders share is thus only one row.
     """
-    ranges, within_range = _sorted_ranges(cells, [value], by, F.col(weight))
+    ranges, within_range = _range_windows(cells, [value], by, F.col(weight))
     through = F.col("_carried") + F.sum(weight).over(within_range)
     ties = F.sum(weight).over(within_range.rangeBetween(Window.currentRow, Window.currentRow))
     return ranges.select(*cells.columns, ties.alias("ties"), (through - (ties - 1) / 2).alias("mid_rank"))
@@ -59,27 +73,38 @@ def exact_percentile(cells: DataFrame, value: str, weight: str, fraction: float)
     return below + (above - below) * (position - math.floor(position))
 
 
-def _sorted_ranges(
+def _range_windows(
     frame: DataFrame, order_by: SortKeys, by: Sequence[str], weight: Column
 ) -> tuple[DataFrame, WindowSpec]:
-    """The rows with ``_carried``, their group's weight in earlier ranges, and a window over one range."""
-    # Range bounds come from a sample; the checkpoint makes both uses below see the same ones.
-    ranged = checkpoint(
-        frame.repartitionByRange(*by, *order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
-    )
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    """The rows with ``_carried``, and a window over the part of a group that lies in one range."""
+    ranged = _store_ranges(frame.repartitionByRange(*by, *order_by), by)
+    ranges = _with_carried(ranged, by, weight).repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    return ranges, Window.partitionBy(*_group_keys(by), "_range").orderBy(*order_by)
+
+
+def _group_keys(by: Sequence[str]) -> list[str]:
+    """The group's columns, led by their hash, on which most comparisons of a sort are decided cheaply."""
+    return ["_group_hash", *by]
+
+
+def _store_ranges(partitioned: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample. Storing the ranges makes every later use, or retry, see the same ones."""
+    group_hash = F.xxhash64(*by) if by else F.lit(0)
+    return checkpoint(partitioned.withColumns({"_range": F.spark_partition_id(), "_group_hash": group_hash}))
+
+
+def _with_carried(ranged: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``_carried``: the weight that the row's group has in earlier ranges."""
+    group = _group_keys(by)
+    keys = [*group, "_range"]
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this has at most one row per range.
     carried = (
-        ranged.groupBy("_range", "_group")
+        ranged.groupBy(*keys)
         .agg(F.sum(weight).alias("_weight"))
-        .select("_range", "_group", F.sum("_weight").over(earlier).alias("_carried"))
+        .select(*[F.col(key).alias(f"_of{key}") for key in keys], F.sum("_weight").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    ranges = (
-        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
-        .join(F.broadcast(carried), ["_range", "_group"], "left")
-        .withColumn("_carried", or_zero(F.col("_carried")))
-    )
-    return ranges, Window.partitionBy("_range", "_group").orderBy(*order_by)
+    same_part = [F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in keys]
+    joined = ranged.join(F.broadcast(carried), same_part, "left")
+    return joined.select(*ranged.columns, or_zero(F.col("_carried")).alias("_carried"))

@@ -27,7 +27,7 @@ FIT_COLUMNS = ("baseline_sse", "ar", "ma", "seasonal_ar", "seasonal_ma", "sse")
 # Coefficients stay inside the unit circle, so that forecasts cannot explode.
 BOUND = 0.99
 MAX_ITERATIONS = 500
-MIN_IMPROVEMENT = 1e-10
+MIN_IMPROVEMENT = 1e-8
 MAX_DAMPING = 1e8
 
 

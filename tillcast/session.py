@@ -19,7 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column, and loading ICU's case tables, each take seconds for no gain here.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The JVM interprets longer methods, which is slower than leaving a very wide stage unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 Result = TypeVar("Result")

@@ -14,16 +14,13 @@ from tillcast.functions.text import is_one_of
 from tillcast.operators.columns import rewrite
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
-from tillcast.operators.ranking import number_rows
+from tillcast.operators.ranking import MAX_ROWS_PER_TASK, number_rows, place_in_task
 from tillcast.session import checkpoint_as_table
 from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, Export
 
 # File names of the three exports when they come as CSV.
 CSV_NAMES = {ORDERS.name: "order_spec.csv", ORDER_ITEMS.name: "item_spec.csv", CUSTOMERS.name: "customer_spec.csv"}
 
-# The low bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROWS_PER_TASK = 1 << 33
-
 # How CSV text becomes each type, narrowest first; null where it cannot.
 _CSV_READERS = {
     "boolean": lambda text: F.when(is_one_of(text, ["true", "false"]), text.try_cast("boolean")),
@@ -121,12 +118,12 @@ def _with_positions(scan: DataFrame) -> DataFrame:
             "*",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_line"),
+            place_in_task().alias("_line"),
         )
     )
     part = ["_file", "_start"]
     parts = Lookup(number_rows(stamped.select(*part).distinct(), part, "_part", start=0, as_type="bigint"), part)
-    position = F.col("_part") * _ROWS_PER_TASK + F.col("_line")
+    position = F.col("_part") * MAX_ROWS_PER_TASK + F.col("_line")
     return parts.attach(stamped, spread_by=["_line"]).select(position.alias(POSITION), *scan.columns, "_file")
 
 

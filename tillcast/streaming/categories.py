@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.numbers import snap_to_zero
 from tillcast.operators.categories import categorise_orders, latest_lookup
-from tillcast.operators.cleaning import LINE_KEY, ORDER_KEY, normalise_orders
+from tillcast.operators.cleaning import LINE_KEY, ORDER_KEY, type_orders
 from tillcast.operators.columns import drop_incomplete
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
@@ -77,7 +77,7 @@ class AllocatedRevenueStream:
 
     def start(self, raw_orders: DataFrame, raw_items: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The two streams run as one query, so they share one record of progress."""
-        orders = normalise_orders(raw_orders).select(POSITION, "order_id", "order_date", "line_amount")
+        orders = type_orders(raw_orders).select(POSITION, "order_id", "order_date", "line_amount")
         lines = raw_items.select(POSITION, *LINE_KEY, "category")
         orders, lines = (
             drop_incomplete(rows, ["order_id"]).select(F.struct("*").alias(kind))

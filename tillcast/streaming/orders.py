@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.numbers import from_ticks, or_zero, to_ticks
-from tillcast.operators.cleaning import ORDER_KEY, normalise_orders
+from tillcast.operators.cleaning import ORDER_KEY, label_orders, type_orders
 from tillcast.operators.columns import drop_incomplete
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.series import with_period
@@ -32,9 +32,9 @@ class CleanOrdersStream:
 
     def start(self, raw_orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume."""
-        cleaned = F.struct(*ORDER_COLUMNS, "is_online")
-        firsts = normalise_orders(raw_orders).groupBy(*ORDER_KEY).agg(F.min_by(cleaned, POSITION).alias("first"))
-        return start_stream(firsts.select("first.*"), partial(upsert_state, self.orders), self.folder, interval)
+        first_row = F.min_by(F.struct(*ORDER_COLUMNS), POSITION).alias("first")
+        firsts = type_orders(raw_orders).groupBy(*ORDER_KEY).agg(first_row).select("first.*")
+        return start_stream(label_orders(firsts), partial(upsert_state, self.orders), self.folder, interval)
 
     def read(self) -> DataFrame | None:
         """One row per order; None before the first batch."""
@@ -54,11 +54,12 @@ class StoreRevenueStream:
 
     def start(self, raw_orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume."""
-        arrivals = normalise_orders(raw_orders).select(POSITION, "order_id", "order_date", "line_amount", "store_id")
+        cleaned = label_orders(type_orders(raw_orders))
+        arrivals = cleaned.select(POSITION, "order_id", "order_date", "line_amount", "store_id")
         return start_stream(arrivals, self.apply, self.folder, interval)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Take in one batch of normalised orders."""
+        """Take in one batch of typed and labelled order rows."""
         add_to_totals(self.months, store_month_measures(keep_first_rows(self.orders, arrivals, batch)), batch)
 
     def read(self) -> DataFrame | None:
