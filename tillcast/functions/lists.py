@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import WHITE_SPACE, empty_as_null, strip
+from tillcast.functions.text import empty_as_null, strip
 
 SEPARATOR = ", "
 
@@ -51,10 +51,9 @@ def flatten_list(cell: Column) -> Column:
     """One label for a list cell: a literal's trimmed elements joined, or plain text trimmed. Null if blank."""
     elements = F.array_remove(F.regexp_extract_all(cell, F.lit(_TRIMMED_ELEMENT), 2), "")
     return empty_as_null(
-        F.when(~cell.contains("["), strip(cell))
-        .when(cell.rlike(_ONE_WORD_LITERAL), F.btrim(cell, F.lit("[]'\"")))
-        .when(cell.rlike(_LITERAL), F.array_join(elements, SEPARATOR))
-        .otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
+        F.when(cell.startswith("[") & cell.rlike(_ONE_WORD_LITERAL), F.btrim(cell, F.lit("[]'\"")))
+        .when(is_list_literal(cell), F.array_join(elements, SEPARATOR))
+        .otherwise(strip(cell))
     )
 
 

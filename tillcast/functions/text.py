@@ -8,11 +8,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
 # Spellings of "true" in exported flags.
 TRUE_WORDS = ("true", "1", "y", "yes", "t")
 
@@ -26,13 +21,8 @@ SIZE_PATTERNS = ["[0-9]+", "[0-9]+[x×][0-9]+", r"[0-9]+(\.[0-9]+)?(ml|l|cm|mm|k
 
 
 def strip(text: Column) -> Column:
-    """Trim all Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces.
-
-    Trimming by a set of characters is slow, so it is done only where an end needs it.
-    """
-    spaces = F.lit(WHITE_SPACE)
-    padded = spaces.contains(text.substr(1, 1)) | spaces.contains(text.substr(-1, 1))
-    return F.when(padded, F.btrim(text, spaces)).otherwise(text)
+    """Trim all Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces."""
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def empty_as_null(text: Column) -> Column:

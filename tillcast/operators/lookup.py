@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,9 @@ BROADCAST_SETTING = "spark.tillcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SAMPLE = 0.01
 
+# Slices reach tasks by hash, so they must be small for their collisions to even out.
+SLICES_PER_TASK = 16
+
 
 class Lookup:
     """A table with one row per key, computed once and then left-joined onto fact rows.
@@ -76,28 +78,13 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _salts_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many salts each key needs for no salted key to hold more than half a task's fair share.
+    """Cut the facts into equal slices, and give each key that outgrows one a salt per slice that it fills.
 
-    At most two keys per task can be that large, which bounds the result. The sample only shapes the
-    join, never what it returns.
+    There cannot be more such keys than slices, which bounds the result. The sample only shapes the join,
+    never what it returns.
     """
-    spark = facts.sparkSession
-    slices = 2 * shuffle_partitions(spark)
-    busiest = (
-        facts.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(slices + 1)
-    )
-    sampled = max((row.rows for row in busiest), default=0)
-    hot = [row for row in busiest if row.key_hash is not None and row.rows * slices > sampled]
-    return spark.createDataFrame(
-        pa.table(
-            {
-                "_hash": pa.array([row.key_hash for row in hot], pa.int64()),
-                "_salts": pa.array([math.ceil(row.rows * slices / sampled) for row in hot], pa.int64()),
-            }
-        )
-    )
+    slices = SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    sample = facts.select(F.xxhash64(*keys).alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = checkpoint(sample.groupBy("_hash").count())
+    filled = F.col("count") * slices / F.lit(counts.agg(F.sum("count")).first()[0] or 1)
+    return counts.where(filled > 1).select("_hash", F.ceil(filled).alias("_salts"))
