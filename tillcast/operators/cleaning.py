@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import year_month
-from tillcast.functions.lists import distinct_pieces, flatten_list, list_contains, list_elements
+from tillcast.functions.lists import (
+    SEPARATOR,
+    comma_pieces,
+    distinct_pieces,
+    flatten_list,
+    list_contains,
+    list_elements,
+)
 from tillcast.functions.numbers import amount_per_item, or_zero
 from tillcast.functions.text import is_one_of, recode, truthy
 from tillcast.operators.categories import CategoryImputer, fill_top_category
@@ -85,9 +92,18 @@ def compare_online_flags(raw: DataFrame, default_region: str = ONLINE) -> DataFr
     return _place_online(flagged, F.col("flag_online") | F.col("channel_online")).fillna({"region": default_region})
 
 
-def translate_regions(frame: DataFrame, names: Mapping[str, str] = REGION_NAMES) -> DataFrame:
-    """Translate whole region values. A value that lists several regions stays as it is."""
-    return rewrite(frame, ["region"], lambda region: recode(region, names))
+def translate_regions(
+    frame: DataFrame, names: Mapping[str, str] = REGION_NAMES, *, within_lists: bool = False
+) -> DataFrame:
+    """Translate whole region values. One that lists several regions stays as it is, unless ``within_lists``."""
+
+    def translate(region: Column) -> Column:
+        return recode(region, names)
+
+    def translate_each(regions: Column) -> Column:
+        return F.array_join(F.transform(comma_pieces(regions), translate), SEPARATOR)
+
+    return rewrite(frame, ["region"], translate_each if within_lists else translate)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillcast.functions.csv_fields import null_words_as_null
 from tillcast.functions.numbers import parse_count
@@ -47,7 +48,7 @@ def read_export(spark: SparkSession, folder: str, export: Export) -> DataFrame:
 
     A missing required column is an error, absent optional ones stay absent, and others are kept as they are.
     """
-    stored = spark.read.parquet(export_path(folder, export))
+    stored = _with_plain_names(spark.read.parquet(export_path(folder, export)))
     export.validate(stored.columns)
     found = {field.name: field.dataType for field in stored.schema}
     retyped = [field for field in export.schema if found.get(field.name, field.dataType) != field.dataType]
@@ -78,9 +79,8 @@ def read_csv_export(spark: SparkSession, path: str, export: Export, *, multi_lin
     ``row_no`` follows file name and line order unless the files carry it. Spark cannot split a file whose
     cells may hold line breaks: for very large files that have none, switch ``multi_line`` off.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
+    text = _with_plain_names(spark.read.csv(path, header=True, escape='"', multiLine=multi_line))
     export.validate([*text.columns, POSITION])
-    text = text.withColumnsRenamed({name: re.sub(r"[.`]", "_", name) for name in text.columns})
     text = checkpoint_as_table(text) if POSITION in text.columns else _with_positions(text).drop("_file")
     text = rewrite(text, [name for name, kind in text.dtypes if kind == "string"], null_words_as_null)
 
@@ -97,7 +97,13 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(POSITION, F.col("_file").alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _as_declared(stored: DataFrame, field):
+def _with_plain_names(table: DataFrame) -> DataFrame:
+    """Dots and backticks in a column name would be read as syntax; they become underscores."""
+    plain = [re.sub(r"[.`]", "_", name) for name in table.columns]
+    return table if plain == table.columns else table.withColumnsRenamed(dict(zip(table.columns, plain)))
+
+
+def _as_declared(stored: DataFrame, field: StructField) -> Column:
     """A stored column in its declared type. A real list becomes a list literal."""
     value = F.col(field.name)
     if stored.schema[field.name].dataType.typeName() == "array":

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Any name but those of the parts ("part-"), markers ("_") and checksums (".") that Spark writes.
+_FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
 
 
 class Entry(NamedTuple):
@@ -30,6 +33,15 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in found)
 
 
+def replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier table at ``path``, after checking that nothing else lies there."""
+    system, location = _resolve(table.sparkSession, path)
+    _, pattern = _resolve(table.sparkSession, f"{path}/{_FOREIGN_NAMES}")
+    if system.isFile(location) or any("=" not in status.getPath().getName() for status in system.globStatus(pattern)):
+        raise FileExistsError(f"Refusing to replace {path}: it holds files that are no part of a table.")
+    return table.write.mode("overwrite")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _resolve(spark, path)

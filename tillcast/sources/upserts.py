@@ -81,8 +81,9 @@ class KeyedTable:
         return keep_first(rows.withColumn("_age", -F.col(VERSION)), self.keys, position="_age").drop("_age")
 
     def _commit(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        files.write_text(self.spark, f"{self.path}/{folder}/{_COMMIT_FILE}", "")
+        path = f"{self.path}/{folder}"
+        files.replacing_writer(rows, path).parquet(path)
+        files.write_text(self.spark, f"{path}/{_COMMIT_FILE}", "")
         self._schemas[folder] = rows.schema
 
     def _is_committed(self, folder: str) -> bool:

@@ -12,6 +12,7 @@ from tillcast.operators.cleaning import ORDER_KEY, clean_orders
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.deliveries import ORDER_FIELDS, parse_delivery
 from tillcast.session import run_together
+from tillcast.sources.files import replacing_writer
 from tillcast.sources.upserts import VERSION, KeyedTable, join_on_keys
 from tillcast.streaming.changes import add_to_totals, signed
 from tillcast.streaming.orders import ORDER_COLUMNS, STORE_MONTH, store_month_measures
@@ -27,8 +28,9 @@ def ingest_delivery(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     spark, parsed = lines.sparkSession, parse_delivery(lines)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        replacing_writer(rows, path).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
     accepted = parsed.where(~F.col("rejected")).select(POSITION, "file_name", *ORDER_FIELDS)
     rejected = parsed.where(F.col("rejected")).select(POSITION, "file_name", "line_text")
