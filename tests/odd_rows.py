@@ -27,13 +27,15 @@ CHANNELS = [
 PLACES = ["מרכז", "['חיפה']", "['מרכז', 'דרום']", " דרום\u00a0", "[1000]", "[ 1000 , '' ]", "[]", "", "😀", "～", None]
 LISTS = ["[7, 8, 7]", "['7', ' 8']", "8,, 9 ,404", "[7, 8", "[]", "['']", str(list(range(3000))), None]
 SUMMARIES = ["b, a,b,,A", " , ", "", "a\u00a0, a", "one", None, None]
-DESCRIPTIONS = ["red t-SHIRT Blue XL, cotton", "cream 1.5l", "shoe 42.5", "écharpe\u00a0LONGUE 50×70", ", blue", "", None]
+DESCRIPTIONS = [
+    "red t-SHIRT Blue XL, cotton", "cream 1.5l", "shoe 42.5", "écharpe\u00a0LONGUE 50×70", ", blue", "", None
+]
 
 # Stores whose monthly series are degenerate: month numbers and each month's revenue.
 STORE_SERIES = {
     "constant": (range(36), lambda index: 100.0),
     "straight": (range(40), lambda index: 100.0 + 10 * index),
-    "two summers months": ([12 * year + offset for year in range(16) for offset in (6, 7)], lambda index: index % 7 * 9.5),
+    "summer only": ([12 * year + offset for year in range(16) for offset in (6, 7)], lambda index: index % 7 * 9.5),
     "ends at zero": (range(32), lambda index: index * 37 % 11 * 20.0 * (index < 31)),
     "no amounts": (range(19), lambda index: None),
     "one month": ([3], lambda index: 5.0),
@@ -122,6 +124,8 @@ def _odd_records(dice: random.Random) -> dict[str, list[dict]]:
         ORDERS.name: orders,
         ORDER_ITEMS.name: items + items[:40],
         CUSTOMERS.name: mixed(40, customer_id=["c", "C", "", None], spend_in_6m=AMOUNTS, num_returns=[1, None]),
-        DELIVERY_LINES.name: [{"file_name": name, "line_text": line} for name, file in DELIVERY.items() for line in file],
+        DELIVERY_LINES.name: [
+            {"file_name": name, "line_text": line} for name, file in DELIVERY.items() for line in file
+        ],
         DRIVER_PLANS.name: [plan, plan, {**plan, "plan_month": datetime.date(2013, 7, 1), "num_orders": math.nan}],
     }

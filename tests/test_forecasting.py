@@ -160,7 +160,9 @@ def test_category_forecast(check, data_dir):
         for period, sold in sorted(months.items()):
             revenue = round(sum(line["line_amount"] or 0.0 for line in sold), 4)
             orders = len({line["order_id"] for line in sold} - {None})
-            history.append(dict(zip(("period", "total_revenue", *DRIVERS), (period, revenue, orders, revenue / max(orders, 1)))))
+            history.append(
+                dict(zip(("period", "total_revenue", *DRIVERS), (period, revenue, orders, revenue / max(orders, 1))))
+            )
         model = PlainModel(history)
         for window, part in (("Validation", model.held_out), ("Forecast", model.future)) if model.fitted else ():
             expected += [
@@ -206,10 +208,14 @@ def test_model_summary(check, driver_models):
         for name, lag in (("true_drivers", 0), ("naive_drivers", 12)) if model.fitted else ():
             actual = [row["total_revenue"] for row in model.held_out]
             known = {"actual_mean": mean(actual), "actual_median": median(actual)} | model.errors(lag)
-            for window, part, figures in (("Validation", model.held_out, known), ("Forecast", model.future, dict.fromkeys(known))):
+            for window, part, figures in (
+                ("Validation", model.held_out, known), ("Forecast", model.future, dict.fromkeys(known))
+            ):
                 predicted = [model.predict(row, lag if window == "Validation" else 12) for row in part]
                 centres = {"pred_mean": mean(predicted), "pred_median": median(predicted)}
-                expected.append(key | {"model": name, "window_name": window, "n_months": 6} | extent_of(part) | figures | centres)
+                expected.append(
+                    key | {"model": name, "window_name": window, "n_months": 6} | extent_of(part) | figures | centres
+                )
     check(forecasts.regression_model_summary, expected)
 
 
@@ -223,11 +229,15 @@ def test_driver_scenarios_and_their_summary(check, driver_models, scenarios, tmp
                 improved = [model.predict(row, lag, [scenario["orders_mult"], scenario["aov_mult"]]) for row in part]
                 label = key | {"scenario_id": scenario["scenario_id"], "basis": basis}
                 months += [
-                    label | {"period": row["period"], "baseline": before, "improved": after, "improvement": after - before}
+                    label | {
+                        "period": row["period"], "baseline": before, "improved": after, "improvement": after - before
+                    }
                     for row, before, after in zip(part, baseline, improved)
                 ]
                 means = {"baseline_mean": mean(baseline), "improved_mean": mean(improved)}
-                summaries.append(label | scenario | extent_of(part) | means | {"improvement_total": sum(improved) - sum(baseline)})
+                summaries.append(
+                    label | scenario | extent_of(part) | means | {"improvement_total": sum(improved) - sum(baseline)}
+                )
     check(forecasts.driver_scenarios, months)
     check(forecasts.scenario_summary, summaries, report_path=str(tmp_path / "scenarios"))
 
@@ -265,7 +275,9 @@ def test_timeline_and_best_model_combine_the_single_models(spark, data_dir, chec
         errors = {"regression_mape": model.errors()["mape"], "sarima_mape": None}
         if len(model.training) >= 24:
             actual = {row["t"]: row["total_revenue"] for row in model.held_out}
-            errors["sarima_mape"] = mean(abs(value - sarima[t]) / max(abs(value), 2**-52) for t, value in actual.items())
+            errors["sarima_mape"] = mean(
+                abs(value - sarima[t]) / max(abs(value), 2**-52) for t, value in actual.items()
+            )
         wins = errors["sarima_mape"] is not None and errors["sarima_mape"] < errors["regression_mape"]
         for step, row in enumerate(model.future, start=1):
             name, predicted = ("sarima", sarima[row["t"]]) if wins else ("naive_drivers", model.predict(row))

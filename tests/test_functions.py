@@ -81,7 +81,9 @@ def test_list_elements(check):
 
 
 def test_flatten_list_and_distinct_pieces(check):
-    check(lists.flatten_list, {"['a', ' ', 'a']": "a, a", "[7]": "7", "[]": None, " a,b\t": "a,b", " ": None, None: None})
+    check(
+        lists.flatten_list, {"['a', ' ', 'a']": "a, a", "[7]": "7", "[]": None, " a,b\t": "a,b", " ": None, None: None}
+    )
     check(lists.distinct_pieces, {"b, a,b,,A": "b, a, A", " a b ": "a b", ",": None, "": None, None: None})
 
 
@@ -97,7 +99,8 @@ def test_list_functions_agree_with_python_on_random_cells(check):
 
     def literal(cell):
         shape = re.sub(r"\s", "", re.sub(r"""'[^']*'|"[^"]*"|\d+""", "0", cell))
-        return [str(value) for value in ast.literal_eval(cell.strip())] if re.fullmatch(r"\[(0(,0)*)?\]", shape) else None
+        is_literal = re.fullmatch(r"\[(0(,0)*)?\]", shape)
+        return [str(value) for value in ast.literal_eval(cell.strip())] if is_literal else None
 
     def trimmed(cell):
         pieces = cell.split(",") if literal(cell) is None else literal(cell)
@@ -112,7 +115,9 @@ def test_list_functions_agree_with_python_on_random_cells(check):
 
 def test_parse_count_and_amount(check):
     largest = 2**63 - 1
-    check(numbers.parse_count, {"3": 3, " 3.0\t": 3, "-1": -1, "+7": 7, f"{largest}.0": largest, f"{largest + 1}": None})
+    check(
+        numbers.parse_count, {"3": 3, " 3.0\t": 3, "-1": -1, "+7": 7, f"{largest}.0": largest, f"{largest + 1}": None}
+    )
     check(numbers.parse_count, dict.fromkeys(["2.5", "two", "1e2", "9 pcs", "-", "", None]))
     check(numbers.parse_amount, {"-1249.9": -1249.9, " 5 ": 5.0, "1,200.5": None, "NaN": None, "1d": None, "9" * 400: None})
 
@@ -125,7 +130,9 @@ def test_parse_timestamp_ignores_the_session_zone(check):
             " 2024-03-10T02:30:00\u00a0": datetime.datetime(2024, 3, 10, 2, 30),
             "1710037800123": datetime.datetime(2024, 3, 10, 2, 30, 0, 123000),
         }
-        | dict.fromkeys(["2023-02-29", "2022-06-11 25:61:00", "2022-06-11 23:59:60", "0000-01-01", "2024-01", "now", None]),
+        | dict.fromkeys(
+            ["2023-02-29", "2022-06-11 25:61:00", "2022-06-11 23:59:60", "0000-01-01", "2024-01", "now", None]
+        ),
     )
 
 
@@ -142,7 +149,9 @@ def test_money_sum_is_exact_whatever_the_partitioning(spark):
 
 def test_csv_fields_round_trip(spark):
     dice = random.Random(5)
-    records = [["".join(dice.choices('a,"ק ', k=dice.randint(0, 4))) for _ in range(dice.randint(2, 5))] for _ in range(500)]
+    records = [
+        ["".join(dice.choices('a,"ק ', k=dice.randint(0, 4))) for _ in range(dice.randint(2, 5))] for _ in range(500)
+    ]
 
     def written(record):
         buffer = io.StringIO()
@@ -150,7 +159,8 @@ def test_csv_fields_round_trip(spark):
         return buffer.getvalue()
 
     line = F.col("line")
-    parsed = frame(spark, "record array<string>, line string", [(record, written(record)) for record in records]).select(
+    lines = frame(spark, "record array<string>, line string", [(record, written(record)) for record in records])
+    parsed = lines.select(
         "record",
         F.transform(csv_fields.split_fields(line), csv_fields.unquote).alias("fields"),
         csv_fields.count_fields(line).alias("count"),

@@ -46,7 +46,9 @@ def test_series_work_scans_the_orders_once_and_never_joins(spark, small_dir, que
     assert not re.search("Join|Cartesian|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("query", [cleaning.clean_orders, forecasts.monthly_feature_means, statistics.basket_linear_fit])
+@pytest.mark.parametrize(
+    "query", [cleaning.clean_orders, forecasts.monthly_feature_means, statistics.basket_linear_fit]
+)
 def test_generated_cleaning_code_is_small_enough_to_compile(spark, small_dir, configure, capsys, query):
     configure("spark.sql.adaptive.enabled", "false")
     query(spark, small_dir).explain("codegen")

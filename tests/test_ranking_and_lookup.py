@@ -43,7 +43,9 @@ def test_mid_ranks_match_counting(spark, as_if_large, cells):
 def test_rows_are_numbered_without_gaps_overall_and_per_group(spark, as_if_large, cells):
     table, order = frame(spark, CELL_SCHEMA, cells), [F.desc("value"), "row_no"]
     ordered = sorted(cells, key=lambda cell: (-cell["value"], cell["row_no"]))
-    assert_same_rows(number_rows(table, order, "place", start=0), [cell | {"place": i} for i, cell in enumerate(ordered)])
+    assert_same_rows(
+        number_rows(table, order, "place", start=0), [cell | {"place": i} for i, cell in enumerate(ordered)]
+    )
 
     seen, expected = Counter(), []
     for cell in ordered:
@@ -71,7 +73,9 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, hot):
     position = F.col("id")
     key = F.when(position % 2 == 0, F.lit(hot).cast("string")).otherwise((position % 2000).cast("string"))
     facts = spark.range(60_000).select(position.alias("row_no"), key.alias("key"))
-    table = frame(spark, "key string, label string", [(name, f"label {name}") for name in ["hot", *map(str, range(1500))]])
+    table = frame(
+        spark, "key string, label string", [(name, f"label {name}") for name in ["hot", *map(str, range(1500))]]
+    )
     lookup = Lookup(table, ["key"])
     joined = rows(lookup.attach(facts).withColumn("task", F.spark_partition_id()))
 
@@ -91,7 +95,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
 
 
 def test_keep_first_thins_out_repeats_before_the_shuffle(spark):
-    table = spark.range(0, 1000, 1, 4).select((999 - F.col("id")).alias("row_no"), F.nullifzero(F.col("id") % 3).alias("key"))
+    table = spark.range(0, 1000, 1, 4).select(
+        (999 - F.col("id")).alias("row_no"), F.nullifzero(F.col("id") % 3).alias("key")
+    )
     firsts = keep_first(table, ["key"])
     assert column(firsts, "key") == [None, 2, 1]
     assert "Partial" in physical_plan(firsts).partition("Exchange")[2]
@@ -107,7 +113,9 @@ def test_surrogate_keys_tell_null_from_text_and_survive_appends(spark):
 @pytest.mark.parametrize(("count", "per_list"), [(0, 10), (7, 10), (25, 4)])
 def test_every_prediction_meets_every_scenario_once(spark, count, per_list):
     predictions = frame(spark, "series string, baseline double", [("a", 1.0), ("b", 2.0), (None, 3.0)])
-    scenarios = frame(spark, "scenario_id bigint, orders_mult double, aov_mult double", [(i, 1.0, 1.0) for i in range(count)])
+    scenarios = frame(
+        spark, "scenario_id bigint, orders_mult double, aov_mult double", [(i, 1.0, 1.0) for i in range(count)]
+    )
     paired = rows(under_each_scenario(predictions, scenarios, per_list))
     assert sorted((row["baseline"], row["scenario_id"]) for row in paired) == [
         (baseline, scenario) for baseline in (1.0, 2.0, 3.0) for scenario in range(count)

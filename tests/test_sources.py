@@ -88,10 +88,14 @@ def test_cleaned_tables_are_found_in_any_case_and_their_epoch_dates_are_read(spa
 
 
 def test_a_csv_report_replaces_the_earlier_one_and_reads_back_exactly(spark, tmp_path):
-    report = frame(spark, "label string, value double", [(' a,"b"\n ', 0.1), ("", None), (None, 1e-300), ("צפון", -1.0)])
+    report = frame(
+        spark, "label string, value double", [(' a,"b"\n ', 0.1), ("", None), (None, 1e-300), ("צפון", -1.0)]
+    )
     for table in (report.union(report), report):
         reports.write_report(table, str(tmp_path / "report"))
-    assert_same_rows(reports.read_report(spark, str(tmp_path / "report"), report.schema), report, relative=0, absolute=0)
+    assert_same_rows(
+        reports.read_report(spark, str(tmp_path / "report"), report.schema), report, relative=0, absolute=0
+    )
 
 
 def test_statistics_are_one_nested_document(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import EXPORTS, assert_same_rows, frame, rows, stated, write_export
+from tillcast.operators.lookup import KeySet
 from tillcast.plans import incremental
 from tillcast.sources import files
 from tillcast.sources.exports import stream_export
@@ -57,7 +58,9 @@ def shuffled_halves(data_dir, export):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_arrival_and_a_crash_change_nothing(spark, data_dir, tmp_path, stop_at, query, streams, table, committed):
+def test_shuffled_arrival_and_a_crash_change_nothing(
+    spark, data_dir, tmp_path, stop_at, query, streams, table, committed
+):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "tables")
     for export in EXPORTS:
         if export not in streams:
@@ -89,7 +92,9 @@ def test_an_earlier_row_moves_its_order_to_another_store_month(spark, tmp_path):
     assert job.read() is None
     job.start(stream_export(spark, str(tmp_path), ORDERS, files_per_batch=1)).awaitTermination()
     assert job.months.versions() == [0, 1]
-    assert [(row["store_id"], row["period"].year, row["total_revenue"]) for row in rows(job.read())] == [("2", 2019, 7.0)]
+    assert [
+        (row["store_id"], row["period"].year, row["total_revenue"]) for row in rows(job.read())
+    ] == [("2", 2019, 7.0)]
 
 
 def test_a_delivery_is_counted_once_despite_stops_and_repeats(spark, data_dir, tmp_path, stop_at):
@@ -129,6 +134,6 @@ def test_a_keyed_table_returns_the_latest_rows_also_after_compaction(spark, tmp_
 
     for _ in range(2):
         assert contents() == {"a": 5, None: 2, "b": 2}
-        assert contents(before=5, matching=batch((None, 0), ("a", 0)).select("key")) == {"a": 1, None: 2}
+        assert contents(before=5, matching=KeySet(batch((None, 0), ("a", 0)).select("key"))) == {"a": 1, None: 2}
         table.compact()
     assert {path.split("/")[-2].split("-")[0] for path in table.read(before=5).inputFiles()} == {"snapshot"}

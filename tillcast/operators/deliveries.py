@@ -9,7 +9,6 @@ from tillcast.functions.csv_fields import count_fields, has_open_quote, null_wor
 from tillcast.functions.dates import parse_timestamp
 from tillcast.functions.numbers import parse_amount, parse_count
 from tillcast.operators.cleaning import QUANTITY_COLUMNS
-from tillcast.operators.columns import rewrite
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
 

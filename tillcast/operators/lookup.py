@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -47,9 +46,7 @@ class Lookup:
         """
         table, keys = self.table, self.keys
         columns = [*facts.columns, *self.values]
-        if self.is_small:
-            table = F.broadcast(table)
-        else:
+        if not self.is_small:
             hot = F.broadcast(_salts_per_hot_key(facts if key_source is None else key_source, keys))
             facts, table = (
                 side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left") for side in (facts, table)
@@ -58,10 +55,31 @@ class Lookup:
             facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = ["_hash", "_salt", *keys]
+        return self._join(facts, table, keys, "left").select(columns)
+
+    def _join(self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         table = table.select(*[F.col(key).alias(f"_key{key}") for key in keys], *self.values)
         pairs = [(F.col(key), F.col(f"_key{key}")) for key in keys]
         match = [left.eqNullSafe(right) if self.match_nulls else left == right for left, right in pairs]
-        return facts.join(table, match, "left").select(columns)
+        return facts.join(F.broadcast(table) if self.is_small else table, match, how)
+
+
+class KeySet(Lookup):
+    """The distinct rows of a few key columns, for picking rows out of a table that has few rows per key.
+
+    While the set is small enough to broadcast, that table is only scanned and never shuffled.
+    """
+
+    def __init__(self, keys: DataFrame):
+        super().__init__(keys.distinct(), keys.columns, match_nulls=True)
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._join(rows, self.table, self.keys, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._join(rows, self.table, self.keys, "left_anti")
 
 
 def attach_all(facts: DataFrame, lookups: Sequence[Lookup], *, needed: Column | None = None) -> DataFrame:

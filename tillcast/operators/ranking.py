@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -63,14 +64,14 @@ def exact_percentile(cells: DataFrame, value: str, weight: str, fraction: float)
     total = counts.agg(F.sum(weight)).first()[0]
     if not total:
         return None
-    position = (total - 1) * fraction
+    position = (total - 1) * Fraction(str(fraction))
     below, above = ranked.agg(
         *[
             F.max(F.when(F.abs(F.col("mid_rank") - (index + 1)) < F.col("ties") / 2, F.col(value)))
             for index in (math.floor(position), math.ceil(position))
         ]
     ).first()
-    return below + (above - below) * (position - math.floor(position))
+    return float(below + (above - below) * (position % 1))
 
 
 def _range_windows(

@@ -145,7 +145,8 @@ def _fit(w: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _damped_step(coefficients: np.ndarray, errors: np.ndarray, observed: np.ndarray, damping: np.ndarray) -> np.ndarray:
     """The next coefficients to try. One that presses against its bound is held there."""
     factors = zip((-1, 1, -1, 1), coefficients, (1, 1, SEASON, SEASON))
-    slopes = np.stack([-_back(_over(errors, sign * value, lag), lag) * observed for sign, value, lag in factors], axis=1)
+    derivatives = [-_back(_over(errors, sign * value, lag), lag) for sign, value, lag in factors]
+    slopes = np.stack(derivatives, axis=1) * observed[:, None]
     gradient = _total(slopes * errors[:, None])
     free = (np.abs(coefficients) < BOUND) | (gradient * coefficients > 0)
     slopes *= free

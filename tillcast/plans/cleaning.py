@@ -10,7 +10,7 @@ from tillcast.operators import categories, cleaning, dedup, profiling
 from tillcast.operators.columns import drop_incomplete, nan_as_null
 from tillcast.plans.inputs import cleaned_items, cleaned_orders, enriched_orders
 from tillcast.sources.exports import read_export
-from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL_EXPORTS
 
 CLEAN_ORDER_COLUMNS = (
     "row_no order_id order_date customer_phone line_amount total_items_net channel store_id region gender "
@@ -105,4 +105,4 @@ def item_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {export.name: read_export(spark, data_dir, export) for export in (ORDERS, ORDER_ITEMS, CUSTOMERS)}
+    return {export.name: read_export(spark, data_dir, export) for export in RETAIL_EXPORTS}

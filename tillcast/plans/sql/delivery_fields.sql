@@ -13,7 +13,8 @@ WITH split AS (
     SELECT r.row_no, r.file_name, h.fields AS header,
            r.open_quote OR len(r.fields) > len(h.fields) AS rejected,
            CASE WHEN NOT rejected THEN list_transform(
-               r.fields, lambda f: CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None') THEN f END
+               r.fields,
+               lambda f: CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None') THEN f END
            ) END AS cells
     FROM split r JOIN split h ON h.file_name = r.file_name AND h.line = 1
     WHERE r.line > 1

@@ -17,7 +17,7 @@ from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
 from tillcast.operators.ranking import MAX_ROWS_PER_TASK, number_rows, place_in_task
 from tillcast.session import checkpoint_as_table
-from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, Export
+from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL_EXPORTS, Export
 
 # File names of the three exports when they come as CSV.
 CSV_NAMES = {ORDERS.name: "order_spec.csv", ORDER_ITEMS.name: "item_spec.csv", CUSTOMERS.name: "customer_spec.csv"}
@@ -66,10 +66,13 @@ def stream_export(spark: SparkSession, folder: str, export: Export, files_per_ba
 
 def read_raw_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> RetailTables:
     """The raw orders, order lines and customers in ``folder``."""
-    exports = (ORDERS, ORDER_ITEMS, CUSTOMERS)
-    if file_format == "csv":
-        return RetailTables(*[read_csv_export(spark, export_path(folder, each, "csv"), each) for each in exports])
-    return RetailTables(*[read_export(spark, folder, each) for each in exports])
+
+    def read(export: Export) -> DataFrame:
+        if file_format == "csv":
+            return read_csv_export(spark, export_path(folder, export, file_format), export)
+        return read_export(spark, folder, export)
+
+    return RetailTables(*map(read, RETAIL_EXPORTS))
 
 
 def read_csv_export(spark: SparkSession, path: str, export: Export, *, multi_line: bool = True) -> DataFrame:

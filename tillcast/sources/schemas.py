@@ -89,6 +89,8 @@ CUSTOMERS = Export(
     required=("row_no",),
 )
 
+RETAIL_EXPORTS = (ORDERS, ORDER_ITEMS, CUSTOMERS)
+
 DELIVERY_LINES = Export(
     "order_csv_lines",
     _schema((LongType(), ["row_no"]), (StringType(), ["file_name", "line_text"])),

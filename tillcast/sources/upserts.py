@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.dedup import keep_first
+from tillcast.operators.lookup import KeySet
 from tillcast.sources import files
 
 VERSION = "version"
+BATCHES_PER_SNAPSHOT = 100
 _COMMIT_FILE = "_committed"
 _FOLDER = re.compile(r"(changes|snapshot)-(\d+)")
 
@@ -27,7 +29,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self._schemas: dict[str, StructType] = {}
+        self._schema: StructType | None = None
+        self._known_commits: set[str] = set()
 
     def versions(self) -> list[int]:
         """The committed batches whose own changes are still stored, oldest first."""
@@ -37,6 +40,10 @@ class KeyedTable:
         """Whether this batch has been committed."""
         return any(stored == version or (kind == "snapshot" and stored > version) for kind, stored in self._committed())
 
+    def has_earlier(self, version: int) -> bool:
+        """Whether any batch before this one has been committed."""
+        return bool(self._folders(before=version))
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows``, at most one per key, as batch ``version``. Batch numbers must rise."""
         if self.has(version):
@@ -44,12 +51,14 @@ class KeyedTable:
         if any(stored > version for stored in self.versions()):
             raise ValueError(f"{self.path} already holds a batch later than {version}.")
         self._commit(rows.withColumn(VERSION, F.lit(version).cast("bigint")), _folder("changes", version))
+        if len(self._folders(before=version)) > BATCHES_PER_SNAPSHOT:
+            self.compact()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan([_folder("changes", version)]).drop(VERSION)
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
+    def read(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame | None:
         """The current rows, or those as they stood ``before`` a batch. None if nothing was committed.
 
         ``matching`` holds values of some or all key columns; only their rows then reach the shuffle.
@@ -59,13 +68,13 @@ class KeyedTable:
             return None
         return (self._latest(rows) if len(self._folders(before)) > 1 else rows).drop(VERSION)
 
-    def history(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
+    def history(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame | None:
         """Every stored row with its ``version``. If keys are only ever inserted, that is the table, unshuffled."""
         folders = self._folders(before)
         if not folders:
             return None
         rows = self._scan(folders)
-        return rows if matching is None else join_on_keys(rows, matching, "left_semi")
+        return rows if matching is None else matching.members(rows)
 
     def compact(self) -> None:
         """Write the table as it stood before its latest batch into one snapshot, where reading then starts.
@@ -84,10 +93,12 @@ class KeyedTable:
         path = f"{self.path}/{folder}"
         files.replacing_writer(rows, path).parquet(path)
         files.write_text(self.spark, f"{path}/{_COMMIT_FILE}", "")
-        self._schemas[folder] = rows.schema
+        self._schema = rows.schema
 
     def _is_committed(self, folder: str) -> bool:
-        return folder in self._schemas or files.exists(self.spark, f"{self.path}/{folder}/{_COMMIT_FILE}")
+        if folder not in self._known_commits and files.exists(self.spark, f"{self.path}/{folder}/{_COMMIT_FILE}"):
+            self._known_commits.add(folder)
+        return folder in self._known_commits
 
     def _committed(self) -> list[tuple[str, int]]:
         found = [_FOLDER.fullmatch(entry.name) for entry in files.list_folder(self.spark, self.path)]
@@ -100,16 +111,9 @@ class KeyedTable:
         return [_folder(*each) for each in stored if each[1] > base or each == ("snapshot", base)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        known = self._schemas.get(folders[-1])
-        reader = self.spark.read if known is None else self.spark.read.schema(known)
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
-def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
-    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)
-
-
 def _folder(kind: str, version: int) -> str:
     return f"{kind}-{version:012d}"

@@ -13,12 +13,20 @@ from tillcast.operators.categories import categorise_orders, latest_lookup
 from tillcast.operators.cleaning import LINE_KEY, ORDER_KEY, type_orders
 from tillcast.operators.columns import drop_incomplete
 from tillcast.operators.dedup import POSITION
-from tillcast.operators.lookup import Lookup
+from tillcast.operators.lookup import KeySet, Lookup
 from tillcast.operators.sales import order_shares
 from tillcast.operators.series import with_period
 from tillcast.session import run_together
 from tillcast.sources.upserts import VERSION, KeyedTable
-from tillcast.streaming.changes import SIGN, add_to_totals, keep_first_rows, signed, start_stream, upsert_state
+from tillcast.streaming.changes import (
+    SIGN,
+    add_to_totals,
+    signed,
+    signed_changes,
+    start_stream,
+    store_first_rows,
+    upsert_state,
+)
 
 
 class ArticleLookupStream:
@@ -88,29 +96,32 @@ class AllocatedRevenueStream:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch, whose rows each hold either an ``order`` or a ``line``."""
         orders, lines = (drop_incomplete(arrivals, [kind]).select(f"{kind}.*") for kind in ("order", "line"))
-        run_together(
-            self.spark, [partial(keep_first_rows, self.orders, orders, batch), partial(self._count_lines, lines, batch)]
-        )
-        changed = [table.changes(batch).select("order_id") for table in (self.orders, self.line_counts)]
-        touched = DataFrame.union(*changed).distinct()
-        add_to_totals(self.months, signed(self._shares(touched, batch + 1), self._shares(touched, batch)), batch)
+        steps = [partial(store_first_rows, self.orders, orders, batch), partial(self._count_lines, lines, batch)]
+        run_together(self.spark, steps)
+        if self.orders.has_earlier(batch):
+            changed = [table.changes(batch).select("order_id") for table in (self.orders, self.line_counts)]
+            touched = KeySet(DataFrame.union(*changed))
+            changes = signed(self._shares(batch + 1, touched), withdrawn=self._shares(batch, touched))
+        else:
+            changes = signed(self._shares(batch + 1))
+        add_to_totals(self.months, changes, batch)
 
     def read(self) -> DataFrame | None:
         """One row per category and month with allocated lines; None before the first batch."""
         totals = self.months.read()
         if totals is None:
             return None
-        return totals.where(F.col("line_count") > 0).withColumn("revenue", snap_to_zero(F.col("revenue").cast("double")))
+        revenue = snap_to_zero(F.col("revenue").cast("double"))
+        return totals.where(F.col("line_count") > 0).withColumn("revenue", revenue)
 
     def _count_lines(self, lines: DataFrame, batch: int) -> None:
-        changes = drop_incomplete(keep_first_rows(self.lines, lines, batch), ["category"])
+        store_first_rows(self.lines, lines, batch)
+        changes = drop_incomplete(signed_changes(self.lines, batch), ["category"])
         add_to_totals(self.line_counts, changes.select("order_id", "category", SIGN, F.lit(1).alias("lines")), batch)
 
-    def _shares(self, touched: DataFrame, before: int) -> DataFrame | None:
-        """The shares of the touched orders, as things stood before a batch."""
+    def _shares(self, before: int, touched: KeySet | None = None) -> DataFrame:
+        """The shares of all or of the touched orders, as things stood before a batch."""
         orders, counts = (table.read(before=before, matching=touched) for table in (self.orders, self.line_counts))
-        if orders is None:
-            return None
         shares = order_shares(counts.where(F.col("lines") > 0), with_period(orders))
         return drop_incomplete(shares, ["share"]).select(
             "category",

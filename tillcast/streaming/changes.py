@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.dedup import keep_first
+from tillcast.operators.lookup import KeySet
+from tillcast.session import checkpoint
 from tillcast.sources.upserts import KeyedTable
 
 SIGN = "sign"
@@ -21,20 +23,26 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def keep_first_rows(table: KeyedTable, arrivals: DataFrame, version: int) -> DataFrame:
-    """Store each arrival that is the first row of its key so far, and return the changes.
+def store_first_rows(table: KeyedTable, arrivals: DataFrame, version: int) -> None:
+    """Store each arrival that is the first row of its key so far.
 
     A row that precedes the stored one in its export replaces it, however late it comes.
     """
-    if not table.has(version):
-        winners = keep_first(arrivals, table.keys)
-        rivals = table.history(before=version, matching=arrivals.select(table.keys).distinct())
-        if rivals is not None:
-            contest = arrivals.withColumn("_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
-            winners = keep_first(contest, table.keys).where("_new").select(arrivals.columns)
-        table.upsert(winners, version)
+    if table.has(version):
+        return
+    contest = arrivals.withColumn("_new", F.lit(True))
+    if table.has_earlier(version):
+        rivals = table.history(before=version, matching=KeySet(arrivals.select(table.keys)))
+        contest = contest.unionByName(rivals, allowMissingColumns=True)
+    table.upsert(keep_first(contest, table.keys).where("_new").select(arrivals.columns), version)
+
+
+def signed_changes(table: KeyedTable, version: int) -> DataFrame:
+    """The rows that a batch stored, and the rows that they replaced."""
     added = table.changes(version)
-    return signed(added, table.read(before=version, matching=added.select(table.keys)))
+    if not table.has_earlier(version):
+        return signed(added)
+    return signed(added, table.read(before=version, matching=KeySet(added.select(table.keys))))
 
 
 def signed(added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
@@ -48,12 +56,15 @@ def add_to_totals(table: KeyedTable, changes: DataFrame, version: int) -> None:
 
     Measures should add exactly, as whole numbers and decimals do, so that a withdrawal leaves no trace.
     """
+    if table.has(version):
+        return
     measures = [name for name in changes.columns if name not in (*table.keys, SIGN)]
-    deltas = changes.groupBy(table.keys).agg(*[F.sum(F.col(name) * F.col(SIGN)).alias(name) for name in measures])
-    earlier = table.read(before=version, matching=deltas.select(table.keys))
-    if earlier is not None:
-        deltas = deltas.unionByName(earlier).groupBy(table.keys).agg(*[F.sum(name).alias(name) for name in measures])
-    table.upsert(deltas, version)
+    totals = changes.groupBy(table.keys).agg(*[F.sum(F.col(name) * F.col(SIGN)).alias(name) for name in measures])
+    if table.has_earlier(version):
+        deltas = checkpoint(totals)
+        earlier = table.read(before=version, matching=KeySet(deltas.select(table.keys)))
+        totals = deltas.unionByName(earlier).groupBy(table.keys).agg(*[F.sum(name).alias(name) for name in measures])
+    table.upsert(totals, version)
 
 
 def upsert_state(table: KeyedTable, updated: DataFrame, version: int) -> None:

@@ -11,9 +11,10 @@ from tillcast.functions.numbers import from_ticks
 from tillcast.operators.cleaning import ORDER_KEY, clean_orders
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.deliveries import ORDER_FIELDS, parse_delivery
+from tillcast.operators.lookup import KeySet
 from tillcast.session import run_together
 from tillcast.sources.files import replacing_writer
-from tillcast.sources.upserts import VERSION, KeyedTable, join_on_keys
+from tillcast.sources.upserts import VERSION, KeyedTable
 from tillcast.streaming.changes import add_to_totals, signed
 from tillcast.streaming.orders import ORDER_COLUMNS, STORE_MONTH, store_month_measures
 
@@ -59,8 +60,8 @@ class OrderLedger:
         if self.orders.has(delivery):
             return
         accepted, _ = ingest_delivery(lines, f"{self.folder}/deliveries/{delivery}")
-        unseen = join_on_keys(clean_orders(accepted), self.orders.history().select(*ORDER_KEY), "left_anti")
-        self.orders.upsert(unseen.select(*ORDER_COLUMNS), delivery)
+        known = KeySet(self.orders.history(matching=KeySet(accepted.select(*ORDER_KEY))).select(*ORDER_KEY))
+        self.orders.upsert(known.others(clean_orders(accepted)).select(*ORDER_COLUMNS), delivery)
 
     def refresh_months(self) -> None:
         """Add the orders of every batch that is not counted yet to the store months that they touch."""

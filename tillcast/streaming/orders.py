@@ -14,7 +14,7 @@ from tillcast.operators.columns import drop_incomplete
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.series import with_period
 from tillcast.sources.upserts import KeyedTable
-from tillcast.streaming.changes import SIGN, add_to_totals, keep_first_rows, start_stream, upsert_state
+from tillcast.streaming.changes import SIGN, add_to_totals, signed_changes, start_stream, store_first_rows, upsert_state
 
 STORE_MONTH = ("store_id", "period")
 ORDER_COLUMNS = (POSITION, "order_id", "order_date", "line_amount", "total_items_net", "channel", "store_id", "region")
@@ -60,7 +60,8 @@ class StoreRevenueStream:
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch of typed and labelled order rows."""
-        add_to_totals(self.months, store_month_measures(keep_first_rows(self.orders, arrivals, batch)), batch)
+        store_first_rows(self.orders, arrivals, batch)
+        add_to_totals(self.months, store_month_measures(signed_changes(self.orders, batch)), batch)
 
     def read(self) -> DataFrame | None:
         """One row per store and month with dated orders; None before the first batch."""
