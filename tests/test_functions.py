@@ -119,7 +119,8 @@ def test_parse_count_and_amount(check):
         numbers.parse_count, {"3": 3, " 3.0\t": 3, "-1": -1, "+7": 7, f"{largest}.0": largest, f"{largest + 1}": None}
     )
     check(numbers.parse_count, dict.fromkeys(["2.5", "two", "1e2", "9 pcs", "-", "", None]))
-    check(numbers.parse_amount, {"-1249.9": -1249.9, " 5 ": 5.0, "1,200.5": None, "NaN": None, "1d": None, "9" * 400: None})
+    check(numbers.parse_amount, {"-1249.9": -1249.9, " 5 ": 5.0})
+    check(numbers.parse_amount, dict.fromkeys(["1,200.5", "NaN", "1d", "9" * 400]))
 
 
 def test_parse_timestamp_ignores_the_session_zone(check):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import physical_plan
-from tillcast.plans import cleaning, forecasts, sales, statistics
+from tillcast.plans import cleaning, forecasts, inputs, sales, statistics
 from tillcast.session import checkpoint_as_table, shared_folder
 
 # The JVM does not compile a method with more bytecode than this.
@@ -47,7 +47,8 @@ def test_series_work_scans_the_orders_once_and_never_joins(spark, small_dir, que
 
 
 @pytest.mark.parametrize(
-    "query", [cleaning.clean_orders, forecasts.monthly_feature_means, statistics.basket_linear_fit]
+    "query",
+    [cleaning.clean_orders, inputs.enriched_orders, forecasts.monthly_feature_means, statistics.basket_linear_fit],
 )
 def test_generated_cleaning_code_is_small_enough_to_compile(spark, small_dir, configure, capsys, query):
     configure("spark.sql.adaptive.enabled", "false")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import baskets, sales, sketches, spread
 from tillcast.operators.ranking import number_rows
-from tillcast.operators.series import DIMENSION_COLUMNS, SERIES, by_dimension
+from tillcast.operators.series import DIMENSION_COLUMNS, SERIES, by_dimension, monthly_totals
 from tillcast.plans.inputs import cleaned_items, cleaned_orders, monthly_series
 from tillcast.sources.exports import read_export
 from tillcast.sources.schemas import ORDER_ITEMS
@@ -15,12 +15,12 @@ from tillcast.sources.schemas import ORDER_ITEMS
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's orders and revenue per month."""
-    return sales.monthly_kpis(cleaned_orders(spark, data_dir)).drop("aov")
+    return sales.monthly_kpis(monthly_totals(cleaned_orders(spark, data_dir))).drop("aov")
 
 
 def monthly_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and average order value per channel and month."""
-    return sales.monthly_kpis(cleaned_orders(spark, data_dir), ["channel"])
+    return sales.monthly_kpis(monthly_totals(cleaned_orders(spark, data_dir), ["channel"]), ["channel"])
 
 
 def channel_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def channel_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per region and month as a full grid, to show how the mix shifts."""
-    return sales.monthly_mix(cleaned_orders(spark, data_dir), "region")
+    return sales.monthly_mix(monthly_totals(cleaned_orders(spark, data_dir), ["region"]), "region")
 
 
 def calendar_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # Recording the call site of every column, and loading ICU's case tables, each take seconds for no gain here.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Over TCP, every small exchange with a Python worker waits for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # The JVM interprets longer methods, which is slower than leaving a very wide stage unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -22,6 +22,9 @@ from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL_EXPO
 # File names of the three exports when they come as CSV.
 CSV_NAMES = {ORDERS.name: "order_spec.csv", ORDER_ITEMS.name: "item_spec.csv", CUSTOMERS.name: "customer_spec.csv"}
 
+# A column without a header is a row index that another tool saved. It must not pass for a feature.
+_SAVED_INDEX = re.compile(r"_c\d+|Unnamed: \d+")
+
 # How CSV text becomes each type, narrowest first; null where it cannot.
 _CSV_READERS = {
     "boolean": lambda text: F.when(is_one_of(text, ["true", "false"]), text.try_cast("boolean")),
@@ -84,6 +87,7 @@ def read_csv_export(spark: SparkSession, path: str, export: Export, *, multi_lin
     """
     text = _with_plain_names(spark.read.csv(path, header=True, escape='"', multiLine=multi_line))
     export.validate([*text.columns, POSITION])
+    text = text.drop(*filter(_SAVED_INDEX.fullmatch, text.columns))
     text = checkpoint_as_table(text) if POSITION in text.columns else _with_positions(text).drop("_file")
     text = rewrite(text, [name for name, kind in text.dtypes if kind == "string"], null_words_as_null)
 

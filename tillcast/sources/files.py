@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Any name but those of the parts ("part-"), markers ("_") and checksums (".") that Spark writes.
 _FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    size: int
-    modified: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The entries of a folder by name; none if it does not exist. A file lists itself."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder; none if it does not exist."""
+    system, location = _resolve(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Figures that change when the files at ``path`` do: their number, their size and the path's age."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
-        return []
-    found = system.listStatus(location)
-    return sorted(Entry(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in found)
+        return ()
+    contents = system.getContentSummary(location)
+    return contents.getFileCount(), contents.getLength(), system.getFileStatus(location).getModificationTime()
 
 
 def replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:

@@ -101,7 +101,7 @@ class KeyedTable:
         return folder in self._known_commits
 
     def _committed(self) -> list[tuple[str, int]]:
-        found = [_FOLDER.fullmatch(entry.name) for entry in files.list_folder(self.spark, self.path)]
+        found = [_FOLDER.fullmatch(name) for name in files.list_names(self.spark, self.path)]
         return [(match[1], int(match[2])) for match in found if match and self._is_committed(match[0])]
 
     def _folders(self, before: int | None) -> list[str]:
