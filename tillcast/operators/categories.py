@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,24 +85,25 @@ class CategoryImputer:
 
     def audit(self) -> DataFrame:
         """The lines without a category before and after each step, and the lines that the step filled."""
-        steps = {
-            "before": (self.tallies, F.col("category").isNull(), "lines"),
-            "after_sku": (self.by_sku.table, F.col("sku_fill").isNotNull(), "sku_gaps"),
-            "after_subcategory": (self.by_description.table, F.col("subcategory_fill").isNotNull(), "subcategory_gaps"),
-            "after_text": (self.by_description.table, F.col("text_fill").isNotNull(), "subcategory_gaps"),
-        }
-        counts = None
-        for step, (table, counted, lines) in steps.items():
-            part = table.where(counted).select(F.col(lines).alias(step))
-            counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
-        totals = counts.agg(*[or_zero(F.sum(step)).alias(step) for step in steps])
-
-        rows, missing = [], F.col("before")
-        for step in steps:
+        by_description = self.by_description.table
+        counted = [
+            self.tallies.where(F.col("category").isNull()).select(F.col("lines").alias("missing")),
+            self.by_sku.table.select(F.col("sku_gaps").alias("after_sku")),
+            *[
+                drop_incomplete(by_description, [f"{way}_fill"]).select(F.col("subcategory_gaps").alias(f"after_{way}"))
+                for way in ("subcategory", "text")
+            ],
+        ]
+        counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+        totals = counts.agg(*[or_zero(F.sum(name)).alias(name) for name in counts.columns])
+
+        steps, missing = [], F.col("missing")
+        for step in ("before", "after_sku", "after_subcategory", "after_text"):
             filled = F.lit(0).cast("bigint") if step == "before" else F.col(step)
-            missing = missing - filled
-            rows.append(F.struct(F.lit(step).alias("step"), missing.alias("missing_rows"), filled.alias("filled_rows")))
-        return totals.select(F.inline(F.array(*rows)))
+            missing -= filled
+            figures = {"step": F.lit(step), "missing_rows": missing, "filled_rows": filled}
+            steps.append(F.struct(*[figure.alias(name) for name, figure in figures.items()]))
+        return totals.select(F.inline(F.array(*steps)))
 
     @staticmethod
     def _modes_of_keys_with_gaps(tallies: DataFrame, key: str) -> DataFrame:

@@ -57,13 +57,14 @@ def with_mid_ranks(cells: DataFrame, value: str, weight: str, *, by: Sequence[st
 def exact_percentile(cells: DataFrame, value: str, weight: str, fraction: float) -> float | None:
     """The linearly interpolated percentile of pre-aggregated observations, or None if there are none.
 
-    Unlike Spark's ``percentile``, this never holds all distinct values in one task.
+    Unlike Spark's ``percentile``, this never holds all distinct values in one task. It reads ``cells``
+    twice, so pass a stored table.
     """
-    counts = cells.where(F.col(value).isNotNull()).groupBy(value).agg(F.sum(weight).alias(weight))
-    ranked = with_mid_ranks(counts, value, weight)
-    total = counts.agg(F.sum(weight)).first()[0]
+    cells = cells.where(F.col(value).isNotNull())
+    total = cells.agg(F.sum(weight)).first()[0]
     if not total:
         return None
+    ranked = with_mid_ranks(cells.groupBy(value).agg(F.sum(weight).alias(weight)), value, weight)
     position = (total - 1) * Fraction(str(fraction))
     below, above = ranked.agg(
         *[
@@ -96,6 +97,8 @@ def _store_ranges(partitioned: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _with_carried(ranged: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
     """Add ``_carried``: the weight that the row's group has in earlier ranges."""
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumn("_carried", F.lit(0))
     group = _group_keys(by)
     keys = [*group, "_range"]
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
 from tillcast.operators.ranking import MAX_ROWS_PER_TASK, number_rows, place_in_task
 from tillcast.session import checkpoint_as_table
+from tillcast.sources.files import as_pattern
 from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL_EXPORTS, Export
 
 # File names of the three exports when they come as CSV.
@@ -64,7 +65,7 @@ def stream_export(spark: SparkSession, folder: str, export: Export, files_per_ba
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern for a file or a folder.
-    return reader.parquet(f"{folder}/{{{export.name}.parquet}}")
+    return reader.parquet(f"{as_pattern(folder)}/{{{export.name}.parquet}}")
 
 
 def read_raw_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> RetailTables:

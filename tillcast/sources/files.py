@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# Any name but those of the parts ("part-"), markers ("_") and checksums (".") that Spark writes.
-_FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
+# What Spark leaves in a table's folder: parts, markers, checksums and partition folders.
+_TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,11 +32,16 @@ def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
     return contents.getFileCount(), contents.getLength(), system.getFileStatus(location).getModificationTime()
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches exactly ``path``."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the earlier table at ``path``, after checking that nothing else lies there."""
     system, location = _resolve(table.sparkSession, path)
-    _, pattern = _resolve(table.sparkSession, f"{path}/{_FOREIGN_NAMES}")
-    if system.isFile(location) or any("=" not in status.getPath().getName() for status in system.globStatus(pattern)):
+    _, own = _resolve(table.sparkSession, f"{as_pattern(path)}/{_TABLE_FILES}")
+    if system.exists(location) and len(system.listStatus(location)) > len(system.globStatus(own) or ()):
         raise FileExistsError(f"Refusing to replace {path}: it holds files that are no part of a table.")
     return table.write.mode("overwrite")
 
