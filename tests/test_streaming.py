@@ -137,3 +137,12 @@ def test_a_keyed_table_returns_the_latest_rows_also_after_compaction(spark, tmp_
         assert contents(before=5, matching=KeySet(batch((None, 0), ("a", 0)).select("key"))) == {"a": 1, None: 2}
         table.compact()
     assert {path.split("/")[-2].split("-")[0] for path in table.read(before=5).inputFiles()} == {"snapshot"}
+
+
+def test_a_keyed_table_compacts_itself_as_batches_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.upserts.BATCHES_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in range(6):
+        table.upsert(frame(spark, "key int, value int", [(version % 4, version)]), version)
+    assert {row["key"]: row["value"] for row in rows(table.read())} == {0: 4, 1: 5, 2: 2, 3: 3}
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2

@@ -85,7 +85,7 @@ def least_squares(terms: Sequence[Column], target: Column, where: Column, min_ro
 def _solve(samples: np.ndarray) -> np.ndarray:
     """Fit a stack of ``rows x (terms + target)`` tables.
 
-    Working on the rows and not on their covariances keeps full precision. The rank is judged with every
+    Working on the rows and not on their covariances keeps full precision. The rank is decided with every
     column at unit length, so that orders and sines count alike.
     """
     means = samples.mean(axis=1, keepdims=True)

@@ -26,10 +26,15 @@ FIT_COLUMNS = ("baseline_sse", "ar", "ma", "seasonal_ar", "seasonal_ma", "sse")
 
 # Coefficients stay inside the unit circle, so that forecasts cannot explode.
 BOUND = 0.99
+
 MAX_ITERATIONS = 500
 MIN_IMPROVEMENT = 1e-8
 MAX_DAMPING = 1e8
 
+NUDGE = 0.01
+MAX_RESTARTS = 20
+MIN_RESTART_IMPROVEMENT = 1e-4
+
 
 class Sarima:
     """The model as expressions over a timeline. The future is forecast from a second fit on all months."""
@@ -122,8 +127,30 @@ def _errors(w: np.ndarray, observed: np.ndarray, coefficients: np.ndarray) -> np
 
 
 def _fit(w: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt from zero. A series leaves the batch as soon as it stops improving."""
-    coefficients, errors, sse = np.zeros((4, w.shape[1])), w.copy(), _total(w * w)
+    """The coefficients and their squared error.
+
+    Descent from zero can stall on a flat shoulder. It is therefore taken up again from any better point
+    that lies one small nudge of a coefficient away.
+    """
+    coefficients, sse = np.zeros((4, w.shape[1])), np.zeros(w.shape[1])
+    nudges = NUDGE * np.vstack([np.eye(4), -np.eye(4)])[..., None]
+    active, starts = np.arange(w.shape[1]), coefficients.copy()
+    for _ in range(MAX_RESTARTS):
+        series = w[:, active], observed[:, active]
+        coefficients[:, active], sse[active] = _descend(*series, starts)
+        neighbours = np.clip(coefficients[:, active] + nudges, -BOUND, BOUND)
+        nearby = np.array([_total(_errors(*series, neighbour) ** 2) for neighbour in neighbours])
+        stalled = np.flatnonzero(nearby.min(axis=0) < sse[active] * (1 - MIN_RESTART_IMPROVEMENT))
+        if not len(stalled):
+            break
+        active, starts = active[stalled], neighbours[nearby.argmin(axis=0)[stalled], :, stalled].T
+    return coefficients, sse
+
+
+def _descend(w: np.ndarray, observed: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt from ``coefficients``. A series leaves the batch as soon as it stops improving."""
+    errors = _errors(w, observed, coefficients)
+    sse = _total(errors**2)
     damping = np.full(len(sse), 0.1)
     active = np.flatnonzero(sse > 0)
     for _ in range(MAX_ITERATIONS):
