@@ -1,4 +1,4 @@
-"""Ragged arrays as ``(values, offsets)`` and 64-bit hashing, so that a task treats thousands of rows at once."""
+"""Ragged arrays as ``(values, offsets)``, so that a task treats thousands of rows at once."""
 
 from __future__ import annotations
 
@@ -32,14 +32,6 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, with the constants of SplitMix64."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return (bits ^ (bits >> 31)).view(np.int64)
-
-
 def whole(column: ArrowColumn) -> pa.Array:
     """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import from_lists, mix, offsets_of, owners, ranges, run_sums, to_lists
+from tillcast.functions.batches import mix
+from tillcast.llm.arrays import from_lists, offsets_of, owners, ranges, run_sums, to_lists
 from tillcast.llm.components import connected_components, with_component
 from tillcast.llm.frames import carried, hash_part, in_tiles, part_count, restore
 from tillcast.llm.texts import Words, sliced, text_or_empty

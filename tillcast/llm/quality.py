@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import ArrowColumn, from_bytes, mix, offsets_of, owners, ranges, to_bytes
+from tillcast.functions.batches import mix
+from tillcast.llm.arrays import ArrowColumn, from_bytes, offsets_of, owners, ranges, to_bytes
 from tillcast.llm.texts import Words, map_texts, text_or_empty
 from tillcast.session import checkpoint_as_table
 

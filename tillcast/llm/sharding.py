@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import mix
+from tillcast.functions.batches import mix
 from tillcast.llm.frames import carried, restore
 from tillcast.operators.lookup import Lookup
 from tillcast.operators.ranking import number_rows

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import ArrowColumn, from_bytes, mix, offsets_of, ranges, run_sums
+from tillcast.functions.batches import mix
+from tillcast.llm.arrays import ArrowColumn, from_bytes, offsets_of, ranges, run_sums
 
 SLICE_BYTES = 2 << 20
 

@@ -132,13 +132,13 @@ def generalise(ours: Term, theirs: Term) -> Term:
 
 def trimmed(wrapper: Term, max_slots: int) -> Term:
     """The wrapper without its rarest slots. A page that has one of them brings it back while it is extracted."""
-    seen = sorted((slot.filling.pages for slot in _slots(wrapper)), reverse=True)
+    rarest = set(map(id, sorted(_slots(wrapper), key=lambda slot: -slot.filling.pages)[max_slots:]))
 
     def prune(term: Term) -> Term:
-        parts = (prune(part) for part in term.parts if part.label != TEXT or part.filling.pages > seen[max_slots])
+        parts = (prune(part) for part in term.parts if id(part) not in rarest)
         return term._replace(parts=tuple(part for part in parts if part.parts or part.label == TEXT))
 
-    return prune(wrapper) if len(seen) > max_slots else wrapper
+    return prune(wrapper) if rarest else wrapper
 
 
 def article_slots(wrapper: Term | None, page: Page) -> list[int]:
@@ -185,14 +185,15 @@ def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
 
 def _iterator(stretch: Sequence[Term]) -> Term:
     """A repeated term for a stretch of terms. Unless the stretch repeats one exact pattern, its parts are optional."""
-    members, by_label = [member for term in stretch for member in term.members], {}
+    members, by_label = [member for term in stretch for member in term._replace(optional=False).members], {}
     for member in members:
         by_label.setdefault(member.label, []).append(member)
     parts = [reduce(generalise, alike) for alike in by_label.values()]
     optional = all(term.optional for term in stretch)
     if len(parts) == 1:
         return parts[0]._replace(repeated=True, optional=optional)
-    if [member.label for member in members] != list(by_label) * (len(members) // len(parts)):
+    pattern = [(member.label, term.optional) for term in stretch for member in term.members]
+    if pattern != [(label, absent) for _, absent in pattern[:: len(parts)] for label in by_label]:
         parts = [part._replace(optional=True) for part in parts]
     return Term(GROUP, tuple(parts), True, optional, own=_own_slots(parts))
 
