@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\n ",
     "one",
     "ONE two",
-    "É é İ ΟΔΟΣ é  x y 　 日本語のテキスト 🙂🙂",
+    "É é İ ΟΔΟΣ é  x y \u3000 日本語のテキスト 🙂🙂",
     "it's <|endoftext|>a <|startoftext|> 'tis,,. a\r\n\r\nb  c\x0b\x1c \x85 \x00 d ",
     "x" * 3000,
     "ab " * 9000,

@@ -20,7 +20,8 @@ from tillcast.llm.arrays import from_bytes, to_bytes, to_lists
 from tillcast.llm.tokenizer import share_tokenizer
 
 PATHS = [queries.tokenizer_path(name) for name in (queries.ROUND_TRIP_TOKENIZER, queries.PACKING_TOKENIZER)]
-FRAGMENTS = [" ", "  ", "\n", "the", "'s", "'", ".", ",", "12", "É", "́", "Σ", "\xa0", " ", "語", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "the", "'s", "'", ".", ",", "12", "É", "\u0301", "Σ", "\xa0", " ", "語", "<|endoftext|>"]
+MIXED_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=9), max_size=60).map("".join)
 
 
 @cache
@@ -40,7 +41,7 @@ def chunks(text):
 
 @pytest.mark.parametrize("path", PATHS)
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=9), max_size=60).map("".join), min_size=1, max_size=4))
+@given(st.lists(MIXED_TEXT, min_size=1, max_size=4))
 def test_joins_are_repaired_exactly(path, texts):
     assert_exact(encoder(path), texts)
 

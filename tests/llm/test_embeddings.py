@@ -81,7 +81,7 @@ def assert_nearest(found, vectors, asked, count):
         best = [n for n in np.argsort(-cosines[query], kind="stable") if n != query][:count]
         returned = sorted((row for row in found if row["query_id"] == query), key=lambda row: row["rank"])
         assert [row["rank"] for row in returned] == list(range(1, count + 1))
-        assert [row["score"] for row in returned] == pytest.approx([cosines[query, r["vec_id"]] for r in returned], abs=1e-12)
+        assert all(row["score"] == pytest.approx(cosines[query, row["vec_id"]], abs=1e-12) for row in returned)
         hits += sum(row["vec_id"] == wanted for row, wanted in zip(returned, best))
     assert len(found) == len(asked) * count and hits >= 0.99 * len(found)
 
@@ -94,7 +94,7 @@ def test_search_over_many_blocks_finds_the_nearest_and_breaks_ties_by_id(spark):
 
 
 def test_search_skips_odd_rows_and_returns_all_of_few_candidates(spark):
-    records = [*enumerate(UNUSABLE), (None, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [0.0, 2.0]), (11, [0.0, 2.0]), (12, [1.0])]
+    records = [*enumerate(UNUSABLE), (None, [1, 0]), (10, [1, 0]), (11, [0, 2]), (11, [0, 2]), (12, [1])]
     table = frame(spark, "vec_id long, embedding array<double>, score int, id int", [(*one, 1, 1) for one in records])
     found = sorted(tuple(row.values()) for row in rows(OneBitIndex(table).search(table, 5)))
     assert found == [(10, 1, 11, 0.0), (10, 2, 11, 0.0), (11, 1, 10, 0.0)]

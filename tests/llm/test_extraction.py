@@ -17,16 +17,20 @@ from tillcast.llm.extraction import infer_wrappers, main_text, with_main_text
 from tillcast.llm.html_tokens import read_page
 from tillcast.llm.wrappers import fillings, from_json, from_shape, generalise, trimmed
 
-MARKED = """<!DOCTYPE html><head><title>{title}</title><script>x = "</p><p>no";</script></head><body class="has-sidebar">
-<header><h1>Site</h1></header><nav><ul>{menu}</ul></nav><div class="cookie-notice">{noise}</div><div class="with-sidebar">
+MARKED = """<!DOCTYPE html><head><title>{title}</title><script>x = "</p><p>no";</script></head>
+<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{menu}</ul></nav>
+<div class="cookie-notice">{noise}</div><div class="with-sidebar">
 <main><article><header><h1>{title}</h1><p>{noise}</p></header>{body}<div class="adSlot">{noise}</div>
 <section id="comments">{comments}</section></article></main><aside><p>{noise}</p></aside></div>
 <form><label>{noise}</label></form><footer>{noise}</footer>"""
-UNMARKED = """<div class="q1"><div class="z"><ul>{menu}</ul></div><div class="k">{noise}</div><div class="v"><h1>{title}</h1>
-<div class="j">Please read our terms, which never change.</div>{body}<div class="m">{menu}</div></div>
+UNMARKED = """<div class="q1"><div class="z"><ul>{menu}</ul></div><div class="k">{noise}</div><div class="v">
+<h1>{title}</h1><div class="j">Please read our terms, which never change.</div>{body}<div class="m">{menu}</div></div>
 <div class="t">{comments}</div><div class="w">All rights are kept by the owners of this site.</div></div>"""
-BARE = """<div><ul>{menu}</ul></div><div>{noise}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div>End</div>"""
-TABLE = """<table><tr><td>{menu}<td class=c><h1>{title}</h1>{body}<tr><td>The same closing words on every page.</table>"""
+BARE = """<div><ul>{menu}</ul></div><div>{noise}</div><div><h1>{title}</h1>{body}</div>
+<div>{comments}</div><div>End</div>"""
+TABLE = """<table><tr><td>{menu}<td class=c><h1>{title}</h1>{body}
+<tr><td>The same closing words on every page.</table>"""
+FRAGMENTS = ["<div>", "</div>", "<p>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", "a", "b", "<br>"]
 
 
 def wrapper_of(*markups):
@@ -86,7 +90,7 @@ def test_only_the_wrapper_can_tell_fixed_text_from_the_article():
         ("<article>a<br>b</div></p><p>c<style>p {}</style>d<p hidden>no<p>e<script>cut off", "a\nb\ncd\ne"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=range(6),
 )
@@ -95,7 +99,7 @@ def test_broken_and_unusual_markup(markup, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> <h2> </h2> <ul> <li> </ul> a b <br>".split()), max_size=30), min_size=2))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30), min_size=2))
 def test_alignment_never_loses_a_slot(pages):
     *others, page = map("".join, pages)
     page = read_page(page)
@@ -109,14 +113,16 @@ def test_alignment_never_loses_a_slot(pages):
 
 
 def test_hosts_odd_rows_and_clashing_columns_when_nothing_is_broadcast(spark, as_if_large):
-    pages = [(f"https://{host}.example/{n}", *page) for host, kind in (("a", UNMARKED), ("B", TABLE)) for n, page in enumerate(site(kind, 20))]
+    sites = {"https://a.example": site(UNMARKED, 20), "https://B.example": site(TABLE, 20)}
+    pages = [(f"{host}/{number}", *page) for host in sites for number, page in enumerate(sites[host])]
     long_text = "\n".join(["word"] * 30_000)
     pages += [pages[0], (None, "<p>no host", "no host"), ("http://a.example", None, ""), ("nonsense", "", "")]
     pages += [("http://c.example", "<p>" + long_text.replace("\n", "<p>"), long_text)]
-    table = frame(spark, "n int, url string, html string, host string, text int", [(n, *page, 1) for n, page in enumerate(pages)])
+    table = frame(spark, "url string, html string, host string, text int", [(*page, 1) for page in pages])
     extracted = rows(with_main_text(table.repartition(3)))
     assert len(extracted) == len(pages) and all(row["text"] == row["host"] for row in extracted)
-    assert column(infer_wrappers(table.coalesce(1)), "wrapper", "host") == column(infer_wrappers(table), "wrapper", "host")
+    together, apart = (infer_wrappers(table.repartition(parts)) for parts in (1, 7))
+    assert column(together, "wrapper", "host") == column(apart, "wrapper", "host")
     assert rows(with_main_text(table.limit(0))) == []
 
 
@@ -125,4 +131,4 @@ def test_the_sample_pages(spark, corpus_dir):
     for page in sample_table(corpus_dir, "pages"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         article = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": article, "n_chars": len(article)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], article, len(article)]

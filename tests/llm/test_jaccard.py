@@ -43,7 +43,8 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "tokens_per_task"), [(Similarity(4, 0.85), 12_000), (Similarity(5, 0.8), 10**6), (Similarity(2, 0.5), 10**6)]
+    ("similarity", "tokens_per_task"),
+    [(Similarity(4, 0.85), 12_000), (Similarity(5, 0.8), 10**6), (Similarity(2, 0.5), 10**6)],
 )
 def test_components_are_exact_in_small_and_large_tasks(spark, texts, similarity, tokens_per_task):
     join = JaccardJoin(documents(spark, texts), similarity, tokens_per_task=tokens_per_task)

@@ -12,9 +12,11 @@ from tests.llm.support import ODD_TEXTS, documents, sample_table
 from tests.support import frame, rows
 from tillcast.llm import pii, queries
 
+FRAGMENTS = [*"@.. -+_(é1", "a", "@b.c", "255", "256", "007", ".1.2", "4111111111111111"]
+
 
 def luhn(digits):
-    return sum(int(one) if place % 2 == 0 else int("0246813579"[int(one)]) for place, one in enumerate(digits[::-1])) % 10
+    return sum(int("0246813579"[int(one)] if place % 2 else one) for place, one in enumerate(digits[::-1])) % 10
 
 
 PLAIN = {
@@ -27,11 +29,11 @@ PLAIN = {
 
 def plain_spans(text):
     matches = ((kind, found) for kind, (pattern, _) in PLAIN.items() for found in re.finditer(pattern, text))
-    return [(kind, *found.span()) for kind, found in matches if PLAIN[kind][1](found[0], re.sub("[^0-9]", "", found[0]))]
+    return [(kind, *one.span()) for kind, one in matches if PLAIN[kind][1](one[0], re.sub("[^0-9]", "", one[0]))]
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"@.. -+_(é1", "a", "@b.c", "255", "256", "007", ".1.2", "4111111111111111"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_fast_patterns_find_what_the_plain_ones_do(parts):
     text = "".join(parts)
     assert [span[:3] for span in pii.find_spans(text) if span.kind in PLAIN] == plain_spans(text)

@@ -40,7 +40,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_a_hot_key_nulls_and_repeats_stay_balanced_and_are_written_in_order(spark, as_if_large, tmp_path):
-    table = frame(spark, "doc_id long, shard string, turn int", [(key, "old", 1) for key in [None] * 100 + [5] * 99 + [*range(101)]])
+    keys = [None] * 100 + [5] * 99 + [*range(101)]
+    table = frame(spark, "doc_id long, shard string, turn int", [(key, "old", 1) for key in keys])
     assigned = assign_shards(table, 8)
     assert assigned.columns == ["doc_id", "turn", "shard", "slot"]
     assert loads(rows(assigned)) == [37] * 4 + [38] * 4
@@ -55,7 +56,8 @@ def test_an_empty_table_has_no_shards(spark):
 
 def test_the_sample_corpus_is_even_and_keeps_copies_together(spark, small_dir):
     placed = rows(queries.document_shards(spark, small_dir))
-    texts, homes = {doc["doc_id"]: doc["text"].encode() for doc in sample_table(small_dir, "documents")}, defaultdict(list)
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_table(small_dir, "documents")}
+    homes = defaultdict(list)
     for row in placed:
         assert (row["size"], row["text_crc32"]) == (len(texts[row["doc_id"]]) + 16, zlib.crc32(texts[row["doc_id"]]))
         homes[texts[row["doc_id"]]].append(row["shard"])

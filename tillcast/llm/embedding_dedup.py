@@ -38,7 +38,7 @@ _CELL = [*_LABEL, "round", "cell"]
 
 @dataclass(frozen=True)
 class CollisionTest:
-    """A filter that a pair with a cosine of ``threshold`` passes with probability ``recall``, and closer pairs more often.
+    """A filter that a pair with a cosine of ``threshold`` or more passes with a probability of ``recall`` or more.
 
     Half of the allowed misses go to the collision count and half to the cells.
     """
@@ -111,7 +111,8 @@ def near_duplicates(
         F.col(key).cast("long").alias("id"), group.alias("label"), usable_vector(embeddings, vector).alias("vector")
     )
     digest = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), "label", "vector")) for seed in (1, 2)])
-    rows = rows.withColumn("digest", F.when(F.expr("id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0"), digest))
+    takes_part = F.expr("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
+    rows = rows.withColumn("digest", F.when(takes_part, digest))
     distinct = checkpoint(
         rows.dropna(subset="digest")
         .groupBy("digest", "label", F.size("vector").alias("dimension"))

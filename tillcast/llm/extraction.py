@@ -24,6 +24,7 @@ from tillcast.operators.lookup import Lookup
 
 MAX_WRAPPER_SLOTS = 256
 
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PARTS_PER_HOST = 64
 _HELD_SLOTS = 100_000
 _ROWS_PER_BATCH = 256
@@ -64,7 +65,7 @@ def main_text(markup: str, wrapper: Term | None) -> str:
 
 
 def _host(url: str) -> Column:
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def _extract(markups: pa.Array, wrappers: pa.Array) -> pa.Array:

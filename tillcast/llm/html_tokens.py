@@ -107,7 +107,7 @@ def read_page(markup: str) -> Page:
             stack[-1].add(element.tag, element.shape(), element.slots)
         return element.tag
 
-    parts = _MARKUP.split(_HUGE_REFERENCE.sub("�", markup.lstrip("﻿")))
+    parts = _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", markup.lstrip("\ufeff")))
     for text, token in zip(parts[::3], [*parts[1::3], "<br>"]):
         if text:
             pending.append(html.unescape(text))
@@ -143,6 +143,7 @@ def _describe(token: str) -> tuple[str, str]:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(token, named.end())}
     naming = ("class", "role", "itemprop") if tag in PROSE_TAGS else ("class", "role", "itemprop", "id")
     words = {word.lower() for name in naming for word in _NAME_PART.findall(attributes.get(name, ""))}
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         words.add("hidden")
     return tag, " ".join([tag, *sorted(words)])

@@ -199,7 +199,8 @@ class JaccardJoin:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two sets of a neighbourhood meet, unless both are ``settled``."""
         settled, loose, firm = F.col("settled"), F.col("loose"), F.col("firm")
-        sized = members.groupBy("leader").agg(self._blocks(~settled).alias("loose"), self._blocks(settled).alias("firm"))
+        blocks = self._blocks(~settled).alias("loose"), self._blocks(settled).alias("firm")
+        sized = members.groupBy("leader").agg(*blocks)
         members = Lookup(sized.where(loose > 0), ["leader"]).attach(members, spread_by=["id"]).where(loose > 0)
         block = F.when(settled, loose + hash_part(firm, "id", "text")).otherwise(hash_part(loose, "id", "text"))
         return in_tiles(members.withColumn("block", block), F.when(settled, loose).otherwise(loose + firm))

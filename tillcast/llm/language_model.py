@@ -47,7 +47,8 @@ class Tokens:
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self.hashes = np.insert(words.hashes, words.offsets[1:], _END_TOKEN)
         self.initials, self.finals = (
-            np.insert(words.data[at], words.offsets[1:], _EDGE).astype(np.int32) for at in (words.starts, words.ends - 1)
+            np.insert(words.data[places], words.offsets[1:], _EDGE).astype(np.int32)
+            for places in (words.starts, words.ends - 1)
         )
 
 

@@ -39,18 +39,20 @@ class LogBilinear:
         return LogBilinear(self.contexts, self.unigram, self.width, state.astype(np.float32).reshape(2, -1))
 
     def parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the context embeddings, the two stacked position matrices, and the output vectors with their bias."""
+        """Views of the context embeddings, the two stacked position matrices, and the output vectors with biases."""
         width = self.width
         embeddings, positions, outputs = np.split(flat, np.cumsum([self.contexts * width, 2 * width * width]))
         return embeddings.reshape(-1, width), positions.reshape(-1, width), outputs.reshape(-1, width + 1)
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, seen: int, random: np.random.Generator) -> None:
-        """One Adagrad pass over the examples in random order. Batches grow with the number of examples ``seen`` before."""
-        noise = np.repeat(np.arange(len(self.unigram)), np.diff(np.rint(np.cumsum([0, *self.unigram]) * _NOISE_TABLE)).astype(int))
+        """One Adagrad pass over the examples in random order. Batches grow with the examples ``seen`` before."""
+        slots = np.diff(np.rint(np.cumsum(self.unigram) * _NOISE_TABLE), prepend=0).astype(int)
+        noise = np.repeat(np.arange(len(slots), dtype=np.int32), slots)
         order, done = random.permutation(len(targets)), 0
         weights, squares = self.state
         while done < len(order):
-            batch = order[done : done + _GROUP * (min(max((seen + done) // 64, _SMALLEST_BATCH), _LARGEST_BATCH) // _GROUP)]
+            size = min(max((seen + done) // 64, _SMALLEST_BATCH), _LARGEST_BATCH)
+            batch = order[done : done + size - size % _GROUP]
             done += len(batch)
             groups = -(-len(batch) // _GROUP)
             batch = np.resize(batch, groups * _GROUP)
@@ -60,7 +62,7 @@ class LogBilinear:
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss in telling targets from noise. Each row of ``noise`` serves an equal run of examples."""
+        """The gradient of the loss in telling targets from noise. A row of ``noise`` serves a run of examples."""
         embeddings, positions, outputs = self.parts(self.state[0])
         inputs = embeddings.take(contexts, axis=0).reshape(len(targets), -1)
         predicted = np.pad(inputs @ positions, ((0, 0), (0, 1)), constant_values=1)

@@ -173,7 +173,7 @@ def _search_tile(
 ) -> pa.Table:
     """Each query's nearest vectors within one block of the index.
 
-    The best estimates are reranked first. The worst of their exact cosines is the bar that any other must be able to reach.
+    The best estimates are reranked first. The worst of their exact cosines is the bar for all others.
     """
     found = [pa.table({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})]
     if not len(queries) or not len(codes):

@@ -146,7 +146,7 @@ RECOGNIZERS = (
     ),
     Recognizer("grouped_phone", r"(?:\+1 \(|\()[0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", _is_phone, 0.6, _PHONE_CUES),
     Recognizer("local_phone", r"[0-9](?<![\w.-].)[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}\b", _is_phone, 0.3, _PHONE_CUES),
-    Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}([ -])[0-9]{2}\1[0-9]{4}(?![\w-])", _is_ssn, 0.4, "security social ssn"),
+    Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}([ -])[0-9]{2}\1[0-9]{4}(?![\w-])", _is_ssn, 0.4, "social ssn"),
     Recognizer("sin", r"[1-79](?<![\w-].)[0-9]{2}([ -]?)[0-9]{3}\1[0-9]{3}(?![\w-])", passes_luhn, 0.3, "insurance"),
     Recognizer("ipv6", r":[0-9A-Fa-f:]{2,37}+(?![\w:])", _is_ipv6, 0.6, _IP_CUES, lead=string.hexdigits),
 )
@@ -189,8 +189,10 @@ def with_spans(docs: DataFrame, *, text: str = "text", min_score: float = MIN_SC
     return docs.withColumn("spans", map_texts(text, lambda: find, kind))
 
 
-def with_redacted(docs: DataFrame, name: str = "redacted", *, text: str = "text", min_score: float = MIN_SCORE):
-    """Add the column ``name``: the text with its personal data masked, or null if it has none. Otherwise as ``with_spans``."""
+def with_redacted(
+    docs: DataFrame, name: str = "redacted", *, text: str = "text", min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Add the column ``name``: the text with its personal data masked, or null if ``with_spans`` finds none."""
 
     def redact(texts: pa.Array) -> pa.Array:
         masked = [None] * len(texts)

@@ -27,7 +27,7 @@ VIRTUAL_NODES = 256
 
 
 class Ring:
-    """The ascending ``points`` of all virtual nodes, and their ``owners``. A shard's points depend on its number alone."""
+    """The ascending ``points`` of all virtual nodes, and their ``owners``. A shard's number decides its points."""
 
     def __init__(self, shards: int, virtual_nodes: int = VIRTUAL_NODES):
         owners, replicas = np.divmod(np.arange(shards * virtual_nodes), virtual_nodes)
@@ -74,12 +74,14 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be a shard and a virtual node at least, and slack cannot be negative.")
     ring = Ring(shards, virtual_nodes)
-    keyed = checkpoint_as_table(rows.select(carried(rows), F.xxhash64(key).alias("point"), F.col(order_by).alias("tie")))
+    keyed = rows.select(carried(rows), F.xxhash64(key).alias("point"), F.col(order_by).alias("tie"))
+    keyed = checkpoint_as_table(keyed)
     groups = Lookup(keyed.groupBy("point").count().where("count > 1"), ["point"])
     marked = groups.attach(keyed, spread_by=["tie"]).withColumn("alone", F.col("count").isNull()).drop("count")
 
     next_node = F.arrow_udf(lambda points: pa.array(ring.points.searchsorted(points.to_numpy())), "long")
-    arrivals = [(node, count) for _, node, count in sorted(marked.groupBy("alone", next_node("point")).count().collect())]
+    counted = marked.groupBy("alone", next_node("point")).count()
+    arrivals = [(node, count) for _, node, count in sorted(counted.collect())]
     total = sum(count for _, count in arrivals)
     first_turns, run_shards, first_slots = ring.walk(arrivals, capacities(total, shards, slack)).T
 

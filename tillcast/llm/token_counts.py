@@ -28,7 +28,7 @@ TokensOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 class Counted(NamedTuple):
-    """A lot's tokens row by row, with their counts and, for tokens that occur twice, the smallest id that holds them."""
+    """A lot's tokens row by row, with their counts and, for those that recur, the smallest id that holds them."""
 
     tokens: np.ndarray
     offsets: np.ndarray
@@ -99,7 +99,9 @@ def _add_up(tokens: np.ndarray, counts: np.ndarray | int, holders: np.ndarray |
     return distinct, places, sums, least
 
 
-def _questions(asker: int, buckets: int, tokens: np.ndarray, counts: np.ndarray, holders: np.ndarray | None) -> pa.Table:
+def _questions(
+    asker: int, buckets: int, tokens: np.ndarray, counts: np.ndarray, holders: np.ndarray | None
+) -> pa.Table:
     """One row per bucket. Buckets own ascending ranges, so their answers line up with the sorted tokens again."""
     used, starts = np.unique(((tokens >> 32) + (1 << 31)) * buckets >> 32, return_index=True)
     offsets = np.append(starts, len(tokens))

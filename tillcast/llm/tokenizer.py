@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, exactly as that library gives them, but with each distinct word encoded once."""
+"""Token ids from a ``tokenizers`` file, exactly as that library gives them, with each distinct word encoded once."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ WORD_MEMO_BYTES = 64 << 20
 # What Python spends on a dictionary entry and its two byte strings, beyond their contents.
 _ENTRY_BYTES = 120
 
-_PROBE = "It's  a test,\n\n with 12.5 éclairs... of the  ΟΔΟΣ. x.y\t \nEnd "
+_PROBE = "It's  a test,\n\n with 12.5 e\u0301clairs... of the\u00a0 ΟΔΟΣ. x.y\t \nEnd "
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

@@ -41,7 +41,7 @@ _DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.15
 
 
 class Filling(NamedTuple):
-    """What a text slot has held: on how many pages, how many characters, how many in links, and the range of its hashes."""
+    """What a text slot has held: on how many pages, how many characters, how many in links, and its extreme hashes."""
 
     pages: int
     characters: int
@@ -61,7 +61,7 @@ class Filling(NamedTuple):
 
 
 class Term(NamedTuple):
-    """An element, a text slot or a group. ``own`` numbers the slots below it that belong to the page being extracted."""
+    """An element, a text slot or a group. ``own`` numbers the slots below it that the page being extracted fills."""
 
     label: str
     parts: tuple[Term, ...] = ()
@@ -164,7 +164,10 @@ def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[Term]:
     aligned = []
     for kind, *edges in SequenceMatcher(None, our_keys, their_keys).get_opcodes():
         left, right = ours[edges[0] : edges[1]], theirs[edges[2] : edges[3]]
-        aligned += map(generalise, left, right) if kind == "equal" else [t._replace(optional=True) for t in (*left, *right)]
+        if kind == "equal":
+            aligned += map(generalise, left, right)
+        else:
+            aligned += [term._replace(optional=True) for term in (*left, *right)]
     return aligned
 
 
@@ -185,7 +188,7 @@ def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
 
 def _iterator(stretch: Sequence[Term]) -> Term:
     """A repeated term for a stretch of terms. Unless the stretch repeats one exact pattern, its parts are optional."""
-    members, by_label = [member for term in stretch for member in term._replace(optional=False).members], {}
+    members, by_label = [member for term in stretch for member in term.members], {}
     for member in members:
         by_label.setdefault(member.label, []).append(member)
     parts = [reduce(generalise, alike) for alike in by_label.values()]
