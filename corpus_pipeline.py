@@ -33,7 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and recount ``n_chars`` there. All other rows and values stay as they are."""
+    """Replace personal data by placeholders, and recount ``n_chars`` there.
+
+    Every row stays, repeated or not. Null texts, texts without personal data and all other columns are unchanged.
+    """
     masked, row = F.col("masked"), F.col("row")
     changed = row.withField("text", masked)
     if "n_chars" in docs.columns:
@@ -45,7 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of at most 1,024 tokens.
 
-    Every row is a document, and a null or empty text is the end token alone. Columns other than id and text are dropped.
+    Every row is a document, and a null or empty text is the end token alone. Only the id and the text are read.
     """
     packed = packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
