@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from tillcast.llm.arrays import from_bytes, offsets_of, ranges, to_bytes, to_lists
 from tillcast.llm.texts import map_texts, sliced, span_hashes, text_or_empty
 from tillcast.llm.tokenizer import Decoder, IdMemo, WordEncoder, share_tokenizer
+from tillcast.session import checkpoint
 
 CHUNK_BYTES = 256
 SHARED_BYTES = 16 << 20
@@ -101,17 +102,8 @@ def shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, sha
         for prints, found in chunks(batches):
             yield pa.record_batch({"fingerprint": prints, "size": pc.binary_length(found)})
 
-    ranked = (
-        texts.mapInArrow(fingerprint, "fingerprint long, size int")
-        .groupBy("fingerprint", "size")
-        .count()
-        .where((F.col("count") > 1) & (F.col("size") <= shared_bytes))
-        .orderBy(F.desc("count"), F.desc("size"), "fingerprint")
-        .limit(shared_bytes // chunk_bytes)
-        .toArrow()
-    )
-    chosen = ranked["fingerprint"].to_numpy()[np.cumsum(ranked["size"].to_numpy()) <= shared_bytes]
-    wanted = texts.sparkSession.sparkContext.broadcast(chosen)
+    counts = texts.mapInArrow(fingerprint, "fingerprint long, size int").groupBy("fingerprint", "size").count()
+    wanted = texts.sparkSession.sparkContext.broadcast(_most_repeated(counts, shared_bytes))
 
     def fetch(batches):
         unseen = wanted.value
@@ -131,6 +123,15 @@ def shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, sha
     return dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist()))
 
 
+def _most_repeated(counts: DataFrame, limit: int) -> np.ndarray:
+    """The fingerprints with the highest counts whose sizes fit ``limit``, found from a histogram and not by sorting."""
+    level = 1024 * F.floor(4 * F.log2("count")) + F.pmod("fingerprint", F.lit(1024))
+    repeated = checkpoint(counts.where(F.col("count") > 1).withColumn("level", level))
+    levels = repeated.groupBy("level").agg(F.sum("size").alias("size")).toArrow().sort_by([("level", "descending")])
+    too_many = levels["level"].to_numpy()[np.cumsum(levels["size"].to_numpy()) > limit]
+    return repeated.where(F.col("level") > int(too_many.max(initial=0))).select("fingerprint").toArrow()[0].to_numpy()
+
+
 class ChunkEncoder:
     """Builds the ids of texts from those of their chunks. Chunks are matched by their bytes, never by a hash alone."""
 
