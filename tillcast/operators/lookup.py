@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import or_zero
 from tillcast.session import checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.tillcast.broadcastBytes"
@@ -18,20 +19,31 @@ HOT_KEY_SAMPLE = 0.01
 # Slices reach tasks by hash, so they must be small for their collisions to even out.
 SLICES_PER_TASK = 16
 
+COVERING_RANGES = 32
+LONGEST_PREFIX = 24
+
 
 class Lookup:
     """A table with one row per key, computed once and then left-joined onto fact rows.
 
     The table is measured. Up to ``spark.tillcast.broadcastBytes`` it is broadcast. Beyond that it is
     shuffled, and the fact rows of each hot key are salted over as many tasks as their share calls for.
-    A null key matches nothing, unless ``match_nulls`` makes it a value of its own.
+    A null key matches nothing, unless ``match_nulls`` makes it a value of its own. A table that is stored
+    already may come ``measured``, with its number of rows and the sum of their ``row_bytes``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False):
-        self.table = checkpoint(table)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        *,
+        match_nulls: bool = False,
+        measured: tuple[int, int] | None = None,
+    ):
+        self.table = table if measured else checkpoint(table)
         self.keys, self.match_nulls = list(keys), match_nulls
         self.values = [name for name in table.columns if name not in self.keys]
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+        self.row_count, size = measured or self.table.agg(F.count("*"), F.sum(row_bytes(table))).first()
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = (size or 0) <= limit
 
@@ -72,6 +84,23 @@ class KeySet(Lookup):
 
     def __init__(self, keys: DataFrame):
         super().__init__(keys.distinct(), keys.columns, match_nulls=True)
+        self._covers: dict[str, Column] = {}
+
+    def cover(self, key: str) -> Column:
+        """A few ranges of one key column that hold all members, as a filter that a Parquet scan can use.
+
+        Keys that begin alike share a range, so a stray old key does not stretch the range of the recent ones.
+        """
+        if key not in self._covers:
+            group = F.col(key)
+            if self.row_count > COVERING_RANGES:
+                prefixes = [F.left(group.cast("string"), F.lit(length)) for length in range(LONGEST_PREFIX)]
+                counts = self.table.agg(*[F.approx_count_distinct(prefix, 0.2) for prefix in prefixes]).first()
+                group = [prefix for prefix, count in zip(prefixes, counts) if count <= COVERING_RANGES][-1]
+            ranges = self.table.groupBy(group).agg(F.min(key), F.max(key)).collect()
+            tests = [F.col(key).isNull() if low is None else F.col(key).between(low, high) for _, low, high in ranges]
+            self._covers[key] = reduce(or_, tests, F.lit(False))
+        return self._covers[key]
 
     def members(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
@@ -89,10 +118,11 @@ def attach_all(facts: DataFrame, lookups: Sequence[Lookup], *, needed: Column |
     return attach_all(facts.where(needed), lookups).unionByName(facts.where(~needed), allowMissingColumns=True)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """The size in memory of a row of text and fixed-width columns."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    return reduce(add, texts, F.lit(16 * len(table.columns)))
+def row_bytes(table: DataFrame) -> Column:
+    """The size in memory of a row of texts, lists of numbers and fixed-width columns."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lists = [8 * F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+    return reduce(add, map(or_zero, texts + lists), F.lit(16 * len(table.columns)))
 
 
 def _salts_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
