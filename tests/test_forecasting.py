@@ -193,7 +193,7 @@ def test_accuracy_ranking_and_its_report(check, driver_models, feature_models, t
             for basis, lag in (("true", 0), ("naive", 12))
             if model.fitted
         ]
-        scored.sort(key=lambda row: (float(f"{round(row['mape'], 6):.12g}"), row["model"]))
+        scored.sort(key=lambda row: (round(row["mape"], 6), row["model"]))
         expected += [key | row | {"mape_rank": rank} for rank, row in enumerate(scored, start=1)]
     check(forecasts.forecast_accuracy_ranking, expected, report_path=str(tmp_path / "accuracy"))
 

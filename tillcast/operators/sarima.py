@@ -27,12 +27,11 @@ FIT_COLUMNS = ("baseline_sse", "ar", "ma", "seasonal_ar", "seasonal_ma", "sse")
 # Coefficients stay inside the unit circle, so that forecasts cannot explode.
 BOUND = 0.99
 
-MAX_ITERATIONS = 500
+# A descent ends when a step gains less than this share, or when no step gains however short it is.
 MIN_IMPROVEMENT = 1e-8
 MAX_DAMPING = 1e8
 
 NUDGE = 0.01
-MAX_RESTARTS = 20
 MIN_RESTART_IMPROVEMENT = 1e-4
 
 
@@ -135,14 +134,12 @@ def _fit(w: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coefficients, sse = np.zeros((4, w.shape[1])), np.zeros(w.shape[1])
     nudges = NUDGE * np.vstack([np.eye(4), -np.eye(4)])[..., None]
     active, starts = np.arange(w.shape[1]), coefficients.copy()
-    for _ in range(MAX_RESTARTS):
+    while len(active):
         series = w[:, active], observed[:, active]
         coefficients[:, active], sse[active] = _descend(*series, starts)
         neighbours = np.clip(coefficients[:, active] + nudges, -BOUND, BOUND)
         nearby = np.array([_total(_errors(*series, neighbour) ** 2) for neighbour in neighbours])
         stalled = np.flatnonzero(nearby.min(axis=0) < sse[active] * (1 - MIN_RESTART_IMPROVEMENT))
-        if not len(stalled):
-            break
         active, starts = active[stalled], neighbours[nearby.argmin(axis=0)[stalled], :, stalled].T
     return coefficients, sse
 
@@ -153,9 +150,7 @@ def _descend(w: np.ndarray, observed: np.ndarray, coefficients: np.ndarray) -> t
     sse = _total(errors**2)
     damping = np.full(len(sse), 0.1)
     active = np.flatnonzero(sse > 0)
-    for _ in range(MAX_ITERATIONS):
-        if not len(active):
-            break
+    while len(active):
         trial = _damped_step(coefficients[:, active], errors[:, active], observed[:, active], (damping * sse)[active])
         trial_errors = _errors(w[:, active], observed[:, active], trial)
         trial_sse = _total(trial_errors**2)
