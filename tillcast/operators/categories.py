@@ -40,12 +40,16 @@ def group_mode(frame: DataFrame, key: str, value: str, weight: str | None = None
     )
 
 
+def mode_fills(frame: DataFrame, key: str, target: str, weight: str | None = None) -> DataFrame:
+    """For each key with gaps in ``target``: its mode as ``<key>_fill``, and their number as ``<key>_gaps``."""
+    modes = group_mode(frame, key, target, weight).where(F.col("missing_rows") > 0)
+    return modes.select(key, F.col(target).alias(f"{key}_fill"), F.col("missing_rows").alias(f"{key}_gaps"))
+
+
 def impute_by_mode(frame: DataFrame, key: str, target: str) -> DataFrame:
     """Fill a null ``target`` with the most frequent value for its key, if there is one."""
-    modes = group_mode(frame, key, target).where(F.col("missing_rows") > 0)
-    fills = Lookup(modes.select(key, F.col(target).alias("_mode")), [key])
-    attached = attach_all(frame, [fills], needed=F.col(target).isNull())
-    return attached.withColumn(target, F.coalesce(target, "_mode")).drop("_mode")
+    attached = attach_all(frame, [Lookup(mode_fills(frame, key, target), [key])], needed=F.col(target).isNull())
+    return attached.withColumn(target, F.coalesce(target, f"{key}_fill")).select(*frame.columns)
 
 
 def description_categories(items: DataFrame) -> DataFrame:
@@ -66,12 +70,12 @@ class CategoryImputer:
         tallies = ensure_columns(items, PRODUCT_COLUMNS).groupBy(*PRODUCT_COLUMNS).agg(F.count("*").alias("lines"))
         self.tallies = checkpoint(tallies)
 
-        sku_fills = self._modes_of_keys_with_gaps(self.tallies, "sku").where(F.col("sku_fill").isNotNull())
+        sku_fills = mode_fills(self.tallies, "sku", "category", "lines").where(F.col("sku_fill").isNotNull())
         self.by_sku = Lookup(sku_fills, ["sku"])
 
         after_sku = self.by_sku.attach(self.tallies, spread_by=["subcategory", "category"])
         after_sku = after_sku.withColumn("category", F.coalesce("category", "sku_fill"))
-        description_fills = self._modes_of_keys_with_gaps(after_sku, "subcategory").withColumn(
+        description_fills = mode_fills(after_sku, "subcategory", "category", "lines").withColumn(
             "text_fill", F.when(F.col("subcategory_fill").isNull(), category_from_text(F.col("subcategory")))
         )
         self.by_description = Lookup(description_fills, ["subcategory"])
@@ -105,11 +109,6 @@ class CategoryImputer:
             steps.append(F.struct(*[figure.alias(name) for name, figure in figures.items()]))
         return totals.select(F.inline(F.array(*steps)))
 
-    @staticmethod
-    def _modes_of_keys_with_gaps(tallies: DataFrame, key: str) -> DataFrame:
-        modes = group_mode(tallies, key, "category", weight="lines").where(F.col("missing_rows") > 0)
-        return modes.select(key, F.col("category").alias(f"{key}_fill"), F.col("missing_rows").alias(f"{key}_gaps"))
-
 
 def latest_lookup(frame: DataFrame, key: str, label: str) -> DataFrame:
     """Per key, the label of its last labelled row, that row's position and the number of labelled rows.
