@@ -3,6 +3,7 @@
 import csv
 import datetime
 import json
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ import pytest
 
 from tests.support import assert_same_rows, column, frame, rows, stated
 from tillcast.operators.deliveries import parse_delivery
-from tillcast.sources import dataset, exports, reports
+from tillcast.sources import csv_records, dataset, exports, reports
+from tillcast.sources.csv_records import BrokenCsvError
 from tillcast.sources.schemas import CUSTOMERS, DELIVERY_LINES, ORDERS, MissingColumnsError
 
 
@@ -56,10 +58,44 @@ def test_line_order_holds_across_files_that_are_split_over_tasks(spark, tmp_path
     configure("spark.sql.files.openCostInBytes", 1)
     for name, numbers in (("a.csv", range(10)), ("b.csv", range(10, 900)), ("c.csv", range(900, 1000))):
         (tmp_path / name).write_text("\n".join(["age", *map(str, numbers)]))
-    table = exports.read_csv_export(spark, str(tmp_path), CUSTOMERS, multi_line=False)
+    table = exports.read_csv_export(spark, str(tmp_path), CUSTOMERS)
     assert column(table, "age") == list(range(1000))
 
 
+def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, tmp_path, configure, monkeypatch):
+    # Made-up remarks, some longer than a task's share of the file and some with lines that look like records.
+    kinds = ["plain", 'a "b"\n7,x,y\n\n"', "crlf\r\nkept\r", "9,fake,line\n" * 150, '",\n,"', None]
+    remarks, stored = random.Random(0).choices(kinds, [30, 8, 8, 1, 8, 8], k=400), []
+    with open(tmp_path / "customer_spec.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([["", "customer_id", "remark"], *((9, *record) for record in enumerate(remarks))])
+        file.write('\r\n9,last,a 5" heel')
+    (tmp_path / "order_spec.csv").write_text("order_id,order_date,line_amount\nA,2024-01-01,1.5\n")
+    (tmp_path / "item_spec.csv").write_text("order_id\n")
+    configure("spark.sql.files.maxPartitionBytes", 800)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    store = csv_records.checkpoint_as_table
+    monkeypatch.setattr(csv_records, "checkpoint_as_table", lambda table: stored.append(store(table)) or stored[-1])
+    monkeypatch.setattr("tillcast.session.CONCURRENT_ACTIONS", 1)
+
+    raw = exports.read_raw_tables(spark, str(tmp_path), "csv")
+    assert column(raw.customers, "row_no") == list(range(401))
+    assert column(raw.customers, "remark") == [*remarks, 'a 5" heel']
+    assert (column(raw.orders, "line_amount"), rows(raw.items)) == ([1.5], [])
+    assert len(stored[-2].inputFiles()) > 10
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [['a,b\n1,"open\n2,3\n'], ['a,b\n1,"open\n2,"x"\n'], ["a,b\n1,2,3\n"], ["a,b\n1\n"], ["a,b\n1,2\n", "b,a\n2,1\n"]],
+    ids=["unclosed", "closed by another record", "long", "short", "other header"],
+)
+def test_a_broken_csv_export_is_an_error(spark, tmp_path, texts):
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with pytest.raises(BrokenCsvError):
+        exports.read_csv_export(spark, str(tmp_path), CUSTOMERS)
+
+
 def test_delivered_files_parse_like_their_lines(spark, small_dir, tmp_path):
     for line in pq.read_table(f"{small_dir}/{DELIVERY_LINES.name}.parquet").sort_by("row_no").to_pylist():
         with open(tmp_path / line["file_name"], "a", encoding="utf-8") as file:

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillcast.functions.csv_fields import null_words_as_null
 from tillcast.functions.numbers import parse_count
 from tillcast.functions.text import is_one_of
-from tillcast.operators.columns import rewrite
 from tillcast.operators.dedup import POSITION
 from tillcast.operators.lookup import Lookup
 from tillcast.operators.ranking import MAX_ROWS_PER_TASK, number_rows, place_in_task
-from tillcast.session import checkpoint_as_table
+from tillcast.session import checkpoint_as_table, run_together
+from tillcast.sources.csv_records import read_csv_text
 from tillcast.sources.files import as_pattern
 from tillcast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL_EXPORTS, Export
 
@@ -48,11 +48,16 @@ def export_path(folder: str, export: Export, file_format: str = "parquet") -> st
 
 
 def read_export(spark: SparkSession, folder: str, export: Export) -> DataFrame:
-    """Read a Parquet export by its declared schema.
+    """Read a Parquet export from its usual place in ``folder``."""
+    return read_declared(spark, export_path(folder, export), export)
+
+
+def read_declared(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """Read a Parquet table by an export's declared schema.
 
     A missing required column is an error, absent optional ones stay absent, and others are kept as they are.
     """
-    stored = _with_plain_names(spark.read.parquet(export_path(folder, export)))
+    stored = _with_plain_names(spark.read.parquet(path))
     export.validate(stored.columns)
     found = {field.name: field.dataType for field in stored.schema}
     retyped = [field for field in export.schema if found.get(field.name, field.dataType) != field.dataType]
@@ -76,21 +81,20 @@ def read_raw_tables(spark: SparkSession, folder: str, file_format: str = "parque
             return read_csv_export(spark, export_path(folder, export, file_format), export)
         return read_export(spark, folder, export)
 
-    return RetailTables(*map(read, RETAIL_EXPORTS))
+    return RetailTables(*run_together(spark, [partial(read, export) for export in RETAIL_EXPORTS]))
 
 
-def read_csv_export(spark: SparkSession, path: str, export: Export, *, multi_line: bool = True) -> DataFrame:
-    """Read CSV files with one common header into an export's declared types.
+def read_csv_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """Read CSV files with one common header into an export's declared types. Many tasks share a large file.
 
     Null words become null, undeclared columns get the narrowest type that fits all their values, and
-    ``row_no`` follows file name and line order unless the files carry it. Spark cannot split a file whose
-    cells may hold line breaks: for very large files that have none, switch ``multi_line`` off.
+    ``row_no`` numbers the records from 0 unless the files carry it. A broken record is an error.
     """
-    text = _with_plain_names(spark.read.csv(path, header=True, escape='"', multiLine=multi_line))
-    export.validate([*text.columns, POSITION])
-    text = text.drop(*filter(_SAVED_INDEX.fullmatch, text.columns))
-    text = checkpoint_as_table(text) if POSITION in text.columns else _with_positions(text).drop("_file")
-    text = rewrite(text, [name for name, kind in text.dtypes if kind == "string"], null_words_as_null)
+    names = _with_plain_names(spark.read.csv(path, header=True, escape='"')).columns
+    export.validate([*names, POSITION])
+    places = {name: place for place, name in enumerate(names) if not _SAVED_INDEX.fullmatch(name)}
+    fields = [F.col("fields")[place].alias(name) for name, place in places.items()]
+    text = read_csv_text(spark, path).select(fields if POSITION in names else [POSITION, *fields])
 
     declared = {field.name: field.dataType.simpleString() for field in export.schema}
     kinds = _infer_types(text.drop(*declared)) | declared
