@@ -2,13 +2,16 @@
 
 import random
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import EXPORTS, assert_same_rows, frame, rows, stated, write_export
+from tests.support import EXPORTS, assert_same_rows, column, frame, rows, stated, write_export
+from tillcast.operators.forecasting import regression_forecast
 from tillcast.operators.lookup import KeySet
+from tillcast.operators.series import SERIES, by_dimension, monthly_totals
 from tillcast.plans import incremental
 from tillcast.sources import files
 from tillcast.sources.exports import stream_export
@@ -97,6 +100,70 @@ def test_an_earlier_row_moves_its_order_to_another_store_month(spark, tmp_path):
     ] == [("2", 2019, 7.0)]
 
 
+def test_withdrawing_a_huge_amount_leaves_no_trace(spark, tmp_path):
+    sale = {"channel": "Store", "store_id": "1", "order_date": "2024-05-05"}
+    batches = [[(5, "A", 1e15), (6, "B", 10.1234), (7, "C", 1e300)], [(1, "A", 1.0), (2, "C", 0.0)]]
+    for part, batch in enumerate(batches):
+        records = [sale | dict(zip(("row_no", "order_id", "line_amount"), order)) for order in batch]
+        write_export(tmp_path, ORDERS, records, part)
+        totals = incremental.stream_store_monthly_revenue(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert column(totals, "total_revenue", "period") == [11.1234]
+
+
+def test_one_delivery_after_another_lands_and_a_repeat_changes_nothing(spark, tmp_path):
+    def deliver(order, **options):
+        inbox, lines = tmp_path / order, ["order_id,line_amount", f"{order},2.5", "S1,9"]
+        write_export(inbox, ORDERS, [{"row_no": 0, "order_id": "S1"}])
+        records = [{"row_no": number, "file_name": "a.csv", "line_text": line} for number, line in enumerate(lines)]
+        write_export(inbox, DELIVERY_LINES, records)
+        merged = incremental.merge_order_delivery(spark, str(inbox), str(tmp_path / "ledger"), **options)
+        return column(merged, "order_id", "order_id")
+
+    assert deliver("N1") == ["N1", "S1"]
+    assert deliver("N2") == deliver("N1") == deliver("N2", delivery=2) == ["N1", "N2", "S1"]
+    with pytest.raises(ValueError, match="above 2"):
+        deliver("N3", delivery=1)
+    accounts = rows(OrderLedger(spark, str(tmp_path / "ledger")).read_files().orderBy("stored_orders"))
+    assert [tuple(row.values()) for row in accounts] == [("a.csv", 2, 0, 1, 1, 0, 2.5, stored) for stored in (2, 3)]
+
+
+def test_files_are_accounted_for_alike_in_any_number_of_runs_and_after_a_stop(spark, small_dir, tmp_path, stop_at):
+    stop_at("files", committed=False)
+    with pytest.raises(Stopped):
+        incremental.order_delivery_ledger(spark, small_dir, str(tmp_path), runs=5)
+    resumed = incremental.order_delivery_ledger(spark, small_dir, str(tmp_path), runs=1)
+    assert_same_rows(resumed, stated(small_dir, "order_delivery_ledger"))
+
+
+def test_refreshed_forecasts_equal_those_made_afresh_despite_a_stop(spark, data_dir, tmp_path, stop_at):
+    stop_at("series_months", committed=True)
+    with pytest.raises(Stopped):
+        incremental.refresh_revenue_forecast(spark, data_dir, str(tmp_path))
+    movement = incremental.refresh_revenue_forecast(spark, data_dir, str(tmp_path))
+
+    def afresh(orders):
+        forecast = rows(regression_forecast(monthly_totals(orders, SERIES), SERIES))
+        return {(row["dimension"], row["series"], row["period"]): row["predicted"] for row in forecast}
+
+    merged = by_dimension(OrderLedger(spark, str(tmp_path)).read_orders().where("order_date IS NOT NULL"))
+    before, after = afresh(merged.where("origin = 'stored'")), afresh(merged)
+    delivered = Counter((row["dimension"], row["series"]) for row in rows(merged.where("origin = 'delivered'")))
+    states = {key: "added" if key not in before else "kept" if key in after else "dropped" for key in before | after}
+    expected = [(*key, state, delivered[key[:2]], before.get(key), after.get(key)) for key, state in states.items()]
+    assert_same_rows(movement, [dict(zip(movement.columns, row)) for row in expected], relative=1e-7)
+
+
+def test_a_few_keys_are_found_without_reading_most_of_the_table(spark, tmp_path, configure):
+    table, numbers = KeyedTable(spark, str(tmp_path), ["key"]), spark.range(400_000)
+    stored = numbers.selectExpr("format_string('ORD-%07d', id) AS key", "id").union(spark.sql("SELECT NULL, -1"))
+    table.upsert(stored.repartition(4), 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    found = table.read(matching=KeySet(stored.where("id IN (-1, 17) OR id >= 399000").select("key")))
+    assert sorted(row.id for row in found.collect()) == [-1, 17, *range(399_000, 400_000)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan parquet") and scan.metrics().apply("numOutputRows").value() < 40_000
+
+
 def test_a_delivery_is_counted_once_despite_stops_and_repeats(spark, data_dir, tmp_path, stop_at):
     folder = str(tmp_path / "ledger")
     for table in ("orders", "store_months"):

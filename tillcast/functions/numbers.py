@@ -64,6 +64,20 @@ def money_sum(amount: str) -> Column:
     return from_ticks(or_zero(F.sum(to_ticks(F.col(amount)))))
 
 
+def running_measures(amount: Column) -> list[Column]:
+    """An amount as the two measures of a total that is kept for good, and from which amounts are also withdrawn.
+
+    ``money`` is a decimal, so that even a mistyped huge amount leaves no trace. What no decimal holds is ``excess``.
+    """
+    exact = amount.try_cast("decimal(28, 4)")
+    return [or_zero(exact).alias("money"), or_zero(F.when(exact.isNull(), amount)).alias("excess")]
+
+
+def running_total() -> Column:
+    """The amount for sums of ``running_measures``."""
+    return F.col("money").cast("double") + F.col("excess")
+
+
 def amount_per_item(amount: Column, items: Column) -> Column:
     """The amount per item to two decimals; null without items."""
     return round_half_even(F.try_divide(amount, items), 2)

@@ -42,6 +42,12 @@ def place_in_task() -> Column:
     return F.monotonically_increasing_id() % MAX_ROWS_PER_TASK
 
 
+def with_running_sum(frame: DataFrame, order_by: SortKeys, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to this one. ``order_by`` should leave no ties."""
+    ranges, within_range = _range_windows(frame, order_by, (), F.col(value))
+    return ranges.select(*frame.columns, (F.col("_carried") + F.sum(value).over(within_range)).alias(name))
+
+
 def with_mid_ranks(cells: DataFrame, value: str, weight: str, *, by: Sequence[str] = ()) -> DataFrame:
     """Rank pre-aggregated observations: each row of ``cells`` stands for ``weight`` of them.
 

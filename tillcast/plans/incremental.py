@@ -10,36 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.categories import article_lookup
-from tillcast.operators.deliveries import ORDER_FIELDS
+from tillcast.operators.ranking import number_rows
 from tillcast.plans.inputs import cleaned_items, cleaned_orders
 from tillcast.session import new_run_folder
 from tillcast.sources.exports import read_export, stream_export
 from tillcast.sources.schemas import DELIVERY_LINES, ORDER_ITEMS, ORDERS
 from tillcast.streaming.categories import AllocatedRevenueStream, ArticleLookupStream, OrderCategoryStream
 from tillcast.streaming.deliveries import OrderLedger, ingest_delivery
+from tillcast.streaming.forecasts import LedgerForecasts
 from tillcast.streaming.orders import CleanOrdersStream, StoreRevenueStream
 
 
 def ingest_order_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every record of the delivered CSV files: typed, or ``rejected`` and set aside."""
-    lines = read_export(spark, data_dir, DELIVERY_LINES)
-    accepted, quarantined = ingest_delivery(lines, folder or new_run_folder(spark, "delivery"))
-    records = accepted.unionByName(quarantined, allowMissingColumns=True)
-    return records.select("row_no", "file_name", F.col("line_text").isNotNull().alias("rejected"), *ORDER_FIELDS)
+    return ingest_delivery(read_export(spark, data_dir, DELIVERY_LINES), folder or new_run_folder(spark, "delivery"))
 
 
-def merge_order_delivery(spark: SparkSession, data_dir: str, folder: str | None = None, delivery: int = 1) -> DataFrame:
-    """The stored cleaned orders after the unseen orders of a numbered delivery have been inserted."""
+def merge_order_delivery(
+    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: int | None = None
+) -> DataFrame:
+    """The stored cleaned orders after the unseen orders of a delivery have been inserted."""
     return _merged_ledger(spark, data_dir, folder, delivery).read_orders()
 
 
-def refresh_monthly_kpis(spark: SparkSession, data_dir: str, folder: str | None = None, delivery: int = 1) -> DataFrame:
-    """The stored monthly totals per store after a numbered delivery of late orders."""
+def refresh_monthly_kpis(
+    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: int | None = None
+) -> DataFrame:
+    """The stored monthly totals per store after a delivery of late orders."""
     ledger = _merged_ledger(spark, data_dir, folder, delivery)
     ledger.refresh_months()
     return ledger.read_months()
 
 
+def refresh_revenue_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every series' stored forecast before and after a delivery of late orders."""
+    forecasts = LedgerForecasts(_merged_ledger(spark, data_dir, folder))
+    forecasts.refresh()
+    return forecasts.read_movement()
+
+
+def order_delivery_ledger(spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 2) -> DataFrame:
+    """What became of the records of each delivered file. Files are taken in by name, in ``runs`` that each commit."""
+    ledger, lines = _opened_ledger(spark, data_dir, folder), read_export(spark, data_dir, DELIVERY_LINES)
+    names = number_rows(lines.select("file_name").distinct(), ["file_name"], "turn", start=0, as_type="bigint")
+    per_run = names.groupBy(F.floor(F.col("turn") * runs / max(names.count(), 1)))
+    for _, first, last in sorted(per_run.agg(F.min("file_name"), F.max("file_name")).collect()) or [(0, "", "")]:
+        ledger.merge(lines.where(F.col("file_name").between(first, last)), file_by_file=True)
+    ledger.refresh_files()
+    return ledger.read_files()
+
+
 def stream_clean_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cleaned orders, kept current from the stream of raw orders."""
     job = CleanOrdersStream(spark, folder or new_run_folder(spark, "clean-orders"))
@@ -76,8 +96,13 @@ def stream_allocated_revenue(spark: SparkSession, data_dir: str, folder: str | N
     return job.read()
 
 
-def _merged_ledger(spark: SparkSession, data_dir: str, folder: str | None, delivery: int) -> OrderLedger:
+def _opened_ledger(spark: SparkSession, data_dir: str, folder: str | None) -> OrderLedger:
     ledger = OrderLedger(spark, folder or new_run_folder(spark, "ledger"))
     ledger.open(cleaned_orders(spark, data_dir))
+    return ledger
+
+
+def _merged_ledger(spark: SparkSession, data_dir: str, folder: str | None, delivery: int | None = None) -> OrderLedger:
+    ledger = _opened_ledger(spark, data_dir, folder)
     ledger.merge(read_export(spark, data_dir, DELIVERY_LINES), delivery)
     return ledger

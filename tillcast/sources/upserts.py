@@ -11,10 +11,17 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.dedup import keep_first
 from tillcast.operators.lookup import KeySet
+from tillcast.session import checkpoint
 from tillcast.sources import files
 
 VERSION = "version"
+ROWS_PER_PAGE = 2000
+
+# A table is rewritten once so many batches, of this share of its size, have been added. Rewriting therefore costs
+# a fixed multiple of what the batches wrote, however large the table is.
 BATCHES_PER_SNAPSHOT = 100
+GROWTH_PER_SNAPSHOT = 0.25
+
 _COMMIT_FILE = "_committed"
 _FOLDER = re.compile(r"(changes|snapshot)-(\d+)")
 
@@ -25,10 +32,13 @@ class KeyedTable:
     A batch writes only the rows that it changes and never touches earlier folders; a reader takes each
     key's latest row. A folder counts once its commit file is there, so a stopped batch is invisible and can
     be repeated, and a finished one is skipped. One job at a time may write.
+
+    Files are sorted by one key, by default the first, and have small pages. Parquet's own statistics then let a
+    reader who wants few keys skip most of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sorted_by: str | None = None):
+        self.spark, self.path, self.keys, self.sorted_by = spark, path, list(keys), sorted_by or keys[0]
         self._schema: StructType | None = None
         self._known_commits: set[str] = set()
 
@@ -51,8 +61,10 @@ class KeyedTable:
         if any(stored > version for stored in self.versions()):
             raise ValueError(f"{self.path} already holds a batch later than {version}.")
         self._commit(rows.withColumn(VERSION, F.lit(version).cast("bigint")), _folder("changes", version))
-        if len(self._folders(before=version)) > BATCHES_PER_SNAPSHOT:
-            self.compact()
+        if len(folders := self._folders(before=version)) > BATCHES_PER_SNAPSHOT:
+            base, *added = (files.signature(self.spark, f"{self.path}/{folder}")[1] for folder in folders)
+            if sum(added) >= GROWTH_PER_SNAPSHOT * base:
+                self.compact()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -61,7 +73,7 @@ class KeyedTable:
     def read(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame | None:
         """The current rows, or those as they stood ``before`` a batch. None if nothing was committed.
 
-        ``matching`` holds values of some or all key columns; only their rows then reach the shuffle.
+        ``matching`` holds values of some or all key columns; only the pages that may hold them are then read.
         """
         rows = self.history(before=before, matching=matching)
         if rows is None:
@@ -74,7 +86,14 @@ class KeyedTable:
         if not folders:
             return None
         rows = self._scan(folders)
-        return rows if matching is None else matching.members(rows)
+        if matching is None:
+            return rows
+        return matching.members(rows.where(matching.cover(self.sorted_by)) if self.sorted_by in matching.keys else rows)
+
+    def before_and_after(self, version: int, matching: KeySet) -> tuple[DataFrame, DataFrame]:
+        """The matching rows as they stood before a batch and after it, from one look at the table."""
+        rows = checkpoint(self.history(before=version + 1, matching=matching))
+        return self._latest(rows.where(F.col(VERSION) < version)).drop(VERSION), self._latest(rows).drop(VERSION)
 
     def compact(self) -> None:
         """Write the table as it stood before its latest batch into one snapshot, where reading then starts.
@@ -91,7 +110,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, folder: str) -> None:
         path = f"{self.path}/{folder}"
-        files.replacing_writer(rows, path).parquet(path)
+        writer = files.replacing_writer(rows.sortWithinPartitions(self.sorted_by), path)
+        writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
         files.write_text(self.spark, f"{path}/{_COMMIT_FILE}", "")
         self._schema = rows.schema
 

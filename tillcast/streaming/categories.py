@@ -79,7 +79,7 @@ class AllocatedRevenueStream:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.orders = KeyedTable(spark, f"{folder}/orders", ORDER_KEY)
-        self.lines = KeyedTable(spark, f"{folder}/lines", LINE_KEY)
+        self.lines = KeyedTable(spark, f"{folder}/lines", LINE_KEY, sorted_by="order_id")
         self.line_counts = KeyedTable(spark, f"{folder}/line_counts", ["order_id", "category"])
         self.months = KeyedTable(spark, f"{folder}/category_months", ["category", "period"])
 
@@ -101,9 +101,11 @@ class AllocatedRevenueStream:
         if self.orders.has_earlier(batch):
             changed = [table.changes(batch).select("order_id") for table in (self.orders, self.line_counts)]
             touched = KeySet(DataFrame.union(*changed))
-            changes = signed(self._shares(batch + 1, touched), withdrawn=self._shares(batch, touched))
+            lookups = [partial(table.before_and_after, batch, touched) for table in (self.orders, self.line_counts)]
+            withdrawn, added = map(self._shares, *run_together(self.spark, lookups))
+            changes = signed(added, withdrawn)
         else:
-            changes = signed(self._shares(batch + 1))
+            changes = signed(self._shares(self.orders.changes(batch), self.line_counts.changes(batch)))
         add_to_totals(self.months, changes, batch)
 
     def read(self) -> DataFrame | None:
@@ -119,9 +121,8 @@ class AllocatedRevenueStream:
         changes = drop_incomplete(signed_changes(self.lines, batch), ["category"])
         add_to_totals(self.line_counts, changes.select("order_id", "category", SIGN, F.lit(1).alias("lines")), batch)
 
-    def _shares(self, before: int, touched: KeySet | None = None) -> DataFrame:
-        """The shares of all or of the touched orders, as things stood before a batch."""
-        orders, counts = (table.read(before=before, matching=touched) for table in (self.orders, self.line_counts))
+    @staticmethod
+    def _shares(orders: DataFrame, counts: DataFrame) -> DataFrame:
         shares = order_shares(counts.where(F.col("lines") > 0), with_period(orders))
         return drop_incomplete(shares, ["share"]).select(
             "category",

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.dedup import keep_first
+from tillcast.operators.dedup import POSITION, keep_first
 from tillcast.operators.lookup import KeySet
 from tillcast.session import checkpoint
 from tillcast.sources.upserts import KeyedTable
 
 SIGN = "sign"
+REPLACED = "replaced"
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,23 +27,28 @@ ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 def store_first_rows(table: KeyedTable, arrivals: DataFrame, version: int) -> None:
     """Store each arrival that is the first row of its key so far.
 
-    A row that precedes the stored one in its export replaces it, however late it comes.
+    A row that precedes the stored one in its export replaces it, however late it comes. It keeps the row that it
+    ``replaced``, so that withdrawing that one takes no second look at the table.
     """
     if table.has(version):
         return
-    contest = arrivals.withColumn("_new", F.lit(True))
+    firsts = keep_first(arrivals, table.keys)
     if table.has_earlier(version):
-        rivals = table.history(before=version, matching=KeySet(arrivals.select(table.keys)))
-        contest = contest.unionByName(rivals, allowMissingColumns=True)
-    table.upsert(keep_first(contest, table.keys).where("_new").select(arrivals.columns), version)
+        firsts = checkpoint(firsts)
+        rivals = table.read(before=version, matching=KeySet(firsts.select(table.keys)))
+        rivals = rivals.select(F.struct(*arrivals.columns).alias(REPLACED))
+        contest = firsts.join(rivals, [F.col(key).eqNullSafe(F.col(REPLACED)[key]) for key in table.keys], "left")
+        table.upsert(contest.where(F.col(REPLACED).isNull() | (F.col(POSITION) < F.col(REPLACED)[POSITION])), version)
+    else:
+        table.upsert(firsts.withColumn(REPLACED, F.lit(None).cast(arrivals.schema.toNullable())), version)
 
 
 def signed_changes(table: KeyedTable, version: int) -> DataFrame:
-    """The rows that a batch stored, and the rows that they replaced."""
+    """The rows that ``store_first_rows`` stored in a batch, and the rows that they replaced."""
     added = table.changes(version)
     if not table.has_earlier(version):
-        return signed(added)
-    return signed(added, table.read(before=version, matching=KeySet(added.select(table.keys))))
+        return signed(added.drop(REPLACED))
+    return signed(added.drop(REPLACED), added.where(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*"))
 
 
 def signed(added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:

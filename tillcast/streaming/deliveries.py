@@ -1,4 +1,4 @@
-"""Taking in numbered CSV deliveries of orders, and keeping the orders and their monthly totals current."""
+"""Taking in CSV deliveries of orders, and keeping the orders, their monthly totals and an account of each file."""
 
 from __future__ import annotations
 
@@ -7,69 +7,96 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import from_ticks
-from tillcast.operators.cleaning import ORDER_KEY, clean_orders
-from tillcast.operators.dedup import POSITION
+from tillcast.functions.numbers import money_sum, or_zero, running_total
+from tillcast.operators.cleaning import ORDER_KEY, label_orders
+from tillcast.operators.dedup import POSITION, keep_first
 from tillcast.operators.deliveries import ORDER_FIELDS, parse_delivery
 from tillcast.operators.lookup import KeySet
+from tillcast.operators.ranking import with_running_sum
 from tillcast.session import run_together
 from tillcast.sources.files import replacing_writer
 from tillcast.sources.upserts import VERSION, KeyedTable
 from tillcast.streaming.changes import add_to_totals, signed
-from tillcast.streaming.orders import ORDER_COLUMNS, STORE_MONTH, store_month_measures
+from tillcast.streaming.orders import ORDER_COLUMNS, STORE_MONTH, month_measures
 
 OPENING = 0
 
+# A file is known by its name and its content, so one that comes again with other lines is taken in again.
+FILE_KEY = ("file_name", "content")
+FILE_FIGURES = ("record_rows", "rejected_rows", "known_rows", "inserted_rows", "repeated_rows", "inserted_revenue")
 
-def ingest_delivery(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store a delivery's typed rows under ``accepted`` and its malformed lines under ``quarantine``.
 
-    Returns both tables as stored.
-    """
-    spark, parsed = lines.sparkSession, parse_delivery(lines)
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{name}"
-        replacing_writer(rows, path).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+def ingest_delivery(lines: DataFrame, folder: str) -> DataFrame:
+    """Store a delivery's typed ``records``, and the file, position and text of the rejected ones under ``quarantine``.
 
-    accepted = parsed.where(~F.col("rejected")).select(POSITION, "file_name", *ORDER_FIELDS)
-    rejected = parsed.where(F.col("rejected")).select(POSITION, "file_name", "line_text")
-    return tuple(run_together(spark, [partial(store, "accepted", accepted), partial(store, "quarantine", rejected)]))
+    Returns the records as stored.
+    """
+    parsed = parse_delivery(lines).withColumn("line_text", F.when(F.col("rejected"), F.col("line_text")))
+    records = _store(parsed, f"{folder}/records")
+    _store(records.where("rejected").select(POSITION, "file_name", "line_text"), f"{folder}/quarantine")
+    return records.select(POSITION, "file_name", "rejected", *ORDER_FIELDS)
 
 
 class OrderLedger:
-    """The cleaned orders in ``folder``, to which deliveries add, and their monthly totals per store.
+    """The cleaned orders in ``folder``, to which deliveries add, their monthly totals, and the files' accounts.
 
     A stored order is never changed, so a delivery only appends. Every step may be repeated after a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        self.spark, self.folder = spark, folder
         self.orders = KeyedTable(spark, f"{folder}/orders", ORDER_KEY)
         self.months = KeyedTable(spark, f"{folder}/store_months", STORE_MONTH)
+        self.files = KeyedTable(spark, f"{folder}/files", FILE_KEY)
 
     def open(self, cleaned_orders: DataFrame) -> None:
         """Store the orders that precede all deliveries."""
-        self.orders.upsert(cleaned_orders.select(*ORDER_COLUMNS), OPENING)
+        no_file = F.lit(None).cast("string").alias("file_name")
+        self.orders.upsert(cleaned_orders.select(*ORDER_COLUMNS, no_file), OPENING)
 
-    def merge(self, lines: DataFrame, delivery: int) -> None:
-        """Insert the first row of each order in a delivery that is not stored yet. Deliveries count from 1."""
-        if delivery <= OPENING or not self.orders.has(OPENING):
+    def merge(self, lines: DataFrame, delivery: int | None = None, *, file_by_file: bool = False) -> None:
+        """Take in the files that have not been taken in yet, and insert the first row of each order that is not stored.
+
+        The first row is that with the lowest position or, ``file_by_file``, the lowest in the first file by name.
+        Deliveries count from 1, and take the next free number by default. New files under a used number are an error.
+        """
+        if not self.orders.has(OPENING) or (delivery is not None and delivery <= OPENING):
             raise ValueError("Open the ledger first, and number deliveries from 1.")
-        if self.orders.has(delivery):
-            return
-        accepted, _ = ingest_delivery(lines, f"{self.folder}/deliveries/{delivery}")
-        known = KeySet(self.orders.history(matching=KeySet(accepted.select(*ORDER_KEY))).select(*ORDER_KEY))
-        self.orders.upsert(known.others(clean_orders(accepted)).select(*ORDER_COLUMNS), delivery)
+        latest = self.orders.versions()[-1]
+        delivery = delivery or latest + 1
+        offered = lines.groupBy("file_name").agg(F.sum(F.xxhash64("line_text").cast("decimal(28, 0)")).alias("content"))
+        if latest > OPENING:
+            self.refresh_files()
+            offered = KeySet(self.files.history().select(*FILE_KEY)).others(offered)
+            unseen = KeySet(offered.select("file_name"))
+            if not unseen.row_count:
+                return
+            if delivery <= latest:
+                raise ValueError(f"New files need a delivery number above {latest}, not {delivery}.")
+            lines = unseen.members(lines)
+
+        def insert() -> DataFrame:
+            accepted = ingest_delivery(lines, self._staged(delivery)).where(~F.col("rejected"))
+            known = KeySet(self.orders.history(matching=KeySet(accepted.select(*ORDER_KEY))).select(*ORDER_KEY))
+            turn = F.struct("file_name", POSITION) if file_by_file else F.col(POSITION)
+            return keep_first(known.others(label_orders(accepted)).withColumn("_turn", turn), ORDER_KEY, "_turn")
+
+        firsts, _ = run_together(self.spark, [insert, partial(_store, offered, f"{self._staged(delivery)}/files")])
+        self.orders.upsert(firsts.select(*ORDER_COLUMNS, "file_name"), delivery)
 
     def refresh_months(self) -> None:
         """Add the orders of every batch that is not counted yet to the store months that they touch."""
         for batch in self.orders.versions():
             if not self.months.has(batch):
-                measures = store_month_measures(signed(self.orders.changes(batch)))
+                measures = month_measures(signed(self.orders.changes(batch)), ["store_id"])
                 add_to_totals(self.months, measures.withColumn("delivered", F.lit(int(batch > OPENING))), batch)
 
+    def refresh_files(self) -> None:
+        """Account for the files of every delivery that is not accounted for yet."""
+        for delivery in self.orders.versions():
+            if delivery > OPENING and not self.files.has(delivery):
+                self.files.upsert(self._account(delivery), delivery)
+
     def read_orders(self) -> DataFrame:
         """One row per order, with its ``origin``: ``stored`` at the opening, or ``delivered``."""
         origin = F.when(F.col(VERSION) == OPENING, "stored").otherwise("delivered")
@@ -80,8 +107,41 @@ class OrderLedger:
         delivered = F.col("delivered")
         state = F.when(delivered == 0, "unchanged").when(delivered == F.col("rows"), "inserted").otherwise("updated")
         return self.months.read().select(
-            *STORE_MONTH,
-            F.col("ids").alias("order_count"),
-            from_ticks(F.col("ticks")).alias("revenue"),
-            state.alias("row_state"),
+            *STORE_MONTH, F.col("ids").alias("order_count"), running_total().alias("revenue"), state.alias("row_state")
         )
+
+    def read_files(self) -> DataFrame:
+        """Per file: what became of its records, and ``stored_orders``, the size of the table after it."""
+        inserted = with_running_sum(self.files.history(), [VERSION, "file_name"], "inserted_rows", "so_far")
+        stored = F.col("so_far") + self.orders.history().where(F.col(VERSION) == OPENING).count()
+        return inserted.select("file_name", *FILE_FIGURES, stored.alias("stored_orders"))
+
+    def _account(self, delivery: int) -> DataFrame:
+        """A file's accepted rows are those of the orders that it inserted, or else of orders known before it."""
+        records, files = (self.spark.read.parquet(f"{self._staged(delivery)}/{name}") for name in ("records", "files"))
+        rejected, inserted = F.col("rejected"), F.col("inserted")
+        firsts = self.orders.changes(delivery).selectExpr("file_name", "order_id", "line_amount", "1 AS inserted")
+        per_order = (
+            records.select("file_name", "order_id", rejected)
+            .unionByName(firsts, allowMissingColumns=True)
+            .groupBy("file_name", "order_id")
+            .agg(
+                F.count_if(rejected).alias("rejected"),
+                F.count_if(~rejected).alias("accepted"),
+                F.count(inserted).alias("inserted"),
+                F.max("line_amount").alias("line_amount"),
+            )
+        )
+        accepted = F.col("accepted")
+        rows = [accepted + rejected, rejected, accepted * (1 - inserted), inserted, (accepted - 1) * inserted]
+        figures = per_order.groupBy("file_name").agg(*map(F.sum, rows), money_sum("line_amount"))
+        accounts = files.join(figures.toDF("file_name", *FILE_FIGURES), "file_name", "left")
+        return accounts.select(*FILE_KEY, *[or_zero(F.col(name)).alias(name) for name in FILE_FIGURES])
+
+    def _staged(self, delivery: int) -> str:
+        return f"{self.folder}/deliveries/{delivery}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    replacing_writer(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

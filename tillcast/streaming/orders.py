@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.numbers import from_ticks, or_zero, to_ticks
+from tillcast.functions.numbers import running_measures, running_total
 from tillcast.operators.cleaning import ORDER_KEY, label_orders, type_orders
 from tillcast.operators.columns import drop_incomplete
 from tillcast.operators.dedup import POSITION
@@ -61,28 +62,33 @@ class StoreRevenueStream:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch of typed and labelled order rows."""
         store_first_rows(self.orders, arrivals, batch)
-        add_to_totals(self.months, store_month_measures(signed_changes(self.orders, batch)), batch)
+        add_to_totals(self.months, month_measures(signed_changes(self.orders, batch), ["store_id"]), batch)
 
     def read(self) -> DataFrame | None:
         """One row per store and month with dated orders; None before the first batch."""
-        totals, revenue = self.months.read(), from_ticks(F.col("ticks"))
-        if totals is None:
-            return None
-        return totals.where(F.col("rows") > 0).select(
-            *STORE_MONTH,
-            revenue.alias("total_revenue"),
-            F.col("ids").alias("num_orders"),
-            F.try_divide(revenue, F.col("amounts")).alias("avg_order_value"),
-        )
-
-
-def store_month_measures(changes: DataFrame) -> DataFrame:
-    """What each changed order adds to its store's month: a row, perhaps an id, perhaps an amount."""
-    return with_period(drop_incomplete(changes, ["store_id"])).select(
-        *STORE_MONTH,
+        totals = self.months.read()
+        return None if totals is None else as_monthly_totals(totals, ["store_id"])
+
+
+def month_measures(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What each changed order adds to its series' month: a row, perhaps an id, perhaps an amount."""
+    return with_period(drop_incomplete(changes, by)).select(
+        *by,
+        "period",
         SIGN,
         F.lit(1).alias("rows"),
         F.col("order_id").isNotNull().cast("int").alias("ids"),
         F.col("line_amount").isNotNull().cast("int").alias("amounts"),
-        or_zero(to_ticks(F.col("line_amount"))).alias("ticks"),
+        *running_measures(F.col("line_amount")),
+    )
+
+
+def as_monthly_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Revenue, orders and order value from stored sums of ``month_measures``."""
+    return totals.where(F.col("rows") > 0).select(
+        *by,
+        "period",
+        running_total().alias("total_revenue"),
+        F.col("ids").alias("num_orders"),
+        F.try_divide(running_total(), F.col("amounts")).alias("avg_order_value"),
     )
