@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import whole_match
+from tillcast.functions.text import strip, whole_match
 
 MONTHS_PER_YEAR = 12
 
@@ -20,11 +21,28 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-dd`` with an optional ``HH:mm:ss``, or 13 digits of epoch milliseconds; else null."""
-    return F.coalesce(
-        whole_match(text, _ISO).try_cast("timestamp_ntz"), from_epoch_millis(whole_match(text, _EPOCH).cast("bigint"))
-    )
+def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Read ``yyyy-MM-dd`` with an optional ``HH:mm:ss``, or 13 digits of epoch milliseconds.
+
+    Failing that, the first of the further ``formats``, which are Spark's datetime patterns, that fits the whole text
+    reads it. Anything else is null.
+    """
+    iso, millis = whole_match(text, _ISO), whole_match(text, _EPOCH)
+    built_in = iso.try_cast("timestamp_ntz"), from_epoch_millis(millis.cast("bigint"))
+    return F.coalesce(*built_in, *[_parse_format(text, pattern) for pattern in formats])
+
+
+def format_number(text: Column, formats: Sequence[str]) -> Column:
+    """The spelling that ``parse_timestamp`` reads: 0 if built in, else its place in ``formats`` from 1, else null."""
+    readings = [parse_timestamp(text), *[_parse_format(text, pattern) for pattern in formats]]
+    return F.coalesce(*[F.when(reading.isNotNull(), number) for number, reading in enumerate(readings)])
+
+
+def _parse_format(text: Column, pattern: str) -> Column:
+    """The text is read as UTC, where daylight saving skips no hour."""
+    moment = F.try_to_timestamp(F.concat(strip(text), F.lit("|Z")), F.lit(f"{pattern}|X"))
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.when(F.year(wall_clock).between(1, 9999), wall_clock)
 
 
 def month_start(moment: Column) -> Column:

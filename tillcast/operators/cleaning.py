@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import year_month
+from tillcast.functions.dates import format_number, year_month
 from tillcast.functions.lists import (
     SEPARATOR,
     comma_pieces,
@@ -30,7 +30,7 @@ from tillcast.operators.columns import (
     present,
     rewrite,
 )
-from tillcast.operators.dedup import keep_first
+from tillcast.operators.dedup import POSITION, keep_first
 from tillcast.operators.lookup import Lookup
 
 ONLINE = "Online"
@@ -51,16 +51,23 @@ REGION_NAMES = {"מרכז": "Central", "ירושלים": "Jerusalem", "דרום"
 ACTIVITY_WORDS = ("count", "num", "orders", "spend", "purchase")
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The first row of every order, typed, labelled and with its derived columns.
 
     Dates and labels are worked out before the shuffle, where a later filter cannot make Spark repeat that
     work. Numbers follow after it: all in one stage would make a method too long for the JVM to compile.
     """
-    firsts = keep_first(label_orders(coerce_timestamp(raw)), ORDER_KEY)
+    firsts = keep_first(label_orders(coerce_timestamp(raw, formats=date_formats)), ORDER_KEY)
     return with_order_features(type_orders(firsts))
 
 
+def order_date_readings(raw: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Each cleaned order's ``date_text``, the ``format_no`` that reads it and the result, to try out formats."""
+    orders = clean_orders(raw.withColumn("date_text", F.col("order_date")), date_formats)
+    number = format_number(F.col("date_text"), date_formats).alias("format_no")
+    return orders.select(POSITION, "order_id", "date_text", number, "order_date", "year_month")
+
+
 def type_orders(orders: DataFrame) -> DataFrame:
     """Read the date and the counts of every order row, and make NaN null."""
     if present(orders, QUANTITY_COLUMNS):
@@ -115,24 +122,24 @@ def with_order_features(orders: DataFrame) -> DataFrame:
     return orders.withColumns(features)
 
 
-def enrich_orders(raw: DataFrame, articles: Lookup) -> DataFrame:
+def enrich_orders(raw: DataFrame, articles: Lookup, date_formats: Sequence[str] = ()) -> DataFrame:
     """``clean_orders`` with missing categories looked up, tidy summary columns and a real article list."""
-    orders = clean_orders(fill_top_category(raw, articles))
+    orders = clean_orders(fill_top_category(raw, articles), date_formats)
     return rewrite(rewrite(orders, SUMMARY_COLUMNS, distinct_pieces), ["items_id_list"], list_elements)
 
 
-def clean_items(raw: DataFrame, imputer: CategoryImputer | None = None) -> DataFrame:
+def clean_items(raw: DataFrame, imputer: CategoryImputer | None = None, date_formats: Sequence[str] = ()) -> DataFrame:
     """``tidy_items`` with missing categories filled. Repeated lines vote before they are dropped."""
-    return tidy_items((imputer or CategoryImputer(raw)).fill(raw))
+    return tidy_items((imputer or CategoryImputer(raw)).fill(raw), date_formats)
 
 
-def tidy_items(raw: DataFrame) -> DataFrame:
+def tidy_items(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The first row of every order line, typed and labelled.
 
     A line is identified by its date as written. Without ``item_id``, only exact copies are dropped.
     """
     key = present(raw, LINE_KEY) if "item_id" in raw.columns else None
-    lines = coerce_timestamp(keep_first(nan_as_null(raw), key))
+    lines = coerce_timestamp(keep_first(nan_as_null(raw), key), formats=date_formats)
     return translate_regions(mark_online_items(fill_unknown(lines, ["store_id"])))
 
 

@@ -37,13 +37,13 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
     return rewrite(frame, [name for name, kind in frame.dtypes if kind in ("double", "float")], finite)
 
 
-def coerce_timestamp(frame: DataFrame, column: str = "order_date") -> DataFrame:
+def coerce_timestamp(frame: DataFrame, column: str = "order_date", formats: Sequence[str] = ()) -> DataFrame:
     """Make date text, epoch milliseconds or dates a zone-less timestamp; what cannot be read becomes null."""
     if dict(frame.dtypes).get(column) in (None, "timestamp_ntz"):
         return frame
     kind, value = frame.schema[column].dataType, F.col(column)
     if isinstance(kind, StringType):
-        return frame.withColumn(column, parse_timestamp(value))
+        return frame.withColumn(column, parse_timestamp(value, formats))
     if isinstance(kind, NumericType):
         in_range = F.abs(value.cast("double")) < 1e13
         return frame.withColumn(column, from_epoch_millis(F.when(in_range, value.cast("bigint"))))

@@ -21,6 +21,7 @@ from tillcast.operators.sarima import Sarima
 from tillcast.operators.series import (
     FORECAST,
     SEASON,
+    SERIES,
     TRAINING,
     VALIDATION,
     Horizons,
@@ -151,17 +152,54 @@ def planned_forecast(
 ) -> DataFrame:
     """Forecast from the inputs that ``plans`` gives per series and ``period``, returned as ``planned_<input>``.
 
-    Copies of a plan row count once, plans for other months are ignored, and a missing plan gives null.
+    Copies of a plan row count once, and plans for other months are ignored. A month without a plan has no prediction,
+    and ``has_plan`` false. A table that lacks one of the model's inputs is an error.
     """
+    if lacking := [name for name in (*by, "period", *model.inputs) if name not in plans.columns]:
+        raise ValueError(f"The plan lacks columns: {', '.join(lacking)}")
     planned = [f"planned_{name}" for name in model.inputs]
     single = (
         nan_as_null(plans)
         .groupBy(*by, "period")
-        .agg(*[F.max(name).alias(alias) for name, alias in zip(model.inputs, planned)])
+        .agg(*[F.max(name).alias(alias) for name, alias in zip(model.inputs, planned)], F.lit(True).alias("has_plan"))
     )
     future = fitted_timeline(monthly, by, [model], horizons).where(in_window(FORECAST))
-    return future.join(single, [*by, "period"], "left").select(
-        *by, "period", *planned, model.score([F.col(name) for name in planned]).alias("predicted")
+    predicted = model.score([F.col(name) for name in planned]).alias("predicted")
+    matched = future.join(single, [*by, "period"], "left").fillna(False, "has_plan")
+    return matched.select(*by, "period", *planned, "has_plan", predicted)
+
+
+def company_plan(store_plans: DataFrame) -> DataFrame:
+    """Per ``period``: the stores whose plan has both drivers, their orders, and their order value weighted by those."""
+    complete = drop_incomplete(nan_as_null(store_plans), DRIVERS).select("store_id", "plan_month", *DRIVERS).distinct()
+    orders, value = map(F.col, DRIVERS)
+    total = snap_to_zero(F.sum(orders))
+    return complete.groupBy(F.col("plan_month").alias("period")).agg(
+        F.count("*").alias("planned_stores"),
+        total.alias("planned_orders"),
+        snap_to_zero(F.try_divide(F.sum(orders * value), total)).alias("planned_order_value"),
+    )
+
+
+def company_plan_timeline(
+    monthly: DataFrame, store_plans: DataFrame, horizons: Horizons = Horizons(), what_if: WhatIf = WhatIf()
+) -> DataFrame:
+    """The company's actual revenue, followed by what the store plans imply, the baseline and the default plan."""
+    line = fitted_timeline(monthly, SERIES, [DRIVER_MODEL], horizons, keep_training=True)
+    plan = company_plan(store_plans).withColumn("window_name", F.lit(FORECAST))
+    planned = [F.col("planned_orders"), F.col("planned_order_value")]
+    future = {
+        "planned_revenue": DRIVER_MODEL.score(planned),
+        "baseline": DRIVER_MODEL.score(DRIVER_MODEL.naive_inputs()),
+        "default_plan": DRIVER_MODEL.score(DRIVER_MODEL.naive_inputs(what_if)),
+    }
+    return line.join(plan, ["period", "window_name"], "left").select(
+        "period",
+        "window_name",
+        F.col("total_revenue").alias("actual"),
+        or_zero(F.col("planned_stores")).alias("planned_stores"),
+        *planned,
+        *[F.when(in_window(FORECAST), figure).alias(name) for name, figure in future.items()],
     )
 
 

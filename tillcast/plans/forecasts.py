@@ -56,7 +56,8 @@ def planned_driver_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue if it meets the orders and order value that its planners supplied."""
     stores = monthly_series(spark, data_dir, ["store"]).withColumnRenamed("series", "store_id")
     plans = read_export(spark, data_dir, DRIVER_PLANS).withColumnRenamed("plan_month", "period")
-    return forecasting.planned_forecast(stores, plans, ["store_id"]).withColumnsRenamed(
+    forecast = forecasting.planned_forecast(stores, plans, ["store_id"]).drop("has_plan")
+    return forecast.withColumnsRenamed(
         {"planned_num_orders": "planned_orders", "planned_avg_order_value": "planned_order_value"}
     )
 

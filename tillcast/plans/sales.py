@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillcast.operators import baskets, sales, sketches, spread
 from tillcast.operators.ranking import number_rows
 from tillcast.operators.series import DIMENSION_COLUMNS, SERIES, by_dimension, monthly_totals
 from tillcast.plans.inputs import cleaned_items, cleaned_orders, monthly_series
+from tillcast.session import checkpoint_as_table, run_together
 from tillcast.sources.exports import read_export
 from tillcast.sources.schemas import ORDER_ITEMS
 
@@ -48,6 +51,14 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_categories(cleaned_items(spark, data_dir)).drop("basis")
 
 
+def top_categories_without_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading categories and their trends without trusting line amounts, and without any amounts at all."""
+    items = checkpoint_as_table(cleaned_items(spark, data_dir).select("order_id", "order_date", "category"))
+    orders = cleaned_orders(spark, data_dir)
+    rankings = [partial(sales.category_leaders, items, known) for known in (orders, orders.drop("line_amount"))]
+    return DataFrame.union(*run_together(spark, rankings))
+
+
 def allocated_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories, ranked by the revenue they get when each order's total is split over its lines."""
     revenues = sales.allocated_revenue(cleaned_items(spark, data_dir), cleaned_orders(spark, data_dir))
