@@ -89,10 +89,11 @@ def test_only_the_wrapper_can_tell_fixed_text_from_the_article():
         ('<P title="a > b">x<i>y</i>\n z &lt;b&gt; &#233;&nbsp;1 < 2<!-- <p>no --></P>', "xy z <b> é 1 < 2"),
         ("<article>a<br>b</div></p><p>c<style>p {}</style>d<p hidden>no<p>e<script>cut off", "a\nb\ncd\ne"),
         ("<nav>only a menu</nav>", ""),
+        ('<h1>Site</h1><article class="comments-open"><h1><a href=/>Title</a></h1>a story</article>', "Title\na story"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_and_unusual_markup(markup, text):
     assert main_text(markup, None) == main_text(markup, wrapper_of(*[markup] * 4)) == text

@@ -141,7 +141,7 @@ def trimmed(wrapper: Term, max_slots: int) -> Term:
     return prune(wrapper) if rarest else wrapper
 
 
-def article_slots(wrapper: Term | None, page: Page) -> list[int]:
+def article_slots(wrapper: Term | None, page: Page) -> set[int]:
     """The slots of a page that hold its article, found by aligning the page with its site's wrapper."""
     unseen = from_shape(page.shape, [one._replace(pages=0) for one in fillings(page)], mark_own=True)
     region = _without_furniture(_own_part(generalise(wrapper, unseen) if wrapper else unseen))
@@ -149,10 +149,11 @@ def article_slots(wrapper: Term | None, page: Page) -> list[int]:
     while inner := _article_holder(region):
         headlines = [part for part in region.parts[: region.parts.index(inner)] if part.tag == "h1"] or headlines
         region = inner
+    headlines = [below for below in _descendants(region) if below.tag == "h1"] or headlines
     body = [slot for slot in _slots(region) if slot.filling.linked <= MAX_LINK_SHARE * slot.filling.characters]
     slots = [slot for headline in headlines for slot in _slots(headline)] + body
     varying = [slot for slot in slots if not slot.filling.is_constant]
-    return [number for slot in varying or slots for number in slot.own]
+    return {number for slot in varying or slots for number in slot.own}
 
 
 def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[Term]:
@@ -229,7 +230,8 @@ def _without_furniture(term: Term, page_weight: float | None = None, in_article:
         words = part.label.split()
         if words[0] in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
             landmarks = [below for below in _descendants(part) if below.tag in ("h1", "main")]
-            if not landmarks or _weight(part) < _DOMINANT_SHARE * page_weight:
+            share = _MARKED_SHARE if any(map(_is_marked, _descendants(part))) else _DOMINANT_SHARE
+            if not landmarks or _weight(part) < share * page_weight:
                 parts += landmarks if in_article and "header" in words else []
                 continue
         parts.append(_without_furniture(part, page_weight, in_article) if part.parts else part)
