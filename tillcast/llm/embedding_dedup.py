@@ -104,7 +104,7 @@ def near_duplicates(
     Rows link if they have the same ``label`` (if one is named) and dimension, and a cosine, in double precision, of at
     least the threshold. A row with a null key or label, or a vector that is null, empty, zero or not all finite, links
     with nothing. A null key has a null component and is kept. A repeated row links with its repeats, and rows with the
-    same key share a component. Other columns are ignored.
+    same key share a component. Other columns are ignored, and an empty table gives an empty result.
     """
     group = F.col(label) if label else F.lit(0)
     rows = embeddings.select(

@@ -89,7 +89,8 @@ class JaccardJoin:
 
     A null or empty text, or one without words, has the empty set and links with nothing. Nor does a row with a null
     key. Rows with the same key count as one document, which has the links of all its texts. Other columns play no part.
-    ``tokens_per_task`` bounds the memory of a task and never changes the result.
+    Texts of any length are compared whole, a pair exactly on the threshold links, and an empty table gives empty
+    results. ``tokens_per_task`` bounds the memory of a task and never changes the result.
     """
 
     def __init__(

@@ -129,8 +129,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", t
     """Per row: ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text: by add-one unigram counts, and by the model. A null text is
-    empty. Rows with a null or repeated key are scored like any other, and other columns are ignored. Frequent words are
-    scored where the text is read; only the hashes of rare words are shuffled, to fetch their counts.
+    empty. Rows with a null or repeated key are scored like any other, other columns are ignored, and an empty table
+    gives an empty result. Frequent words are scored where the text is read; only the hashes of rare words are
+    shuffled, to fetch their counts.
     """
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, n_tokens long, n_known long, base_score double, score double"

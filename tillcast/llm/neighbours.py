@@ -80,6 +80,7 @@ class OneBitIndex:
 
     Rows with a null key, or a vector that is null, empty, zero or not all finite, take no part, here or as queries.
     Vectors meet only those of their own dimension. A repeated row is indexed each time. Other columns are ignored.
+    The index of an empty table finds nothing.
     """
 
     def __init__(

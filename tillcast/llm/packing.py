@@ -32,7 +32,7 @@ def token_pieces(
 
     A document is its text's ids and then ``end_id``, so a null or empty text is one token. Only a document longer than
     ``capacity`` is cut: into full pieces, after a first one that holds the remainder. Rows with a null or repeated key
-    are documents like any other. Other columns are ignored.
+    are documents like any other. Other columns are ignored, and an empty table has no pieces.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length", open_bins:
     first, so that short pieces find the gaps that long ones left.
 
     Every row is placed, repeated or not. One whose length is null, below 1 or above ``capacity`` gets nulls.
-    Other columns are carried along, except those that the two added ones replace.
+    Pieces of equal length keep their input order. Other columns are carried along, except those that the two added
+    ones replace. An empty table stays empty.
     """
     size, number = F.col("size"), F.col("number")
     stored = checkpoint_as_table(

@@ -177,6 +177,7 @@ def with_spans(docs: DataFrame, *, text: str = "text", min_score: float = MIN_SC
     """Add ``spans``: kind, start, end and score of all personal data in each whole text. Nothing is shuffled.
 
     A null or empty text has none. Every row is kept, repeated or not, and so is every column but an earlier ``spans``.
+    An empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:

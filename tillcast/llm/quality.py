@@ -33,7 +33,7 @@ _BYTE_CLASSES = [
     b"bcdfghjklmnpqrstvwxyz",
     bytes(range(128, 256)),
 ]
-_CLASS_OF = np.array([next((n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind), 0) for byte in range(256)])
+_CLASS_OF = np.uint8([next((n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind), 0) for byte in range(256)])
 _LONGEST_WORD, _REPEAT_KINDS, _WORD_BUCKETS = 16, 3, 128
 _FEATURES = len(_BYTE_CLASSES) + 1 + _LONGEST_WORD + _REPEAT_KINDS + _WORD_BUCKETS
 
@@ -176,7 +176,8 @@ def fit_quality_model(
 def with_quality(docs: DataFrame, model: AttentionModel, name: str = "score", *, text: str = "text") -> DataFrame:
     """Add the column ``name``: the probability of label 1, from all passages of the text and nothing else.
 
-    A null or empty text is one empty passage. Every row is kept, and every column but an earlier ``name``.
+    A null or empty text is one empty passage, and a very long one has as many as it needs. Every row is kept, repeated
+    or not, and so is every column but an earlier ``name``. An empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -69,7 +69,7 @@ def assign_shards(
     Without ``slack``, row counts are at most one apart; more slack moves fewer rows when shards are added. Rows that
     share a key take their turns first, by ``order_by``, and so stay together unless their shard runs out of room.
     Null is a key like any other, and repeated rows each get a slot. Other columns are carried along, except those
-    that the two added ones replace. Only two counts per virtual node are collected.
+    that the two added ones replace. An empty table stays empty. Only two counts per virtual node are collected.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be a shard and a virtual node at least, and slack cannot be negative.")
