@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in four stages that each read what the one before wrote.
 
 A stage takes a session, the documents so far and the corpus folder. All but the last return documents again.
+Every stage reads whole texts, however long, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
