@@ -1,7 +1,8 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse, Tomczak and Welling, 2018).
 
-A document is a bag of passages, and only documents have labels. Every passage is encoded, gated attention learns
-which passages matter, and the weighted mean of their encodings is scored. So one bad passage can decide a long text.
+A document is a bag of passages, and only documents have labels. Every passage is encoded from its style and its
+words, gated attention learns which passages matter, and the weighted mean of their encodings is scored. So one bad
+passage can decide a long text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ MAX_TRAINING_DOCUMENTS = 8_000
 MAX_TRAINING_PASSAGES = 80_000
 
 _HIDDEN, _GATES = 32, 16
-_STEPS, _BATCH_BAGS, _LEARNING_RATE, _WEIGHT_DECAY = 800, 48, 0.01, 1e-4
+_STEPS, _BATCH_BAGS, _LEARNING_RATE, _WEIGHT_DECAY = 800, 48, 0.01, 1e-5
+_WORD_LEARNING_RATE = 0.1
 
 # Bytes are counted in these classes, and all others in one more.
 _BYTE_CLASSES = [
@@ -34,16 +36,19 @@ _BYTE_CLASSES = [
     bytes(range(128, 256)),
 ]
 _CLASS_OF = np.uint8([next((n for n, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind), 0) for byte in range(256)])
-_LONGEST_WORD, _REPEAT_KINDS, _WORD_BUCKETS = 16, 3, 128
-_FEATURES = len(_BYTE_CLASSES) + 1 + _LONGEST_WORD + _REPEAT_KINDS + _WORD_BUCKETS
+_LONGEST_WORD, _REPEAT_KINDS = 16, 3
+_WORD_BUCKETS, _WORD_WIDTH = 1 << 16, 4
 
+# A passage: the square roots of its shares of kinds of bytes, of word lengths and of repeated words, and the bucket
+# of each of its distinct words, padded with bucket 0.
+PASSAGE = np.dtype(
+    [("style", "f2", len(_BYTE_CLASSES) + 1 + _LONGEST_WORD + _REPEAT_KINDS), ("words", "u2", PASSAGE_WORDS)]
+)
 
-def passage_features(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """One row per passage, and each text's offsets into the rows. Passages cover the whole text; there is at least one.
 
-    A row has the square roots of shares: of kinds of bytes, of word lengths, of repeated words and of hashed words.
-    """
-    words = Words(texts, lower=False)
+def passage_features(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of several texts, and their offsets. They cover each text whole, and it has at least one."""
+    words = Words(texts)
     counts, text_of = np.diff(words.offsets), owners(words.offsets)
     sizes = np.maximum(-(-counts // PASSAGE_WORDS), 1)
     bags = offsets_of(sizes)
@@ -59,12 +64,17 @@ def passage_features(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     previous = np.where(ranges(0, counts) > 0, np.roll(in_text, 1), 0)
     repeats = (in_text == previous, _is_repeated(words.hashes + passage), _is_repeated(in_text + 3 * previous))
     columns = [
-        shares(owners(first_bytes), _CLASS_OF[words.data], len(_BYTE_CLASSES) + 1),
+        shares(owners(first_bytes), _CLASS_OF[from_bytes(texts)[0]], len(_BYTE_CLASSES) + 1),
         shares(passage, np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1, _LONGEST_WORD),
         *(shares(passage, flags, 2)[:, 1:] for flags in repeats),
-        shares(passage, words.hashes & (_WORD_BUCKETS - 1), _WORD_BUCKETS),
     ]
-    return np.sqrt(np.hstack(columns)), bags
+    passages = np.zeros(bags[-1], PASSAGE)
+    passages["style"] = np.sqrt(np.hstack(columns))
+    buckets = passages["words"]
+    buckets[passage, ranges(0, np.bincount(passage))] = words.hashes & (_WORD_BUCKETS - 1)
+    buckets.sort(axis=1)
+    buckets[:, 1:] *= buckets[:, 1:] != buckets[:, :-1]
+    return passages, bags
 
 
 @dataclass
@@ -77,16 +87,19 @@ class AttentionModel:
     @classmethod
     def untrained(cls, centre: np.ndarray, random: np.random.Generator) -> AttentionModel:
         """A model that scores everything 0.5."""
-        shapes = {"encoder": (len(centre), _HIDDEN), "content": (_HIDDEN, _GATES), "gate": (_HIDDEN, _GATES)}
+        inputs = len(centre) + _WORD_WIDTH
+        shapes = {"encoder": (inputs, _HIDDEN), "content": (_HIDDEN, _GATES), "gate": (_HIDDEN, _GATES)}
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
         lengths = {"encoder_bias": _HIDDEN, "attention": _GATES, "output": _HIDDEN, "output_bias": 1}
         weights |= {name: np.zeros(length) for name, length in lengths.items()}
-        return cls(centre, {name: values.astype(centre.dtype) for name, values in weights.items()})
+        weights["words"] = np.zeros((_WORD_WIDTH, _WORD_BUCKETS))
+        return cls(centre, weights)
 
     def forward(self, features: np.ndarray, bags: np.ndarray) -> dict[str, np.ndarray]:
         """The ``score`` of each bag, the ``attention`` on each passage, and the layers that lead to them."""
         weights, bag, starts = self.weights, owners(bags), bags[:-1]
-        inputs = features - self.centre
+        wording = weights["words"].take(features["words"], axis=1).sum(axis=2).T
+        inputs = np.hstack([features["style"] - self.centre, wording])
         encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
         content, gate = np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
         logits = (content * gate) @ weights["attention"]
@@ -108,7 +121,10 @@ class AttentionModel:
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
         by_encoded = attention[:, None] * by_pooled + by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_encoded *= 1 - encoded**2
+        by_wording, is_word = weights["encoder"][-_WORD_WIDTH:] @ by_encoded.T, features["words"] > 0
+        passage, buckets = np.nonzero(is_word)[0], features["words"][is_word].astype(np.intp)
         return {
+            "words": np.array([np.bincount(buckets, row[passage], _WORD_BUCKETS) for row in by_wording]),
             "encoder": inputs.T @ by_encoded,
             "encoder_bias": by_encoded.sum(axis=0),
             "content": encoded.T @ by_content,
@@ -120,20 +136,24 @@ class AttentionModel:
 
 
 def train(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int = 0) -> AttentionModel:
-    """Fit a model with Adam on small batches of bags."""
+    """Fit a model with Adam on small batches of bags.
+
+    Word vectors take plain gradient steps instead, so that a word gains weight only if many documents agree on it.
+    """
     random = np.random.default_rng(seed)
-    model = AttentionModel.untrained(features.sum(axis=0, dtype=np.float32) / max(len(features), 1), random)
+    model = AttentionModel.untrained(features["style"].sum(axis=0, dtype=float) / max(len(features), 1), random)
     means, squares = dict.fromkeys(model.weights, 0.0), dict.fromkeys(model.weights, 0.0)
     for step in range(1, _STEPS + 1 if len(labels) else 0):
         chosen = random.choice(len(labels), min(_BATCH_BAGS, len(labels)), replace=False)
         sizes = bags[chosen + 1] - bags[chosen]
         gradients = model.gradients(features[ranges(bags[chosen], sizes)], offsets_of(sizes), labels[chosen])
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, values in model.weights.items():
-            gradient = gradients[name] + _WEIGHT_DECAY * values
+        model.weights["words"] -= _WORD_LEARNING_RATE * (1 - step / _STEPS) * gradients.pop("words")
+        for name, gradient in gradients.items():
+            gradient += _WEIGHT_DECAY * model.weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
-            values -= rate * means[name] / (np.sqrt(squares[name]) + 1e-5)
+            model.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-5)
     return model
 
 
@@ -159,18 +179,17 @@ def fit_quality_model(
     drawn = marks.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(max_documents)
 
     def encode(batch: pa.Array) -> pa.Array:
-        features, bags = passage_features(batch)
-        return to_bytes(features.astype(np.float16).ravel(), bags * _FEATURES)
+        return to_bytes(*passage_features(batch))
 
     chosen = texts.join(F.broadcast(drawn), "id").groupBy("draw", "label").agg(F.min("text").alias("text"))
     sample = chosen.select("draw", "label", map_texts("text", lambda: encode, "binary").alias("features"))
-    sample = checkpoint_as_table(sample.withColumn("passages", F.expr(f"length(features) DIV {2 * _FEATURES}")))
+    sample = checkpoint_as_table(sample.withColumn("passages", F.expr(f"length(features) DIV {PASSAGE.itemsize}")))
     sample = sample.where(F.col("passages") <= max_passages)
     sizes = sample.select("draw", "passages").toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["passages"].to_numpy()) > max_passages]
     bags = (sample.where(F.col("draw") < int(beyond[0])) if len(beyond) else sample).orderBy("draw").toArrow()
-    features = from_bytes(bags["features"])[0].view(np.float16).reshape(-1, _FEATURES)
-    return train(features, offsets_of(bags["passages"].to_numpy()), bags["label"].to_numpy().astype(np.float32))
+    features = from_bytes(bags["features"])[0].view(PASSAGE)
+    return train(features, offsets_of(bags["passages"].to_numpy()), bags["label"].to_numpy())
 
 
 def with_quality(docs: DataFrame, model: AttentionModel, name: str = "score", *, text: str = "text") -> DataFrame:
@@ -181,8 +200,7 @@ def with_quality(docs: DataFrame, model: AttentionModel, name: str = "score", *,
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        features, bags = passage_features(texts)
-        return pa.array(model.forward(features.astype(np.float64), bags)["score"].round(10))
+        return pa.array(model.forward(*passage_features(texts))["score"].round(10))
 
     return docs.withColumn(name, map_texts(text, lambda: score, "double"))
 

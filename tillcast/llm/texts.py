@@ -62,14 +62,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class Words:
-    """The words of several texts: runs of anything but ASCII white space.
+    """The words of several texts: runs of anything but ASCII white space, with A-Z lower-cased.
 
     ``starts`` and ``ends`` point into ``data``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``.
     """
 
-    def __init__(self, texts: ArrowColumn, *, lower: bool = True):
+    def __init__(self, texts: ArrowColumn):
         data, self.text_offsets = from_bytes(texts)
-        self.data = data + (data - ord("A") < 26) * np.uint8(32) if lower else data
+        self.data = data + (data - ord("A") < 26) * np.uint8(32)
         solid = (data != ord(" ")) & (data - ord("\t") > 4)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = solid[1:] & solid[:-1]
