@@ -53,7 +53,8 @@ def apply_with_counts(
     ``with_holders`` needs a column ``id``. ``total_tokens`` only sizes the lots and buckets.
     """
     parts = part_count(rows.sparkSession, total_tokens, tokens_per_task)
-    lots = rows.withColumn("lot", hash_part(parts, *rows.columns))
+    # Doubles may differ in their last bit when a task is run again on another machine, and must not move a row.
+    lots = rows.withColumn("lot", hash_part(parts, *[name for name, kind in rows.dtypes if kind != "double"]))
     own_weight = int(counted_in is None)
 
     def ask(lot: pa.Table) -> pa.Table:
