@@ -25,7 +25,7 @@ from tillcast.session import checkpoint
 
 CHUNK_BYTES = 256
 SHARED_BYTES = 16 << 20
-TASK_MEMO_BYTES = 32 << 20
+TASK_MEMO_BYTES = 16 << 20
 
 _WINDOW = 16
 _MULTIPLIER = 0x9E3779B1

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +18,14 @@ from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import from_bytes, from_lists, to_bytes, to_lists
 
-WORD_MEMO_BYTES = 64 << 20
+WORD_MEMO_BYTES = 24 << 20
 
 # What Python spends on a dictionary entry and its two byte strings, beyond their contents.
 _ENTRY_BYTES = 120
 
-_PROBE = "It's  a test,\n\n with 12.5 e\u0301clairs... of the\u00a0 ΟΔΟΣ. x.y\t \nEnd "
+_PROBE = "It's  a test,\n\n with 12.5 e\u0301clairs... of the\u00a0 ΟΔΟΣ. x.y\t \nEnd camelCase Größe!\nÀ la\nfin "
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!#$%&)*,.:;?"))
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -64,29 +68,32 @@ class WordEncoder:
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenize, spelling = tokenizer.model.tokenize, _spelling(tokenizer)
 
-        def encode_new(words: list[bytes]) -> Iterable[bytes]:
-            for start in range(0, len(words), 1024):
-                texts = [word.decode() for word in words[start : start + 1024]]
-                for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    yield array("i", encoding.ids).tobytes()
+        def encode_text(text: bytes) -> bytes:
+            return array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
-        self.memo = IdMemo(encode_new, WORD_MEMO_BYTES)
-        self.splits_words = True
+        def encode_word(word: bytes) -> bytes:
+            """A run of Latin letters goes straight to the model, which is several times faster."""
+            if _PLAIN_WORD.fullmatch(letters := word.decode()):
+                return array("i", [token.id for token in tokenize(letters.translate(spelling))]).tobytes()
+            return encode_text(word)
+
+        self.splits_words, self.memo = True, IdMemo(partial(map, encode_word), WORD_MEMO_BYTES)
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
-        expected = tokenizer.encode(probe, add_special_tokens=False).ids
-        self.splits_words = self.encode(*from_bytes(pa.array([probe])))[0].tolist() == expected
+        if self.encode(*from_bytes(pa.array([probe])))[0].tobytes() != encode_text(probe.encode()):
+            self.splits_words, self.memo = False, IdMemo(partial(map, encode_text), WORD_MEMO_BYTES)
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The ends of the texts, and the places where a space, line end, comma or full stop follows a word."""
+        """The ends of the texts, and the places between a word and the space, line end or punctuation after it."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_words:
             before = np.pad(data, (3, 0))
             # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
             after_solid = (before[2:-1] > ord(" ")) & (before[1:-2] != 0xC2) & (before[:-3] - 0xE1 > 2)
-            after_letter = (before[2:-1] | 32) - ord("a") < 26
-            is_cut[:-1] = after_solid & ((data == ord(" ")) | (data == ord("\n")))
-            is_cut[:-1] |= after_letter & ((data == ord(",")) | (data == ord(".")))
+            is_letter, ends_line = (data | 32) - ord("a") < 26, after_solid & (data == ord("\n"))
+            is_cut[:-1] = ends_line | (after_solid & (data == ord(" ")))
+            is_cut[1:-1] |= (is_letter[:-1] & _IS_PUNCTUATION[data[1:]]) | (ends_line[:-1] & is_letter[1:])
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -97,6 +104,18 @@ class WordEncoder:
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
 
+def _spelling(tokenizer: Tokenizer) -> list[str]:
+    """What the normalizer and the pre-tokenizer make of each Latin-1 character that stands before a letter."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def prepared(text: str) -> str:
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        pieces = splitter.pre_tokenize_str(text) if splitter is not None else [(text, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    return [prepared(f"{chr(code)}a")[:-1] for code in range(256)]
+
+
 class Decoder:
     """Turns lists of ids back into text. Special tokens are kept, and ids outside the vocabulary are skipped."""
 
