@@ -7,19 +7,27 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.batches import mix
 from tillcast.llm.arrays import ArrowColumn, from_bytes, offsets_of, ranges, run_sums
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
 def text_or_empty(column: str) -> Column:
-    """The column as valid UTF-8, with null as the empty text."""
+    """The column as Python workers get it: valid UTF-8, with null as the empty text.
+
+    Spark's default Arrow batches hold tens of megabytes of text, several times over in the JVM and in the worker.
+    So a session that has not chosen a size of its own is given batches of two slices.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
@@ -32,6 +40,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their column ``text``."""
+    _release_leftovers()
     return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
 
 
@@ -39,6 +48,7 @@ def map_texts(column: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]
     """A column computed from slices of texts. ``prepare`` makes the function, once in each task that has rows."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_leftovers()
         function = None
         for texts in batches:
             function = function or prepare()
@@ -48,6 +58,12 @@ def map_texts(column: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]
     return F.arrow_udf(compute, result_type).asNondeterministic()(text_or_empty(column))
 
 
+def _release_leftovers() -> None:
+    """Workers are reused, and what one allocator kept from an earlier task is of no use to another."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each ``data[start:end]``, taken eight bytes at a time."""
     octets = np.ndarray(len(data) + 1, "<i8", np.pad(data, (0, 8)), strides=(1,))
