@@ -51,6 +51,14 @@ def test_components_are_exact_in_small_and_large_tasks(spark, texts, similarity,
     assert_components(join.components(), dict(enumerate(texts)), similarity)
 
 
+def test_a_crowd_of_copies_of_many_lengths_around_the_threshold(spark):
+    dice = random.Random(5)
+    original = [f"w{number}" for number in range(140)]
+    texts = [edited(dice, original[: 140 - dice.choice([0, 0, 0, 1, 3, 9])], dice.randint(1, 5)) for _ in range(300)]
+    join = JaccardJoin(documents(spark, texts), Similarity(4, 0.85), tokens_per_task=20_000)
+    assert_components(join.components(), dict(enumerate(texts)), Similarity(4, 0.85))
+
+
 def test_pairs_and_copies_lose_no_link_when_nothing_is_broadcast(spark, texts, as_if_large):
     join, firsts = JaccardJoin(documents(spark, texts), tokens_per_task=25_000), {}
     copies = {n: firsts.setdefault(shingles(text, 5), n) for n, text in enumerate(texts) if words(text)}

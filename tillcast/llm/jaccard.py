@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.batches import mix
@@ -189,9 +189,27 @@ class JaccardJoin:
         hubs = Lookup(hubs.selectExpr("leader", "component_id AS hub_component"), ["leader"])
         crowd = hubs.attach(with_component(members.where("blocks > 1"), found), spread_by=["id"])
         crowd = crowd.select(*self._members.columns, "component_id", F.expr("component_id = hub_component AS settled"))
-        further = checkpoint_as_table(self._verify(self._tiles(checkpoint_as_table(crowd))).drop("jaccard"))
+        tiles = self._tiles(self._settle_unreachable(checkpoint_as_table(crowd)))
+        further = checkpoint_as_table(self._verify(tiles).drop("jaccard"))
         return found if further.isEmpty() else connected_components(further.union(found))
 
+    def _settle_unreachable(self, crowd: DataFrame) -> DataFrame:
+        """Choose the ``settled`` sets anew, so that copies which are each edited a little too much need not meet.
+
+        A set's reach limits the size of its partners to its ``room``. Two sets whose room is below their own size
+        cannot link, nor can one whose room is below some pivot link with one of at least that size. Any pivot is thus
+        exact; each neighbourhood takes the one that leaves the fewest sets unsettled.
+        """
+        above, below = self.similarity.ratio
+        settled, size, pivot = F.col("settled"), F.col("size"), F.coalesce("pivot", F.lit(0))
+        room = F.expr(f"reach * {above + below} DIV {above}") - size
+        steps = crowd.where(settled | (room < size)).withColumn("pivot", F.when(settled, size).otherwise(room) + 1)
+        steps = steps.groupBy("leader", "pivot").agg((F.count_if(~settled) - F.count_if(settled)).alias("gain"))
+        gains = steps.withColumn("gain", F.sum("gain").over(Window.partitionBy("leader").orderBy("pivot")))
+        best = gains.where("gain > 0").groupBy("leader").agg(F.max_by("pivot", "gain").alias("pivot"))
+        pivoted = Lookup(best, ["leader"]).attach(crowd, spread_by=["id"])
+        return pivoted.withColumn("settled", (settled & (size >= pivot)) | (room < F.least(size, pivot)))
+
     def _blocks(self, counted: Column) -> Column:
         """The number of blocks that the ``counted`` sets of a group fill."""
         weight = F.sum(F.when(counted, F.col("size") + _SET_OVERHEAD).otherwise(0))
@@ -210,9 +228,11 @@ class JaccardJoin:
         """The links within each tile. Most tiles hold two or three sets, so Python gets many of them at a time."""
         parts = part_count(tiled.sparkSession, _total(tiled, F.col("size")), max(self.tokens_per_task // 8, 1))
         columns = ["leader", "low", "high", "block", "id", "component_id", "text", "reach", "prefix"]
-        lots = tiled.select(*columns, hash_part(parts, "leader", "low", "high").alias("lot")).groupBy("lot")
+        # The large tiles of one neighbourhood go to consecutive lots, where a hash would let them collide.
+        lot = F.pmod(F.hash("leader", F.nullif("low", "high")).cast("long") + F.col("high"), F.lit(parts))
+        lots = tiled.select(*columns, lot.alias("lot")).groupBy("lot")
         similarity = self.similarity
-        return lots.applyInArrow(lambda lot: _verify_tiles(similarity, lot, every_link), _LINKS)
+        return lots.applyInArrow(lambda tiles: _verify_tiles(similarity, tiles, every_link), _LINKS)
 
 
 def _total(rows: DataFrame, value: Column) -> int:
