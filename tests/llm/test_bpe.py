@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 from functools import cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -62,13 +63,43 @@ def test_only_repeated_chunks_are_shared_and_within_the_limit(spark):
     dice = random.Random(1)
     passage = " ".join(prose(dice, 500))
     texts = documents(spark, [f"{' '.join(prose(dice, 80))} {passage}" for _ in range(4)]).select("text")
-    ample, tight = (bpe.shared_chunks(texts, share_tokenizer(spark, PATHS[0]), 64, limit) for limit in (1 << 20, 600))
+    definition = share_tokenizer(spark, PATHS[0])
+    ample, tight = (bpe.SharedChunks(texts, "text", 64, limit).common_ids(definition) for limit in (1 << 20, 600))
     assert set(chunks(passage)[2:]) <= set(ample) <= set(chunks(passage))
     assert 0 < sum(map(len, tight)) <= 600
     for chunk, ids in ample.items():
         assert np.frombuffer(ids, np.int32).tolist() == encoder(PATHS[0]).words.tokenizer.encode(chunk.decode()).ids
 
 
+def test_texts_that_share_chunks_beyond_the_broadcast_come_side_by_side(spark):
+    dice = random.Random(2)
+    copied, single = ([" ".join(prose(dice, 150)) for _ in range(12)] for _ in range(2))
+    gathered = rows(bpe.SharedChunks(documents(spark, copied * 3 + single), "text", 64, 0).gathered())
+    assert sorted(row["doc_id"] for row in gathered) == list(range(48))
+    assert sorted(text for text, _ in groupby(row["text"] for row in gathered)) == sorted(copied + single)
+
+
+def test_a_full_memo_still_encodes_neighbouring_copies_once(monkeypatch):
+    monkeypatch.setattr(bpe, "TASK_MEMO_BYTES", 20_000)
+    chunked, dice, encoded = bpe.ChunkEncoder(Path(PATHS[0]).read_text(encoding="utf-8"), {}, 64), random.Random(3), []
+    assert_exact(chunked, [" ".join(prose(dice, 3000))])
+    encode_new, text = chunked.memo.encode, " ".join(prose(dice, 200))
+    chunked.memo.encode = lambda new: encoded.extend(new) or encode_new(new)
+    for _ in range(3):
+        assert_exact(chunked, [text])
+    assert encoded == chunks(text)
+
+
+def test_gathered_rows_keep_their_ids_and_columns_when_nothing_is_broadcast(spark, as_if_large):
+    records = [(text, number, [number, None]) for number, text in enumerate(ODD_TEXTS * 3)]
+    table = frame(spark, "body string, anchor int, digest array<int>", records)
+    result = rows(bpe.encode(table, PATHS[1], text="body", chunk_bytes=32, shared_bytes=0))
+    tokenizer = encoder(PATHS[1]).words.tokenizer
+    assert sorted((tuple(row.values()) for row in result), key=lambda row: row[1]) == [
+        (*record, tokenizer.encode(record[0] or "").ids) for record in records
+    ]
+
+
 def test_odd_and_repeated_rows_make_an_exact_round_trip(spark):
     table = frame(spark, "body string, text int, ids string", [(text, 1, "old") for text in ODD_TEXTS * 2])
     result = rows(bpe.decode(bpe.encode(table, PATHS[1], text="body", chunk_bytes=32), PATHS[1]))

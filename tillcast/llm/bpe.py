@@ -3,7 +3,9 @@
 A rolling hash cuts every text into chunks at places that its content decides, so a passage falls into the same
 chunks wherever it stands. Chunks are counted over the whole corpus, and shared ones are encoded once. A cut may fall
 inside a word, so the text around each join is encoded again, ever wider, until it agrees with both chunks.
-Only fingerprints and one copy of each shared chunk are shuffled; the documents stay where they were read.
+
+The ids of the most common chunks go to every task. Rarer shared chunks are too many for that, so texts that consist
+largely of them go to the same task instead. All other texts are encoded wherever they are.
 """
 
 from __future__ import annotations
@@ -19,14 +21,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import from_bytes, offsets_of, ranges, to_bytes, to_lists
+from tillcast.llm.frames import carried, restore
 from tillcast.llm.texts import map_texts, sliced, span_hashes, text_or_empty
 from tillcast.llm.tokenizer import Decoder, IdMemo, WordEncoder, share_tokenizer
-from tillcast.session import checkpoint
+from tillcast.operators.lookup import Lookup
+from tillcast.session import checkpoint_as_table
 
 CHUNK_BYTES = 256
 SHARED_BYTES = 16 << 20
 TASK_MEMO_BYTES = 16 << 20
 
+# Moving a text costs more than encoding it, unless about this share of it can be reused there.
+GATHERED_SHARE = 0.25
+
 _WINDOW = 16
 _MULTIPLIER = 0x9E3779B1
 
@@ -43,14 +50,16 @@ def encode(
     """Add ``ids``, the tokenizer's ids of each whole text, and if asked ``decoded``, the text that they decode to.
 
     The most often repeated chunks, up to ``shared_bytes`` of text, are encoded once and broadcast. Any other chunk is
-    encoded by the task that meets it, and remembered there. Neither size setting can change the ids.
+    encoded by the task that meets it and remembered there, and texts that share many such chunks are brought side by
+    side, however large the corpus. Neither size setting can change the ids.
 
-    A null or empty text has no ids. Every row is kept, repeated or not, and so is every column but those added.
+    A null or empty text has no ids. Every row is kept, repeated or not, though not in its place, and so is every column
+    but those added. An empty table stays empty.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
-    texts = docs.select(text_or_empty(text).alias("text"))
-    shared = spark.sparkContext.broadcast(shared_chunks(texts, definition, chunk_bytes, shared_bytes))
+    chunks = SharedChunks(docs, text, chunk_bytes, shared_bytes)
+    shared = spark.sparkContext.broadcast(chunks.common_ids(definition))
     added = {"ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
 
     def prepare():
@@ -64,7 +73,7 @@ def encode(
         return encode_slice
 
     result = map_texts(text, prepare, ", ".join(f"{name} {kind}" for name, kind in added.items()))
-    return docs.withColumn("ids", result).withColumns({name: F.col("ids")[name] for name in added})
+    return chunks.gathered().withColumn("ids", result).withColumns({name: F.col("ids")[name] for name in added})
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, *, ids: str = "ids") -> DataFrame:
@@ -89,47 +98,82 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.n
     return np.union1d(edges[1:][np.diff(edges) >= _WINDOW], offsets)
 
 
-def shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, shared_bytes: int) -> dict[bytes, bytes]:
-    """The ids of the chunks that repeat most often, for at most ``shared_bytes`` of their text."""
-
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        for batch in sliced(batches):
-            data, offsets = from_bytes(batch["text"])
-            edges = chunk_edges(data, offsets, chunk_bytes)
-            yield span_hashes(data, edges[:-1], edges[1:]), to_bytes(data, edges)
-
-    def fingerprint(batches):
-        for prints, found in chunks(batches):
-            yield pa.record_batch({"fingerprint": prints, "size": pc.binary_length(found)})
-
-    counts = texts.mapInArrow(fingerprint, "fingerprint long, size int").groupBy("fingerprint", "size").count()
-    wanted = texts.sparkSession.sparkContext.broadcast(_most_repeated(counts, shared_bytes))
-
-    def fetch(batches):
-        unseen = wanted.value
-        for prints, found in chunks(batches):
-            places = pc.index_in(unseen, pa.array(prints))
-            unseen = unseen[places.is_null().to_numpy(zero_copy_only=False)]
-            yield pa.record_batch({"chunk": found.take(places.drop_null())})
-
-    def encode_once(batches):
-        words = None
-        for batch in batches:
-            words = words or WordEncoder(definition.value)
-            yield batch.append_column("ids", to_bytes(*words.encode(*from_bytes(batch["chunk"]))))
-
-    distinct = texts.mapInArrow(fetch, "chunk binary").distinct()
-    encoded = distinct.mapInArrow(encode_once, "chunk binary, ids binary").toArrow()
-    return dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist()))
+class SharedChunks:
+    """The chunks that occur more than once in ``docs``, counted over all texts.
 
+    The *common* ones are those with the highest counts that fit ``shared_bytes``. They are found from a histogram of
+    the counts, and not by sorting.
+    """
 
-def _most_repeated(counts: DataFrame, limit: int) -> np.ndarray:
-    """The fingerprints with the highest counts whose sizes fit ``limit``, found from a histogram and not by sorting."""
-    level = 1024 * F.floor(4 * F.log2("count")) + F.pmod("fingerprint", F.lit(1024))
-    repeated = checkpoint(counts.where(F.col("count") > 1).withColumn("level", level))
-    levels = repeated.groupBy("level").agg(F.sum("size").alias("size")).toArrow().sort_by([("level", "descending")])
-    too_many = levels["level"].to_numpy()[np.cumsum(levels["size"].to_numpy()) > limit]
-    return repeated.where(F.col("level") > int(too_many.max(initial=0))).select("fingerprint").toArrow()[0].to_numpy()
+    def __init__(self, docs: DataFrame, text: str, chunk_bytes: int, shared_bytes: int):
+        def fingerprint(batches):
+            for batch in sliced(batches):
+                rows, prints, found = _chunks(batch["text"], chunk_bytes)
+                columns = [batch["digest"].take(rows), prints, pc.binary_length(found)]
+                yield pa.record_batch(columns, ["digest", "fingerprint", "size"])
+
+        self.docs, self.chunk_bytes = docs, chunk_bytes
+        self._text, self._digest = text_or_empty(text).alias("text"), F.xxhash64(text).alias("digest")
+        texts = docs.select(self._digest, self._text)
+        self._uses = checkpoint_as_table(texts.mapInArrow(fingerprint, "digest long, fingerprint long, size int"))
+
+        level = 1024 * F.floor(4 * F.log2("count")) + F.pmod("fingerprint", F.lit(1024))
+        counts = self._uses.groupBy("fingerprint", "size").count()
+        repeated = checkpoint_as_table(counts.where("count > 1").withColumn("level", level))
+        levels = repeated.groupBy("level").agg(F.sum("size").alias("size")).toArrow().sort_by([("level", "descending")])
+        too_many = levels["level"].to_numpy()[np.cumsum(levels["size"].to_numpy()) > shared_bytes]
+        is_common = F.col("level") > int(too_many.max(initial=0))
+        self._common, self._rare = repeated.where(is_common), repeated.where(~is_common)
+
+    def common_ids(self, definition: Broadcast) -> dict[bytes, bytes]:
+        """The ids of each common chunk. A task sends one copy of those that it meets, and one of these is encoded."""
+        wanted = self.docs.sparkSession.sparkContext.broadcast(self._common.toArrow()["fingerprint"].to_numpy())
+        chunk_bytes = self.chunk_bytes
+
+        def fetch(batches):
+            unseen = wanted.value
+            for batch in sliced(batches):
+                _, prints, found = _chunks(batch["text"], chunk_bytes)
+                places = pc.index_in(unseen, pa.array(prints))
+                unseen = unseen[places.is_null().to_numpy(zero_copy_only=False)]
+                yield pa.record_batch({"chunk": found.take(places.drop_null())})
+
+        def encode_once(batches):
+            words = None
+            for batch in batches:
+                words = words or WordEncoder(definition.value)
+                yield batch.append_column("ids", to_bytes(*words.encode(*from_bytes(batch["chunk"]))))
+
+        distinct = self.docs.select(self._text).mapInArrow(fetch, "chunk binary").distinct()
+        encoded = distinct.mapInArrow(encode_once, "chunk binary, ids binary").toArrow()
+        return dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist()))
+
+    def gathered(self) -> DataFrame:
+        """The rows of ``docs``, of which those that consist largely of rare shared chunks are sorted by an anchor.
+
+        The anchor is the smallest fingerprint among those chunks. Two texts have the same one about as often as they
+        have the same chunks, so copies and revisions end up side by side. Spark splits an anchor with too many rows.
+        """
+        rare = Lookup(self._rare.groupBy("fingerprint").agg(F.max("size").alias("reused")), ["fingerprint"])
+        anchor = F.min(F.when(F.col("reused").isNotNull(), F.col("fingerprint"))).alias("anchor")
+        # Copies of one text differ in nothing but the task that reads them, so that salts the joins.
+        reader = F.spark_partition_id().alias("reader")
+        uses = rare.attach(self._uses.select("*", reader), spread_by=["reader"]).groupBy("digest")
+        shares = uses.agg(anchor, (F.sum("reused") / F.sum("size")).alias("share"))
+        anchors = Lookup(shares.where(F.col("share") >= GATHERED_SHARE).drop("share"), ["digest"])
+        if not anchors.row_count:
+            return self.docs
+        rows = anchors.attach(self.docs.select(carried(self.docs), self._digest, reader), spread_by=["reader"])
+        moved = rows.where("anchor IS NOT NULL").hint("rebalance", "anchor").sortWithinPartitions("anchor")
+        return restore(rows.where("anchor IS NULL")).union(restore(moved))
+
+
+def _chunks(texts: pa.Array, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each chunk of several texts: its text's row, its fingerprint and its bytes."""
+    data, offsets = from_bytes(texts)
+    edges = chunk_edges(data, offsets, chunk_bytes)
+    rows = np.searchsorted(offsets, edges[:-1], "right") - 1
+    return rows, span_hashes(data, edges[:-1], edges[1:]), to_bytes(data, edges)
 
 
 class ChunkEncoder:
@@ -137,7 +181,7 @@ class ChunkEncoder:
 
     def __init__(self, definition: str, shared: Mapping[bytes, bytes], chunk_bytes: int):
         self.words = words = WordEncoder(definition)
-        self.chunk_bytes = chunk_bytes
+        self.shared, self.chunk_bytes = shared, chunk_bytes
 
         def encode_new(chunks: list[bytes]) -> np.ndarray:
             return to_bytes(*words.encode(*from_bytes(pa.array(chunks, pa.binary())))).to_numpy(zero_copy_only=False)
@@ -151,6 +195,9 @@ class ChunkEncoder:
         core, which keeps the chunk's ids. A seam must begin and end with the very tokens that the chunks have there,
         or it is widened, at worst to the whole text. No token spans two words, so the result is then exact.
         """
+        if self.memo.room <= 0:
+            # Texts that share chunks arrive one after the other, so the latest chunks are the ones to remember.
+            self.memo = IdMemo(self.memo.encode, TASK_MEMO_BYTES, self.shared)
         edges = chunk_edges(data, offsets, self.chunk_bytes)
         reused, reused_at = self.memo(to_bytes(data, edges))
         cuts = self.words.cuts(data, offsets)
