@@ -15,7 +15,7 @@ from tests.support import column, frame, rows
 from tillcast.llm import queries
 from tillcast.llm.extraction import infer_wrappers, main_text, with_main_text
 from tillcast.llm.html_tokens import read_page
-from tillcast.llm.wrappers import fillings, from_json, from_shape, generalise, trimmed
+from tillcast.llm.wrappers import fillings, from_json, from_shape, generalise
 
 MARKED = """<!DOCTYPE html><head><title>{title}</title><script>x = "</p><p>no";</script></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{menu}</ul></nav>
@@ -37,6 +37,19 @@ def wrapper_of(*markups):
     return reduce(generalise, (from_shape(page.shape, fillings(page)) for page in map(read_page, markups)))
 
 
+def name(number):
+    """A class name of its own for each number; digits would be ignored."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def wrong_texts(spark, sites):
+    """The URLs of the pages that do not give their article."""
+    pages = [(f"https://{host}/{number}", *page) for host in sites for number, page in enumerate(sites[host])]
+    extracted = rows(with_main_text(frame(spark, "url string, html string, article string", pages).repartition(3)))
+    assert len(extracted) == len(pages)
+    return [row["url"] for row in extracted if row["text"] != row["article"]]
+
+
 def site(template, count):
     """Pages from one template, each with its article."""
     dice = random.Random(count)
@@ -79,7 +92,7 @@ def test_articles_are_told_from_furniture(template):
 def test_only_the_wrapper_can_tell_fixed_text_from_the_article():
     markups, articles = zip(*site(UNMARKED, 9))
     assert "our terms" in main_text(markups[0], None)
-    assert main_text(markups[0], trimmed(wrapper_of(*markups), max_slots=9)) == articles[0]
+    assert main_text(markups[0], wrapper_of(*markups)) == articles[0]
 
 
 @pytest.mark.parametrize(
@@ -127,6 +140,17 @@ def test_hosts_odd_rows_and_clashing_columns_when_nothing_is_broadcast(spark, as
     assert rows(with_main_text(table.limit(0))) == []
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 64 << 20])
+def test_fixed_text_is_known_on_hosts_with_hundreds_of_slots(spark, configure, broadcast_bytes):
+    configure("spark.tillcast.broadcastBytes", broadcast_bytes)
+    menus = "".join(f'<nav class="{name(number)}">Menu {number}</nav>' for number in range(600))
+    markups = [page.replace("q1", name(number % 80)) for number, (page, _) in enumerate(site(UNMARKED, 320))]
+    alone = [(page, main_text(page, wrapper_of(*markups[number % 80 :: 80]))) for number, page in enumerate(markups)]
+    assert all(text and "our terms" not in text for _, text in alone)
+    sites = {"menus.example": site(menus + UNMARKED, 6), "layouts.example": [*alone, (None, "")]}
+    assert wrong_texts(spark, sites | {"small.example": site(UNMARKED, 9)}) == []
+
+
 def test_the_sample_pages(spark, corpus_dir):
     found = {row["page_id"]: row for row in rows(queries.page_texts(spark, corpus_dir))}
     for page in sample_table(corpus_dir, "pages"):

@@ -1,14 +1,15 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
 Tasks add up the pages that have the same tag structure, so no text is shuffled to infer a wrapper. A host's distinct
-structures are aligned in up to 64 tasks, and their results in one more, always in the same order.
+structures are aligned in up to 64 tasks, and their results in one more, always in the same order. A wrapper keeps
+every slot. Where it is too large to go with each page, a page gets only the terms that its own structure fills.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 from tillcast.llm.frames import carried, hash_part, restore
 from tillcast.llm.html_tokens import read_page
 from tillcast.llm.texts import sliced, text_or_empty
-from tillcast.llm.wrappers import Filling, Term, article_slots, fillings, from_json, from_shape, generalise, trimmed
+from tillcast.llm.wrappers import Filling, Term, article_slots, fillings, fitted, from_json, from_shape, generalise
 from tillcast.operators.lookup import Lookup
-
-MAX_WRAPPER_SLOTS = 256
+from tillcast.session import checkpoint
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PARTS_PER_HOST = 64
 _HELD_SLOTS = 100_000
 _ROWS_PER_BATCH = 256
+_LARGE_WRAPPER_BYTES = 32 << 10
 _PARTIALS = "host string, part int, wrapper string"
 
 
@@ -50,11 +51,12 @@ def with_main_text(
     structure. A null or empty page, or one without an article, gives the empty text. Every row is kept, repeated or
     not, and so is every column but an earlier ``text``. No page is cut short, and an empty table stays empty.
     """
-    known = Lookup(infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers, ["host"])
+    wrappers = checkpoint(infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers)
     hosted = pages.select(carried(pages), _host(url).alias("host"), F.col(url).alias("url"))
-    wrapped = known.attach(hosted, spread_by=["url"])
+    markup = text_or_empty(f"row.`{html}`")
+    wrapped = _with_wrapper(hosted, markup, wrappers)
     extract = F.arrow_udf(_extract, "string").asNondeterministic()
-    return restore(wrapped.withColumn("text", extract(text_or_empty(f"row.`{html}`"), "wrapper")), "text")
+    return restore(wrapped.withColumn("text", extract(markup, "wrapper")), "text")
 
 
 def main_text(markup: str, wrapper: Term | None) -> str:
@@ -68,6 +70,39 @@ def _host(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _with_wrapper(hosted: DataFrame, markup: Column, wrappers: DataFrame) -> DataFrame:
+    """Add each page's ``wrapper``. A large one is first fitted to each shape of its host, which changes no result."""
+    is_large = F.octet_length("wrapper") > _LARGE_WRAPPER_BYTES
+    by_host = wrappers.select("host", is_large.alias("is_large"), F.when(~is_large, F.col("wrapper")).alias("wrapper"))
+    wrapped, large = Lookup(by_host, ["host"]).attach(hosted, spread_by=["url"]), wrappers.where(is_large)
+    if large.isEmpty():
+        return wrapped
+    shape_of = F.arrow_udf(_shapes, "string").asNondeterministic()
+    shaped = wrapped.withColumn("shape", shape_of(F.when(F.col("is_large"), markup)))
+    shapes = shaped.select("host", hash_part(_PARTS_PER_HOST, "shape").alias("part"), "shape").dropna()
+    shapes = checkpoint(shapes.distinct())
+    dealt = shapes.unionByName(shapes.select("host", "part").distinct().join(large, "host"), allowMissingColumns=True)
+    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", F.asc_nulls_first("shape"))
+    ordered = ordered.select("host", "part", "shape", "wrapper")
+    by_shape = Lookup(ordered.mapInArrow(_fit_shapes, "host string, shape string, fitted string"), ["host", "shape"])
+    return by_shape.attach(shaped, spread_by=["url"]).withColumn("wrapper", F.coalesce("wrapper", "fitted"))
+
+
+def _shapes(markups: pa.Array) -> pa.Array:
+    return pa.array([read_page(markup.as_py()).shape if markup.is_valid else None for markup in markups], pa.string())
+
+
+def _fit_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A host's wrapper comes ahead of its shapes."""
+
+    def fits() -> Iterator[tuple]:
+        for (host, _), rows in groupby(_rows(batches), itemgetter(0, 1)):
+            wrapper = from_json(next(rows)[3])
+            yield from ((host, row[2], json.dumps(fitted(wrapper, row[2]))) for row in rows)
+
+    return _batches(fits(), host=pa.string(), shape=pa.string(), fitted=pa.string())
+
+
 def _extract(markups: pa.Array, wrappers: pa.Array) -> pa.Array:
     """Pages are taken host by host, so that each wrapper is parsed once per batch."""
     coded = wrappers.fill_null("").dictionary_encode()
@@ -112,8 +147,7 @@ def _align_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _aligned(wrappers: Iterable[Term]) -> str:
-    bounded = partial(trimmed, max_slots=MAX_WRAPPER_SLOTS)
-    return json.dumps(reduce(lambda ours, theirs: bounded(generalise(ours, theirs)), map(bounded, wrappers)))
+    return json.dumps(reduce(generalise, wrappers))
 
 
 def _add(ours: list[Filling], theirs: list[Filling]) -> list[Filling]:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 from tillcast.llm.html_tokens import PROSE_TAGS, TEXT, Page
@@ -60,6 +61,9 @@ class Filling(NamedTuple):
         return self.pages >= CONSTANT_PAGES and self.least_hash == self.most_hash
 
 
+_UNFILLED = Filling(0, 0, 0, 1 << 32, -1)
+
+
 class Term(NamedTuple):
     """An element, a text slot or a group. ``own`` numbers the slots below it that the page being extracted fills."""
 
@@ -97,7 +101,7 @@ def fillings(page: Page) -> list[Filling]:
     return found
 
 
-def from_shape(shape: str, filled: Sequence[Filling], *, mark_own: bool = False) -> Term:
+def from_shape(shape: str, filled: Iterable[Filling], *, mark_own: bool = False) -> Term:
     """The wrapper of the pages with one shape."""
     slots = enumerate(filled)
 
@@ -115,7 +119,8 @@ def from_json(text: str) -> Term:
     """The inverse of ``json.dumps`` for a wrapper."""
 
     def build(label: str, parts: list, repeated: bool, optional: bool, filling: list | None, own: list) -> Term:
-        return Term(label, tuple(build(*part) for part in parts), repeated, optional, filling and Filling(*filling))
+        built = tuple(build(*part) for part in parts)
+        return Term(label, built, repeated, optional, filling and Filling(*filling), tuple(own))
 
     return build(*json.loads(text))
 
@@ -130,21 +135,16 @@ def generalise(ours: Term, theirs: Term) -> Term:
     return Term(ours.label, _fold_repeats(_align(ours.parts, theirs.parts)), *flags, None, ours.own + theirs.own)
 
 
-def trimmed(wrapper: Term, max_slots: int) -> Term:
-    """The wrapper without its rarest slots. A page that has one of them brings it back while it is extracted."""
-    rarest = set(map(id, sorted(_slots(wrapper), key=lambda slot: -slot.filling.pages)[max_slots:]))
-
-    def prune(term: Term) -> Term:
-        parts = (prune(part) for part in term.parts if id(part) not in rarest)
-        return term._replace(parts=tuple(part for part in parts if part.parts or part.label == TEXT))
-
-    return prune(wrapper) if rarest else wrapper
+def fitted(wrapper: Term | None, shape: str) -> Term:
+    """All that a wrapper knows about the pages of one shape: the terms that they fill, with the whole site's counts."""
+    unseen = from_shape(shape, repeat(_UNFILLED), mark_own=True)
+    return _own_part(generalise(wrapper, unseen) if wrapper else unseen)
 
 
 def article_slots(wrapper: Term | None, page: Page) -> set[int]:
-    """The slots of a page that hold its article, found by aligning the page with its site's wrapper."""
-    unseen = from_shape(page.shape, [one._replace(pages=0) for one in fillings(page)], mark_own=True)
-    region = _without_furniture(_own_part(generalise(wrapper, unseen) if wrapper else unseen))
+    """The slots of a page that hold its article, by its site's wrapper, which may be ``fitted`` to its shape."""
+    own = wrapper if wrapper and wrapper.own else fitted(wrapper, page.shape)
+    region = _without_furniture(_filled(own, [one._replace(pages=0) for one in fillings(page)]))
     headlines = []
     while inner := _article_holder(region):
         headlines = [part for part in region.parts[: region.parts.index(inner)] if part.tag == "h1"] or headlines
@@ -222,6 +222,13 @@ def _own_part(term: Term) -> Term:
     return term._replace(parts=tuple(_own_part(member) for part in term.parts for member in part.members if member.own))
 
 
+def _filled(term: Term, filled: Sequence[Filling]) -> Term:
+    """A fitted term, with what one page holds added to its slots."""
+    if term.filling:
+        return term._replace(filling=reduce(Filling.plus, [filled[number] for number in term.own], term.filling))
+    return term._replace(parts=tuple(_filled(part, filled) for part in term.parts))
+
+
 def _without_furniture(term: Term, page_weight: float | None = None, in_article: bool = False) -> Term:
     """Drop what is marked as furniture, unless it wraps the whole article. An article's header keeps its headline."""
     page_weight = _weight(term) if page_weight is None else page_weight
