@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import prose, sample_table
+from tests.llm.support import edited, prose, sample_table
 from tests.support import column, frame, rows
 from tillcast.llm import queries
 from tillcast.llm.extraction import infer_wrappers, main_text, with_main_text
@@ -151,6 +151,35 @@ def test_fixed_text_is_known_on_hosts_with_hundreds_of_slots(spark, configure, b
     assert wrong_texts(spark, sites | {"small.example": site(UNMARKED, 9)}) == []
 
 
+def test_copies_and_near_copies_count_as_one_article(spark):
+    dice = random.Random(0)
+    words, terms = prose(dice, 200), " ".join(prose(dice, 2000))
+
+    def quoting(title, body, noise=""):
+        blocks = f"<p>{body}</p><pre>A block of its own</pre>"
+        markup = UNMARKED.format(title=title, body=blocks, noise=noise, menu="", comments="")
+        return markup, f"{title}\n{body}\nA block of its own"
+
+    # Made up for the test: near copies in which a few words are deliberately corrupted.
+    bodies = [edited(dice, words, 3) for _ in range(300)]
+    sites = {
+        "rows.example": [*site(UNMARKED, 4), *[quoting("Title", bodies[0])] * 3],
+        "tracked.example": [*site(UNMARKED, 4), *[quoting("Title", bodies[0], f"Visit {n}") for n in range(3)]],
+        "crowd.example": [*site(UNMARKED, 4), *[quoting("Title", body) for body in bodies]],
+        "near.example": [(f"<article><h1>Title</h1><p>{body}", f"Title\n{body}") for body in bodies],
+        "retitled.example": [(f"<h1>Title {n}</h1><p>{bodies[0]}", f"Title {n}\n{bodies[0]}") for n in range(5)],
+        "rare.example": [*site(UNMARKED, 40), *[quoting(f"Title {n}", " ".join(prose(dice, 99))) for n in range(3)]],
+        "terms.example": site(UNMARKED.replace("All rights", f"<p>{terms}"), 9),
+    }
+    assert wrong_texts(spark, sites) == []
+
+
+def test_a_refrain_within_one_article_is_not_fixed_text():
+    markup = "<article>" + "".join(f"<p>Verse {number}</p><h2>Refrain</h2>" for number in range(4))
+    wrapper = wrapper_of(markup, "<article><p>Another story")
+    assert main_text(markup, wrapper) == "\n".join(f"Verse {number}\nRefrain" for number in range(4))
+
+
 def test_the_sample_pages(spark, corpus_dir):
     found = {row["page_id"]: row for row in rows(queries.page_texts(spark, corpus_dir))}
     for page in sample_table(corpus_dir, "pages"):

@@ -17,25 +17,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.articles import article_keys, first_copies
 from tillcast.llm.frames import carried, hash_part, restore
 from tillcast.llm.html_tokens import read_page
 from tillcast.llm.texts import sliced, text_or_empty
-from tillcast.llm.wrappers import Filling, Term, article_slots, fillings, fitted, from_json, from_shape, generalise
+from tillcast.llm.wrappers import (
+    Filling,
+    Term,
+    article_slots,
+    as_copy,
+    draft,
+    fillings,
+    fitted,
+    from_json,
+    from_shape,
+    generalise,
+)
 from tillcast.operators.lookup import Lookup
-from tillcast.session import checkpoint
+from tillcast.session import checkpoint, checkpoint_as_table
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PARTS_PER_HOST = 64
 _HELD_SLOTS = 100_000
 _ROWS_PER_BATCH = 256
 _LARGE_WRAPPER_BYTES = 32 << 10
+_SUMMARIES = "host string, page long, shape string, fillings string, keys array<array<long>>"
 _PARTIALS = "host string, part int, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host``, with its ``wrapper`` as JSON. Pages whose URL is null or names no host are left out."""
+    """One row per ``host``, with its ``wrapper`` as JSON. Pages whose URL is null or names no host are left out.
+
+    Pages with the same markup count once. Near copies all shape the wrapper, but count as one article.
+    """
     hosted = pages.select(_host(url).alias("host"), text_or_empty(html).alias("text")).dropna()
-    shapes = hosted.mapInArrow(_tally_shapes, "host string, shape string, fillings string")
+    hosted = hosted.withColumn("page", F.xxhash64("host", "text"))
+    summaries = checkpoint_as_table(hosted.mapInArrow(_summarise, _SUMMARIES))
+    firsts = first_copies(summaries).withColumn("is_first", F.lit(True))
+    counted = summaries.drop("keys").distinct().join(firsts, "page", "left")
+    counted = counted.select("host", "shape", "fillings", "is_first")
+    shapes = counted.mapInArrow(_tally_shapes, "host string, shape string, fillings string")
     shapes = shapes.withColumn("part", hash_part(_PARTS_PER_HOST, "shape"))
     ordered = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
     partials = ordered.mapInArrow(_align_shapes, _PARTIALS).repartition("host").sortWithinPartitions("host", "part")
@@ -114,14 +135,29 @@ def _extract(markups: pa.Array, wrappers: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        pages = [read_page(markup.as_py()) for markup in batch["text"]]
+        yield pa.record_batch(
+            {
+                "host": batch["host"],
+                "page": batch["page"],
+                "shape": [page.shape for page in pages],
+                "fillings": [json.dumps(fillings(page)) for page in pages],
+                "keys": article_keys([draft(page) for page in pages]),
+            }
+        )
+
+
 def _tally_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tallies() -> Iterator[tuple]:
         tally, held = {}, 0
-        for host, markup in _rows(sliced(batches)):
-            page = read_page(markup)
-            earlier = tally.get((host, page.shape))
-            tally[host, page.shape] = _add(earlier, fillings(page)) if earlier else fillings(page)
-            held += 0 if earlier else len(page.slots) + 1
+        for host, shape, stored, is_first in _rows(batches):
+            filled = [Filling(*one) for one in json.loads(stored)]
+            filled = filled if is_first else as_copy(filled)
+            earlier = tally.get((host, shape))
+            tally[host, shape] = _add(earlier, filled) if earlier else filled
+            held += 0 if earlier else len(filled) + 1
             if held > _HELD_SLOTS:
                 yield from tally.items()
                 tally, held = {}, 0

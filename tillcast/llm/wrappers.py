@@ -19,8 +19,9 @@ from tillcast.llm.html_tokens import PROSE_TAGS, TEXT, Page
 
 GROUP = ""
 
-# Text belongs to the template once a slot has held nothing else on this many pages.
-CONSTANT_PAGES = 3
+# Text belongs to the template if a slot has held nothing else, in this many different articles and in this share of the
+# articles that lie in the same container.
+CONSTANT_ARTICLES, CONSTANT_SHARE = 3, 0.2
 MAX_LINK_SHARE = 0.5
 
 # Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
@@ -42,30 +43,41 @@ _DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.15
 
 
 class Filling(NamedTuple):
-    """What a text slot has held: on how many pages, how many characters, how many in links, and its extreme hashes."""
+    """What a text slot has held: on how many pages, how many characters, how many in links, and its extreme hashes.
+
+    ``articles`` leaves out copies and near copies. ``witnesses`` names a few different articles, because a single one
+    can fill a repeated slot many times.
+    """
 
     pages: int
     characters: int
     linked: int
     least_hash: int
     most_hash: int
+    articles: int = 0
+    witnesses: Sequence[int] = ()
 
     def plus(self, other: Filling) -> Filling:
         """The filling on the pages of both."""
         sums = self.pages + other.pages, self.characters + other.characters, self.linked + other.linked
-        return Filling(*sums, min(self.least_hash, other.least_hash), max(self.most_hash, other.most_hash))
+        hashes = min(self.least_hash, other.least_hash), max(self.most_hash, other.most_hash)
+        witnesses = sorted({*self.witnesses, *other.witnesses})[:CONSTANT_ARTICLES]
+        return Filling(*sums, *hashes, self.articles + other.articles, witnesses)
 
     @property
     def is_constant(self) -> bool:
-        """Whether the slot is a fixed string of the template."""
-        return self.pages >= CONSTANT_PAGES and self.least_hash == self.most_hash
+        """Whether several different articles have filled the slot, and always with the same text."""
+        return len(self.witnesses) >= CONSTANT_ARTICLES and self.least_hash == self.most_hash
 
 
 _UNFILLED = Filling(0, 0, 0, 1 << 32, -1)
 
 
 class Term(NamedTuple):
-    """An element, a text slot or a group. ``own`` numbers the slots below it that the page being extracted fills."""
+    """An element, a text slot or a group. ``own`` numbers the slots below it that the page being extracted fills.
+
+    ``articles`` says how often an element has occurred, leaving out copies and near copies.
+    """
 
     label: str
     parts: tuple[Term, ...] = ()
@@ -73,6 +85,7 @@ class Term(NamedTuple):
     optional: bool = False
     filling: Filling | None = None
     own: tuple[int, ...] = ()
+    articles: int = 0
 
     @property
     def tag(self) -> str:
@@ -91,16 +104,29 @@ class Term(NamedTuple):
         return f"({body}){suffix}" if suffix else body
 
 
+class Draft(NamedTuple):
+    """What a page's own structure suggests as its headline, the plain paragraphs with it, and its article's text."""
+
+    headline: str
+    paragraphs: str
+    text: str
+
+
 def fillings(page: Page) -> list[Filling]:
-    """What each slot holds on one page."""
-    found = []
+    """What each slot holds on one page, which counts as an article of its own."""
+    found, article = [], zlib.crc32("\n".join(page.blocks).encode())
     for numbers in page.slots:
         text = "\n".join([page.blocks[number] for number in numbers])
-        digest = zlib.crc32(text.encode())
-        found.append(Filling(1, len(text), sum([page.linked[number] for number in numbers]), digest, digest))
+        digest, linked = zlib.crc32(text.encode()), sum([page.linked[number] for number in numbers])
+        found.append(Filling(1, len(text), linked, digest, digest, 1, (article,)))
     return found
 
 
+def as_copy(filled: Iterable[Filling]) -> list[Filling]:
+    """The fillings of a page that brings no further article."""
+    return [one._replace(articles=0, witnesses=()) for one in filled]
+
+
 def from_shape(shape: str, filled: Iterable[Filling], *, mark_own: bool = False) -> Term:
     """The wrapper of the pages with one shape."""
     slots = enumerate(filled)
@@ -110,7 +136,8 @@ def from_shape(shape: str, filled: Iterable[Filling], *, mark_own: bool = False)
             number, filling = next(slots)
             return Term(TEXT, (), bool(repeated), False, filling, (number,) if mark_own else ())
         parts = tuple(build(*child) for child in children)
-        return Term(label, parts, bool(repeated), own=_own_slots(parts))
+        articles = (parts[0].filling or parts[0]).articles if parts else 0
+        return Term(label, parts, bool(repeated), own=_own_slots(parts), articles=articles)
 
     return build(*json.loads(shape))
 
@@ -118,9 +145,9 @@ def from_shape(shape: str, filled: Iterable[Filling], *, mark_own: bool = False)
 def from_json(text: str) -> Term:
     """The inverse of ``json.dumps`` for a wrapper."""
 
-    def build(label: str, parts: list, repeated: bool, optional: bool, filling: list | None, own: list) -> Term:
+    def build(label: str, parts: list, repeated: bool, optional: bool, filling: list, own: list, articles: int) -> Term:
         built = tuple(build(*part) for part in parts)
-        return Term(label, built, repeated, optional, filling and Filling(*filling), tuple(own))
+        return Term(label, built, repeated, optional, filling and Filling(*filling), tuple(own), articles)
 
     return build(*json.loads(text))
 
@@ -132,7 +159,8 @@ def generalise(ours: Term, theirs: Term) -> Term:
         return Term(TEXT, (), *flags, ours.filling.plus(theirs.filling), ours.own + theirs.own)
     if GROUP in (ours.label, theirs.label):
         return _iterator([ours, theirs])._replace(optional=flags[1])
-    return Term(ours.label, _fold_repeats(_align(ours.parts, theirs.parts)), *flags, None, ours.own + theirs.own)
+    parts = _fold_repeats(_align(ours.parts, theirs.parts))
+    return Term(ours.label, parts, *flags, None, ours.own + theirs.own, ours.articles + theirs.articles)
 
 
 def fitted(wrapper: Term | None, shape: str) -> Term:
@@ -144,16 +172,35 @@ def fitted(wrapper: Term | None, shape: str) -> Term:
 def article_slots(wrapper: Term | None, page: Page) -> set[int]:
     """The slots of a page that hold its article, by its site's wrapper, which may be ``fitted`` to its shape."""
     own = wrapper if wrapper and wrapper.own else fitted(wrapper, page.shape)
-    region = _without_furniture(_filled(own, [one._replace(pages=0) for one in fillings(page)]))
+    unseen = [one._replace(pages=0) for one in as_copy(fillings(page))]
+    region, headline, body = _article(_without_furniture(_filled(own, unseen)))
+    slots, fair_share = headline + body, CONSTANT_SHARE * region.articles
+    varying = [slot for slot in slots if not slot.filling.is_constant or slot.filling.articles < fair_share]
+    return {number for slot in varying or slots for number in slot.own}
+
+
+def draft(page: Page) -> Draft:
+    """The texts by which a page is recognised as a copy of another, before there is a wrapper."""
+
+    def text(slots: Iterable[Term], without: Sequence[Term] = ()) -> str:
+        numbers = sorted(set(_own_slots(slots)).difference(_own_slots(without)))
+        return "\n".join([page.blocks[block] for number in numbers for block in page.slots[number]])
+
+    content = _without_furniture(from_shape(page.shape, fillings(page), mark_own=True))
+    region, headline, body = _article(content, by_marks=True)
+    paragraphs = [slot for below in _descendants(region) if below.label == "p" for slot in _slots(below)]
+    return Draft(text(headline), text(paragraphs or body, headline), text(_article(content)[2], headline))
+
+
+def _article(region: Term, by_marks: bool = False) -> tuple[Term, list[Term], list[Term]]:
+    """The smallest container of the article, the slots of its headline, and its slots that are not mostly links."""
     headlines = []
-    while inner := _article_holder(region):
+    while inner := _article_holder(region, by_marks):
         headlines = [part for part in region.parts[: region.parts.index(inner)] if part.tag == "h1"] or headlines
         region = inner
     headlines = [below for below in _descendants(region) if below.tag == "h1"] or headlines
     body = [slot for slot in _slots(region) if slot.filling.linked <= MAX_LINK_SHARE * slot.filling.characters]
-    slots = [slot for headline in headlines for slot in _slots(headline)] + body
-    varying = [slot for slot in slots if not slot.filling.is_constant]
-    return {number for slot in varying or slots for number in slot.own}
+    return region, [slot for headline in headlines for slot in _slots(headline)], body
 
 
 def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[Term]:
@@ -202,7 +249,7 @@ def _iterator(stretch: Sequence[Term]) -> Term:
     return Term(GROUP, tuple(parts), True, optional, own=_own_slots(parts))
 
 
-def _own_slots(parts: Sequence[Term]) -> tuple[int, ...]:
+def _own_slots(parts: Iterable[Term]) -> tuple[int, ...]:
     return tuple(number for part in parts for number in part.own)
 
 
@@ -245,8 +292,11 @@ def _without_furniture(term: Term, page_weight: float | None = None, in_article:
     return term._replace(parts=tuple(parts))
 
 
-def _article_holder(term: Term) -> Term | None:
-    """The child that holds the article alone; None if this term is the smallest that holds it."""
+def _article_holder(term: Term, by_marks: bool) -> Term | None:
+    """The child that holds the article alone; None if this term is the smallest that holds it.
+
+    Going ``by_marks``, a child is chosen for its tags and names, whatever its share of the text.
+    """
     has_headline = term.tag != "body" and any(part.tag == "h1" for part in term.parts)
     containers = [part for part in term.parts if part.parts and part.tag not in PROSE_TAGS]
     if term.tag == "article" or not containers:
@@ -254,7 +304,8 @@ def _article_holder(term: Term) -> Term | None:
     marked = [part for part in containers if any(map(_is_marked, _descendants(part)))]
     titled = [part for part in containers if _holds_titled_prose(part)]
     total = sum(map(_weight, term.parts))
-    choices = [(marked, _MARKED_SHARE)] + [(titled, _MARKED_SHARE), (containers, _DOMINANT_SHARE)] * (not has_headline)
+    least, unmarked = (0, []) if by_marks else (_MARKED_SHARE, containers)
+    choices = [(marked, least)] + [(titled, least), (unmarked, _DOMINANT_SHARE)] * (not has_headline)
     for candidates, share in choices:
         if candidates and _weight(best := max(candidates, key=_weight)) >= share * total:
             return best
