@@ -112,6 +112,24 @@ def test_broken_and_unusual_markup(markup, text):
     assert main_text(markup, None) == main_text(markup, wrapper_of(*[markup] * 4)) == text
 
 
+@pytest.mark.parametrize("depth", [3, 59, 70, 5000])
+def test_labels_and_end_tags_apply_at_any_depth(depth):
+    down, up = "<div>" * depth, "</div>" * depth
+    thread = '<div class="reply"><p>no</p>' * depth + up
+    story = "<h1>Title</h1><p>one<p>two</p>"
+    for markup in [
+        f'<article><h1>Title</h1>{down}<p>one<div class="ad">no</div><nav>no</nav><p>two{up}</article>',
+        f'<div class="comments">{down}no{up}no</div>{story}',
+        f'<div class="main"><h1>Title</h1>{down}one{up}<p>two</div><p>no',
+        f"{down}no<article>{down}{story}{thread}{up}</article>no",
+        f'{down}<div class="with-sidebar">{story}<div class="sidebar">{down}no{up}no</div></div>',
+    ]:
+        wrapper = from_json(json.dumps(wrapper_of(markup, markup)))
+        assert main_text(markup, None) == main_text(markup, wrapper) == "Title\none\ntwo"
+    lines = [f"line {number}" for number in range(depth)]
+    assert main_text("<article><div>" + "<div>".join(lines), None) == "\n".join(lines)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30), min_size=2))
 def test_alignment_never_loses_a_slot(pages):

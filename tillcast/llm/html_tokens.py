@@ -7,13 +7,31 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 TEXT = "#text"
 
-# Deeper tags still end a block of text, but no longer nest.
-MAX_DEPTH = 60
+# Tags are matched at any depth. So that a shape can be walked recursively, a container that lies between the outer and
+# the inner levels hands its children to its parent, unless it marks them as furniture or article in a new way.
+_OUTER_LEVELS, _INNER_LEVELS = 60, 16
+
+# Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog fieldset footer form header menu nav object select svg template video".split()
+)
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright disclaimer discussion disqus foot footer gdpr header hidden login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
+    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+
+# What holds one of these may wrap the whole article, even if it is marked as furniture.
+LANDMARK_TAGS = frozenset({"h1", "main"})
+_MARKS = FURNITURE_TAGS | FURNITURE_WORDS | LANDMARK_TAGS | {"article"}
 
 # The elements of HTML that hold running text, and the other ones that begin a block.
 PROSE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -63,8 +81,14 @@ class Page(NamedTuple):
 
 @dataclass
 class _Element:
+    """``start`` is where its children begin among the ended ones; ``marks`` are those met below the outer levels."""
+
     tag: str
     label: str
+    start: int = 0
+    marks: frozenset[str] = frozenset()
+    height: int = 0
+    has_landmark: bool = False
     first_tag: str = ""
     children: list[str] = field(default_factory=list)
     repeats: list[int] = field(default_factory=list)
@@ -87,24 +111,58 @@ class _Element:
         return f'"{label}",[{",".join([f"[{child},{many}]" for child, many in zip(self.children, self.repeats)])}]'
 
 
+def is_furniture(words: Sequence[str]) -> bool:
+    """Whether the words of a label mark an element as one that surrounds the article."""
+    return words[0] in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+
+
 def read_page(markup: str) -> Page:
     """Tokenize a whole page. In each block, references are decoded and white space is collapsed and trimmed."""
     stack, blocks, linked = [_Element("", "body")], [], []
     pending, pending_linked, in_link, described = [], 0, False, {}
+    children, open_tags = [], Counter()
+
+    def add_text(numbers: list[int]) -> None:
+        children.append((TEXT, f'"{TEXT}",[]', [numbers]))
 
     def end_block() -> None:
         nonlocal pending_linked
         if block := " ".join("".join(pending).split()):
-            stack[-1].add(TEXT, f'"{TEXT}",[]', [[len(blocks)]])
+            add_text([len(blocks)])
             blocks.append(block)
             linked.append(min(pending_linked, len(block)))
         pending.clear()
         pending_linked = 0
 
+    def begin(tag: str, label: str) -> None:
+        marks = stack[-1].marks
+        if len(stack) >= _OUTER_LEVELS:
+            marks |= _MARKS.intersection(label.split())
+        stack.append(_Element(tag, label, len(children), marks, has_landmark=tag in LANDMARK_TAGS))
+        open_tags[tag] += 1
+
+    def adopt(element: _Element) -> None:
+        for child in children[element.start :]:
+            element.add(*child)
+        del children[element.start :]
+
     def close() -> str:
         element = stack.pop()
-        if element.slots:
-            stack[-1].add(element.tag, element.shape(), element.slots)
+        open_tags[element.tag] -= 1
+        if len(children) == element.start:
+            return element.tag
+        parent, is_between = stack[-1], len(stack) >= _OUTER_LEVELS and element.height >= _INNER_LEVELS
+        is_kept = not is_between or element.marks != parent.marks
+        if is_between and not element.has_landmark and is_furniture(element.label.split()):
+            # It is furniture as a whole, so one slot does for all its text.
+            adopt(element)
+            add_text([number for slot in element.slots for number in slot])
+            element, is_kept = _Element(element.tag, element.label, element.start), True
+        if is_kept:
+            adopt(element)
+            children.append((element.tag, element.shape(), element.slots))
+        parent.height = max(parent.height, element.height + is_kept)
+        parent.has_landmark |= element.has_landmark
         return element.tag
 
     parts = _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", markup.lstrip("\ufeff")))
@@ -122,15 +180,16 @@ def read_page(markup: str) -> Page:
             if label:
                 while stack[-1].tag == "p" or stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                     close()
-                if len(stack) < MAX_DEPTH and not token.endswith("/>"):
-                    stack.append(_Element(tag, label))
+                if not token.endswith("/>"):
+                    begin(tag, label)
             else:
                 in_link, ended = False, _HEADINGS if tag in _HEADINGS else (tag,)
-                if any(element.tag in ended for element in reversed(stack)):
+                if any(open_tags[name] for name in ended):
                     while close() not in ended:
                         pass
     while len(stack) > 1:
         close()
+    adopt(stack[0])
     return Page(f"[{stack[0].shape()},0]", stack[0].slots, blocks, linked)
 
 

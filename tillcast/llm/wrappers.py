@@ -15,7 +15,7 @@ from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
-from tillcast.llm.html_tokens import PROSE_TAGS, TEXT, Page
+from tillcast.llm.html_tokens import LANDMARK_TAGS, PROSE_TAGS, TEXT, Page, is_furniture
 
 GROUP = ""
 
@@ -24,17 +24,6 @@ GROUP = ""
 CONSTANT_ARTICLES, CONSTANT_SHARE = 3, 0.2
 MAX_LINK_SHARE = 0.5
 
-# Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog fieldset footer form header menu nav object select svg template video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disclaimer discussion disqus foot footer gdpr header hidden login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-
 # How much less template text and lists of records, such as comments, count in the search for the article.
 _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.1, 0.3
 
@@ -282,8 +271,8 @@ def _without_furniture(term: Term, page_weight: float | None = None, in_article:
     in_article, parts = in_article or _is_marked(term), []
     for part in term.parts:
         words = part.label.split()
-        if words[0] in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-            landmarks = [below for below in _descendants(part) if below.tag in ("h1", "main")]
+        if is_furniture(words):
+            landmarks = [below for below in _descendants(part) if below.tag in LANDMARK_TAGS]
             share = _MARKED_SHARE if any(map(_is_marked, _descendants(part))) else _DOMINANT_SHARE
             if not landmarks or _weight(part) < share * page_weight:
                 parts += landmarks if in_article and "header" in words else []
