@@ -62,6 +62,17 @@ def test_it_learns_word_order_from_two_words_back(spark):
     assert right > wrong + 1
 
 
+def test_it_learns_what_follows_words_beyond_the_most_frequent_thousand(spark):
+    dice = random.Random(0)
+    common = [f"word{number}" for number in range(1100)]
+    texts = [" ".join([*dice.sample(common, len(common)), "hot sun wet rain"]) for _ in range(200)]
+    model = fit_language_model(documents(spark, [*texts, " ".join(common)], parts=1))
+    pairs = documents(spark, ["hot sun", "wet sun", "wet rain", "hot rain"])
+    right, wrong, also_right, also_wrong = column(score_texts(pairs, model), "score", "doc_id")
+    assert right > wrong + 0.5 and right + also_right > wrong + also_wrong + 1
+    assert model.vocabulary.context_words == len({token for text in texts for token in tokens(text)})
+
+
 def test_rare_words_and_odd_rows_get_exact_counts(spark):
     training = [*ODD_TEXTS, "one two two three", "three threes"]
     model = fit_language_model(documents(spark, training), output_words=2, context_words=1, rounds=2)

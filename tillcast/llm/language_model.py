@@ -4,6 +4,9 @@ Tokens are the words of a text (runs of anything but ASCII white space, with A-Z
 hashes) and then an end token. All training tokens are counted, in a table that grows with the corpus, and all of them
 train a log-bilinear network. The network predicts each frequent word, and for rare words their first byte. The rare
 words with that byte, and one unseen word, share its probability in proportion to their count plus one.
+
+As context, every word that was seen a few times has an embedding of its own, so their number grows with the corpus.
+The others share one for each last byte, and so train the embeddings that unseen words get.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from tillcast.llm.token_counts import Counted, apply_with_counts
 from tillcast.session import checkpoint_as_table
 
 OUTPUT_WORDS = 16384
-CONTEXT_WORDS = 1024
+MIN_CONTEXT_COUNT = 5
 WIDTH = 16
 ROUNDS = 4
 
@@ -38,6 +40,9 @@ _END_TOKEN = 0
 # A cautious guess of the bytes of text per rare word, which only sizes the tasks.
 _BYTES_PER_RARE_WORD = 12
 
+# The tasks' changes to a network are added up in blocks of this many weights.
+_BLOCK_WEIGHTS, _BLOCKS_PER_TASK = 1 << 15, 64
+
 
 class Tokens:
     """The tokens of several texts, with their first and last bytes."""
@@ -54,18 +59,25 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent tokens and their counts, in descending order, and the weight of the rest by first byte."""
+    """The most frequent tokens and their counts, in descending order, and the weight of the rest by first byte.
+
+    ``context_tokens`` are those with an embedding of their own, in ascending order.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
     rare_weights: np.ndarray
-    context_words: int
+    context_tokens: np.ndarray
     total: int
     distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, output_words: int, context_words: int) -> Vocabulary:
-        """The bounded summary of a table of ``token``, ``initial`` and ``count``."""
+    def of(cls, counts: DataFrame, output_words: int, min_context_count: int, context_words: int | None) -> Vocabulary:
+        """The summary of a table of ``token``, ``initial`` and ``count``."""
+        embedded = counts.where(F.col("count") >= min_context_count)
+        if context_words is not None:
+            embedded = embedded.orderBy(F.desc("count"), "token").limit(context_words)
+        context = np.sort(embedded.select("token").toArrow()["token"].to_numpy())
         top = counts.orderBy(F.desc("count"), "token").limit(output_words).toArrow()
         by_initial = counts.groupBy("initial").agg(F.sum("count"), F.count("*")).collect()
         initials, totals, distinct = np.array(by_initial, np.int64).reshape(-1, 3).T
@@ -73,7 +85,12 @@ class Vocabulary:
         weights[initials] += totals + distinct
         np.subtract.at(weights, top["initial"].to_numpy(), top["count"].to_numpy() + 1)
         frequent = top["token"].to_numpy(), top["count"].to_numpy()
-        return cls(*frequent, weights, min(context_words, len(top)), int(totals.sum()), int(distinct.sum()))
+        return cls(*frequent, weights, context, int(totals.sum()), int(distinct.sum()))
+
+    @property
+    def context_words(self) -> int:
+        """How many words have an embedding of their own. The symbols of the 256 last bytes follow theirs."""
+        return len(self.context_tokens)
 
     def unigram(self) -> np.ndarray:
         """The smoothed share of each output symbol."""
@@ -81,10 +98,12 @@ class Vocabulary:
         return weights / weights.sum()
 
     def examples(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's two context symbols and its output symbol. As context, a less frequent word is its last byte."""
+        """Each token's two context symbols and its output symbol. As context, a hardly seen word is its last byte."""
         frequent = len(self.tokens)
         ranks = pc.index_in(tokens.hashes, pa.array(self.tokens)).fill_null(frequent).to_numpy()
-        symbols = np.where(ranks < self.context_words, ranks, self.context_words + tokens.finals)
+        distinct, places = np.unique(tokens.hashes, return_inverse=True)
+        first, end = (np.searchsorted(self.context_tokens, distinct, side)[places] for side in ("left", "right"))
+        symbols = np.where(first < end, first, self.context_words + tokens.finals)
         position, start = ranges(0, np.diff(tokens.offsets)), self.context_words + _EDGE
         contexts = np.stack([np.where(position < back, start, np.roll(symbols, back)) for back in (2, 1)], axis=1)
         return contexts, np.where(ranks < frequent, ranks, frequent + tokens.initials)
@@ -92,7 +111,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored count of every training token, its bounded summary, and the trained network."""
+    """The stored count of every training token, its summary, and the trained network."""
 
     counts: DataFrame
     vocabulary: Vocabulary
@@ -104,7 +123,8 @@ def fit_language_model(
     *,
     text: str = "text",
     output_words: int = OUTPUT_WORDS,
-    context_words: int = CONTEXT_WORDS,
+    min_context_count: int = MIN_CONTEXT_COUNT,
+    context_words: int | None = None,
     width: int = WIDTH,
     rounds: int = ROUNDS,
 ) -> LanguageModel:
@@ -113,15 +133,17 @@ def fit_language_model(
     Training takes ``rounds`` shares of the documents, each twice the one before. Every task trains a copy of the
     network on its part of a share, and the copies are averaged. A null text is empty, so it is one end token.
     Repeated rows count each time. Without any row, every token is unseen.
+
+    Words seen ``min_context_count`` times get a context embedding: all of them, unless ``context_words`` sets a limit.
     """
     texts = docs.select(text_or_empty(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token long, initial int, count long")
     counts = checkpoint_as_table(partial_counts.groupBy("token", "initial").agg(F.sum("count").alias("count")))
-    vocabulary = Vocabulary.of(counts, output_words, context_words)
+    vocabulary = Vocabulary.of(counts, output_words, min_context_count, context_words)
     network, seen = LogBilinear(vocabulary.context_words + 256, vocabulary.unigram(), width), 0
     for number in range(rounds):
         share = texts.where((hash_part(2**rounds - 1, "text") + 1).between(2**number, 2 ** (number + 1) - 1))
-        network, seen = _train_round(share, vocabulary, network, seen)
+        seen = _train_round(share, vocabulary, network, seen)
     return LanguageModel(counts, vocabulary, Normalised(network))
 
 
@@ -155,25 +177,43 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
 
 
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, seen: int) -> tuple[LogBilinear, int]:
-    """The mean of the tasks' networks, weighted by their tokens, and how many tokens a network has now seen."""
+def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, seen: int) -> int:
+    """Move ``network`` to the mean of the tasks' copies, weighted by their tokens. Returns how many it has now seen."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
+    weights = network.state.reshape(-1)
+    starts = range(0, len(weights), _BLOCK_WEIGHTS)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, random, count = network.with_state(network.state), np.random.default_rng(seen), 0
+        known, before = shared.value
+        own, random, count = before.with_state(before.state), np.random.default_rng(seen), 0
         for batch in sliced(batches):
-            contexts, targets = vocabulary.examples(Tokens(batch["text"]))
+            contexts, targets = known.examples(Tokens(batch["text"]))
             own.learn(contexts, targets, seen + count, random)
             count += len(targets)
-        if count:
-            sums = np.append(count * own.state.astype(np.float64), [count, 1])
-            yield pa.record_batch({"sums": to_bytes(sums, np.array([0, len(sums)]))})
-
-    trained = texts.mapInArrow(train, "sums binary").rdd
-    sums = trained.treeAggregate(np.zeros(1), lambda total, row: total + np.frombuffer(row.sums), add, depth=4)
-    if len(sums) == 1:
-        return network, seen
-    tokens, tasks = sums[-2:]
-    return network.with_state(sums[:-2] / tokens), seen + int(tokens / tasks)
+        own.state -= before.state
+        for start in starts if count else ():
+            change = own.state.reshape(-1)[start : start + _BLOCK_WEIGHTS]
+            yield _block(start, np.append(count * change, np.float32([count, 1])))
+
+    schema, tokens, tasks = "start long, sums binary", 0, 1
+    changes = texts.mapInArrow(train, schema).repartition(-(-len(starts) // _BLOCKS_PER_TASK), "start")
+    for start, stored in changes.mapInArrow(_add_blocks, schema).toLocalIterator():
+        change, (tokens, tasks) = np.split(np.frombuffer(stored, np.float32), [-2])
+        weights[start : start + len(change)] += change / tokens
+    shared.destroy()
+    return seen + int(tokens / tasks)
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for start, stored in zip(*batch.to_pydict().values()):
+            totals[start] = totals.get(start, 0) + np.frombuffer(stored, np.float32).astype(np.float64)
+    return (_block(start, sums.astype(np.float32)) for start, sums in totals.items())
+
+
+def _block(start: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "sums": to_bytes(sums, np.array([0, len(sums)]))})
 
 
 def _score_symbols(vocabulary: Vocabulary, network: Normalised, batches: Iterator[pa.RecordBatch]):

@@ -14,7 +14,7 @@ _NOISE_TABLE = 1 << 20
 _LEARNING_RATE = 0.2
 _FIRST_SQUARES = 2.0
 _SMALLEST_BATCH, _LARGEST_BATCH = 512, 16384
-_OUTPUT_BLOCK = 1024
+_CONTEXT_BLOCK, _OUTPUT_BLOCK = 96, 640
 
 # So many examples share one draw of noise, which turns their noise logits into one matrix product.
 _GROUP = 32
@@ -49,7 +49,8 @@ class LogBilinear:
         slots = np.diff(np.rint(np.cumsum(self.unigram) * _NOISE_TABLE), prepend=0).astype(int)
         noise = np.repeat(np.arange(len(slots), dtype=np.int32), slots)
         order, done = random.permutation(len(targets)), 0
-        weights, squares = self.state
+        embedded, (weights, squares) = np.split(self.state, [self.contexts * self.width], axis=1)
+        embeddings, embedding_squares = (row.reshape(-1, self.width) for row in embedded)
         while done < len(order):
             size = min(max((seen + done) // 64, _SMALLEST_BATCH), _LARGEST_BATCH)
             batch = order[done : done + size - size % _GROUP]
@@ -57,13 +58,23 @@ class LogBilinear:
             groups = -(-len(batch) // _GROUP)
             batch = np.resize(batch, groups * _GROUP)
             drawn = noise[random.integers(len(noise), size=(groups, _NOISE_SAMPLES))]
-            gradient = self.gradient(contexts.take(batch, axis=0), targets[batch], drawn)
+            symbols, by_symbols, gradient = self._sparse_gradient(contexts.take(batch, axis=0), targets[batch], drawn)
+            embedding_squares[symbols] = summed = embedding_squares[symbols] + by_symbols * by_symbols
+            embeddings[symbols] -= _LEARNING_RATE * by_symbols / np.sqrt(summed)
             squares += gradient * gradient
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the loss in telling targets from noise. A row of ``noise`` serves a run of examples."""
+        symbols, by_symbols, by_rest = self._sparse_gradient(contexts, targets, noise)
+        by_embeddings = np.zeros((self.contexts, self.width), np.float32)
+        by_embeddings[symbols] = by_symbols
+        return np.append(by_embeddings, by_rest)
+
+    def _sparse_gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The context symbols in use, the gradient by their embeddings, and that by positions and outputs."""
         embeddings, positions, outputs = self.parts(self.state[0])
+        symbols, places = np.unique(contexts, return_inverse=True)
         inputs = embeddings.take(contexts, axis=0).reshape(len(targets), -1)
         predicted = np.pad(inputs @ positions, ((0, 0), (0, 1)), constant_values=1)
         grouped = predicted.reshape(len(noise), -1, self.width + 1)
@@ -73,40 +84,44 @@ class LogBilinear:
         by_fake = 0.5 * np.tanh(0.5 * (grouped @ fake.transpose(0, 2, 1) - log_odds)) + 0.5
         by_predicted = (by_real * real + (by_fake @ fake).reshape(predicted.shape))[:, :-1]
 
-        gradient = np.zeros_like(self.state[0])
-        by_embeddings, by_positions, by_outputs = self.parts(gradient)
-        by_positions[:] = inputs.T @ by_predicted
-        _add_rows(by_embeddings, contexts, by_predicted @ positions.T)
+        by_symbols, by_outputs = np.zeros((len(symbols), self.width), np.float32), np.zeros_like(outputs)
+        _add_rows(by_symbols, places, by_predicted @ positions.T)
         _add_rows(by_outputs, targets, by_real * predicted)
         _add_rows(by_outputs, noise, by_fake.transpose(0, 2, 1) @ grouped)
-        return gradient
+        return symbols, by_symbols, np.append(inputs.T @ by_predicted, by_outputs)
 
 
 class Normalised:
-    """A trained model with the exact softmax denominator of every context.
+    """A trained model that divides by the exact softmax denominator of every context.
 
-    A logit is the sum of one term per context position, so its exponential is their product, and the denominators of
-    all pairs of context symbols are one matrix product, which is taken over blocks of output symbols.
+    There are too many pairs of context symbols for a table. So the denominators are computed for the distinct pairs
+    at hand, by matrix products over blocks that fit the processor's cache.
     """
 
     def __init__(self, model: LogBilinear):
         embeddings, positions, outputs = model.parts(model.state[0])
-        self.far, self.near = (embeddings @ matrix for matrix in np.split(positions, 2))
+        self.embeddings, self.positions = embeddings.copy(), positions.copy()
         self.outputs, self.biases = outputs[:, :-1].copy(), outputs[:, -1] + np.log(model.unigram)
-        totals = np.zeros((model.contexts, model.contexts))
-        for start in range(0, len(outputs), _OUTPUT_BLOCK):
-            block = slice(start, start + _OUTPUT_BLOCK)
-            vectors = self.outputs[block].T.astype(np.float64)
-            totals += np.exp(self.far @ vectors) @ np.exp(self.near @ vectors + self.biases[block]).T
-        self.log_totals = np.log(totals).astype(np.float32)
 
     def log10_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log10 probability of each target after its pair of context symbols."""
-        far, near = contexts.T
-        predicted = self.far.take(far, axis=0)
-        predicted += self.near.take(near, axis=0)
-        logits = np.einsum("ij,ij->i", predicted, self.outputs.take(targets, axis=0)) + self.biases[targets]
-        return (logits - self.log_totals[far, near]) / np.log(10)
+        symbols = len(self.embeddings)
+        pairs, places = np.unique(contexts[:, 0].astype(np.int64) * symbols + contexts[:, 1], return_inverse=True)
+        inputs = self.embeddings.take(np.stack(np.divmod(pairs, symbols), axis=1), axis=0)
+        predicted = inputs.reshape(-1, len(self.positions)) @ self.positions
+        logits = np.einsum("ij,ij->i", predicted.take(places, axis=0), self.outputs.take(targets, axis=0))
+        return (logits + self.biases[targets] - np.log(self._totals(predicted))[places]) / np.log(10)
+
+    def _totals(self, predicted: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(predicted))
+        for start in range(0, len(self.outputs), _OUTPUT_BLOCK):
+            block = slice(start, start + _OUTPUT_BLOCK)
+            vectors, weights = self.outputs[block].T.copy(), np.exp(self.biases[block]).astype(np.float32)
+            for first in range(0, len(predicted), _CONTEXT_BLOCK):
+                some = slice(first, first + _CONTEXT_BLOCK)
+                logits = predicted[some] @ vectors
+                totals[some] += np.exp(logits, out=logits) @ weights
+        return totals
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
