@@ -155,18 +155,24 @@ def planned_forecast(
     Copies of a plan row count once, and plans for other months are ignored. A month without a plan has no prediction,
     and ``has_plan`` false. A table that lacks one of the model's inputs is an error.
     """
+    future = fitted_timeline(monthly, by, [model], horizons).where(in_window(FORECAST))
+    planned = [f"planned_{name}" for name in model.inputs]
+    predicted = F.col("planned_revenue").alias("predicted")
+    return with_plan(future, plans, by, model).select(*by, "period", *planned, "has_plan", predicted)
+
+
+def with_plan(line: DataFrame, plans: DataFrame, by: Sequence[str], model: Regression) -> DataFrame:
+    """Give the future months of a fitted timeline their ``planned_<input>``, ``has_plan`` and ``planned_revenue``."""
     if lacking := [name for name in (*by, "period", *model.inputs) if name not in plans.columns]:
         raise ValueError(f"The plan lacks columns: {', '.join(lacking)}")
     planned = [f"planned_{name}" for name in model.inputs]
     single = (
         nan_as_null(plans)
-        .groupBy(*by, "period")
+        .groupBy(*by, "period", F.lit(FORECAST).alias("window_name"))
         .agg(*[F.max(name).alias(alias) for name, alias in zip(model.inputs, planned)], F.lit(True).alias("has_plan"))
     )
-    future = fitted_timeline(monthly, by, [model], horizons).where(in_window(FORECAST))
-    predicted = model.score([F.col(name) for name in planned]).alias("predicted")
-    matched = future.join(single, [*by, "period"], "left").fillna(False, "has_plan")
-    return matched.select(*by, "period", *planned, "has_plan", predicted)
+    matched = line.join(single, [*by, "period", "window_name"], "left").fillna(False, "has_plan")
+    return matched.withColumn("planned_revenue", model.score([F.col(name) for name in planned]))
 
 
 def company_plan(store_plans: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ class Regression:
         return (*self.inputs, *self.calendar)
 
     def fits(self, horizons: Horizons) -> dict[str, Column]:
-        """The aggregate that fits a series on its training rows."""
+        """The aggregate that fits a series on its training rows. Without any term there is no fit."""
+        if not self.terms:
+            return {self.name: F.max(F.lit(None).cast("array<double>"))}
         terms = [or_zero(F.col(term)) for term in self.terms]
         return {self.name: least_squares(terms, F.col("total_revenue"), in_window(TRAINING), self.min_rows)}
 

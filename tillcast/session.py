@@ -37,6 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A further session with the same settings, in which column names may differ only in case."""
+    exact = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if exact.conf.get(name, None) != value:
+            exact.conf.set(name, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
