@@ -55,6 +55,28 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Crash once, just before or just after the next commit to the named table."""
+    from tests.support import Stopped
+    from tillcast.sources import files
+
+    write_text = files.write_text
+
+    def arm(table: str, committed: bool) -> None:
+        def crash(spark, path, text):
+            if f"/{table}/changes-" not in path:
+                return write_text(spark, path, text)
+            monkeypatch.setattr(files, "write_text", write_text)
+            if committed:
+                write_text(spark, path, text)
+            raise Stopped
+
+        monkeypatch.setattr(files, "write_text", crash)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of sample exports."""

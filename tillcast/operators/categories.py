@@ -6,6 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillcast.functions.lists import SEPARATOR, distinct_pieces, list_elements
 from tillcast.functions.numbers import or_zero
@@ -63,11 +64,13 @@ class CategoryImputer:
 
     A gap takes the usual category of its sku; failing that, the usual category of its description,
     counting the lines that the first step filled; failing that, the description's own words.
-    The lines are scanned once, into a count per sku, description and category.
+    The lines are scanned once, into a count per sku, description and category. If they are counted already,
+    ``weight`` names the column that says how many lines a row stands for.
     """
 
-    def __init__(self, items: DataFrame):
-        tallies = ensure_columns(items, PRODUCT_COLUMNS).groupBy(*PRODUCT_COLUMNS).agg(F.count("*").alias("lines"))
+    def __init__(self, items: DataFrame, weight: str | None = None):
+        lines = F.count("*") if weight is None else F.sum(weight)
+        tallies = ensure_columns(items, PRODUCT_COLUMNS).groupBy(*PRODUCT_COLUMNS).agg(lines.alias("lines"))
         self.tallies = checkpoint(tallies)
 
         sku_fills = mode_fills(self.tallies, "sku", "category", "lines").where(F.col("sku_fill").isNotNull())
@@ -87,6 +90,12 @@ class CategoryImputer:
         category = F.coalesce("category", "sku_fill", "subcategory_fill", "text_fill")
         return attached.withColumn("category", category).select(*items.columns)
 
+    def product_fills(self) -> DataFrame:
+        """For each ``sku`` and ``subcategory`` that has lines without a category, the ``fill`` that those get."""
+        gaps = self.by_sku.attach(self.tallies.where(F.col("category").isNull()), spread_by=["subcategory"])
+        fill = F.coalesce("sku_fill", "subcategory_fill", "text_fill").alias("fill")
+        return self.by_description.attach(gaps, spread_by=["sku"]).select("sku", "subcategory", fill)
+
     def audit(self) -> DataFrame:
         """The lines without a category before and after each step, and the lines that the step filled."""
         by_description = self.by_description.table
@@ -144,7 +153,9 @@ def categorise_orders(orders: DataFrame, articles: Lookup) -> DataFrame:
     ``listed_items`` counts the list's elements and ``matched_items`` those found. The order itself rides
     along on its first element, which saves joining it back; a group is never more than one order's list.
     """
-    listed = orders.select("*", F.posexplode_outer(list_elements(F.col("items_id_list"))).alias("_place", "_article"))
+    cell = F.col("items_id_list")
+    elements = cell if isinstance(orders.schema["items_id_list"].dataType, ArrayType) else list_elements(cell)
+    listed = orders.select("*", F.posexplode_outer(elements).alias("_place", "_article"))
     carried = F.struct(*[name for name in orders.columns if name not in (POSITION, "top_category")])
     listed = listed.select(
         POSITION,

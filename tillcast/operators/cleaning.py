@@ -139,7 +139,12 @@ def tidy_items(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     A line is identified by its date as written. Without ``item_id``, only exact copies are dropped.
     """
     key = present(raw, LINE_KEY) if "item_id" in raw.columns else None
-    lines = coerce_timestamp(keep_first(nan_as_null(raw), key), formats=date_formats)
+    return label_items(keep_first(nan_as_null(raw), key), date_formats)
+
+
+def label_items(items: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Read the date of every line, and give it a store and a region."""
+    lines = coerce_timestamp(items, formats=date_formats)
     return translate_regions(mark_online_items(fill_unknown(lines, ["store_id"])))
 
 

@@ -6,9 +6,12 @@ new folder under ``spark.checkpoint.dir`` is used.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import parse_timestamp
 from tillcast.operators.categories import article_lookup
 from tillcast.operators.ranking import number_rows
 from tillcast.plans.inputs import cleaned_items, cleaned_orders
@@ -18,8 +21,11 @@ from tillcast.sources.schemas import DELIVERY_LINES, ORDER_ITEMS, ORDERS
 from tillcast.streaming.categories import AllocatedRevenueStream, ArticleLookupStream, OrderCategoryStream
 from tillcast.streaming.deliveries import OrderLedger, ingest_delivery
 from tillcast.streaming.forecasts import LedgerForecasts
+from tillcast.streaming.lines import LineLedger
 from tillcast.streaming.orders import CleanOrdersStream, StoreRevenueStream
 
+RECENT_LINES_START = datetime.date(2025, 7, 1)
+
 
 def ingest_order_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every record of the delivered CSV files: typed, or ``rejected`` and set aside."""
@@ -60,6 +66,17 @@ def order_delivery_ledger(spark: SparkSession, data_dir: str, folder: str | None
     return ledger.read_files()
 
 
+def refresh_item_categories(
+    spark: SparkSession, data_dir: str, folder: str | None = None, since: datetime.date = RECENT_LINES_START
+) -> DataFrame:
+    """Every stored line's and order's category, before and after taking in the lines dated ``since`` or later."""
+    items, ledger = read_export(spark, data_dir, ORDER_ITEMS), LineLedger(spark, folder or new_run_folder(spark, "lines"))
+    is_recent = (parse_timestamp(F.col("order_date")).cast("date") >= since).eqNullSafe(True)
+    ledger.open(read_export(spark, data_dir, ORDERS), items.where(~is_recent))
+    ledger.merge(items.where(is_recent))
+    return ledger.read_categories()
+
+
 def stream_clean_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cleaned orders, kept current from the stream of raw orders."""
     job = CleanOrdersStream(spark, folder or new_run_folder(spark, "clean-orders"))

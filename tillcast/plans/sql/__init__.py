@@ -1,6 +1,7 @@
 """The queries' results stated a second time, in DuckDB SQL over the raw tables, for the tests to compare.
 
 Each file holds one ``SELECT``, and names the files that it selects from in a line ``-- uses: a, b``.
+``{{a}}`` stands for a whole statement of its own, which reads the raw tables as they are defined at that place.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import re
 from importlib import resources
 
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def names() -> list[str]:
@@ -26,7 +28,7 @@ def statement(name: str) -> str:
         for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
             if used not in parts:
                 include(used)
-        parts[part] = text
+        parts[part] = _NESTED.sub(lambda nested: statement(nested[1]), text)
 
     include(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
