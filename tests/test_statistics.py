@@ -109,6 +109,11 @@ def test_line_of_revenue_on_orders_in_degenerate_series(spark):
     assert fits == {"two": (-2.0, 1.0), "exact": (2.0, 0.0), "flat": (0.0, None), "one": (None, None)}
 
 
+def test_a_tiny_p_value_of_the_revenue_line_is_kept(spark):
+    table = frame(spark, "num_orders int, total_revenue double", [(n, 5.0 * n + n % 3) for n in range(30)])
+    assert 1e-50 < rows(correlation.orders_revenue_fit(table))[0]["p_value"] < 1e-40
+
+
 def test_autocorrelation_of_a_ramp(spark):
     acf = column(seasonality.autocorrelation(series(spark, [1, 2, 3, 4, 5])), "acf", order_by="lag_months")
     assert acf == pytest.approx([1, 0.4, -0.1, -0.4, -0.4])

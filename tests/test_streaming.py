@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import EXPORTS, assert_same_rows, column, frame, rows, stated, write_export
+from tests.support import EXPORTS, Stopped, assert_same_rows, column, frame, rows, stated, write_export
 from tillcast.operators.forecasting import regression_forecast
 from tillcast.operators.lookup import KeySet
 from tillcast.operators.series import SERIES, by_dimension, monthly_totals
 from tillcast.plans import incremental
-from tillcast.sources import files
 from tillcast.sources.exports import stream_export
 from tillcast.sources.schemas import DELIVERY_LINES, ORDER_ITEMS, ORDERS
 from tillcast.sources.upserts import KeyedTable
@@ -21,29 +20,6 @@ from tillcast.streaming.deliveries import OrderLedger
 from tillcast.streaming.orders import StoreRevenueStream
 
 
-class Stopped(Exception):
-    """Stands in for a crash."""
-
-
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Crash once, just before or just after the next commit to the named table."""
-    write_text = files.write_text
-
-    def arm(table: str, committed: bool) -> None:
-        def crash(spark, path, text):
-            if f"/{table}/changes-" not in path:
-                return write_text(spark, path, text)
-            monkeypatch.setattr(files, "write_text", write_text)
-            if committed:
-                write_text(spark, path, text)
-            raise Stopped
-
-        monkeypatch.setattr(files, "write_text", crash)
-
-    return arm
-
-
 def shuffled_halves(data_dir, export):
     records = pq.read_table(f"{data_dir}/{export.name}.parquet").to_pylist()
     random.Random(1).shuffle(records)
@@ -110,6 +86,18 @@ def test_withdrawing_a_huge_amount_leaves_no_trace(spark, tmp_path):
     assert column(totals, "total_revenue", "period") == [11.1234]
 
 
+def test_a_huge_amount_is_allocated_and_withdrawn_without_a_trace(spark, tmp_path):
+    lines = [{"row_no": n, "order_id": order, "sku": str(n), "category": "Hats"} for n, order in enumerate("AAAB")]
+    write_export(tmp_path, ORDER_ITEMS, [*lines, {"row_no": 9, "order_id": "A", "category": "Bags"}])
+    revenues = []
+    for part, batch in enumerate([[(5, "A", 1e18), (6, "B", 10.1234)], [(1, "A", 1.0)]]):
+        names = "row_no", "order_id", "line_amount", "order_date"
+        write_export(tmp_path, ORDERS, [dict(zip(names, (*order, "2024-05-05"))) for order in batch], part)
+        totals = incremental.stream_allocated_revenue(spark, str(tmp_path), str(tmp_path / "tables"))
+        revenues.append(column(totals, "revenue", "category"))
+    assert revenues == [[2.5e17, 7.5e17], [0.25, 10.8734]]
+
+
 def test_one_delivery_after_another_lands_and_a_repeat_changes_nothing(spark, tmp_path):
     def deliver(order, **options):
         inbox, lines = tmp_path / order, ["order_id,line_amount", f"{order},2.5", "S1,9"]
@@ -124,7 +112,7 @@ def test_one_delivery_after_another_lands_and_a_repeat_changes_nothing(spark, tm
     with pytest.raises(ValueError, match="above 2"):
         deliver("N3", delivery=1)
     accounts = rows(OrderLedger(spark, str(tmp_path / "ledger")).read_files().orderBy("stored_orders"))
-    assert [tuple(row.values()) for row in accounts] == [("a.csv", 2, 0, 1, 1, 0, 2.5, stored) for stored in (2, 3)]
+    assert [tuple(row.values()) for row in accounts] == [("a.csv", 4, 0, 2, 2, 0, 5.0, 3)]
 
 
 def test_files_are_accounted_for_alike_in_any_number_of_runs_and_after_a_stop(spark, small_dir, tmp_path, stop_at):

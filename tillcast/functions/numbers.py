@@ -64,12 +64,12 @@ def money_sum(amount: str) -> Column:
     return from_ticks(or_zero(F.sum(to_ticks(F.col(amount)))))
 
 
-def running_measures(amount: Column) -> list[Column]:
+def running_measures(amount: Column, decimals: int = 4) -> list[Column]:
     """An amount as the two measures of a total that is kept for good, and from which amounts are also withdrawn.
 
     ``money`` is a decimal, so that even a mistyped huge amount leaves no trace. What no decimal holds is ``excess``.
     """
-    exact = amount.try_cast("decimal(28, 4)")
+    exact = amount.try_cast(f"decimal(26, {decimals})")
     return [or_zero(exact).alias("money"), or_zero(F.when(exact.isNull(), amount)).alias("excess")]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.numbers import snap_to_zero
+from tillcast.functions.numbers import running_measures, running_total, snap_to_zero
 from tillcast.operators.categories import categorise_orders, latest_lookup
 from tillcast.operators.cleaning import LINE_KEY, ORDER_KEY, type_orders
 from tillcast.operators.columns import drop_incomplete
@@ -28,6 +28,9 @@ from tillcast.streaming.changes import (
     upsert_state,
 )
 
+# A share of an order's amount has more decimals than money.
+SHARE_DECIMALS = 10
+
 
 class ArticleLookupStream:
     """Keeps an article-to-category lookup in ``folder`` current; the last labelled line of an article wins."""
@@ -113,8 +116,8 @@ class AllocatedRevenueStream:
         totals = self.months.read()
         if totals is None:
             return None
-        revenue = snap_to_zero(F.col("revenue").cast("double"))
-        return totals.where(F.col("line_count") > 0).withColumn("revenue", revenue)
+        revenue = snap_to_zero(running_total()).alias("revenue")
+        return totals.where(F.col("line_count") > 0).select("category", "period", revenue, "line_count")
 
     def _count_lines(self, lines: DataFrame, batch: int) -> None:
         store_first_rows(self.lines, lines, batch)
@@ -127,6 +130,6 @@ class AllocatedRevenueStream:
         return drop_incomplete(shares, ["share"]).select(
             "category",
             "period",
-            F.col("share").cast("decimal(26, 10)").alias("revenue"),
+            *running_measures(F.col("share"), SHARE_DECIMALS),
             F.col("lines").alias("line_count"),
         )

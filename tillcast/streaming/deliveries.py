@@ -111,10 +111,14 @@ class OrderLedger:
         )
 
     def read_files(self) -> DataFrame:
-        """Per file: what became of its records, and ``stored_orders``, the size of the table after it."""
+        """Per file: what became of its records, and ``stored_orders``, the size of the table after it.
+
+        If a name has come several times with other lines, its accounts are added up, and the size is that after the last.
+        """
         inserted = with_running_sum(self.files.history(), [VERSION, "file_name"], "inserted_rows", "so_far")
         stored = F.col("so_far") + self.orders.history().where(F.col(VERSION) == OPENING).count()
-        return inserted.select("file_name", *FILE_FIGURES, stored.alias("stored_orders"))
+        totals = [*map(F.sum, FILE_FIGURES[:-1]), money_sum("inserted_revenue"), F.max(stored)]
+        return inserted.groupBy("file_name").agg(*totals).toDF("file_name", *FILE_FIGURES, "stored_orders")
 
     def _account(self, delivery: int) -> DataFrame:
         """A file's accepted rows are those of the orders that it inserted, or else of orders known before it."""
