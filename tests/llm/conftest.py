@@ -10,3 +10,9 @@ import pytest
 def corpus_dir() -> str:
     """A corpus that is large enough to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_corpus_dir() -> str:
+    """A corpus with enough labels of the rarer class to learn from and to measure."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

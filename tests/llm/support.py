@@ -5,12 +5,18 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import frame
+from tillcast.llm import sql
+from tillcast.llm.texts import SLICE_BYTES
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -35,6 +41,19 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
 
+def terms(text: str | None) -> list[str]:
+    """The runs of letters, digits and non-ASCII characters of a text, with A-Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+
+@cache
+def huge_text() -> str:
+    """One made-up text that is longer than the slices in which workers take their texts."""
+    text = " ".join(prose(random.Random(0), SLICE_BYTES // 6))
+    assert len(text.encode()) > SLICE_BYTES
+    return text
+
+
 def prose(dice: random.Random, count: int) -> list[str]:
     """Invented words, some much more common than others."""
     syllables = ["ka", "lo", "mi", "ren", "tu", "sha", "vi", "ön", "der", "a", "the", "ist"]
@@ -59,6 +78,28 @@ def sample_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def stated(folder: str, name: str) -> list[dict]:
+    """The rows of one of the package's SQL statements over the corpus in ``folder``."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.register(table, pq.read_table(Path(folder) / f"{table}.parquet"))
+        result = connection.execute(sql.statement(name))
+        return [dict(zip([column[0] for column in result.description], row)) for row in result.fetchall()]
+
+
+def with_flipped_holdout(folder: str, target: Path, label: str) -> str:
+    """A copy of a corpus in which every label of fold 0 in 5 is the opposite."""
+    flipped = [row | {label: abs(is_held_out(row["doc_id"]) - row[label])} for row in sample_table(folder, "labels")]
+    pq.write_table(pa.Table.from_pylist(flipped), target / "labels.parquet")
+    pq.write_table(pq.read_table(Path(folder) / "documents.parquet"), target / "documents.parquet")
+    return str(target)
+
+
+def is_held_out(doc_id: int) -> bool:
+    """Whether a document is in fold 0 of 5."""
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Each id's component, by passing labels along the links until none changes."""
     labels, links = {one: one for one in ids}, list(links)

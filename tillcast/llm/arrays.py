@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,6 +34,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def runs_within(costs: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows into ranges that cost ``limit`` plus at most one row."""
+    firsts = np.unique(offsets_of(costs)[:-1] // limit, return_index=True)[1]
+    return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(costs)])]
+
+
 def whole(column: ArrowColumn) -> pa.Array:
     """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

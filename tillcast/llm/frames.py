@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_RANKING_PARTS = 1024
+
 
 def carried(frame: DataFrame) -> Column:
     """All of a caller's columns as one struct ``row``, where their names cannot clash with working columns."""
@@ -29,6 +32,18 @@ def part_count(spark: SparkSession, total: int, per_part: int) -> int:
     return max(math.ceil(total / per_part), spark.sparkContext.defaultParallelism)
 
 
+def top_ranked(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, spread_by: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank``. Many tasks thin a group out before it meets."""
+
+    def first(frame: DataFrame, *further: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*by, *further).orderBy(*order))
+        return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    return first(first(rows, hash_part(_RANKING_PARTS, spread_by)))
+
+
 def in_tiles(rows: DataFrame, partners: Column) -> DataFrame:
     """Copy each row into the tiles (``low``, ``high``) that pair its ``block`` with the blocks below ``partners``.
 

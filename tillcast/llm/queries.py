@@ -1,6 +1,6 @@
 """Each operator applied to a whole table of a corpus folder, with checksums in place of bulky results.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,26 +10,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, packing, pii
+from tillcast.llm import bpe, lexical_search, packing, pii
 from tillcast.llm.embedding_dedup import CollisionTest, near_duplicates
 from tillcast.llm.extraction import with_main_text
 from tillcast.llm.jaccard import JaccardJoin, Similarity
 from tillcast.llm.language_model import fit_language_model, score_texts
 from tillcast.llm.neighbours import OneBitIndex
+from tillcast.llm.phrases import PhraseCounts, PhraseRules
 from tillcast.llm.quality import AttentionModel, fit_quality_model, with_quality
 from tillcast.llm.sharding import assign_shards
+from tillcast.llm.texts import limit_text_batches
+from tillcast.llm.toxicity import fit_toxicity_model, with_toxicity
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 ROUND_TRIP_TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus. Since every query starts here, this is also where they ``limit_text_batches``."""
+    limit_text_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -72,7 +77,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shards whose row counts are at most one apart, with equal texts side by side."""
+    """Each document's place in 40 shards whose row counts are at most one apart, with equal texts side by side.
+
+    ``size`` is the text's UTF-8 bytes plus 16. A null text equals the empty one: its size is 16, its ``text_crc32`` 0.
+    """
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -141,3 +149,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict and its evidence, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    scored = with_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), "score", predicted, "words", "neighbours")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur at least 100 times."""
+    rules = PhraseRules(longest=5, min_count=100, absorbed_share=1.0)
+    return PhraseCounts(read_table(spark, data_dir, "documents"), rules).best(2000)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, with a k1 of 2 and a b of 0.5."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items, 50, lexical_search.Bm25(k1_tenths=20, b_percent=50))

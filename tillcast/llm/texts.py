@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.batches import mix
-from tillcast.llm.arrays import ArrowColumn, from_bytes, offsets_of, ranges, run_sums
+from tillcast.llm.arrays import ArrowColumn, from_bytes, offsets_of, ranges, run_sums, runs_within
 
 SLICE_BYTES = 2 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -19,23 +19,24 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
-def text_or_empty(column: str) -> Column:
-    """The column as Python workers get it: valid UTF-8, with null as the empty text.
+def limit_text_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches of two slices, unless it has chosen a size of its own.
 
-    Spark's default Arrow batches hold tens of megabytes of text, several times over in the JVM and in the worker.
-    So a session that has not chosen a size of its own is given batches of two slices.
+    Spark's default batches hold tens of megabytes of text, several times over in the JVM and in the worker. Call this
+    once where executors are short of memory. No operator changes the setting, and no result depends on it.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def text_or_empty(column: str) -> Column:
+    """The column as Python workers get it: valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut a batch into row ranges of ``limit`` bytes plus at most one text, which bounds a task's working memory."""
-    starts = from_bytes(texts)[1][:-1]
-    firsts = np.unique(starts // limit, return_index=True)[1]
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    return runs_within(np.diff(from_bytes(texts)[1]), limit)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -78,15 +79,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class Words:
-    """The words of several texts: runs of anything but ASCII white space, with A-Z lower-cased.
+    """The words of several texts, with A-Z lower-cased. They lie between ``separators``, by default ASCII white space.
 
     ``starts`` and ``ends`` point into ``data``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``.
     """
 
-    def __init__(self, texts: ArrowColumn):
+    def __init__(self, texts: ArrowColumn, separators: bytes | None = None):
         data, self.text_offsets = from_bytes(texts)
         self.data = data + (data - ord("A") < 26) * np.uint8(32)
-        solid = (data != ord(" ")) & (data - ord("\t") > 4)
+        solid = ~self.is_among(separators) if separators else (data != ord(" ")) & (data - ord("\t") > 4)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = solid[1:] & solid[:-1]
         joined[self.text_offsets] = False
@@ -95,6 +96,16 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
         self.hashes = span_hashes(self.data, self.starts, self.ends)
 
+    def is_among(self, characters: bytes) -> np.ndarray:
+        """For each byte of the texts, whether it is one of some ASCII characters."""
+        return np.frombuffer(self.data.tobytes().translate(bytes(byte in characters for byte in range(256))), bool)
+
+    def spellings(self, numbers: np.ndarray) -> pa.Array:
+        """Some of the words, as text."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return words_and_gaps.take(2 * numbers).cast(pa.string())
+
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct runs of ``width`` words, ascending. Fewer words make one shingle, and none make none."""
         words = np.diff(self.offsets)
