@@ -70,7 +70,8 @@ def refresh_item_categories(
     spark: SparkSession, data_dir: str, folder: str | None = None, since: datetime.date = RECENT_LINES_START
 ) -> DataFrame:
     """Every stored line's and order's category, before and after taking in the lines dated ``since`` or later."""
-    items, ledger = read_export(spark, data_dir, ORDER_ITEMS), LineLedger(spark, folder or new_run_folder(spark, "lines"))
+    items = read_export(spark, data_dir, ORDER_ITEMS)
+    ledger = LineLedger(spark, folder or new_run_folder(spark, "lines"))
     is_recent = (parse_timestamp(F.col("order_date")).cast("date") >= since).eqNullSafe(True)
     ledger.open(read_export(spark, data_dir, ORDERS), items.where(~is_recent))
     ledger.merge(items.where(is_recent))

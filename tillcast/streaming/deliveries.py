@@ -113,7 +113,7 @@ class OrderLedger:
     def read_files(self) -> DataFrame:
         """Per file: what became of its records, and ``stored_orders``, the size of the table after it.
 
-        If a name has come several times with other lines, its accounts are added up, and the size is that after the last.
+        If a name has come again with other lines, its accounts are added up, and the size is that after the last.
         """
         inserted = with_running_sum(self.files.history(), [VERSION, "file_name"], "inserted_rows", "so_far")
         stored = F.col("so_far") + self.orders.history().where(F.col(VERSION) == OPENING).count()
