@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import edited, prose, sample_table
+from tests.llm.support import edited, huge_text, prose, sample_table
 from tests.support import column, frame, rows
 from tillcast.llm import queries
 from tillcast.llm.extraction import infer_wrappers, main_text, with_main_text
@@ -150,6 +150,7 @@ def test_hosts_odd_rows_and_clashing_columns_when_nothing_is_broadcast(spark, as
     long_text = "\n".join(["word"] * 30_000)
     pages += [pages[0], (None, "<p>no host", "no host"), ("http://a.example", None, ""), ("nonsense", "", "")]
     pages += [("http://c.example", "<p>" + long_text.replace("\n", "<p>"), long_text)]
+    pages += [("http://d.example", "<p>" + huge_text(), huge_text())]
     table = frame(spark, "url string, html string, host string, text int", [(*page, 1) for page in pages])
     extracted = rows(with_main_text(table.repartition(3)))
     assert len(extracted) == len(pages) and all(row["text"] == row["host"] for row in extracted)
@@ -192,6 +193,68 @@ def test_copies_and_near_copies_count_as_one_article(spark):
     assert wrong_texts(spark, sites) == []
 
 
+def assert_extracted(template):
+    """On a site of eight articles, and alone, a page gives all its text but that marked as furniture by "NO"."""
+    dice = random.Random(0)
+    markups = [re.sub("@", lambda _: " ".join(prose(dice, 25)), template) for _ in range(8)]
+    for markup in markups:
+        blocks = re.split("<[^>]*>", re.sub("</?a( [^>]*)?>", "", markup))
+        expected = "\n".join(block for block in blocks if block and not block.startswith("NO"))
+        assert main_text(markup, wrapper_of(*markups)) == main_text(markup, None) == expected
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "block",
+    [
+        '<section id="related-work"><h2>Related work</h2><p>@</p><p>@</p></section>',
+        '<section id="binary-search"><p>@</p></section><section id="social-history"><p>@</p></section>',
+        '<section id="discussion"><h2>Discussion</h2><p>@ @ @ @ @ @ @ @</p></section>',
+        '<h2 class="section-header">@</h2><div class="section-header"><h3>Method</h3></div>',
+        '<h2><a href="#s">@</a></h2><blockquote>See <a href="/x">@</a></blockquote>',
+        '<p><a href="/x">@</a></p><ul><li><a href="/1">@</a></li><li><a href="/2">@</a></li></ul>',
+        "<h2>Ingredients</h2><div><table><tr><th>Amount</th><th>Name</th></tr><tr><td>@</td></tr></table></div>",
+        '<div><h2>Ingredients</h2></div><p class="serves">Serves four.</p>',
+        '<div class="ad-slot">NO @</div><div class="related-stories"><h3>NO</h3><p><a href="/x">NO @</a></p></div>',
+        '<div class="reader-comments">' + "<div><h4>NO</h4><p>NO @</p></div>" * 3 + "</div>",
+    ],
+    ids=range(10),
+)
+def test_inside_the_article_only_furniture_is_dropped(container, block):
+    assert_extracted(f"<nav>NO</nav><{container}><h1>@</h1><p>@</p>{block}<p>@</p></{container}><footer>NO</footer>")
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<article class="post tag-social">{}</article>',
+        '<article class="post sponsored">{}</article>',
+        '<div class="content has-sidebar"><article>{}</article><div class="sidebar"><p>NO @</p></div></div>',
+        '<div class="content has-sidebar"><div>{}</div><aside><p>NO @</p></aside></div>',
+        "<form><nav>NO</nav><article>{}</article><footer>NO @</footer></form>",
+        "<form><nav>NO</nav><div>{}</div></form>",
+        '<article>{}</article><div id="comments"><article><p>NO @ @ @ @ @ @ @ @ @</p></article></div>',
+    ],
+    ids=range(7),
+)
+def test_what_holds_the_only_article_is_never_dropped(around):
+    assert_extracted("<header><h1>NO</h1></header>" + around.format("<h2>@</h2><p>@</p><p>@</p>"))
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<p>One <svg><g><text>no</text></g><svg></svg></svg> line<svg/>, <button><div>no</div></button>too", None),
+        ("<article><p>One line, too<button>no</p></article>", None),
+        ('<article class="a">One line, too</article><article class="b">Just as heavy</article>', None),
+        (f"<p>{huge_text()}", huge_text()),
+    ],
+    ids=["icons", "unclosed", "tie", "huge"],
+)
+def test_a_line_comes_out_whole(markup, text):
+    assert main_text(markup, None) == (text or "One line, too")
+
+
 def test_a_refrain_within_one_article_is_not_fixed_text():
     markup = "<article>" + "".join(f"<p>Verse {number}</p><h2>Refrain</h2>" for number in range(4))
     wrapper = wrapper_of(markup, "<article><p>Another story")

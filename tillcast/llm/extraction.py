@@ -70,7 +70,8 @@ def with_main_text(
 
     ``wrappers`` default to those of the pages themselves. A page without one, or without a host, is judged by its own
     structure. A null or empty page, or one without an article, gives the empty text. Every row is kept, repeated or
-    not, and so is every column but an earlier ``text``. No page is cut short, and an empty table stays empty.
+    not, and so is every column but an earlier ``text``. No page is cut short, and an empty table stays empty. Of
+    containers with equal claims to be the article, the first is taken.
     """
     wrappers = checkpoint(infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers)
     hosted = pages.select(carried(pages), _host(url).alias("host"), F.col(url).alias("url"))

@@ -1,6 +1,6 @@
 """A page as a balanced stream of block tags and text slots, however broken its markup.
 
-Inline markup dissolves into the text around it. Comments, scripts and the like leave nothing.
+Inline markup dissolves into the text around it. Comments, scripts, icons, buttons and the like leave nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +19,7 @@ TEXT = "#text"
 _OUTER_LEVELS, _INNER_LEVELS = 60, 16
 
 # Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog fieldset footer form header menu nav object select svg template video".split()
-)
+FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer discussion disqus foot footer gdpr header hidden login masthead "
@@ -29,18 +27,34 @@ FURNITURE_WORDS = frozenset(
     "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that only say where a thing is or what holds it, as in "ad-slot". Any other word can turn the meaning of a name,
+# as in "binary-search" or "has-sidebar".
+_LAYOUT_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container entry form icons inline inner item items left "
+    "links list main page panel post posts primary right section site slot thread top unit user wrap wrapper".split()
+)
+
+# A section's id is mostly made from its heading, and an article can have a section on any of these.
+_TOPIC_WORDS = frozenset("consent cookies copyright discussion login menu navigation search sharing social".split())
+
+# In a label, this says that one of the element's names, taken as a whole, calls it furniture, or that it is hidden.
+_DECLARED = "!"
+
 # What holds one of these may wrap the whole article, even if it is marked as furniture.
 LANDMARK_TAGS = frozenset({"h1", "main"})
-_MARKS = FURNITURE_TAGS | FURNITURE_WORDS | LANDMARK_TAGS | {"article"}
+_MARKS = FURNITURE_TAGS | FURNITURE_WORDS | LANDMARK_TAGS | {"article", _DECLARED}
 
 # The elements of HTML that hold running text, and the other ones that begin a block.
 PROSE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _BLOCK_TAGS = PROSE_TAGS | frozenset(
-    "address article aside audio button canvas center details dialog div fieldset footer form header hgroup main menu "
-    "nav object section select summary svg table tbody td template tfoot th thead tr video".split()
+    "address article aside center details dialog div fieldset footer form header hgroup main menu nav section summary "
+    "table tbody td tfoot th thead tr".split()
 )
 _BREAK_TAGS = frozenset({"body", "br", "head", "hr", "html"})
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+
+# These stand within a line, and what they hold is no text of the page.
+_EMBEDDED_TAGS = frozenset("audio button canvas object select svg template video".split())
 
 # A start tag ends these elements if they are innermost, as it ends a paragraph.
 _IMPLIED_ENDS = {
@@ -81,7 +95,10 @@ class Page(NamedTuple):
 
 @dataclass
 class _Element:
-    """``start`` is where its children begin among the ended ones; ``marks`` are those met below the outer levels."""
+    """``start`` is where its children begin among the ended ones; ``marks`` are those met below the outer levels.
+
+    An embedded element keeps the line that it has ``interrupted``: its text, its characters in links, and its number.
+    """
 
     tag: str
     label: str
@@ -90,6 +107,7 @@ class _Element:
     height: int = 0
     has_landmark: bool = False
     first_tag: str = ""
+    interrupted: tuple[str, int, int] | None = None
     children: list[str] = field(default_factory=list)
     repeats: list[int] = field(default_factory=list)
     slots: list[list[int]] = field(default_factory=list)
@@ -112,8 +130,13 @@ class _Element:
 
 
 def is_furniture(words: Sequence[str]) -> bool:
-    """Whether the words of a label mark an element as one that surrounds the article."""
-    return words[0] in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    """Whether the words of a label declare an element to be no part of an article."""
+    return words[0] in FURNITURE_TAGS or _DECLARED in words
+
+
+def is_suspect(words: Sequence[str]) -> bool:
+    """Whether a part of one of its names hints at furniture, which alone proves nothing."""
+    return words[0] not in ("article", "main", *HEADINGS) and not FURNITURE_WORDS.isdisjoint(words)
 
 
 def read_page(markup: str) -> Page:
@@ -147,8 +170,15 @@ def read_page(markup: str) -> Page:
         del children[element.start :]
 
     def close() -> str:
+        nonlocal pending_linked
+        if pending:
+            end_block()
         element = stack.pop()
         open_tags[element.tag] -= 1
+        if element.interrupted:
+            line, pending_linked, number = element.interrupted
+            pending.append(line)
+            del children[element.start :], blocks[number:], linked[number:]
         if len(children) == element.start:
             return element.tag
         parent, is_between = stack[-1], len(stack) >= _OUTER_LEVELS and element.height >= _INNER_LEVELS
@@ -175,6 +205,14 @@ def read_page(markup: str) -> Page:
             in_link = bool(label)
         elif tag in _BREAK_TAGS:
             end_block()
+        elif tag in _EMBEDDED_TAGS:
+            if token.startswith("</"):
+                while open_tags[tag] and close() != tag:
+                    pass
+            elif not token.endswith("/>"):
+                begin(tag, tag)
+                stack[-1].interrupted = "".join(pending), pending_linked, len(blocks)
+                pending.clear()
         elif tag in _BLOCK_TAGS:
             end_block()
             if label:
@@ -183,12 +221,13 @@ def read_page(markup: str) -> Page:
                 if not token.endswith("/>"):
                     begin(tag, label)
             else:
-                in_link, ended = False, _HEADINGS if tag in _HEADINGS else (tag,)
+                in_link, ended = False, HEADINGS if tag in HEADINGS else (tag,)
                 if any(open_tags[name] for name in ended):
                     while close() not in ended:
                         pass
     while len(stack) > 1:
         close()
+    end_block()
     adopt(stack[0])
     return Page(f"[{stack[0].shape()},0]", stack[0].slots, blocks, linked)
 
@@ -201,8 +240,13 @@ def _describe(token: str) -> tuple[str, str]:
         return tag, tag if tag == "a" and "href" in token.lower() else ""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(token, named.end())}
     naming = ("class", "role", "itemprop") if tag in PROSE_TAGS else ("class", "role", "itemprop", "id")
-    words = {word.lower() for name in naming for word in _NAME_PART.findall(attributes.get(name, ""))}
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
-        words.add("hidden")
-    return tag, " ".join([tag, *sorted(words)])
+    names = [
+        {word.lower() for word in _NAME_PART.findall(name)}
+        for attribute in naming
+        for name in attributes.get(attribute, "").split()
+    ]
+    telling = FURNITURE_WORDS - _TOPIC_WORDS if tag == "section" else FURNITURE_WORDS
+    is_named = tag not in HEADINGS and any(name & telling and name - FURNITURE_WORDS <= _LAYOUT_WORDS for name in names)
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or {"hidden"} in names
+    is_declared = is_named or is_hidden or _INVISIBLE.search(attributes.get("style", ""))
+    return tag, " ".join([tag, *sorted(set().union(*names)), *[_DECLARED] * bool(is_declared)])

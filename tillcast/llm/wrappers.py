@@ -3,6 +3,9 @@
 A page is a wrapper that matches only itself. Aligning two wrappers gives one that matches the pages of both: text
 that differs becomes a slot, tags that only one side has become optional, and if such tags also occur nearby, the
 stretch that holds them becomes a repeated group. What the slots held on all pages tells the article from the rest.
+
+The wrapper first chooses the article's *region*. Inside that, all text stays, except for what the markup declares to be
+furniture, and for boxes of their own that hold nothing but links or text that never changes.
 """
 
 from __future__ import annotations
@@ -15,14 +18,21 @@ from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
-from tillcast.llm.html_tokens import LANDMARK_TAGS, PROSE_TAGS, TEXT, Page, is_furniture
+from tillcast.llm.html_tokens import HEADINGS, LANDMARK_TAGS, PROSE_TAGS, TEXT, Page, is_furniture, is_suspect
 
 GROUP = ""
 
 # Text belongs to the template if a slot has held nothing else, in this many different articles and in this share of the
 # articles that lie in the same container.
 CONSTANT_ARTICLES, CONSTANT_SHARE = 3, 0.2
-MAX_LINK_SHARE = 0.5
+
+# The share of its text in links at which a box is a menu, and at which one with a suspect name is.
+_MENU_LINK_SHARE, _SUSPECT_LINK_SHARE = 0.9, 0.5
+
+# Boxes, what keeps a box from being a menu or a notice, and the regions that show that an article has no container.
+_BOX_TAGS = frozenset({"address", "center", "div", "section"})
+_ARTICLE_TAGS = HEADINGS | {"blockquote", "dt", "figcaption", "pre", "table"}
+_PAGE_TAGS = frozenset({"body", "table", "tbody", "tr"})
 
 # How much less template text and lists of records, such as comments, count in the search for the article.
 _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.1, 0.3
@@ -30,6 +40,9 @@ _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.1, 0.3
 # The share of its parent's text with which a container, or one marked as the article, is taken to hold the article.
 _DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.15
 
+# With less than this share of a page's text, even what is marked as an article may be only a teaser.
+_TEASER_SHARE = 0.02
+
 
 class Filling(NamedTuple):
     """What a text slot has held: on how many pages, how many characters, how many in links, and its extreme hashes.
@@ -162,10 +175,11 @@ def article_slots(wrapper: Term | None, page: Page) -> set[int]:
     """The slots of a page that hold its article, by its site's wrapper, which may be ``fitted`` to its shape."""
     own = wrapper if wrapper and wrapper.own else fitted(wrapper, page.shape)
     unseen = [one._replace(pages=0) for one in as_copy(fillings(page))]
-    region, headline, body = _article(_without_furniture(_filled(own, unseen)))
-    slots, fair_share = headline + body, CONSTANT_SHARE * region.articles
-    varying = [slot for slot in slots if not slot.filling.is_constant or slot.filling.articles < fair_share]
-    return {number for slot in varying or slots for number in slot.own}
+    whole = _filled(own, unseen)
+    region, headline, body = _article(_searched_part(whole))
+    region = next(below for below in _descendants(whole) if below.label == region.label and below.own == region.own)
+    slots = _content(region, region, _weight(region))
+    return {number for slot in headline + (slots or body) for number in slot.own}
 
 
 def draft(page: Page) -> Draft:
@@ -175,7 +189,7 @@ def draft(page: Page) -> Draft:
         numbers = sorted(set(_own_slots(slots)).difference(_own_slots(without)))
         return "\n".join([page.blocks[block] for number in numbers for block in page.slots[number]])
 
-    content = _without_furniture(from_shape(page.shape, fillings(page), mark_own=True))
+    content = _searched_part(from_shape(page.shape, fillings(page), mark_own=True))
     region, headline, body = _article(content, by_marks=True)
     paragraphs = [slot for below in _descendants(region) if below.label == "p" for slot in _slots(below)]
     return Draft(text(headline), text(paragraphs or body, headline), text(_article(content)[2], headline))
@@ -188,7 +202,7 @@ def _article(region: Term, by_marks: bool = False) -> tuple[Term, list[Term], li
         headlines = [part for part in region.parts[: region.parts.index(inner)] if part.tag == "h1"] or headlines
         region = inner
     headlines = [below for below in _descendants(region) if below.tag == "h1"] or headlines
-    body = [slot for slot in _slots(region) if slot.filling.linked <= MAX_LINK_SHARE * slot.filling.characters]
+    body = [slot for slot in _slots(region) if not _is_linked([slot], _SUSPECT_LINK_SHARE)]
     return region, [slot for headline in headlines for slot in _slots(headline)], body
 
 
@@ -265,22 +279,67 @@ def _filled(term: Term, filled: Sequence[Filling]) -> Term:
     return term._replace(parts=tuple(_filled(part, filled) for part in term.parts))
 
 
-def _without_furniture(term: Term, page_weight: float | None = None, in_article: bool = False) -> Term:
-    """Drop what is marked as furniture, unless it wraps the whole article. An article's header keeps its headline."""
-    page_weight = _weight(term) if page_weight is None else page_weight
+def _searched_part(page: Term) -> Term:
+    """Where to look for the article: outside all that may be furniture, unless that leaves the page without one."""
+    weight = _weight(page)
+    plain = _without_furniture(page, weight, is_lenient=False)
+    is_titled = _holds_titled_prose(plain) or any(map(_is_marked, _descendants(plain)))
+    has_article = _weight(plain) >= (_TEASER_SHARE if is_titled else 1 - _DOMINANT_SHARE) * weight
+    return plain if has_article else _without_furniture(page, weight, is_lenient=True)
+
+
+def _without_furniture(term: Term, page_weight: float, is_lenient: bool, in_article: bool = False) -> Term:
+    """Drop what may be furniture, unless it wraps the whole article. An article's header keeps its headline."""
     in_article, parts = in_article or _is_marked(term), []
     for part in term.parts:
         words = part.label.split()
-        if is_furniture(words):
-            landmarks = [below for below in _descendants(part) if below.tag in LANDMARK_TAGS]
-            share = _MARKED_SHARE if any(map(_is_marked, _descendants(part))) else _DOMINANT_SHARE
-            if not landmarks or _weight(part) < share * page_weight:
-                parts += landmarks if in_article and "header" in words else []
-                continue
-        parts.append(_without_furniture(part, page_weight, in_article) if part.parts else part)
+        is_doubted = is_furniture(words) or (is_suspect(words) and term.tag != "article")
+        if not is_doubted or _wraps_article(part, page_weight, is_lenient):
+            parts.append(_without_furniture(part, page_weight, is_lenient, in_article) if part.parts else part)
+        elif in_article and "header" in words:
+            parts += [below for below in _descendants(part) if below.tag in LANDMARK_TAGS]
     return term._replace(parts=tuple(parts))
 
 
+def _wraps_article(term: Term, whole_weight: float, is_lenient: bool) -> bool:
+    """Whether what may be furniture holds a landmark and enough text. Leniently, less than a landmark will do."""
+    below = _descendants(term)
+    is_marked, is_declared = any(map(_is_marked, below)), is_furniture(term.label.split()) and term.tag != "form"
+    is_likely = is_lenient and (is_marked or (not is_declared and any(one.tag in PROSE_TAGS for one in below)))
+    if not is_likely and not any(one.tag in LANDMARK_TAGS for one in below):
+        return False
+    return _weight(term) >= (_MARKED_SHARE if is_marked else _DOMINANT_SHARE) * whole_weight
+
+
+def _content(term: Term, region: Term, region_weight: float) -> list[Term]:
+    """The slots below a term of the article's region that are no furniture. A header keeps its headings."""
+    slots = []
+    for part in term.parts:
+        words = part.label.split()
+        is_box = part.tag in _BOX_TAGS or (term is region and region.tag in _PAGE_TAGS)
+        if is_furniture(words) and ("header" in words or not _wraps_article(part, region_weight, is_lenient=False)):
+            is_own = "header" in words and region.tag not in _PAGE_TAGS
+            slots += [slot for one in _descendants(part) if is_own and one.tag in HEADINGS for slot in _slots(one)]
+        elif not (is_box or is_suspect(words)) or not _is_template(part, CONSTANT_SHARE * region.articles):
+            slots += _content(part, region, region_weight) if part.parts else [part]
+    return slots
+
+
+def _is_template(box: Term, fair_share: float) -> bool:
+    """Whether a box is only links or fixed text on the site's pages; for one with a suspect name, also only records."""
+    below = _descendants(box)
+    slots = [one for one in below if one.filling]
+    is_fixed = all(slot.filling.is_constant and slot.filling.articles >= fair_share for slot in slots)
+    if is_suspect(box.label.split()):
+        records = [one for one in below if one.repeated and len(one.parts) > 1 and one.tag in ("article", "div")]
+        return is_fixed or bool(records) or _is_linked(slots, _SUSPECT_LINK_SHARE)
+    return (is_fixed or _is_linked(slots, _MENU_LINK_SHARE)) and _ARTICLE_TAGS.isdisjoint(one.tag for one in below)
+
+
+def _is_linked(slots: Sequence[Term], share: float) -> bool:
+    return sum(slot.filling.linked - share * slot.filling.characters for slot in slots) > 0
+
+
 def _article_holder(term: Term, by_marks: bool) -> Term | None:
     """The child that holds the article alone; None if this term is the smallest that holds it.
 
