@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, sample_table, smallest_reachable, words
-from tests.support import frame, rows
+from tests.support import column, frame, rows
 from tillcast.llm import queries
 from tillcast.llm.jaccard import JaccardJoin, Similarity
 
@@ -81,6 +81,16 @@ def test_ties_null_and_repeated_ids_and_clashing_columns(spark):
     )
 
 
+def test_digests_that_quote_thousands_of_texts_are_not_copied_for_each(spark):
+    dice = random.Random(1)
+    short = [[f"w{number}x{place}" for place in range(100)] for number in range(5000)]
+    digest = [word for text in short for word in text]
+    texts = [*map(" ".join, [*short, *[text[1:] for text in short[:2000]], digest]), edited(dice, digest, 9)]
+    join = JaccardJoin(documents(spark, texts), Similarity(4, 0.85))
+    assert column(join.components(), "component_id", "doc_id") == [*range(5000), *range(2000), 7000, 7000]
+    assert join._members.selectExpr("sum(length(text))").first()[0] <= sum(map(len, texts))
+
+
 def test_an_empty_table_has_no_components(spark):
     assert rows(JaccardJoin(documents(spark, [])).components()) == []
 

@@ -5,8 +5,8 @@ verified only if it passes all of these filters:
 
 1. Hash order. Only a short prefix of each set is shuffled, and a set goes on only if others share enough of it.
 2. Rarest first, by exact counts among the sets that are left. Passages that many documents quote come last, so they
-   make no candidates. Sets that share a prefix token meet in the *neighbourhood* of its smallest holder, where each
-   set is sent once, however many tokens lead it there.
+   make no candidates. Sets that share a prefix token meet in the *neighbourhood* of its smallest holder. Sets whose
+   size or position rules out all others there leave again, and only then are texts fetched for those that stay.
 3. Further pseudo-random orders, applied to each pair that the second order proposes.
 
 Equal sets are joined as one. No table of candidate pairs is ever shuffled. Shingles are compared as 64-bit hashes.
@@ -14,6 +14,7 @@ Equal sets are joined as one. No table of candidate pairs is ever shuffled. Shin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -41,7 +42,7 @@ EXTRA_PREFIX_SHARE = 0.06
 _SET_OVERHEAD = 200
 
 _SET_KEY = ["size", "sum_a", "sum_b"]
-_MEMBERS = "leader long, id long, text string, size long, reach long, prefix array<long>"
+_MEMBERS = "leader long, id long, digest long, size long, reach long, prefix array<long>"
 _LINKS = "left_id long, right_id long, jaccard double"
 
 
@@ -90,7 +91,7 @@ class JaccardJoin:
     A null or empty text, or one without words, has the empty set and links with nothing. Nor does a row with a null
     key. Rows with the same key count as one document, which has the links of all its texts. Other columns play no part.
     Texts of any length are compared whole, a pair exactly on the threshold links, and an empty table gives empty
-    results. ``tokens_per_task`` bounds the memory of a task and never changes the result.
+    results. ``tokens_per_task`` sizes the tasks, which take a longer text whole, and never changes the result.
     """
 
     def __init__(
@@ -128,16 +129,18 @@ class JaccardJoin:
                 total_tokens=_total(linkable, F.ceil(F.col("size") * prefix_share) + 1),
             )
         )
-        self._members = checkpoint_as_table(
-            exchange(
-                KeySet(suspects.select("id")).members(texts).distinct(),
-                similarity.sets,
-                partial(_join_neighbourhoods, similarity),
-                _MEMBERS,
-                total_tokens=_total(suspects, F.col("size")),
-                with_holders=True,
-            )
+        texts = texts.withColumn("digest", F.xxhash64("text"))
+        neighbours = exchange(
+            KeySet(suspects.select("id")).members(texts).distinct(),
+            similarity.sets,
+            partial(_join_neighbourhoods, similarity),
+            _MEMBERS,
+            total_tokens=_total(suspects, F.col("size")),
+            with_holders=True,
         )
+        hopeful = checkpoint_as_table(self._regroup_by_size(checkpoint_as_table(neighbours)))
+        fetched = KeySet(hopeful.select("id")).members(texts).dropDuplicates(["id", "digest"])
+        self._members = checkpoint_as_table(hopeful.join(fetched, ["id", "digest"]).drop("digest"))
 
     def components(self) -> DataFrame:
         """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to, or its own."""
@@ -166,6 +169,31 @@ class JaccardJoin:
         links = self._verify(self._tiles(members), every_link=True)
         return links.groupBy("left_id", "right_id").agg(F.max("jaccard").alias("jaccard"))
 
+    def _regroup_by_size(self, neighbours: DataFrame) -> DataFrame:
+        """Cut each neighbourhood at gaps in size that no link can span, and drop the sets that then have no partner.
+
+        Each part goes to the smallest id in it, where it joins like parts of other neighbourhoods. So a digest that
+        quotes a thousand texts leaves all their neighbourhoods, and meets its near copies once.
+        """
+        width = math.log(1.001 / self.similarity.threshold)
+        neighbours = neighbours.withColumn("grade", F.floor(F.log("size") / width))
+        merged = {"sets": F.sum, "first": F.min, "least": F.min, "most": F.max}
+        grades = neighbours.groupBy("leader", "grade").agg(F.count("*"), F.min("id"), F.min("size"), F.max(self._room))
+        grades = grades.toDF("leader", "grade", *merged)
+        gaps = F.col("grade") - F.row_number().over(Window.partitionBy("leader").orderBy("grade"))
+        in_part = {name: how(name).over(Window.partitionBy("leader", "gaps")) for name, how in merged.items()}
+        parts = Lookup(grades.withColumn("gaps", gaps).withColumns(in_part).where("sets > 1"), ["leader", "grade"])
+        kept = parts.attach(neighbours, spread_by=["id"]).where((self._room >= F.col("least")) & F.expr("size <= most"))
+        return kept.groupBy(F.col("first").alias("leader"), "id", "digest", "size").agg(
+            F.max("reach").alias("reach"), F.flatten(F.collect_list("prefix")).alias("prefix")
+        )
+
+    @property
+    def _room(self) -> Column:
+        """The size of the largest partner that a set's reach allows."""
+        above, below = self.similarity.ratio
+        return F.expr(f"reach * {above + below} DIV {above} - size")
+
     def _connect(self) -> DataFrame:
         """Find the components without verifying pairs that are connected already.
 
@@ -200,9 +228,7 @@ class JaccardJoin:
         cannot link, nor can one whose room is below some pivot link with one of at least that size. Any pivot is thus
         exact; each neighbourhood takes the one that leaves the fewest sets unsettled.
         """
-        above, below = self.similarity.ratio
-        settled, size, pivot = F.col("settled"), F.col("size"), F.coalesce("pivot", F.lit(0))
-        room = F.expr(f"reach * {above + below} DIV {above}") - size
+        settled, size, room, pivot = F.col("settled"), F.col("size"), self._room, F.coalesce("pivot", F.lit(0))
         steps = crowd.where(settled | (room < size)).withColumn("pivot", F.when(settled, size).otherwise(room) + 1)
         steps = steps.groupBy("leader", "pivot").agg((F.count_if(~settled) - F.count_if(settled)).alias("gain"))
         gains = steps.withColumn("gain", F.sum("gain").over(Window.partitionBy("leader").orderBy("pivot")))
@@ -277,7 +303,7 @@ def _join_neighbourhoods(similarity: Similarity, lot: pa.Table, sets: Counted) -
         {
             "leader": grouped["leader"],
             "id": lot["id"].take(row),
-            "text": lot["text"].take(row),
+            "digest": lot["digest"].take(row),
             "size": sizes[row],
             "reach": sizes[row] - grouped["at_min"].to_numpy(),
             "prefix": to_lists(*from_lists(grouped["token_list"])),
