@@ -4,90 +4,94 @@ Two unit vectors collide in a random projection if one falls in a window centred
 threshold, the number of collisions is binomial, which gives the count that such a pair reaches with the wanted
 probability. Only pairs that reach it have their cosine computed.
 
-Any one window holds a fixed share of all vectors, so counting within a huge label would take quadratic time. Such a
-label is first halved again and again by the signs of further projections, in as many independent rounds as the same
-recall calls for. Cells that stay large are spread over tiles, which return counts and spanning stars, never pairs.
+A window is a run of a sorted projection, so its vectors are the difference of two prefixes. Those are kept as bitsets,
+and collisions are added up for 64 pairs at a time. A label is spread over tasks along one more sorted projection, the
+*sweep*: it is cut into blocks, and two blocks meet in a tile only if they lie within a wide window of each other.
+Tiles return counts and spanning stars, never pairs.
+
+Every window holds a fixed share of a label, so the counting, unlike the verifying, grows with its square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, batched, product
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from tillcast.llm.arrays import offsets_of
 from tillcast.llm.components import connected_components, merge_labels, with_component
-from tillcast.llm.frames import hash_part, in_tiles
 from tillcast.llm.vectors import unit_vectors, usable_vector, vector_matrix
 from tillcast.operators.lookup import Lookup
+from tillcast.operators.ranking import number_rows
 from tillcast.session import checkpoint
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
+
+# The half widths of a window that are tried, in multiples of the distance between two unit vectors on the threshold.
+_WIDTHS = [tenths / 10 for tenths in range(5, 31)]
+_MAX_PROJECTIONS = 128
 
-# Half the width of a window, in multiples of the distance between two unit vectors on the threshold.
-_WINDOW = 1.6
-_STRIP_ROWS = 128
+_BITSET_ROWS, _STRIP_ROWS = 1024, 256
 _LABEL = ["label", "dimension"]
-_CELL = [*_LABEL, "round", "cell"]
+
+
+class Calibration(NamedTuple):
+    """So many projections, how far apart two projected values may be and still collide, and the count that passes."""
+
+    projections: int
+    half_window: float
+    required: int
 
 
 @dataclass(frozen=True)
 class CollisionTest:
     """A filter that a pair with a cosine of ``threshold`` or more passes with a probability of ``recall`` or more.
 
-    Half of the allowed misses go to the collision count and half to the cells.
+    Half of the allowed misses go to the collision count and half to the sweep.
     """
 
     threshold: float
     recall: float = 0.999999
-    projections: int = 48
+    false_rate: float = 1e-4
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
-            raise ValueError("Threshold and recall must lie between 0 and 1, and projections between 1 and 255.")
+        if not all(0 < value < 1 for value in (self.threshold, self.recall, self.false_rate)):
+            raise ValueError("Threshold, recall and false rate must lie between 0 and 1.")
 
     @property
-    def half_window(self) -> float:
-        """How far apart two projected values may be and still collide."""
-        return _WINDOW * math.sqrt(2 - 2 * self.threshold)
+    def calibration(self) -> Calibration:
+        """The fewest projections, with the window and count, at which only ``false_rate`` of orthogonal pairs pass."""
+        options, distance = {}, math.sqrt(2 - 2 * self.threshold)
+        for trials, width in product(range(4, _MAX_PROJECTIONS + 1, 4), _WIDTHS):
+            near, far = (_binomial(trials, math.erf(width * scale)) for scale in (1 / math.sqrt(2), distance / 2))
+            required = sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(near))
+            options[sum(far[required:])] = Calibration(trials, width * distance, required)
+            if min(options) <= self.false_rate:
+                break
+        return options[min(options)]
 
     @property
-    def required(self) -> int:
-        """The highest collision count that keeps the recall."""
-        hit, trials = math.erf(_WINDOW / math.sqrt(2)), self.projections
-        chances = (math.comb(trials, hits) * hit**hits * (1 - hit) ** (trials - hits) for hits in range(trials + 1))
-        return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(chances))
-
-    def rounds(self, halvings: int) -> int:
-        """How often a label must be cut into cells for a pair on the threshold to share one at least once."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** halvings
-        return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if halvings else 1
-
-    def halvings(self, blocks: int) -> int:
-        """The number of halvings with which a label of so many blocks sends each vector to the fewest tiles."""
-        return min(range(blocks.bit_length() + 1), key=lambda times: self.rounds(times) * math.ceil(blocks / 2**times))
-
-    def cells(self, vectors: pa.Array, blocks: pa.Array) -> pa.Array:
-        """Each vector's cell in every round, given the number of blocks that its label fills."""
-        kinds = np.stack([vectors.value_lengths().to_numpy(), blocks.to_numpy()], axis=1)
-        kinds, kind_of = np.unique(kinds, axis=0, return_inverse=True)
-        halvings = [self.halvings(count) for count in kinds[:, 1].tolist()]
-        rounds = np.array([self.rounds(times) for times in halvings])
-        offsets = offsets_of(rounds[kind_of])
-        cells = np.zeros(offsets[-1], np.int64)
-        for kind, times in enumerate(halvings):
-            rows = np.flatnonzero(kind_of == kind)
-            planes = np.random.default_rng([self.seed, 1]).standard_normal((rounds[kind], kinds[kind, 0], times))
-            unit = unit_vectors(vectors.take(rows))
-            codes = np.stack([(unit @ normals > 0) @ (1 << np.arange(times)) for normals in planes], axis=1)
-            cells[ranges(offsets[rows], rounds[kind_of[rows]])] = codes.ravel()
-        return to_lists(cells, offsets)
+    def sweep_window(self) -> float:
+        """How far apart in the sweep two vectors may lie and still meet."""
+        return NormalDist().inv_cdf(1 - (1 - self.recall) / 4) * math.sqrt(2 - 2 * self.threshold)
+
+    def sweep(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's place in the sweep."""
+        places, dimensions = np.zeros(len(vectors)), vectors.value_lengths().to_numpy()
+        for dimension in np.unique(dimensions):
+            line, rows = np.random.default_rng([self.seed, 1]).standard_normal(dimension), dimensions == dimension
+            places[rows] = unit_vectors(vectors.filter(rows)) @ line
+        return pa.array(places)
 
 
 def near_duplicates(
@@ -113,25 +117,17 @@ def near_duplicates(
     digest = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), "label", "vector")) for seed in (1, 2)])
     takes_part = F.expr("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
     rows = rows.withColumn("digest", F.when(takes_part, digest))
+    sweep = F.arrow_udf(lambda vectors: test.sweep(vectors), "double")
     distinct = checkpoint(
         rows.dropna(subset="digest")
         .groupBy("digest", "label", F.size("vector").alias("dimension"))
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("place", sweep("vector"))
     )
 
-    def with_blocks(frame: DataFrame, by: list[str]) -> DataFrame:
-        sized = frame.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        return Lookup(sized.where("blocks > 1"), by).attach(frame, spread_by=["digest"]).fillna(1, "blocks")
-
-    cells = F.arrow_udf(lambda vectors, blocks: test.cells(vectors, blocks), "array<long>")
-    placed = checkpoint(with_blocks(distinct, _LABEL).withColumn("cells", cells("vector", "blocks")).drop("blocks"))
-    celled = with_blocks(placed.select("*", F.posexplode("cells").alias("round", "cell")), _CELL)
-    tiles = in_tiles(celled.withColumn("block", hash_part(F.col("blocks"), "digest")), F.col("blocks"))
-    linked = checkpoint(
-        tiles.groupBy(*_CELL, "low", "high").applyInArrow(
-            lambda tile: _link_tile(test, tile), "digest string, id long, root long, links long"
-        )
-    )
+    link = partial(_link_tile, test, test.calibration)
+    tiles = _tiles(distinct, test, block_rows).groupBy(*_LABEL, "low", "high")
+    linked = checkpoint(tiles.applyInArrow(lambda tile: link(tile), "digest string, id long, root long, links long"))
 
     among_copies = distinct.where("copies > 1").select("digest", "id", F.col("copies") - 1)
     totals = linked.drop("root").union(among_copies).groupBy("digest")
@@ -143,55 +139,88 @@ def near_duplicates(
     )
 
 
-class SortedProjections:
-    """Projected vectors, one row per projection, with their ranks in each."""
+def _binomial(trials: int, hit: float) -> list[float]:
+    return [math.comb(trials, hits) * hit**hits * (1 - hit) ** (trials - hits) for hits in range(trials + 1)]
 
-    def __init__(self, projected: np.ndarray):
-        self.sorted = np.sort(projected, axis=1)
-        self.ranks = projected.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(projected.shape[1]))
 
-    def windows(self, centres: np.ndarray, half_width: float) -> tuple[np.ndarray, np.ndarray]:
-        """The first rank and the number of vectors in the window around each centre."""
-        first, end = (
-            np.array([line.searchsorted(edge, side) for line, edge in zip(self.sorted, edges)], self.ranks.dtype)
-            for edges, side in ((centres - half_width, "left"), (centres + half_width, "right"))
-        )
-        return first, end - first
+def _tiles(distinct: DataFrame, test: CollisionTest, block_rows: int) -> DataFrame:
+    """Copy each vector into the tiles (``low``, ``high``) that pair its ``block`` with those near it in the sweep."""
+    ranked = number_rows(distinct, ["place", "digest"], "rank", by=_LABEL, start=0, as_type="bigint")
+    blocked = ranked.withColumn("block", F.expr(f"rank DIV {block_rows}"))
+    spans = checkpoint(blocked.groupBy(*_LABEL, "block").agg(F.array(F.min("place"), F.max("place")).alias("span")))
+    met = spans.join(spans.toDF(*_LABEL, "other", "other_span"), _LABEL)
+    met = met.where(F.expr("greatest(other_span[0] - span[1], span[0] - other_span[1])") <= test.sweep_window)
+    reach = Lookup(met.groupBy(*_LABEL, "block").agg(F.collect_list("other").alias("others")), [*_LABEL, "block"])
+    paired = reach.attach(blocked, spread_by=["digest"]).withColumn("other", F.explode("others"))
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return paired.select(*_LABEL, *tile, "block", "digest", "id", "copies", "vector")
+
 
-    def collisions(self, first: np.ndarray, widths: np.ndarray, skipped: int = 0) -> np.ndarray:
-        """For each query, in how many of its windows each vector after the ``skipped`` ones lies."""
-        counts = np.zeros((first.shape[1], self.ranks.shape[1] - skipped), np.uint8)
-        for ranks, start, width in zip(self.ranks[:, skipped:], first, widths):
-            # Ranks are unsigned, so one below the window wraps around to a large number.
-            counts += (ranks - start[:, None] < width[:, None]).view(np.uint8)
-        return counts
+class SortedProjections:
+    """Projected vectors, one row per projection, and the windows around some ``centres`` in each."""
 
+    def __init__(self, projected: np.ndarray, centres: np.ndarray, half_width: float):
+        self.orders = projected.argsort(axis=1)
+        lines = np.take_along_axis(projected, self.orders, axis=1)
+        self.firsts, self.ends = (
+            np.array([line.searchsorted(edge, side) for line, edge in zip(lines, edges)])
+            for edges, side in ((centres - half_width, "left"), (centres + half_width, "right"))
+        )
 
-def _link_tile(test: CollisionTest, tile: pa.Table) -> pa.Table:
-    """For each vector with links in the tile: how many rows they lead to, and the smallest id that it reaches."""
-    tile = tile.sort_by("id")
+    def passing(self, required: int, start: int, centres: int) -> np.ndarray:
+        """For the first ``centres``, a bitset of the vectors from ``start`` on that lie in ``required`` windows.
+
+        The windows are added in binary to a start value, so that exactly those counts overflow the highest digit.
+        """
+        bitsets, digits = self._windows(start, centres), len(self.orders).bit_length()
+        for digit in range(digits):
+            bitsets = _carries(bitsets, ~np.uint64(0) if -required >> digit & 1 else np.uint64(0))
+        return reduce(np.bitwise_or, bitsets)
+
+    def _windows(self, start: int, centres: int) -> Iterator[np.ndarray]:
+        for order, first, end in zip(self.orders - start, self.firsts[:, :centres], self.ends[:, :centres]):
+            is_member = (order >= 0) & (order < _BITSET_ROWS)
+            members, before = order.compress(is_member).astype(np.uint64), offsets_of(is_member)
+            prefixes = np.zeros((len(members) + 1, _BITSET_ROWS // 64), np.uint64)
+            prefixes[np.arange(1, len(prefixes)), members // 64] = np.uint64(1) << members % 64
+            prefixes = prefixes.cumsum(axis=0)
+            yield prefixes.take(before[end], axis=0) ^ prefixes.take(before[first], axis=0)
+
+
+def _carries(bitsets: Iterable[np.ndarray], digit: np.ndarray) -> Iterator[np.ndarray]:
+    """Add bitsets to one binary digit, two at a time, and yield what is carried to the next."""
+    for one, *other in batched(bitsets, 2):
+        other = other[0] if other else np.uint64(0)
+        either = one ^ other
+        yield one & other | digit & either
+        digit = digit ^ either
+
+
+def _candidates(projected: np.ndarray, queries: np.ndarray, targets: np.ndarray, calibration: Calibration) -> Iterator:
+    """Some queries and targets at a time, and which of their pairs pass. Within one block, a pair comes once."""
+    index = SortedProjections(projected[:, targets], projected[:, queries], calibration.half_window)
+    for start in range(0, len(targets), _BITSET_ROWS):
+        some = targets[start : start + _BITSET_ROWS]
+        bitsets = index.passing(calibration.required, start, queries.searchsorted(some[-1]))
+        hopeful = np.flatnonzero(bitsets.any(axis=1))
+        for strip in np.split(hopeful, range(_STRIP_ROWS, len(hopeful), _STRIP_ROWS)):
+            passed = np.unpackbits(bitsets[strip].view(np.uint8), axis=1, count=len(some), bitorder="little").view(bool)
+            passed &= queries[strip, None] < some
+            rows, columns = passed.any(axis=1), passed.any(axis=0)
+            yield queries[strip][rows], some[columns], passed[np.ix_(rows, columns)]
+
+
+def _link_tile(test: CollisionTest, calibration: Calibration, tile: pa.Table) -> pa.Table:
+    """For each vector with links in the tile: how many rows they lead to, and the first id that it reaches."""
+    tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
     ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-    low, high, this_round = (tile[name][0].as_py() for name in ("low", "high", "round"))
-    earlier_cells = from_lists(tile["cells"])[0].reshape(len(tile), -1)[:, :this_round].T
     matrix, lengths = vector_matrix(tile["vector"])
-    lines = np.random.default_rng([test.seed, 0]).standard_normal((test.projections, matrix.shape[1]))
-    projected = lines @ matrix.T / lengths
-
-    queries, targets = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    index, required = SortedProjections(projected[:, targets]), test.required
-    first, widths = index.windows(projected[:, queries], test.half_window)
+    lines = np.random.default_rng([test.seed, 0]).standard_normal((calibration.projections, matrix.shape[1]))
+    queries, targets = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low", "high"))
     links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, len(queries), _STRIP_ROWS):
-        strip, skipped = slice(start, start + _STRIP_ROWS), start if low == high else 0
-        passed = index.collisions(first[:, strip], widths[:, strip], skipped) >= required
-        passed = np.triu(passed, 1) if low == high else passed
-        rows, columns = passed.any(axis=1), passed.any(axis=0)
-        left, right = queries[strip][rows], targets[skipped:][columns]
+    for left, right, passed in _candidates(lines @ matrix.T / lengths, queries, targets, calibration):
         cosines = matrix[left] @ matrix[right].T / np.outer(lengths[left], lengths[right])
-        close = passed[np.ix_(rows, columns)] & (cosines >= test.threshold)
-        # A pair counts only in the first round in which it shares a cell.
-        for cells in earlier_cells:
-            close &= cells[left, None] != cells[right]
+        close = passed & (cosines >= test.threshold)
         links[left] += close @ copies[right]
         links[right] += copies[left] @ close
         one, other = np.nonzero(close)
