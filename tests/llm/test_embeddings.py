@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import sample_table, smallest_reachable
-from tests.support import frame, rows
+from tests.support import column, frame, rows
+from tillcast.functions.batches import to_lists
 from tillcast.llm import queries
 from tillcast.llm.embedding_dedup import CollisionTest, SortedProjections, near_duplicates
-from tillcast.llm.neighbours import OneBitIndex, Quantizer
+from tillcast.llm.neighbours import CodeScan, OneBitIndex, Quantizer
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
@@ -27,28 +28,47 @@ def clustered(count, dimension=16):
     return vectors, dice.integers(-3, 3, count).clip(0)
 
 
-@pytest.mark.parametrize(("block_rows", "halved"), [(2048, False), (90, False), (9, True)])
-def test_links_are_those_of_all_pairs_however_labels_are_cut_up(spark, block_rows, halved):
+@pytest.mark.parametrize("block_rows", [2048, 90, 9])
+def test_links_are_those_of_all_pairs_however_labels_are_cut_up(spark, block_rows):
     (vectors, labels), test = clustered(450), CollisionTest(0.93)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels == labels[:, None]) & ~np.eye(450, dtype=bool)
     components = smallest_reachable(range(450), np.argwhere(linked).tolist())
     table = frame(spark, EMBEDDINGS, zip(range(450), vectors.tolist(), labels.tolist()))
     found = sorted(tuple(row.values()) for row in rows(near_duplicates(table, test, block_rows=block_rows)))
     assert found == [(n, linked[n].sum(), components[n], components[n] == n) for n in range(450)]
-    assert bool(test.halvings(-(-len(np.unique(vectors[labels == 0], axis=0)) // block_rows))) == halved
+
+
+def passing(projected, centres, half_window, required):
+    bitsets = SortedProjections(projected, centres, half_window).passing(required, 0, centres.shape[1])
+    return np.unpackbits(bitsets.view(np.uint8), axis=1, count=projected.shape[1], bitorder="little")
+
+
+@pytest.mark.parametrize("projections", [1, 7, 16, 45])
+def test_bitsets_count_the_collisions_of_every_pair(projections):
+    projected = np.random.default_rng(0).integers(0, 5, (projections, 200))
+    counts = (np.abs(projected[:, :50, None] - projected[:, None]) <= 1).sum(axis=0)
+    for required in range(1, projections + 1):
+        assert np.array_equal(passing(projected, projected[:, :50], 1, required), counts >= required)
 
 
 def test_the_required_count_gives_its_recall_and_rejects_distant_pairs():
-    test, dice, passed = CollisionTest(0.93, recall=0.98), np.random.default_rng(0), []
+    (projections, *rule), dice, passed = CollisionTest(0.93, recall=0.98).calibration, np.random.default_rng(0), []
     for _ in range(400):
-        projected = dice.normal(size=(test.projections, 2)) @ np.array([[1, 0.93, 0], [0, (1 - 0.93**2) ** 0.5, 1]])
-        index = SortedProjections(projected)
-        counts = index.collisions(*index.windows(projected[:, :1], test.half_window))[0]
-        assert counts.tolist() == (np.abs(projected - projected[:, :1]) <= test.half_window).sum(axis=0).tolist()
-        passed.append(counts >= test.required)
+        projected = dice.normal(size=(projections, 2)) @ np.array([[1, 0.93, 0], [0, (1 - 0.93**2) ** 0.5, 1]])
+        passed.append(passing(projected, projected[:, :1], *rule)[0])
     assert np.mean(passed, axis=0).tolist() == pytest.approx([1, 1, 0], abs=0.02)
 
 
+def test_pairs_planted_around_the_threshold_in_one_label_of_a_hundred_thousand(spark):
+    dice, count = np.random.default_rng(0), 50_000
+    first, aside, cosines = *map(unit, dice.normal(size=(2, count, 64))), dice.uniform(0.925, 0.935, (count, 1))
+    aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(2 * count), "embedding": to_lists(vectors)}))
+    found = near_duplicates(table, CollisionTest(0.93), label=None)
+    assert column(found, "n_links", "vec_id") == (cosines[:, 0] >= 0.93).tolist() * 2
+
+
 def test_odd_rows_link_with_nothing_and_repeats_with_each_other(spark):
     records = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     records += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (22, [1.0, 2.0, 0.0], 1)]
@@ -89,10 +109,21 @@ def assert_nearest(found, vectors, asked, count):
 def test_search_over_many_blocks_finds_the_nearest_and_breaks_ties_by_id(spark):
     vectors, labels = clustered(900, 40)
     table = frame(spark, EMBEDDINGS, zip(range(900), vectors.tolist(), labels.tolist()))
-    found = rows(OneBitIndex(table).search(table.where("vec_id % 3 = 0"), 5, block_rows=200))
+    found = rows(OneBitIndex(table.repartition(4)).search(table.where("vec_id % 3 = 0"), 5, block_values=6000))
     assert_nearest(found, vectors, range(0, 900, 3), 5)
 
 
+def test_error_bounds_leave_a_small_share_to_rerank():
+    vectors = unit(np.random.default_rng(0).normal(size=(30_000, 64)))
+    quantizer = Quantizer.draw(vectors.mean(axis=0), bits=256, seed=0)
+    index = pa.record_batch({"id": np.arange(30_000), "vector": to_lists(vectors)} | quantizer.encode(vectors))
+    scan = CodeScan(index[:100], 5)
+    for start in range(0, 30_000, 6000):
+        scan.visit(some := index[start : start + 6000], quantizer.estimator(some))
+    best = np.argsort(-vectors[:100] @ vectors.T)[:, 1:6]
+    assert (scan.leaders.ids == best.ravel()).mean() >= 0.99 and scan.reranked < 0.03 * 100 * 30_000
+
+
 def test_search_skips_odd_rows_and_returns_all_of_few_candidates(spark):
     records = [*enumerate(UNUSABLE), (None, [1, 0]), (10, [1, 0]), (11, [0, 2]), (11, [0, 2]), (12, [1])]
     table = frame(spark, "vec_id long, embedding array<double>, score int, id int", [(*one, 1, 1) for one in records])

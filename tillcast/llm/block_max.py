@@ -39,7 +39,7 @@ class BlockMaxIndex:
 
         Ties go to the smaller number. A vector that shares no term with the query is no neighbour.
         """
-        found = Leaders(queries.count, count, float)
+        found = Leaders(queries.count, count, 0.0)
         costs = run_sums(self.holders[queries.terms], queries.offsets) + self.blocks * self.block_size
         for strip in runs_within(costs, _POSTINGS_PER_STRIP):
             best = self._search(queries.pick(np.arange(queries.count)[strip]), count)
@@ -47,7 +47,7 @@ class BlockMaxIndex:
         return Vectors(found.ids, found.scores, offsets_of(np.bincount(found.queries, minlength=queries.count)))
 
     def _search(self, queries: Vectors, count: int) -> Leaders:
-        leaders, sizes = Leaders(queries.count, count, float), np.diff(self.maxima.offsets)[queries.terms]
+        leaders, sizes = Leaders(queries.count, count, 0.0), np.diff(self.maxima.offsets)[queries.terms]
         segments, weights = ranges(self.maxima.offsets[queries.terms], sizes), queries.values.repeat(sizes)
         cells = owners(queries.offsets).repeat(sizes) * self.blocks + self.maxima.terms[segments]
         bounds = np.bincount(cells, weights * self.maxima.values[segments], queries.count * self.blocks)

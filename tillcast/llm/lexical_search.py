@@ -146,7 +146,7 @@ class NormBucketSearch:
 
     def __init__(self, queries: Vectors, width: int, count: int, bucket_size: int = BUCKET_SIZE):
         self.queries, self.width, self.bucket_size = queries, width, bucket_size
-        self.leaders, self.lengths = Leaders(queries.count, count, np.int64), np.sqrt(queries.squares())
+        self.leaders, self.lengths = Leaders(queries.count, count, 0), np.sqrt(queries.squares())
         self.visited = self.rescored = 0
 
     def visit(self, ids: np.ndarray, impacts: Vectors) -> None:

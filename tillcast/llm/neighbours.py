@@ -3,31 +3,40 @@
 Each unit vector, less the mean of all, is rotated at random and reduced to its signs. These bits and three scalars
 give an unbiased estimate of its cosine with any query, and a bound on the error. A vector's exact cosine is computed
 only if estimate plus bound could still place it among the nearest.
+
+The index is searched where it is stored. Queries come to it in blocks of bounded size, and only ids and scores leave.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import from_bytes, to_bytes
 from tillcast.llm.frames import hash_part
+from tillcast.llm.term_vectors import Leaders
 from tillcast.llm.vectors import unit_vectors, usable_vector, vector_matrix
 from tillcast.session import checkpoint_as_table
 
 CODE_BITS = 256
-BLOCK_ROWS = 8192
+
+# The components and results of the queries that are broadcast together, 8 bytes each.
+VALUES_PER_BLOCK = 1 << 22
 
 # The error bound in standard deviations. A neighbour is lost only if its estimate is too low by more than this.
 CONFIDENCE = 3.5
 
-_STRIP_ROWS = 128
+_STRIP_ROWS, _CODES_PER_STEP = 128, 8192
+_SEEDS_PER_NEIGHBOUR = 6
 _RERANK_VALUES = 1 << 20
 _ROUNDING = 1e-5
 _CODE_COLUMNS = "code binary, scale double, shift double, error double"
@@ -61,14 +70,17 @@ class Quantizer:
         }
 
     def estimator(self, codes: pa.Table):
-        """A function from unit queries to their estimated cosines with the coded vectors, and the standard errors."""
+        """A function from unit queries to their estimated cosines with the coded vectors, and the standard errors.
+
+        The signs are rotated back once, so that an estimate takes one product per dimension, and not one per bit.
+        """
         scale, shift, error = (codes[name].to_numpy().astype(np.float32) for name in ("scale", "shift", "error"))
         bits = np.unpackbits(from_bytes(codes["code"])[0]).reshape(len(codes), -1)
-        signs = np.where(bits, scale[:, None], -scale[:, None]).T
+        signs = self.rotation.astype(np.float32) @ (2 * bits.T.astype(np.float32) - 1) * scale
 
         def estimate(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             residual = queries - self.centre
-            cosines = (residual @ self.rotation).astype(np.float32) @ signs + shift
+            cosines = residual.astype(np.float32) @ signs + shift
             cosines += (queries @ self.centre).astype(np.float32)[:, None]
             return cosines, np.outer(np.linalg.norm(residual, axis=1).astype(np.float32), error)
 
@@ -112,34 +124,27 @@ class OneBitIndex:
         self.table = checkpoint_as_table(rows.mapInArrow(encode, f"{columns}, {_CODE_COLUMNS}"))
 
     def search(
-        self, queries: DataFrame, count: int, *, confidence: float = CONFIDENCE, block_rows: int = BLOCK_ROWS
+        self, queries: DataFrame, count: int, *, confidence: float = CONFIDENCE, block_values: int = VALUES_PER_BLOCK
     ) -> DataFrame:
         """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, the key and ``score``.
 
         ``queries`` has the index's key and vector columns. The score is the exact cosine in double precision, ties go
         to the smaller key, and rows with the query's own key are left out. Of queries with one key, the smallest vector
-        counts. Blocks of queries meet blocks of the index in tiles, so neither side is broadcast or collected.
+        counts. The index is read once for each block of queries, and never shuffled.
         """
         asked = self._usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
         asked = asked.withColumn("dimension", F.size("vector")).where(F.col("dimension").isin(list(self.sizes)))
         asked = checkpoint_as_table(asked)
-        asked_sizes = dict(asked.groupBy("dimension").count().collect())
-        index_blocks, query_blocks = (_blocks(sizes, block_rows) for sizes in (self.sizes, asked_sizes))
-
-        def tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
-            blocked = rows.withColumn(own, hash_part(own_blocks, "id", "vector"))
-            copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-            return copied.groupBy("dimension", "query_block", "index_block")
-
-        quantizers = self.quantizers
-        found = (
-            tiled(asked, "query_block", query_blocks, "index_block", index_blocks)
-            .cogroup(tiled(self.table, "index_block", index_blocks, "query_block", query_blocks))
-            .applyInArrow(
-                lambda left, right: _search_tile(quantizers, left, right, count, confidence),
-                "query_id long, id long, score double",
-            )
-        )
+        blocks = math.ceil((asked.agg(F.sum(F.col("dimension") + 3 * count)).first()[0] or 1) / block_values)
+
+        def search_block(number: int) -> DataFrame:
+            block = asked.sparkSession.sparkContext.broadcast(asked.where(hash_part(blocks, "id") == number).toArrow())
+            scan = partial(_search_codes, self.quantizers, block, count, confidence)
+            hits = checkpoint_as_table(self.table.mapInArrow(scan, "query_id long, id long, score double"))
+            block.destroy()
+            return hits
+
+        found = reduce(DataFrame.union, map(search_block, range(blocks)))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(self.key), "score")
         return ranked.where(F.col("rank") <= count)
@@ -149,11 +154,32 @@ class OneBitIndex:
         return rows.dropna().withColumn("dimension", F.size("vector"))
 
 
-def _blocks(sizes: Mapping[int, int], block_rows: int) -> Column:
-    """The number of blocks for a row's dimension; null for one that has no rows."""
-    counts = [math.ceil(size / block_rows) for size in sizes.values()]
-    table = F.map_from_arrays(*[F.lit(values).cast("array<int>") for values in (list(sizes), counts)])
-    return F.try_element_at(table, F.col("dimension"))
+class CodeScan:
+    """The nearest vectors so far for a few queries of one dimension. ``reranked`` counts the exact cosines taken."""
+
+    def __init__(self, queries: pa.Table, count: int, confidence: float = CONFIDENCE):
+        self.ids, (self.vectors, self.lengths) = queries["id"].to_numpy(), vector_matrix(queries["vector"])
+        self.leaders, self.confidence, self.reranked = Leaders(len(queries), count, -np.inf), confidence, 0
+
+    def visit(self, rows: pa.RecordBatch, estimate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> None:
+        """Let some indexed rows compete. The best estimates are reranked first, which raises the bar for the rest."""
+        cosines, errors = estimate(self.vectors / self.lengths[:, None])
+        cosines[self.ids[:, None] == rows["id"].to_numpy()] = -np.inf
+        bounds = cosines + self.confidence * errors + _ROUNDING
+        seeds = min(_SEEDS_PER_NEIGHBOUR * self.leaders.count, len(rows))
+        is_seed = cosines >= np.partition(cosines, -seeds, axis=1)[:, -seeds, None]
+        for turn in (is_seed, ~is_seed):
+            pairs = np.argwhere(turn & (bounds > self.leaders.bars[:, None]))
+            for step in np.array_split(pairs, len(pairs) * self.vectors.shape[1] // _RERANK_VALUES + 1):
+                if len(step):
+                    self._rerank(rows, *step.T)
+
+    def _rerank(self, rows: pa.RecordBatch, query: np.ndarray, row: np.ndarray) -> None:
+        distinct, places = np.unique(row, return_inverse=True)
+        vectors, lengths = vector_matrix(rows["vector"].take(distinct))
+        scores = (self.vectors[query] * vectors[places]).sum(axis=1) / (self.lengths[query] * lengths[places])
+        self.leaders.offer(query, rows["id"].to_numpy()[row], scores)
+        self.reranked += len(row)
 
 
 def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
@@ -169,36 +195,23 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(axes | sums)
 
 
-def _search_tile(
-    quantizers: Mapping[int, Quantizer], queries: pa.Table, codes: pa.Table, count: int, confidence: float
-) -> pa.Table:
-    """Each query's nearest vectors within one block of the index.
-
-    The best estimates are reranked first. The worst of their exact cosines is the bar for all others.
-    """
-    found = [pa.table({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})]
-    if not len(queries) or not len(codes):
-        return found[0]
-    estimate = quantizers[queries["dimension"][0].as_py()].estimator(codes)
-    query_ids, ids = queries["id"].to_numpy(), codes["id"].to_numpy()
-    (asked, asked_lengths), (vectors, lengths) = vector_matrix(queries["vector"]), vector_matrix(codes["vector"])
-
-    def exact(query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        steps = np.array_split(np.arange(len(row)), len(row) * vectors.shape[1] // _RERANK_VALUES + 1)
-        products = [(asked[query[step]] * vectors[row[step]]).sum(axis=1) for step in steps]
-        return np.concatenate(products) / (asked_lengths[query] * lengths[row])
-
-    seeds = min(count, len(codes))
-    for strip in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _STRIP_ROWS)):
-        cosines, errors = estimate(asked[strip] / asked_lengths[strip, None])
-        is_own = query_ids[strip, None] == ids
-        cosines[is_own] = -np.inf
-        best = np.argpartition(cosines, -seeds, axis=1)[:, -seeds:]
-        scores = exact(np.repeat(strip, seeds), best.ravel()).reshape(best.shape)
-        bar = np.where(np.take_along_axis(is_own, best, axis=1), -np.inf, scores).min(axis=1, keepdims=True)
-        place, row = np.nonzero((cosines + confidence * errors >= bar - _ROUNDING) & ~is_own)
-        scores = exact(strip[place], row)
-        order = np.lexsort((ids[row], -scores, place))
-        top = order[np.arange(len(place)) - np.searchsorted(place, place) < count]
-        found.append(pa.table({"query_id": query_ids[strip[place[top]]], "id": ids[row[top]], "score": scores[top]}))
-    return pa.concat_tables(found).combine_chunks()
+def _search_codes(
+    quantizers: Mapping[int, Quantizer],
+    queries: Broadcast,
+    count: int,
+    confidence: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Each query's nearest vectors among all that one task reads."""
+    scans = {
+        dimension: [CodeScan(own[at : at + _STRIP_ROWS], count, confidence) for at in range(0, len(own), _STRIP_ROWS)]
+        for dimension, own in _by_dimension(queries.value)
+    }
+    for rows in (batch[at : at + _CODES_PER_STEP] for batch in batches for at in range(0, len(batch), _CODES_PER_STEP)):
+        for dimension, own in _by_dimension(rows):
+            estimate = quantizers[dimension].estimator(own)
+            for scan in scans.get(dimension, ()):
+                scan.visit(own, estimate)
+    for scan in chain(*scans.values()):
+        best = scan.leaders
+        yield pa.record_batch({"query_id": scan.ids[best.queries], "id": best.ids, "score": best.scores})

@@ -60,18 +60,18 @@ class Vectors(NamedTuple):
 
 
 class Leaders:
-    """Each query's ``count`` best matches so far with a score above 0: by query, descending score and then id.
+    """Each query's ``count`` best matches so far with a score above ``floor``: by query, descending score and then id.
 
-    ``bars`` has the score that a further match must reach, which is 0 until a query has all its matches.
+    ``bars`` has the score that a further match must reach, which is the floor until a query has all its matches.
     """
 
-    def __init__(self, queries: int, count: int, score_type: type):
-        self.count, self.bars = count, np.zeros(queries, score_type)
-        self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type)
+    def __init__(self, queries: int, count: int, floor: float):
+        self.count, self.floor, self.bars = count, floor, np.full(queries, floor)
+        self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.full(0, floor)
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Let further matches compete."""
-        good = np.flatnonzero((scores > 0) & (scores >= self.bars[queries]))
+        good = np.flatnonzero((scores > self.floor) & (scores >= self.bars[queries]))
         held, offered = (self.queries, self.ids, self.scores), (queries, ids, scores)
         queries, ids, scores = (np.append(old, new[good]) for old, new in zip(held, offered))
         order, ranks = np.lexsort((ids, -scores, queries)), ranges(1, np.bincount(queries))
