@@ -6,13 +6,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, sample_table, words
+from tests.llm.support import ODD_TEXTS, documents, huge_text, prose, sample_table, words
 from tests.support import column, frame, rows
 from tillcast.llm import queries
-from tillcast.llm.language_model import fit_language_model, score_texts
-from tillcast.llm.log_bilinear import LogBilinear, Normalised
+from tillcast.llm.language_model import FIRST_WORD, TAIL_CLASS_SIZE, Network, Tokens, fit_language_model, score_texts
+from tillcast.llm.log_bilinear import CLASS_SIZE, SHARED_ROWS, STEP, WIDTH, Learner, band_of
+from tillcast.llm.texts import BATCH_BYTES_SETTING
+
+# So small a head that most words lie in the tail, and so small lots that each round has several.
+AS_IF_HUGE = {"head_rows": FIRST_WORD + 2 * CLASS_SIZE, "lot_bytes": 100_000, "rounds": 2}
 
 
 def tokens(text):
@@ -20,38 +25,88 @@ def tokens(text):
 
 
 def assert_counted(row, text, counts):
-    base = sum(math.log10(counts[token] + 1) for token in tokens(text))
-    base -= len(tokens(text)) * math.log10(counts.total() + len(counts) + 1)
-    assert (row["n_tokens"], row["n_known"]) == (len(tokens(text)), sum(token in counts for token in tokens(text)))
+    own = tokens(text)
+    base = sum(math.log10(counts[token] + 1) for token in own) - len(own) * math.log10(counts.total() + len(counts) + 1)
+    assert (row["n_tokens"], row["n_known"]) == (len(own), sum(token in counts for token in own))
     assert row["base_score"] == pytest.approx(base, rel=1e-10) and -math.inf < row["score"] < 0
 
 
-@pytest.fixture
-def network():
-    dice = np.random.default_rng(0)
-    model = LogBilinear(contexts=5, unigram=dice.dirichlet(np.ones(1500)), width=4)
-    model.state[0] = dice.normal(0, 0.5, model.state.shape[1])
-    return model
-
-
-def test_probabilities_sum_to_one_after_every_context(network):
-    for context in [(0, 0), (1, 4), (4, 2)]:
-        logarithms = Normalised(network).log10_probabilities(np.tile(context, (1500, 1)), np.arange(1500))
-        assert (10**logarithms).sum() == pytest.approx(1, rel=1e-5)
-
-
-def test_the_gradient_is_that_of_the_contrastive_loss(network):
-    dice = np.random.default_rng(1)
-    contexts, targets, noise = dice.integers(5, size=(6, 2)), dice.integers(9, size=6), dice.integers(9, size=(2, 4))
-
-    def loss(weights):
-        embeddings, positions, outputs = network.parts(weights)
-        odds = np.exp(embeddings[contexts].reshape(6, -1) @ positions @ outputs[:, :-1].T + outputs[:, -1]) / 4
-        return sum(np.log1p(1 / odds[n, targets[n]]) + np.log1p(odds[n, noise[n // 3]]).sum() for n in range(6))
-
-    weights, step = network.state[0], dice.normal(0, 1e-6, network.state.shape[1])
-    expected = (loss(weights + step) - loss(weights - step)) / 2
-    assert network.gradient(contexts, targets, noise) @ step == pytest.approx(expected, rel=1e-4)
+@pytest.fixture(scope="module")
+def texts():
+    """Texts in two invented languages."""
+    dice = random.Random(0)
+    return [" ".join("xy"[number % 2] + word for word in prose(dice, 200)) for number in range(300)]
+
+
+@pytest.fixture(scope="module")
+def model(spark, texts):
+    return fit_language_model(documents(spark, texts, parts=1), **AS_IF_HUGE)
+
+
+def test_probabilities_of_all_words_sum_to_one_after_every_context(model):
+    network = Network(model.head(), model.rows.toArrow().sort_by("number")[model.head_rows :].to_batches())
+    symbols, shares = np.arange(SHARED_ROWS, model.row_count), np.ones(model.row_count)
+    for word in rows(model.rare_counts):
+        shares[word["shape"]] += word["count"] + 1
+    shares[SHARED_ROWS:FIRST_WORD] /= network.weights[SHARED_ROWS:FIRST_WORD]
+    assert model.row_count > model.head_rows + 500
+    for context in [(FIRST_WORD, FIRST_WORD + 1), (SHARED_ROWS, symbols[-1]), (symbols[-9], FIRST_WORD + 70)]:
+        logarithms = network.log10_probabilities(np.stack(np.broadcast_arrays(*context, symbols)), model.band_weights)
+        assert 10**logarithms @ shares[symbols] == pytest.approx(1, rel=1e-5)
+
+
+def test_scores_are_those_of_a_token_by_token_version(spark, texts, model):
+    stored = sorted(rows(model.rows), key=lambda row: row["number"])
+    vectors = np.array([np.frombuffer(row["vector"], np.int8) for row in stored])
+    embeddings, outputs = np.hsplit(vectors * float(STEP), 2)
+    weights, numbers = np.array([row["weight"] for row in stored]), np.arange(len(stored))
+    classes = numbers - numbers % np.where(numbers < model.head_rows, CLASS_SIZE, TAIL_CLASS_SIZE)
+    band_weights = np.bincount(band_of(numbers)[SHARED_ROWS:], weights[SHARED_ROWS:])
+    known = {row["token"]: row["number"] for row in stored[FIRST_WORD:]}
+    counts = Counter(token for text in texts for token in tokens(text))
+
+    def plain_score(text):
+        found, score = Tokens(pa.array([text])), 0
+        symbols = [known.get(token, shape) for token, shape in zip(found.hashes, found.shapes)]
+        padded = [symbols[-1]] * 2 + symbols
+        for token, first, second, own in zip(tokens(text), padded, padded[1:], symbols):
+            predicted = np.append((np.append(embeddings[first], embeddings[second]) @ embeddings[: 2 * WIDTH])[:-1], 1)
+            odds, band, is_sibling = np.exp(outputs @ predicted), band_of(own), classes == classes[own]
+            chance = odds[band] * weights[is_sibling].sum() / (odds[: len(band_weights)] @ band_weights)
+            score += math.log10(chance * odds[own] * (counts[token] + 1) / (odds[is_sibling] @ weights[is_sibling]))
+        return score
+
+    asked = [*texts[:4], "", "xka never seen ylo"]
+    for row in rows(score_texts(documents(spark, asked), model)):
+        assert_counted(row, asked[row["doc_id"]], counts)
+        assert row["score"] == pytest.approx(plain_score(asked[row["doc_id"]]), rel=1e-5)
+        assert row["doc_id"] >= 4 or row["score"] > row["base_score"] + 0.2 * row["n_tokens"]
+
+
+def test_the_model_and_its_scores_do_not_depend_on_partitions_or_batches(spark, texts, model, configure):
+    together = column(score_texts(documents(spark, texts, parts=1), model), "score", "doc_id")
+    configure(BATCH_BYTES_SETTING, 9000)
+    spread = fit_language_model(docs := documents(spark, texts, parts=32), **AS_IF_HUGE)
+    assert column(spread.rows, "vector", "number") == column(model.rows, "vector", "number")
+    assert column(score_texts(docs, spread), "score", "doc_id") == pytest.approx(together, rel=1e-6)
+
+
+def test_the_gradient_is_that_of_the_contrastive_loss():
+    dice, size = np.random.default_rng(1), SHARED_ROWS + 9
+    examples, bands, shares = dice.integers(SHARED_ROWS, size, (3, 64)), np.arange(size) % 3, np.array([0.5, 0.3, 0.2])
+    learner = Learner(dice.integers(-12, 13, (size, 2 * WIDTH), np.int8), bands, np.zeros(size), shares, seen=0)
+
+    def loss(embeddings, outputs):
+        predicted = embeddings[examples[:2].T].reshape(64, -1) @ embeddings[: 2 * WIDTH]
+        odds, total = np.exp(predicted[:, :-1] @ outputs[:, :-1].T + outputs[:, -1]) / 8, 0
+        for number, (own, target) in enumerate(zip(odds, examples[2])):
+            noise = examples[2, 32:40] if number < 32 else examples[2, :8]
+            total += np.log1p([*1 / own[[target, bands[target]]], *own[noise]]).sum() + 8 * shares @ np.log1p(own[:3])
+        return total
+
+    weights, step = np.array([learner.embeddings, learner.outputs], float), dice.normal(0, 1e-6, (2, size, WIDTH))
+    slopes = [own[places].ravel() @ gradient for own, (places, gradient) in zip(step, learner.gradients(examples))]
+    assert sum(slopes) == pytest.approx((loss(*weights + step) - loss(*weights - step)) / 2, rel=1e-4)
 
 
 def test_it_learns_word_order_from_two_words_back(spark):
@@ -70,19 +125,18 @@ def test_it_learns_what_follows_words_beyond_the_most_frequent_thousand(spark):
     pairs = documents(spark, ["hot sun", "wet sun", "wet rain", "hot rain"])
     right, wrong, also_right, also_wrong = column(score_texts(pairs, model), "score", "doc_id")
     assert right > wrong + 0.5 and right + also_right > wrong + also_wrong + 1
-    assert model.vocabulary.context_words == len({token for text in texts for token in tokens(text)})
+    assert model.row_count - FIRST_WORD == len({token for text in texts for token in tokens(text)})
 
 
 def test_rare_words_and_odd_rows_get_exact_counts(spark):
-    training = [*ODD_TEXTS, "one two two three", "three threes"]
-    model = fit_language_model(documents(spark, training), output_words=2, context_words=1, rounds=2)
+    training = [*ODD_TEXTS, huge_text(), "one two two three", "three threes"]
+    model = fit_language_model(documents(spark, training), rounds=2)
     records = [(number % 5 or None, text, 0) for number, text in enumerate([*training, *training, "never seen one"])]
     scored = rows(score_texts(frame(spark, "doc_id long, text string, score int", records), model))
     counts = Counter(token for text in training for token in tokens(text))
     assert Counter(row["doc_id"] for row in scored) == Counter(record[0] for record in records)
     for row in rows(score_texts(documents(spark, [record[1] for record in records]), model)):
         assert_counted(row, records[row["doc_id"]][1], counts)
-    assert model.vocabulary.rare_weights[ord("t")] == 1 + sum(counts[word] + 1 for word in ("two", "three", "threes"))
 
 
 def test_empty_tables(spark):

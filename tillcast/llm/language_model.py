@@ -1,237 +1,317 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
 Tokens are the words of a text (runs of anything but ASCII white space, with A-Z lower-cased, compared as 64-bit
-hashes) and then an end token. All training tokens are counted, in a table that grows with the corpus, and all of them
-train a log-bilinear network. The network predicts each frequent word, and for rare words their first byte. The rare
-words with that byte, and one unseen word, share its probability in proportion to their count plus one.
+hashes) and then an end token. All training tokens are counted, and all of them train a log-bilinear network. Every
+word that was seen a few times is a symbol of it, as context and as output, so the network grows with the corpus. Rarer
+words have too few examples for vectors of their own. They share a symbol, their *shape*, with those that begin alike.
+The words of a shape, and one unseen word, divide its probability in proportion to their count plus one.
 
-As context, every word that was seen a few times has an embedding of its own, so their number grows with the corpus.
-The others share one for each last byte, and so train the embeddings that unseen words get.
+The network is a table with a row per symbol. Its *head*, a bounded number of the most frequent, is broadcast. Rows of
+the *tail* are joined to the lots of texts that need them. A lot sends back only the rows that it has trained.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import from_lists, offsets_of, ranges, run_sums, to_bytes, to_lists
-from tillcast.llm.frames import hash_part
-from tillcast.llm.log_bilinear import LogBilinear, Normalised
+from tillcast.functions.batches import mix
+from tillcast.llm import log_bilinear
+from tillcast.llm.arrays import ArrowColumn, from_bytes, from_lists, offsets_of, run_sums, to_bytes, to_lists
+from tillcast.llm.frames import hash_part, part_count
+from tillcast.llm.log_bilinear import CLASS_SIZE, SHARED_ROWS, WIDTH, Learner, band_of, first_rows
 from tillcast.llm.texts import SLICE_BYTES, Words, sliced, text_or_empty
 from tillcast.llm.token_counts import Counted, apply_with_counts
+from tillcast.operators.ranking import number_rows
 from tillcast.session import checkpoint_as_table
 
-OUTPUT_WORDS = 16384
-MIN_CONTEXT_COUNT = 5
-WIDTH = 16
+MIN_COUNT = 5
 ROUNDS = 4
+LOT_BYTES = 24 << 20
+
+# The head takes 48 bytes a row. Classes in the tail are small, since a lot must fetch the whole class of a word.
+HEAD_ROWS = 1 << 20
+TAIL_CLASS_SIZE = 8
+
+SHAPES = 512
+FIRST_WORD = SHARED_ROWS + SHAPES
 
-# No word holds a space, so that byte can stand for the start and the end of a text.
-_EDGE = ord(" ")
 _END_TOKEN = 0
+_SHAPE_OF_FIRST_BYTES = (SHARED_ROWS + mix(np.arange(1 << 16)) % SHAPES).astype(np.int16)
+_EXAMPLES_PER_SHUFFLE = 1 << 19
+_ROWS_PER_TASK = 1 << 16
 
 # A cautious guess of the bytes of text per rare word, which only sizes the tasks.
 _BYTES_PER_RARE_WORD = 12
 
-# The tasks' changes to a network are added up in blocks of this many weights.
-_BLOCK_WEIGHTS, _BLOCKS_PER_TASK = 1 << 15, 64
-
 
 class Tokens:
-    """The tokens of several texts, with their first and last bytes."""
+    """The tokens of several texts, with the row of each one's shape."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: ArrowColumn):
         words = Words(texts)
+        first, second = words.data[words.starts], words.data[np.minimum(words.starts + 1, words.ends - 1)]
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self.hashes = np.insert(words.hashes, words.offsets[1:], _END_TOKEN)
-        self.initials, self.finals = (
-            np.insert(words.data[places], words.offsets[1:], _EDGE).astype(np.int32)
-            for places in (words.starts, words.ends - 1)
+        self.shapes = _SHAPE_OF_FIRST_BYTES.take(np.insert(first.astype(np.uint16) << 8 | second, words.offsets[1:], 0))
+
+
+class Network:
+    """The rows that one task has: the ``head``, and after it those of the ``tail`` that were fetched, in order."""
+
+    def __init__(self, head: tuple[np.ndarray, ...], tail: Iterable[pa.RecordBatch] = ()):
+        tail, self.head_rows = list(tail), len(head[0])
+        tokens, weights, rows = zip(head, *map(_arrays, tail))
+        numbers = [np.arange(self.head_rows), *[batch["number"].to_numpy() for batch in tail]]
+        self.words = pd.Index(np.concatenate(tokens)[FIRST_WORD:])
+        self.numbers, self.weights, self.rows = (
+            np.concatenate([*parts, np.zeros_like(parts[0][:CLASS_SIZE])]) for parts in (numbers, weights, rows)
         )
+        self.bands = band_of(self.numbers)
+
+    def examples(self, tokens: Tokens) -> np.ndarray:
+        """A column per token, with the rows of the two before it and its own. A text begins after two end tokens."""
+        places = self.words.get_indexer(tokens.hashes)
+        rows = np.where(places < 0, tokens.shapes, places + FIRST_WORD)
+        examples = np.stack([np.roll(rows, 2), np.roll(rows, 1), rows])
+        examples[0, tokens.offsets[:-1]] = rows[-1]
+        return examples
+
+    def log10_probabilities(self, examples: np.ndarray, band_weights: np.ndarray) -> np.ndarray:
+        """The log10 probability of each example's own row after its context."""
+        predicted, targets = log_bilinear.predicted_vectors(self.rows, examples[:2]), examples[2]
+        found = -np.log(band_weights)[bands := self.bands[targets]]
+        found += log_bilinear.band_log_probabilities(self.rows, band_weights, predicted, bands)
+        for size, chosen in ((CLASS_SIZE, targets < self.head_rows), (TAIL_CLASS_SIZE, targets >= self.head_rows)):
+            if chosen.any():
+                own, vectors = targets.compress(chosen), predicted.compress(chosen, axis=0)
+                within = log_bilinear.member_log_probabilities(self.rows, self.weights, vectors, own, size)
+                class_weights = np.add.reduceat(self.weights, np.arange(0, len(self.weights), size))
+                found[chosen] += within + np.log(class_weights[own // size])
+        return found / np.log(10)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent tokens and their counts, in descending order, and the weight of the rest by first byte.
+class LanguageModel:
+    """The stored network, the stored counts of the words that are too rare for it, and the totals of all counts.
 
-    ``context_tokens`` are those with an embedding of their own, in ascending order.
+    ``rows`` has each row's ``number``, ``token``, unigram ``weight`` and ``vector``.
     """
 
-    tokens: np.ndarray
-    counts: np.ndarray
-    rare_weights: np.ndarray
-    context_tokens: np.ndarray
+    rows: DataFrame
+    row_count: int
+    head_rows: int
+    band_weights: np.ndarray
+    rare_counts: DataFrame
     total: int
     distinct: int
 
-    @classmethod
-    def of(cls, counts: DataFrame, output_words: int, min_context_count: int, context_words: int | None) -> Vocabulary:
-        """The summary of a table of ``token``, ``initial`` and ``count``."""
-        embedded = counts.where(F.col("count") >= min_context_count)
-        if context_words is not None:
-            embedded = embedded.orderBy(F.desc("count"), "token").limit(context_words)
-        context = np.sort(embedded.select("token").toArrow()["token"].to_numpy())
-        top = counts.orderBy(F.desc("count"), "token").limit(output_words).toArrow()
-        by_initial = counts.groupBy("initial").agg(F.sum("count"), F.count("*")).collect()
-        initials, totals, distinct = np.array(by_initial, np.int64).reshape(-1, 3).T
-        weights = np.ones(256, np.int64)
-        weights[initials] += totals + distinct
-        np.subtract.at(weights, top["initial"].to_numpy(), top["count"].to_numpy() + 1)
-        frequent = top["token"].to_numpy(), top["count"].to_numpy()
-        return cls(*frequent, weights, context, int(totals.sum()), int(distinct.sum()))
-
     @property
-    def context_words(self) -> int:
-        """How many words have an embedding of their own. The symbols of the 256 last bytes follow theirs."""
-        return len(self.context_tokens)
-
-    def unigram(self) -> np.ndarray:
-        """The smoothed share of each output symbol."""
-        weights = np.concatenate([self.counts + 1, self.rare_weights])
-        return weights / weights.sum()
-
-    def examples(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's two context symbols and its output symbol. As context, a hardly seen word is its last byte."""
-        frequent = len(self.tokens)
-        ranks = pc.index_in(tokens.hashes, pa.array(self.tokens)).fill_null(frequent).to_numpy()
-        distinct, places = np.unique(tokens.hashes, return_inverse=True)
-        first, end = (np.searchsorted(self.context_tokens, distinct, side)[places] for side in ("left", "right"))
-        symbols = np.where(first < end, first, self.context_words + tokens.finals)
-        position, start = ranges(0, np.diff(tokens.offsets)), self.context_words + _EDGE
-        contexts = np.stack([np.where(position < back, start, np.roll(symbols, back)) for back in (2, 1)], axis=1)
-        return contexts, np.where(ranks < frequent, ranks, frequent + tokens.initials)
+    def has_tail(self) -> bool:
+        """Whether any row lies beyond the head."""
+        return self.row_count > self.head_rows
 
+    def head(self) -> tuple[np.ndarray, ...]:
+        """The tokens, weights and vectors of the rows that every task gets."""
+        return _arrays(self.rows.where(F.col("number") < self.head_rows).toArrow().sort_by("number"))
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The stored count of every training token, its summary, and the trained network."""
+    def in_lots(self, texts: DataFrame, lots: int, class_size: int) -> DataFrame:
+        """One task for each lot of texts, preceded by the tail's runs of ``class_size`` rows that hold their words.
 
-    counts: DataFrame
-    vocabulary: Vocabulary
-    network: Normalised
+        A row's lot, and its place there, follow from its ``key`` and ``text``, and not from how it was read.
+        """
+        dealt = texts.withColumn("draw", F.xxhash64("key", "text")).withColumn("lot", hash_part(lots, "draw"))
+        if self.has_tail:
+            tail = self.rows.where(F.col("number") >= self.head_rows).selectExpr("*", f"number DIV {class_size} AS run")
+            head = texts.sparkSession.sparkContext.broadcast(self.head()[0][FIRST_WORD:])
+            asked = dealt.select("lot", "text").mapInArrow(partial(_beyond_head, head), "lot int, token long")
+            fetched = asked.distinct().join(tail, "token").select("lot", "run").distinct().join(tail, "run")
+            dealt = dealt.unionByName(fetched.withColumn("draw", F.col("number")).drop("run"), allowMissingColumns=True)
+        return dealt.repartitionById(lots, "lot").sortWithinPartitions(F.col("text").isNotNull(), "draw")
 
 
 def fit_language_model(
     docs: DataFrame,
     *,
+    key: str = "doc_id",
     text: str = "text",
-    output_words: int = OUTPUT_WORDS,
-    min_context_count: int = MIN_CONTEXT_COUNT,
-    context_words: int | None = None,
-    width: int = WIDTH,
+    min_count: int = MIN_COUNT,
     rounds: int = ROUNDS,
+    head_rows: int = HEAD_ROWS,
+    lot_bytes: int = LOT_BYTES,
 ) -> LanguageModel:
-    """Count all tokens of ``docs``, and train on each of them once.
+    """Count all tokens of ``docs``, and train on each of them once. The model is the same on any partitioning.
 
-    Training takes ``rounds`` shares of the documents, each twice the one before. Every task trains a copy of the
-    network on its part of a share, and the copies are averaged. A null text is empty, so it is one end token.
-    Repeated rows count each time. Without any row, every token is unseen.
+    Training takes ``rounds`` shares of the documents, each twice the one before, in lots of about ``lot_bytes``. Each
+    lot trains a copy of the rows that it needs, and every row becomes the mean of the copies that were trained.
 
-    Words seen ``min_context_count`` times get a context embedding: all of them, unless ``context_words`` sets a limit.
+    Words seen ``min_count`` times are symbols; of equally frequent ones, that with the smaller hash comes first. A null
+    text is empty, so it is one end token, and a very long text is read whole. Repeated rows count each time, and other
+    columns are ignored. Without any row, every token is unseen.
     """
-    texts = docs.select(text_or_empty(text).alias("text"))
-    partial_counts = texts.mapInArrow(_count_tokens, "token long, initial int, count long")
-    counts = checkpoint_as_table(partial_counts.groupBy("token", "initial").agg(F.sum("count").alias("count")))
-    vocabulary = Vocabulary.of(counts, output_words, min_context_count, context_words)
-    network, seen = LogBilinear(vocabulary.context_words + 256, vocabulary.unigram(), width), 0
-    for number in range(rounds):
-        share = texts.where((hash_part(2**rounds - 1, "text") + 1).between(2**number, 2 ** (number + 1) - 1))
-        seen = _train_round(share, vocabulary, network, seen)
-    return LanguageModel(counts, vocabulary, Normalised(network))
+    if head_rows % CLASS_SIZE or head_rows < FIRST_WORD:
+        raise ValueError(f"The head must be a multiple of {CLASS_SIZE} rows, and at least {FIRST_WORD}.")
+    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    model, seen = _untrained(texts, min_count, head_rows), 0
+    texts = texts.withColumn("round", F.length(F.bin(hash_part(2**rounds - 1, "text", "key") + 1)))
+    sizes = dict(texts.groupBy("round").agg(F.sum(F.octet_length("text") + 1)).collect())
+    for number, size in sorted(sizes.items()):
+        lots, head = math.ceil(size / lot_bytes), docs.sparkSession.sparkContext.broadcast(model.head())
+        dealt = model.in_lots(texts.where(F.col("round") == number).drop("round"), lots, class_size=1)
+        copies = dealt.mapInArrow(partial(_train_lot, head, model.band_weights, seen), "number long, trained binary")
+        copies = copies.repartition(part_count(docs.sparkSession, model.row_count, _ROWS_PER_TASK), "number")
+        rows = model.rows.join(copies.mapInArrow(_mean_rows, "number long, trained binary"), "number", "left")
+        rows = rows.select("number", "token", "weight", F.coalesce("trained", "vector").alias("vector"))
+        model = replace(model, rows=checkpoint_as_table(rows))
+        seen += model.total * size // sum(sizes.values()) // lots
+        head.destroy()
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` and ``score``.
 
-    Both scores are log10 probabilities of the whole text: by add-one unigram counts, and by the model. A null text is
-    empty. Rows with a null or repeated key are scored like any other, other columns are ignored, and an empty table
-    gives an empty result. Frequent words are scored where the text is read; only the hashes of rare words are
-    shuffled, to fetch their counts.
+    Both scores are log10 probabilities of the whole text, however long: by add-one unigram counts, and by the model. A
+    null text is empty. Rows with a null or repeated key are scored like any other, other columns are ignored, and an
+    empty table gives an empty result. Unless the model has a tail, texts are scored where they are read, and only the
+    hashes of rare words are shuffled, to fetch their counts.
     """
-    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    spark, texts = docs.sparkSession, docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, n_tokens long, n_known long, base_score double, score double"
-    begun = texts.mapInArrow(partial(_score_symbols, model.vocabulary, model.network), f"{schema}, rare array<long>")
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_RARE_WORD)).first()[0] or 0
+    if model.has_tail:
+        texts = model.in_lots(texts, part_count(spark, size, LOT_BYTES), TAIL_CLASS_SIZE)
+    head = spark.sparkContext.broadcast(model.head())
+    score = partial(_score_lot, head, model.band_weights, model.total + model.distinct)
     scored = apply_with_counts(
-        begun,
+        texts.mapInArrow(score, f"{schema}, rare array<long>"),
         lambda lot: from_lists(lot["rare"]),
         _add_rare_words,
         schema,
-        total_tokens=size // _BYTES_PER_RARE_WORD + model.vocabulary.distinct,
-        counted_in=model.counts,
+        total_tokens=size // _BYTES_PER_RARE_WORD + model.distinct,
+        counted_in=model.rare_counts,
     )
     return scored.withColumnRenamed("key", key)
 
 
+def _untrained(texts: DataFrame, min_count: int, head_rows: int) -> LanguageModel:
+    """Count the tokens, and number the symbols. A word's weight is its count plus one."""
+    count = F.col("count")
+    counts = texts.select("text").mapInArrow(_count_tokens, "token long, shape short, count long")
+    counts = checkpoint_as_table(counts.groupBy("token", "shape").agg(F.sum(count).alias("count")))
+    total, distinct, frequent = counts.agg(F.sum(count), F.count("*"), F.count_if(count >= min_count)).first()
+    rare, words = counts.where(count < min_count), counts.where(count >= min_count)
+    unseen = texts.sparkSession.range(0, FIRST_WORD, 1, 1).selectExpr("id", f"int(id >= {SHARED_ROWS}) AS weight")
+    shapes = unseen.union(rare.select("shape", count + 1)).groupBy("id").agg(F.lit(0), F.sum("weight"))
+    words = number_rows(words, [F.desc("count"), "token"], "number", start=FIRST_WORD, as_type="bigint")
+    vector = F.arrow_udf(lambda numbers: _cells(first_rows(numbers.to_numpy())), "binary")
+    rows = words.select("number", "token", (count + 1).alias("weight")).union(shapes)
+    rows = checkpoint_as_table(rows.withColumn("vector", vector("number")))
+    band = F.arrow_udf(lambda numbers: pa.array(band_of(numbers.to_numpy())), "long")
+    bands = rows.where(F.col("number") >= SHARED_ROWS).select(band("number").alias("band"), "weight")
+    band_weights = np.array([weight for _, weight in sorted(bands.groupBy("band").sum("weight").collect())], float)
+    return LanguageModel(rows, FIRST_WORD + frequent, head_rows, band_weights, rare, total or 0, distinct)
+
+
+def _cells(rows: np.ndarray) -> pa.Array:
+    return to_bytes(rows.ravel(), 2 * WIDTH * np.arange(len(rows) + 1))
+
+
+def _vectors(column: ArrowColumn) -> np.ndarray:
+    return from_bytes(column)[0].view(np.int8).reshape(-1, 2 * WIDTH)
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return rows["token"].to_numpy(), rows["weight"].to_numpy(), _vectors(rows["vector"])
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, 2 * SLICE_BYTES):
         tokens = Tokens(batch["text"])
-        groups = pa.table({"token": tokens.hashes, "initial": tokens.initials}).group_by(["token", "initial"], False)
-        yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
-
-
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, seen: int) -> int:
-    """Move ``network`` to the mean of the tasks' copies, weighted by their tokens. Returns how many it has now seen."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
-    weights = network.state.reshape(-1)
-    starts = range(0, len(weights), _BLOCK_WEIGHTS)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = shared.value
-        own, random, count = before.with_state(before.state), np.random.default_rng(seen), 0
-        for batch in sliced(batches):
-            contexts, targets = known.examples(Tokens(batch["text"]))
-            own.learn(contexts, targets, seen + count, random)
-            count += len(targets)
-        own.state -= before.state
-        for start in starts if count else ():
-            change = own.state.reshape(-1)[start : start + _BLOCK_WEIGHTS]
-            yield _block(start, np.append(count * change, np.float32([count, 1])))
-
-    schema, tokens, tasks = "start long, sums binary", 0, 1
-    changes = texts.mapInArrow(train, schema).repartition(-(-len(starts) // _BLOCKS_PER_TASK), "start")
-    for start, stored in changes.mapInArrow(_add_blocks, schema).toLocalIterator():
-        change, (tokens, tasks) = np.split(np.frombuffer(stored, np.float32), [-2])
-        weights[start : start + len(change)] += change / tokens
-    shared.destroy()
-    return seen + int(tokens / tasks)
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for start, stored in zip(*batch.to_pydict().values()):
-            totals[start] = totals.get(start, 0) + np.frombuffer(stored, np.float32).astype(np.float64)
-    return (_block(start, sums.astype(np.float32)) for start, sums in totals.items())
+        places, distinct = pd.factorize(tokens.hashes)
+        shapes = np.zeros(len(distinct), np.int16)
+        shapes[places] = tokens.shapes
+        yield pa.record_batch({"token": distinct, "shape": shapes, "count": np.bincount(places)})
 
 
-def _block(start: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "sums": to_bytes(sums, np.array([0, len(sums)]))})
+def _beyond_head(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = pd.Index(head.value)
+    for batch in sliced(batches):
+        tokens = Tokens(batch["text"])
+        lots = batch["lot"].to_numpy().repeat(np.diff(tokens.offsets))
+        asked = pa.record_batch({"lot": lots, "token": tokens.hashes})
+        yield asked.filter(known.get_indexer(tokens.hashes) < 0)
 
 
-def _score_symbols(vocabulary: Vocabulary, network: Normalised, batches: Iterator[pa.RecordBatch]):
+def _unpack(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> tuple[Network, Iterator[pa.RecordBatch]]:
+    """A task's network, with the rows that precede its texts, and slices of those texts."""
+    tail, begun = [], []
+    for batch in batches:
+        fetched = batch["text"].null_count
+        tail += [batch[:fetched]] if fetched else []
+        if fetched < len(batch):
+            begun = [batch[fetched:]]
+            break
+    return Network(head.value, tail), sliced(chain(begun, batches))
+
+
+def _train_lot(
+    head: Broadcast, band_weights: np.ndarray, seen: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Examples are shuffled in fixed numbers, so the size of the batches in which they come makes no difference."""
+    (network, texts), weight = _unpack(head, batches), band_weights.sum()
+    learner = Learner(network.rows, network.bands, network.weights / weight, band_weights / weight, seen)
+    waiting = np.zeros((3, 0), np.intp)
+    for batch in texts:
+        waiting = np.hstack([waiting, network.examples(Tokens(batch["text"]))])
+        while waiting.shape[1] > _EXAMPLES_PER_SHUFFLE:
+            ready, waiting = np.hsplit(waiting, [_EXAMPLES_PER_SHUFFLE])
+            learner.learn(ready)
+    learner.learn(waiting)
+    places, rows = learner.touched_rows()
+    yield pa.record_batch({"number": network.numbers[places], "trained": _cells(rows)})
+
+
+def _mean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's mean over its trained copies. Sums of whole numbers are the same in any order."""
+    numbers, sums = pd.Index([], np.int64), np.zeros((2 * WIDTH + 1, 0), np.int64)
+    for batch in batches:
+        own = batch["number"].to_numpy()
+        if len(new := np.unique(own[numbers.get_indexer(own) < 0])):
+            numbers, sums = pd.Index(np.append(numbers, new)), np.pad(sums, ((0, 0), (0, len(new))))
+        places = numbers.get_indexer(own)
+        for total, values in zip(sums, [*_vectors(batch["trained"]).T.astype(np.int64, order="C"), 1]):
+            np.add.at(total, places, values)
+    means = np.rint(sums[:-1] / sums[-1]).T.astype(np.int8)
+    yield pa.record_batch({"number": numbers.to_numpy(), "trained": _cells(means)})
+
+
+def _score_lot(
+    head: Broadcast, band_weights: np.ndarray, weight: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Score each text as if none of its rare words had been seen, and list those words."""
-    frequent = len(vocabulary.tokens)
-    base = np.log10(np.pad(vocabulary.counts, (0, 256)) + 1) - np.log10(vocabulary.total + vocabulary.distinct + 1)
-    within_symbol = -np.log10(np.pad(vocabulary.rare_weights, (frequent, 0), constant_values=1))
-    for batch in sliced(batches):
+    network, texts = _unpack(head, batches)
+    for batch in texts:
         tokens = Tokens(batch["text"])
-        contexts, targets = vocabulary.examples(tokens)
-        is_rare, offsets = targets >= frequent, tokens.offsets
+        examples, offsets = network.examples(tokens), tokens.offsets
+        is_rare, log_weights = examples[2] < FIRST_WORD, np.log10(network.weights[examples[2]])
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "n_tokens": np.diff(offsets),
                 "n_known": run_sums(~is_rare, offsets),
-                "base_score": run_sums(base[targets], offsets),
-                "score": run_sums(network.log10_probabilities(contexts, targets) + within_symbol[targets], offsets),
+                "base_score": run_sums(log_weights * ~is_rare - np.log10(weight + 1), offsets),
+                "score": run_sums(network.log10_probabilities(examples, band_weights) - log_weights * is_rare, offsets),
                 "rare": to_lists(tokens.hashes[is_rare], offsets_of(run_sums(is_rare, offsets))),
             }
         )

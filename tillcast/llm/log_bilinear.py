@@ -1,130 +1,182 @@
 """A log-bilinear model of the next symbol given the last two, trained by noise-contrastive estimation.
 
 After Mnih and Teh (2012). The embeddings of the context symbols, each times the matrix of its position, add up to a
-predicted vector. A symbol's logit is the product of that vector with its own, plus a bias, plus the logarithm of its
-unigram probability. The unigram distribution is also the noise, so the untrained model is the unigram model.
+predicted vector, whose last coordinate is 1. A symbol's logit is the product of that vector with its output vector,
+plus the logarithm of its unigram weight. The unigram distribution is also the noise, so the untrained model is the
+unigram model.
+
+Symbols are numbered by frequency. Neighbours form a *class*, and classes form *bands* that double in size and have
+output vectors of their own. The softmax is exact, and costs the same however many symbols there are:
+
+    P(symbol) = softmax over the bands * the class's share of its band's weight * softmax over the class
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_NOISE_SAMPLES = 16
-_NOISE_TABLE = 1 << 20
-_LEARNING_RATE = 0.2
-_FIRST_SQUARES = 2.0
-_SMALLEST_BATCH, _LARGEST_BATCH = 512, 16384
-_CONTEXT_BLOCK, _OUTPUT_BLOCK = 96, 640
-
-# So many examples share one draw of noise, which turns their noise logits into one matrix product.
-_GROUP = 32
-
-
-class LogBilinear:
-    """``state`` has all weights in its first row and Adagrad's sums in its second, so that models can be averaged."""
-
-    def __init__(self, contexts: int, unigram: np.ndarray, width: int, state: np.ndarray | None = None):
-        self.contexts, self.unigram, self.width = contexts, unigram, width
-        self.state = state
-        if state is None:
-            self.state = np.zeros((2, (contexts + 2 * width) * width + len(unigram) * (width + 1)), np.float32)
-            embeddings, positions, _ = self.parts(self.state[0])
-            random = np.random.default_rng(0)
-            embeddings[:] = random.normal(0, 0.1, embeddings.shape)
-            positions[:] = random.normal(0, width**-0.5, positions.shape)
-            self.state[1] = _FIRST_SQUARES
-
-    def with_state(self, state: np.ndarray) -> LogBilinear:
-        """A model of the same shape with a copy of ``state``."""
-        return LogBilinear(self.contexts, self.unigram, self.width, state.astype(np.float32).reshape(2, -1))
-
-    def parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the context embeddings, the two stacked position matrices, and the output vectors with biases."""
-        width = self.width
-        embeddings, positions, outputs = np.split(flat, np.cumsum([self.contexts * width, 2 * width * width]))
-        return embeddings.reshape(-1, width), positions.reshape(-1, width), outputs.reshape(-1, width + 1)
-
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, seen: int, random: np.random.Generator) -> None:
-        """One Adagrad pass over the examples in random order. Batches grow with the examples ``seen`` before."""
-        slots = np.diff(np.rint(np.cumsum(self.unigram) * _NOISE_TABLE), prepend=0).astype(int)
-        noise = np.repeat(np.arange(len(slots), dtype=np.int32), slots)
-        order, done = random.permutation(len(targets)), 0
-        embedded, (weights, squares) = np.split(self.state, [self.contexts * self.width], axis=1)
-        embeddings, embedding_squares = (row.reshape(-1, self.width) for row in embedded)
-        while done < len(order):
-            size = min(max((seen + done) // 64, _SMALLEST_BATCH), _LARGEST_BATCH)
-            batch = order[done : done + size - size % _GROUP]
-            done += len(batch)
-            groups = -(-len(batch) // _GROUP)
-            batch = np.resize(batch, groups * _GROUP)
-            drawn = noise[random.integers(len(noise), size=(groups, _NOISE_SAMPLES))]
-            symbols, by_symbols, gradient = self._sparse_gradient(contexts.take(batch, axis=0), targets[batch], drawn)
-            embedding_squares[symbols] = summed = embedding_squares[symbols] + by_symbols * by_symbols
-            embeddings[symbols] -= _LEARNING_RATE * by_symbols / np.sqrt(summed)
-            squares += gradient * gradient
-            weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
-
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss in telling targets from noise. A row of ``noise`` serves a run of examples."""
-        symbols, by_symbols, by_rest = self._sparse_gradient(contexts, targets, noise)
-        by_embeddings = np.zeros((self.contexts, self.width), np.float32)
-        by_embeddings[symbols] = by_symbols
-        return np.append(by_embeddings, by_rest)
-
-    def _sparse_gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The context symbols in use, the gradient by their embeddings, and that by positions and outputs."""
-        embeddings, positions, outputs = self.parts(self.state[0])
-        symbols, places = np.unique(contexts, return_inverse=True)
-        inputs = embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        predicted = np.pad(inputs @ positions, ((0, 0), (0, 1)), constant_values=1)
-        grouped = predicted.reshape(len(noise), -1, self.width + 1)
-        real, fake = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
-        log_odds = float(np.log(noise.shape[1]))
-        by_real = 0.5 * np.tanh(0.5 * (np.einsum("ij,ij->i", predicted, real) - log_odds))[:, None] - 0.5
-        by_fake = 0.5 * np.tanh(0.5 * (grouped @ fake.transpose(0, 2, 1) - log_odds)) + 0.5
-        by_predicted = (by_real * real + (by_fake @ fake).reshape(predicted.shape))[:, :-1]
-
-        by_symbols, by_outputs = np.zeros((len(symbols), self.width), np.float32), np.zeros_like(outputs)
-        _add_rows(by_symbols, places, by_predicted @ positions.T)
-        _add_rows(by_outputs, targets, by_real * predicted)
-        _add_rows(by_outputs, noise, by_fake.transpose(0, 2, 1) @ grouped)
-        return symbols, by_symbols, np.append(inputs.T @ by_predicted, by_outputs)
-
-
-class Normalised:
-    """A trained model that divides by the exact softmax denominator of every context.
-
-    There are too many pairs of context symbols for a table. So the denominators are computed for the distinct pairs
-    at hand, by matrix products over blocks that fit the processor's cache.
+from tillcast.functions.batches import mix
+from tillcast.llm.arrays import offsets_of, ranges
+
+# A symbol's row is its embedding and then its output vector, stored as bytes in units of STEP.
+WIDTH = 16
+STEP = np.float32(1 / 32)
+
+# The first rows are no symbols. Their embeddings are the position matrices, and their outputs those of the bands.
+SHARED_ROWS = CLASS_SIZE = 64
+
+_SINGLE_CLASS_BANDS = 16
+_LEARNING_RATE, _FIRST_SQUARES, _SQUARES_PER_EXAMPLE = 0.2, 1.0, 0.3
+_SMALLEST_BATCH, _LARGEST_BATCH = 512, 8192
+
+# So many examples share one draw of noise, or one class's outputs, which turns their logits into one matrix product.
+_GROUP, _NOISE_SAMPLES = 32, 8
+_GROUPS_PER_SWEEP = 64
+
+
+def first_rows(numbers: np.ndarray) -> np.ndarray:
+    """The rows before training: small embeddings that follow from their numbers, and outputs of zero."""
+    rows = np.zeros((len(numbers), 2 * WIDTH), np.int8)
+    noise = mix((numbers[:, None] + 1) * WIDTH + np.arange(WIDTH // 8)).view(np.int8)
+    rows[:, :WIDTH] = np.rint(noise / np.where(numbers < SHARED_ROWS, np.float32(9), np.float32(23))[:, None])
+    return rows
+
+
+def band_of(numbers: np.ndarray) -> np.ndarray:
+    """The band of each symbol. The most frequent classes are a band each."""
+    classes = numbers // CLASS_SIZE - 1
+    return np.minimum(classes, _SINGLE_CLASS_BANDS - 1) + np.frexp(classes // _SINGLE_CLASS_BANDS)[1]
+
+
+class Learner:
+    """Trains some stored ``rows``, of which the first are the shared ones, with Adagrad row by row.
+
+    ``seen`` examples have shaped them so far, and each row has had its ``shares`` of those, which sets its first steps.
     """
 
-    def __init__(self, model: LogBilinear):
-        embeddings, positions, outputs = model.parts(model.state[0])
-        self.embeddings, self.positions = embeddings.copy(), positions.copy()
-        self.outputs, self.biases = outputs[:, :-1].copy(), outputs[:, -1] + np.log(model.unigram)
-
-    def log10_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each target after its pair of context symbols."""
-        symbols = len(self.embeddings)
-        pairs, places = np.unique(contexts[:, 0].astype(np.int64) * symbols + contexts[:, 1], return_inverse=True)
-        inputs = self.embeddings.take(np.stack(np.divmod(pairs, symbols), axis=1), axis=0)
-        predicted = inputs.reshape(-1, len(self.positions)) @ self.positions
-        logits = np.einsum("ij,ij->i", predicted.take(places, axis=0), self.outputs.take(targets, axis=0))
-        return (logits + self.biases[targets] - np.log(self._totals(predicted))[places]) / np.log(10)
-
-    def _totals(self, predicted: np.ndarray) -> np.ndarray:
-        totals = np.zeros(len(predicted))
-        for start in range(0, len(self.outputs), _OUTPUT_BLOCK):
-            block = slice(start, start + _OUTPUT_BLOCK)
-            vectors, weights = self.outputs[block].T.copy(), np.exp(self.biases[block]).astype(np.float32)
-            for first in range(0, len(predicted), _CONTEXT_BLOCK):
-                some = slice(first, first + _CONTEXT_BLOCK)
-                logits = predicted[some] @ vectors
-                totals[some] += np.exp(logits, out=logits) @ weights
-        return totals
-
-
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows may repeat; NumPy is much faster at this in one dimension."""
-    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    def __init__(self, rows: np.ndarray, bands: np.ndarray, shares: np.ndarray, band_shares: np.ndarray, seen: int):
+        self.embeddings, self.outputs = (half * STEP for half in np.hsplit(rows, 2))
+        self.bands, self.band_shares, self.seen = bands, band_shares.astype(np.float32), seen
+        self.squares = np.tile((_FIRST_SQUARES + _SQUARES_PER_EXAMPLE * seen * shares).astype(np.float32), (2, 1))
+        self.squares[:, :SHARED_ROWS] += _SQUARES_PER_EXAMPLE * seen / len(band_shares)
+        self.is_touched, self._slots = np.zeros(len(rows), bool), np.zeros(len(rows), np.int32)
+
+    def learn(self, examples: np.ndarray) -> None:
+        """One pass in random order over columns of two context rows and a target row. Batches grow as it goes."""
+        order, done = np.random.default_rng(self.seen).permutation(examples.shape[1]), 0
+        while done < len(order):
+            size = min(max(self.seen // 64, _SMALLEST_BATCH), _LARGEST_BATCH) // _GROUP * _GROUP
+            batch = order[done : done + size]
+            done, self.seen = done + size, self.seen + len(batch)
+            gradients = self.gradients(examples.take(np.resize(batch, -(-len(batch) // _GROUP) * _GROUP), axis=1))
+            for table, squares, gradient in zip((self.embeddings, self.outputs), self.squares, gradients):
+                self._descend(table, squares, *gradient)
+
+    def gradients(self, examples: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Rows, which may repeat, and their gradients: for the embeddings and for the outputs.
+
+        The loss is that of telling each target, and its band, from noise. A group's noise is the first targets of the
+        group before it. Bands are so few that their noise is not drawn but taken at its expectation.
+        """
+        contexts, targets, each = examples[:2].T.ravel(), examples[2], np.arange(examples.shape[1])
+        noise = np.roll(targets.reshape(-1, _GROUP), 1, axis=0)[:, :_NOISE_SAMPLES]
+        positions, band_outputs = self.embeddings[: 2 * WIDTH], self.outputs[: len(self.band_shares)]
+        inputs = self.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
+        predicted = _predict(inputs, positions)
+        grouped = predicted.reshape(-1, _GROUP, WIDTH)
+        real, fake = self.outputs.take(targets, axis=0), self.outputs.take(noise, axis=0)
+
+        by_real = _chance_of_real(np.einsum("ij,ij->i", predicted, real))[:, None] - 1
+        by_fake = _chance_of_real(grouped @ fake.mT)
+        chances = _chance_of_real(band_outputs @ predicted.T)
+        by_bands, own = chances * (_NOISE_SAMPLES * self.band_shares[:, None]), self.bands[targets] * len(each) + each
+        by_bands.ravel()[own] += chances.take(own) - 1
+        by_predicted = by_real * real + (by_fake @ fake).reshape(predicted.shape) + by_bands.T @ band_outputs
+        by_predicted[:, -1] = 0
+        embeddings = [(contexts, by_predicted @ positions.T), (np.arange(len(positions)), inputs.T @ by_predicted)]
+        outputs = [(targets, by_real * predicted), (noise, by_fake.mT @ grouped)]
+        outputs.append((np.arange(len(band_outputs)), by_bands @ predicted))
+        return [tuple(np.concatenate(column, axis=None) for column in zip(*parts)) for parts in (embeddings, outputs)]
+
+    def touched_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the rows that have been trained, and those rows as they are stored."""
+        places = np.flatnonzero(self.is_touched)
+        halves = (np.rint(table[places] / STEP).clip(-127, 127) for table in (self.embeddings, self.outputs))
+        return places, np.hstack([half.astype(np.int8) for half in halves])
+
+    def _descend(self, table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+        self._slots[rows] = each = np.arange(len(rows), dtype=np.int32)
+        distinct = rows.compress(self._slots[rows] == each)
+        self._slots[distinct], self.is_touched[distinct] = each[: len(distinct)], True
+        # As complex numbers, two weights are added at a time.
+        summed, pairs = np.zeros((len(distinct), WIDTH), np.float32), np.arange(len(distinct) * WIDTH // 2)
+        cells = pairs.reshape(len(distinct), -1).take(self._slots[rows], axis=0)
+        np.add.at(summed.view(np.complex64).ravel(), cells.ravel(), gradients.view(np.complex64))
+        squares[distinct] = total = squares[distinct] + np.einsum("ij,ij->i", summed, summed) / WIDTH
+        summed *= (_LEARNING_RATE / np.sqrt(total))[:, None]
+        table[distinct] = table.take(distinct, axis=0) - summed
+
+
+def predicted_vectors(rows: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The predicted vector for each column of two context rows."""
+    inputs = rows.reshape(-1, WIDTH).take(2 * contexts.T, axis=0).reshape(-1, 2 * WIDTH).astype(np.float32)
+    return _predict(inputs, rows[: 2 * WIDTH, :WIDTH] * STEP**2)
+
+
+def band_log_probabilities(
+    rows: np.ndarray, weights: np.ndarray, predicted: np.ndarray, bands: np.ndarray
+) -> np.ndarray:
+    """The natural logarithm of each band's probability, given the unigram ``weights`` of all bands."""
+    outputs, found = _with_priors(rows[: len(weights)], weights), []
+    for start in range(0, len(bands), _GROUP * _GROUPS_PER_SWEEP):
+        some = slice(start, start + _GROUP * _GROUPS_PER_SWEEP)
+        found.append(_log_softmax((outputs @ predicted[some].T)[None], bands[None, some]))
+    return np.concatenate(found, axis=None)
+
+
+def member_log_probabilities(
+    rows: np.ndarray, weights: np.ndarray, predicted: np.ndarray, targets: np.ndarray, size: int
+) -> np.ndarray:
+    """The natural logarithm of each target row's probability within its class, the aligned run of ``size`` rows.
+
+    Targets are sorted by class into tiles, so that a tile's logits are the product of two small matrices.
+    """
+    classes = targets // size
+    order, counts = classes.astype(np.min_scalar_type(len(rows) // size)).argsort(kind="stable"), np.bincount(classes)
+    tiles = -(-counts // _GROUP)
+    seats, tile_class = ranges(_GROUP * offsets_of(tiles)[:-1], counts), np.arange(len(counts)).repeat(tiles)
+    seated, found = np.zeros((len(tile_class), _GROUP), np.intp), np.zeros((len(tile_class), _GROUP), np.float32)
+    seated.put(seats, order)
+    for start in range(0, len(seated), _GROUPS_PER_SWEEP):
+        some = slice(start, start + _GROUPS_PER_SWEEP)
+        distinct, places = np.unique(tile_class[some], return_inverse=True)
+        members = distinct[:, None] * size + np.arange(size)
+        outputs = _with_priors(rows.take(members, axis=0), weights[members]).take(places, axis=0)
+        found[some] = _log_softmax(outputs @ predicted.take(seated[some], axis=0).mT, targets[seated[some]] % size)
+    result = np.zeros(len(targets))
+    result[order] = found.take(seats)
+    return result
+
+
+def _predict(inputs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    predicted = inputs @ positions
+    predicted[:, -1] = 1
+    return predicted
+
+
+def _chance_of_real(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * (logits - np.log(_NOISE_SAMPLES, dtype=np.float32)))
+
+
+def _with_priors(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Output vectors whose bias includes the logarithm of their weight. A row without weight is only padding."""
+    outputs = rows[..., WIDTH:] * STEP
+    outputs[..., -1] += np.log(np.maximum(weights, 1e-20), dtype=np.float32)
+    return outputs
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For a stack of matrices with one example to a column, the logarithm of the softmax at each ``chosen`` row."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = np.take_along_axis(logits, chosen[:, None], axis=1)[:, 0]
+    return own - np.log(np.ones(logits.shape[1], np.float32) @ np.exp(logits, out=logits))

@@ -145,7 +145,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models learned from six folds in seven."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(7).eqNullSafe(2)
     model = fit_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
