@@ -215,10 +215,11 @@ def assert_extracted(template):
         '<p><a href="/x">@</a></p><ul><li><a href="/1">@</a></li><li><a href="/2">@</a></li></ul>',
         "<h2>Ingredients</h2><div><table><tr><th>Amount</th><th>Name</th></tr><tr><td>@</td></tr></table></div>",
         '<div><h2>Ingredients</h2></div><p class="serves">Serves four.</p>',
+        '<div class="recipe-header"><h2>Method</h2></div><table><tr class="header"><th>Step</th></tr></table>',
         '<div class="ad-slot">NO @</div><div class="related-stories"><h3>NO</h3><p><a href="/x">NO @</a></p></div>',
         '<div class="reader-comments">' + "<div><h4>NO</h4><p>NO @</p></div>" * 3 + "</div>",
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_inside_the_article_only_furniture_is_dropped(container, block):
     assert_extracted(f"<nav>NO</nav><{container}><h1>@</h1><p>@</p>{block}<p>@</p></{container}><footer>NO</footer>")
@@ -241,6 +242,11 @@ def test_what_holds_the_only_article_is_never_dropped(around):
     assert_extracted("<header><h1>NO</h1></header>" + around.format("<h2>@</h2><p>@</p><p>@</p>"))
 
 
+def test_chapters_and_a_posts_own_header_belong_to_the_article():
+    assert_extracted('<main><section id="intro"><p>@</p></section><section id="related-work"><p>@</p></section></main>')
+    assert_extracted('<nav>NO</nav><div><div class="post-header"><h1>@</h1></div><div><p>@</p><p>@</p></div></div>')
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

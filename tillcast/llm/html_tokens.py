@@ -53,6 +53,9 @@ _BLOCK_TAGS = PROSE_TAGS | frozenset(
 _BREAK_TAGS = frozenset({"body", "br", "head", "hr", "html"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
+# Whatever these are called, such as "header", they only head a part of the text.
+TITLE_TAGS = HEADINGS | {"caption", "th", "thead"}
+
 # These stand within a line, and what they hold is no text of the page.
 _EMBEDDED_TAGS = frozenset("audio button canvas object select svg template video".split())
 
@@ -136,7 +139,7 @@ def is_furniture(words: Sequence[str]) -> bool:
 
 def is_suspect(words: Sequence[str]) -> bool:
     """Whether a part of one of its names hints at furniture, which alone proves nothing."""
-    return words[0] not in ("article", "main", *HEADINGS) and not FURNITURE_WORDS.isdisjoint(words)
+    return words[0] not in ("article", "main", *TITLE_TAGS) and not FURNITURE_WORDS.isdisjoint(words)
 
 
 def read_page(markup: str) -> Page:
@@ -245,8 +248,8 @@ def _describe(token: str) -> tuple[str, str]:
         for attribute in naming
         for name in attributes.get(attribute, "").split()
     ]
-    telling = FURNITURE_WORDS - _TOPIC_WORDS if tag == "section" else FURNITURE_WORDS
-    is_named = tag not in HEADINGS and any(name & telling and name - FURNITURE_WORDS <= _LAYOUT_WORDS for name in names)
+    harmless = FURNITURE_WORDS if tag in TITLE_TAGS else {"section": _TOPIC_WORDS, "tr": {"header"}}.get(tag, set())
+    is_named = any(name & FURNITURE_WORDS - harmless and name - FURNITURE_WORDS <= _LAYOUT_WORDS for name in names)
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or {"hidden"} in names
     is_declared = is_named or is_hidden or _INVISIBLE.search(attributes.get("style", ""))
     return tag, " ".join([tag, *sorted(set().union(*names)), *[_DECLARED] * bool(is_declared)])

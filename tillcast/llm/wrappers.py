@@ -18,7 +18,16 @@ from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
-from tillcast.llm.html_tokens import HEADINGS, LANDMARK_TAGS, PROSE_TAGS, TEXT, Page, is_furniture, is_suspect
+from tillcast.llm.html_tokens import (
+    HEADINGS,
+    LANDMARK_TAGS,
+    PROSE_TAGS,
+    TEXT,
+    TITLE_TAGS,
+    Page,
+    is_furniture,
+    is_suspect,
+)
 
 GROUP = ""
 
@@ -31,9 +40,12 @@ _MENU_LINK_SHARE, _SUSPECT_LINK_SHARE = 0.9, 0.5
 
 # Boxes, what keeps a box from being a menu or a notice, and the regions that show that an article has no container.
 _BOX_TAGS = frozenset({"address", "center", "div", "section"})
-_ARTICLE_TAGS = HEADINGS | {"blockquote", "dt", "figcaption", "pre", "table"}
+_ARTICLE_TAGS = TITLE_TAGS | {"blockquote", "dt", "figcaption", "pre", "table"}
 _PAGE_TAGS = frozenset({"body", "table", "tbody", "tr"})
 
+# With one of these in its name, a header is that of the article and not of the site.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+
 # How much less template text and lists of records, such as comments, count in the search for the article.
 _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.1, 0.3
 
@@ -293,10 +305,11 @@ def _without_furniture(term: Term, page_weight: float, is_lenient: bool, in_arti
     in_article, parts = in_article or _is_marked(term), []
     for part in term.parts:
         words = part.label.split()
-        is_doubted = is_furniture(words) or (is_suspect(words) and term.tag != "article")
+        is_chapter = term.tag == "article" or (in_article and part.tag == "section")
+        is_doubted = is_furniture(words) or (is_suspect(words) and not is_chapter)
         if not is_doubted or _wraps_article(part, page_weight, is_lenient):
             parts.append(_without_furniture(part, page_weight, is_lenient, in_article) if part.parts else part)
-        elif in_article and "header" in words:
+        elif "header" in words and (in_article or not _ARTICLE_WORDS.isdisjoint(words)):
             parts += [below for below in _descendants(part) if below.tag in LANDMARK_TAGS]
     return term._replace(parts=tuple(parts))
 
@@ -330,7 +343,8 @@ def _is_template(box: Term, fair_share: float) -> bool:
     below = _descendants(box)
     slots = [one for one in below if one.filling]
     is_fixed = all(slot.filling.is_constant and slot.filling.articles >= fair_share for slot in slots)
-    if is_suspect(box.label.split()):
+    is_title = set(_own_slots(one for one in below if one.tag in TITLE_TAGS)).issuperset(box.own)
+    if is_suspect(box.label.split()) and not is_title:
         records = [one for one in below if one.repeated and len(one.parts) > 1 and one.tag in ("article", "div")]
         return is_fixed or bool(records) or _is_linked(slots, _SUSPECT_LINK_SHARE)
     return (is_fixed or _is_linked(slots, _MENU_LINK_SHARE)) and _ARTICLE_TAGS.isdisjoint(one.tag for one in below)
