@@ -71,12 +71,12 @@ def test_long_runs_take_linear_time(unit):
 
 def test_odd_rows_repeats_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, *["é" * 50_000 + " a@b.example"] * 2]
-    table = frame(spark, "text string, spans int", [(text, 1) for text in texts])
+    table = frame(spark, "text string, spans int, redacted int", [(text, 1, 2) for text in texts])
     found = rows(pii.with_redacted(pii.with_spans(table)))
     span = {"kind": "email", "start": 50_001, "end": 50_012, "score": 0.9}
     assert [row["spans"] for row in found] == [[]] * len(ODD_TEXTS) + [[span]] * 2
     assert [row["redacted"] for row in found] == [None] * len(ODD_TEXTS) + ["é" * 50_000 + " [EMAIL]"] * 2
-    assert rows(pii.with_spans(documents(spark, []))) == []
+    assert rows(pii.with_redacted(pii.with_spans(documents(spark, [])))) == []
 
 
 def test_the_sample_corpus(spark, small_dir):

@@ -7,9 +7,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, edited, prose
-from tests.support import frame, rows
+from tests.llm.support import ODD_TEXTS, edited, huge_text, prose
+from tests.support import column, frame, rows
 from tillcast.llm import queries
+from tillcast.session import checkpoint_as_table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -53,3 +54,14 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, corpus, name, stage
     }
     assert result.dtypes == table.dtypes
     assert sorted((tuple(row.values()) for row in rows(result)), key=repr) == sorted(expected[name], key=repr)
+
+
+def test_a_text_longer_than_a_slice_passes_every_stage_whole(spark, corpus):
+    folder, texts = corpus[0], [f"{huge_text()} to a@b.example", f"{huge_text()} and a near copy"]
+    docs = frame(spark, COLUMNS, [(200 + number, text, "en", "web", len(text)) for number, text in enumerate(texts)])
+    docs = docs.union(queries.read_table(spark, folder, "documents"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = checkpoint_as_table(stage(spark, docs, folder))
+    ids = np.frombuffer(b"".join(column(docs.where("doc_id >= 200"), "ids", "piece")), "<u4").tolist()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.PACKING_TOKENIZER))
+    assert ids == [*tokenizer.encode(f"{huge_text()} to [EMAIL]", add_special_tokens=False).ids, queries.END_ID]

@@ -77,7 +77,11 @@ def encode(
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, *, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text of each list of ids. A null list gives the empty text; unknown ids are skipped."""
+    """Add ``decoded``, the text of each list of ids. A null list gives the empty text; unknown ids are skipped.
+
+    A list of any length is decoded whole. Every row is kept, repeated or not, and so is every column but an earlier
+    ``decoded``. An empty table stays empty.
+    """
     definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

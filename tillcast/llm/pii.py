@@ -193,7 +193,11 @@ def with_spans(docs: DataFrame, *, text: str = "text", min_score: float = MIN_SC
 def with_redacted(
     docs: DataFrame, name: str = "redacted", *, text: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add the column ``name``: the text with its personal data masked, or null if ``with_spans`` finds none."""
+    """Add the column ``name``: the text with its personal data masked, or null if ``with_spans`` finds none.
+
+    A null or empty text has none, and a very long one is searched whole. Every row is kept, repeated or not, and so is
+    every column but an earlier ``name``. An empty table stays empty.
+    """
 
     def redact(texts: pa.Array) -> pa.Array:
         masked = [None] * len(texts)
