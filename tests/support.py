@@ -54,11 +54,11 @@ def write_export(folder: Path, export: Export, records: Sequence[Mapping], part:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(export.schema)), table / f"part-{part:03d}.parquet")
 
 
-def duck(data_dir: str | Path, statement: str) -> list[dict]:
-    """The rows of a DuckDB statement over the exports in ``data_dir``."""
+def duck(data_dir: str | Path, statement: str, further_tables: Sequence[str] = ()) -> list[dict]:
+    """The rows of a DuckDB statement over the exports, and any further tables, in ``data_dir``."""
     with duckdb.connect() as connection:
-        for export in EXPORTS:
-            connection.register(export.name, pq.read_table(f"{data_dir}/{export.name}.parquet"))
+        for name in (*[export.name for export in EXPORTS], *further_tables):
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         result = connection.execute(statement)
         names = [description[0] for description in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
