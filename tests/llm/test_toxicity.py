@@ -92,9 +92,11 @@ def test_stems_carry_over_and_the_harmless_words_of_copies_are_cleared(spark, mo
 
 def test_scores_are_calibrated_under_noisy_labels_and_the_sample_keeps_to_its_bounds(spark, texts):
     dice, docs = random.Random(1), documents(spark, texts)
-    labels = frame(spark, LABELS, [(n, int(dice.random() < (0.75 if n % 4 == 0 else 0.05))) for n in range(600)])
+    chances = np.tile([0.75, 0.05, 0.05, 0.05], 200)
+    labels = frame(spark, LABELS, [(n, int(dice.random() < chances[n])) for n in range(600)])
     scores = np.array(column(with_toxicity(docs, fit_toxicity_model(docs, labels)), "score", "doc_id"))
-    assert (scores[600::4].mean(), scores[601::4].mean()) == pytest.approx((0.75, 0.05), abs=0.1)
+    for alike in (scores[600:] >= 0.5, scores[600:] < 0.5):
+        assert alike.sum() > 25 and scores[600:][alike].mean() == pytest.approx(chances[600:][alike].mean(), abs=0.1)
     assert len(fit_toxicity_model(docs, labels, max_examples=7).ids) == 7
     assert 0 < len(fit_toxicity_model(docs, labels, max_postings=40).index.segments.values) <= 40
 
