@@ -96,6 +96,13 @@ def test_a_broken_csv_export_is_an_error(spark, tmp_path, texts):
         exports.read_csv_export(spark, str(tmp_path), CUSTOMERS)
 
 
+def test_a_record_that_stray_quotes_make_huge_is_never_put_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "export.csv").write_text('a,b\n0,0\n1,"stray\n' + "2,3\n" * 50 + '4,stray"\n')
+    with pytest.raises(BrokenCsvError, match="position 1 run on"):
+        csv_records.read_csv_text(spark, str(tmp_path))
+
+
 def test_delivered_files_parse_like_their_lines(spark, small_dir, tmp_path):
     for line in pq.read_table(f"{small_dir}/{DELIVERY_LINES.name}.parquet").sort_by("row_no").to_pylist():
         with open(tmp_path / line["file_name"], "a", encoding="utf-8") as file:
