@@ -114,11 +114,11 @@ def _block_hits(texts: DataFrame, asked: DataFrame, count: int, scoring: Bm25) -
     weights = np.zeros(len(vocabulary), np.int64)
     for term, holders in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         weights[term] = scoring.weight(holders, documents)
-    shared = context.broadcast((block["query"], Vectors(coordinates, weights[coordinates], offsets), len(vocabulary)))
+    shared = context.broadcast((block["query"], (coordinates, weights[coordinates], offsets), len(vocabulary)))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, weighted, width = shared.value
-        ranking = NormBucketSearch(weighted, width, count)
+        ranking = NormBucketSearch(Vectors(*weighted), width, count)
         for lot in _lots(batches):
             counts = Vectors.of_lists(lot["terms"], lot["counts"])
             impacts = scoring.impacts(counts, lot["size"].to_numpy(), documents, terms)

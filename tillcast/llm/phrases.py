@@ -93,7 +93,7 @@ class PhraseCounts:
         levels = []
         for lengths in filter(None, (range(2, 3), range(3, rules.longest + 1))):
             parts = part_count(spark, total * len(lengths) * lengths[-1], ids_per_task)
-            filters = spark.sparkContext.broadcast((BloomFilter.of(frequent, filter_bytes), common))
+            filters = spark.sparkContext.broadcast([BloomFilter.of(frequent, filter_bytes).cells, common.cells])
             spill = partial(_count_phrases, lengths, filters, parts, ids_per_task // lengths[-1])
             runs = texts.drop("lang").mapInArrow(spill, "part int, ids binary, counts binary")
             levels.append(frequent := checkpoint_as_table(_merged(runs, lengths[-1], rules.min_count)))
@@ -219,7 +219,7 @@ def _phrases(batch: pa.RecordBatch, lengths: range, frequent: BloomFilter) -> It
 def _count_phrases(
     lengths: range, filters: Broadcast, parts: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (frequent, common), trie = filters.value, HatTrie(lengths[-1])
+    (frequent, common), trie = map(BloomFilter, filters.value), HatTrie(lengths[-1])
     for batch in sliced(batches):
         for phrases in _phrases(batch, lengths, frequent):
             trie.add(phrases, np.ones(phrases.shape[1], np.int64))
