@@ -5,8 +5,9 @@ verified only if it passes all of these filters:
 
 1. Hash order. Only a short prefix of each set is shuffled, and a set goes on only if others share enough of it.
 2. Rarest first, by exact counts among the sets that are left. Passages that many documents quote come last, so they
-   make no candidates. Sets that share a prefix token meet in the *neighbourhood* of its smallest holder. Sets whose
-   size or position rules out all others there leave again, and only then are texts fetched for those that stay.
+   make no candidates, and equally rare tokens stay together by their first holder, so a prefix spans few passages.
+   Sets with a token in both prefixes meet in the *neighbourhood* of the smallest such set. Those whose size or position
+   rules out all others there leave again, and only then are texts fetched for those that stay.
 3. Further pseudo-random orders, applied to each pair that the second order proposes.
 
 Equal sets are joined as one. No table of candidate pairs is ever shuffled. Shingles are compared as 64-bit hashes.
@@ -130,12 +131,22 @@ class JaccardJoin:
             )
         )
         texts = texts.withColumn("digest", F.xxhash64("text"))
+        rarest = checkpoint_as_table(
+            exchange(
+                KeySet(suspects.select("id")).members(texts).distinct(),
+                similarity.sets,
+                partial(_rarest_prefixes, similarity),
+                "id long, digest long, size long, prefix array<long>",
+                total_tokens=_total(suspects, F.col("size")),
+                with_holders=True,
+            )
+        )
         neighbours = exchange(
-            KeySet(suspects.select("id")).members(texts).distinct(),
-            similarity.sets,
+            rarest,
+            lambda lot: from_lists(lot["prefix"]),
             partial(_join_neighbourhoods, similarity),
             _MEMBERS,
-            total_tokens=_total(suspects, F.col("size")),
+            total_tokens=_total(rarest, F.size("prefix")),
             with_holders=True,
         )
         hopeful = checkpoint_as_table(self._regroup_by_size(checkpoint_as_table(neighbours)))
@@ -286,17 +297,27 @@ def _share_enough(similarity: Similarity, lot: pa.Table, prefixes: Counted) -> p
     return lot.select(["id", "size"]).filter(run_sums(prefixes.counts > 1, prefixes.offsets) >= needed)
 
 
-def _join_neighbourhoods(similarity: Similarity, lot: pa.Table, sets: Counted) -> pa.Table:
-    """One row per set and leader, with the shared tokens of its rarest-first prefix whose smallest holder that is.
+def _rarest_prefixes(similarity: Similarity, lot: pa.Table, sets: Counted) -> pa.Table:
+    """The tokens of each set's rarest-first prefix that another set holds too. They are the last of that prefix."""
+    sizes = np.diff(sets.offsets)
+    lengths = similarity.prefix_length(sizes)
+    leading = np.lexsort((sets.holders, sets.counts, owners(sets.offsets)))[ranges(sets.offsets[:-1], lengths)]
+    is_shared = sets.counts[leading] > 1
+    shared = run_sums(is_shared, offsets_of(lengths))
+    prefixes = to_lists(sets.tokens[leading[is_shared]], offsets_of(shared))
+    return pa.table({"id": lot["id"], "digest": lot["digest"], "size": sizes, "prefix": prefixes}).filter(shared > 0)
+
+
+def _join_neighbourhoods(similarity: Similarity, lot: pa.Table, prefixes: Counted) -> pa.Table:
+    """One row per set and leader, with the tokens of its prefix that recur in others, first in that of the leader.
 
     ``reach`` counts the set's tokens from the first of those on. It bounds the overlap with any set for which one
     of them is the first token in common.
     """
-    sizes, rows = np.diff(sets.offsets), owners(sets.offsets)
-    lengths = similarity.prefix_length(sizes)
-    leading, position = np.lexsort((sets.counts, rows))[ranges(sets.offsets[:-1], lengths)], ranges(0, lengths)
-    columns = {"row": rows[leading], "leader": sets.holders[leading], "token": sets.tokens[leading], "at": position}
-    shared = pa.table(columns).filter(sets.counts[leading] > 1)
+    sizes, lengths = lot["size"].to_numpy(), np.diff(prefixes.offsets)
+    position = ranges(similarity.prefix_length(sizes) - lengths, lengths)
+    columns = {"row": owners(prefixes.offsets), "leader": prefixes.holders, "token": prefixes.tokens, "at": position}
+    shared = pa.table(columns).filter(prefixes.counts > 1)
     grouped = shared.group_by(["row", "leader"], use_threads=False).aggregate([("token", "list"), ("at", "min")])
     row = grouped["row"].to_numpy()
     return pa.table(
