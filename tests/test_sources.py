@@ -96,6 +96,16 @@ def test_a_broken_csv_export_is_an_error(spark, tmp_path, texts):
         exports.read_csv_export(spark, str(tmp_path), CUSTOMERS)
 
 
+def test_a_record_of_one_line_is_stored_once_and_without_its_text(spark, tmp_path, monkeypatch):
+    (tmp_path / "export.csv").write_text("a,b\n" + '1,"x, y"\n' * 50 + '\n2,"two\nlines"\n')
+    store, stored = csv_records.checkpoint_as_table, []
+    monkeypatch.setattr(csv_records, "checkpoint_as_table", lambda table: stored.append(store(table)) or stored[-1])
+    records = csv_records.read_csv_text(spark, str(tmp_path))
+    assert column(records, "fields") == [*[["1", "x, y"]] * 50, ["2", "two\nlines"]]
+    assert [table.count() for table in stored] == [54, 1]
+    assert stored[0].where("value IS NOT NULL").count() == 4
+
+
 def test_a_record_that_stray_quotes_make_huge_is_never_put_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
     (tmp_path / "export.csv").write_text('a,b\n0,0\n1,"stray\n' + "2,3\n" * 50 + '4,stray"\n')
