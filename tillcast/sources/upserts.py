@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.dedup import keep_first
-from tillcast.operators.lookup import KeySet
+from tillcast.operators.lookup import KeyFilter, KeySet
 from tillcast.session import checkpoint
 from tillcast.sources import files
 
@@ -22,6 +22,9 @@ ROWS_PER_PAGE = 2000
 BATCHES_PER_SNAPSHOT = 100
 GROWTH_PER_SNAPSHOT = 0.25
 
+# From this size, reading a whole table begins by looking for the keys that later batches have touched.
+LARGE_BYTES = 8 << 20
+
 _COMMIT_FILE = "_committed"
 _FOLDER = re.compile(r"(changes|snapshot)-(\d+)")
 
@@ -74,11 +77,15 @@ class KeyedTable:
         """The current rows, or those as they stood ``before`` a batch. None if nothing was committed.
 
         ``matching`` holds values of some or all key columns; only the pages that may hold them are then read.
+        Of a large table that is read whole, only the rows that later batches may have replaced are shuffled.
         """
         rows = self.history(before=before, matching=matching)
         if rows is None:
             return None
-        return (self._latest(rows) if len(self._folders(before)) > 1 else rows).drop(VERSION)
+        (base, *later), touched = self._folders(before), None
+        if later and matching is None and files.signature(self.spark, f"{self.path}/{base}")[1] >= LARGE_BYTES:
+            touched = KeyFilter(self._scan(later, rows.schema).select(F.xxhash64(*self.keys)), self.keys)
+        return (self._latest(rows, touched) if later else rows).drop(VERSION)
 
     def history(self, *, before: int | None = None, matching: KeySet | None = None) -> DataFrame | None:
         """Every stored row with its ``version``. If keys are only ever inserted, that is the table, unshuffled."""
@@ -105,8 +112,8 @@ class KeyedTable:
         if len(self._folders(before=latest)) > 1:
             self._commit(self._latest(self.history(before=latest)), _folder("snapshot", latest - 1))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows.withColumn("_age", -F.col(VERSION)), self.keys, position="_age").drop("_age")
+    def _latest(self, rows: DataFrame, touched: KeyFilter | None = None) -> DataFrame:
+        return keep_first(rows.withColumn("_age", -F.col(VERSION)), self.keys, "_age", repeats=touched).drop("_age")
 
     def _commit(self, rows: DataFrame, folder: str) -> None:
         path = f"{self.path}/{folder}"
@@ -130,8 +137,9 @@ class KeyedTable:
         base = max((version for kind, version in stored if kind == "snapshot"), default=-1)
         return [_folder(*each) for each in stored if each[1] > base or each == ("snapshot", base)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
